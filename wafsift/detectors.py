@@ -11,7 +11,7 @@ from wafsift.functions.predicates import has_client, is_rule_hit
 from wafsift.functions.time import floor_time
 from wafsift.functions.urls import user_id
 from wafsift.models.autoencoder import Autoencoder, with_anomaly_score
-from wafsift.models.forest import with_forest_scores
+from wafsift.models.forest_scoring import with_forest_scores
 from wafsift.models.trees import Forest
 from wafsift.operators.behavior import WINDOW_MINUTES, behavior_windows
 from wafsift.operators.intervals import Timeline
@@ -63,7 +63,9 @@ def detect_recon(
 
 def first_visits(logs: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Each client's earliest log, overall or for each value of `per`."""
-    visits = logs.where(has_client()).select(*per, "client_ip", "log_id", "ts", "host_name", "referrer")
+    visits = logs.where(has_client()).select(
+        *per, "client_ip", "log_id", "ts", "host_name", "referrer"
+    )
     return earliest_log(visits, [*per, "client_ip"])
 
 

@@ -24,41 +24,45 @@ _FIRST_MILLISECOND, _LAST_MILLISECOND = (
 )
 
 
-def parse_sealed(text: Column) -> Column:
-    """Parse `[text, checksum of text]`, to be opened by `unseal`.
+def parse_document(text: Column) -> Column:
+    """`text` parsed for the functions below; null unless it is exactly one JSON value.
 
-    Spark's parser stops after the first value and ignores what follows. Inside a list, anything
-    after that value either breaks the list or displaces the checksum.
+    Spark's parser stops after the first value and ignores what follows. So what is parsed is the
+    list `[text, checksum of text]`, in which anything after that value either breaks the list or
+    displaces the checksum.
     """
-    seal = F.xxhash64(text).cast("string")
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    return parsed.cast("array<variant>")
+    seal = F.xxhash64(text)
+    parsed = F.try_parse_json(
+        F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    )
+    intact = F.filter(
+        F.array(parsed), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal
+    )
+    return F.get(intact, 0)
 
 
-def unseal(sealed: Column, text: Column) -> Column:
-    """The document in `parse_sealed(text)`; null unless `text` is exactly one JSON value."""
-    seal = F.get(sealed, 1).try_cast("bigint")
-    return F.when((F.size(sealed) == 2) & (seal == F.xxhash64(text)), F.get(sealed, 0))
+def _get(document: Column, path: str, data_type: str) -> Column:
+    return F.try_variant_get(document, f"$[0].{path}" if path else "$[0]", data_type)
 
 
-def member(document: Column, path: str) -> Column:
-    """The value at a JSON path, still untyped; null if there is none."""
-    return F.try_variant_get(document, path, "variant")
+def json_type(document: Column, path: str = "") -> Column:
+    """The type at a dotted path, such as OBJECT, ARRAY, STRING, BIGINT or VOID; null if absent."""
+    return F.substring_index(F.schema_of_variant(_get(document, path, "variant")), "<", 1)
 
 
-def is_object(value: Column) -> Column:
-    """Whether `value` is a JSON object."""
-    return F.isnotnull(value.try_cast("struct<any_key: variant>"))
+def json_text(document: Column, path: str) -> Column:
+    """The value at a dotted path if it is text: no other JSON type converts to binary."""
+    return _get(document, path, "binary").cast("string")
 
 
-def as_text(value: Column) -> Column:
-    """`value` if it is JSON text, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def json_texts(document: Column, path: str) -> Column:
+    """The list at a dotted path, with null for each entry that is not text."""
+    return _get(document, path, "array<binary>").cast("array<string>")
 
 
-def as_integer(value: Column, data_type: str = "bigint") -> Column:
-    """`value` if it is a JSON integer that fits `data_type`, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(data_type))
+def json_integer(document: Column, path: str, data_type: str = "bigint") -> Column:
+    """The value at a dotted path if it is an integer that fits `data_type`."""
+    return F.when(json_type(document, path) == "BIGINT", _get(document, path, data_type))
 
 
 def iso_time(text: Column) -> Column:

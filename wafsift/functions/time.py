@@ -41,16 +41,21 @@ def from_epoch(amount: Column, unit: str = "SECOND") -> Column:
     return F.expr(_EPOCH) + amount * F.expr(f"INTERVAL 1 {unit}")
 
 
-def period_number(ts: Column, seconds: int) -> Column:
-    """The number of the fixed period of the given length that holds `ts`."""
-    return F.call_function("div", ts - F.expr(_ORIGIN), F.expr(f"INTERVAL {seconds} SECOND"))
+def period_start(ts: Column, seconds: int) -> Column:
+    """The start of the fixed period, counted from 1970, that holds `ts`. Null stays null.
+
+    Spark's `window` is plain integer arithmetic, but drops rows without a time, so it is never
+    shown one. A projection can hold only one distinct such expression.
+    """
+    period = F.window(F.coalesce(ts, F.expr(_EPOCH)), f"{seconds} seconds")
+    return F.when(F.isnotnull(ts), period["start"])
 
 
 def floor_time(ts: Column, minutes: int) -> Column:
-    """`ts` rounded down to a multiple of `minutes`, which must divide a day. Null stays null."""
+    """`ts` rounded down to a multiple of `minutes`, which must divide a day."""
     if minutes < 1 or 24 * 60 % minutes:
         raise ValueError(f"a window of {minutes} minutes does not divide a day")
-    return F.expr(_ORIGIN) + period_number(ts, 60 * minutes) * F.expr(f"INTERVAL {minutes} MINUTE")
+    return period_start(ts, 60 * minutes)
 
 
 def midnight(ts: Column) -> Column:

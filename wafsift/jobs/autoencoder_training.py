@@ -119,11 +119,15 @@ def train_autoencoder(
     The rows are the weights of the stored model.
     """
     windows = _active_windows(inputs)
-    model, losses = fit_autoencoder_resumably(_self_scaled(windows), f"{output}/progress", parameters)
+    model, losses = fit_autoencoder_resumably(
+        _self_scaled(windows), f"{output}/progress", parameters
+    )
     scores = materialize(with_anomaly_score(windows, model).select("anomaly_score"))
     store = autoencoder_store(inputs, output)
     model = save_autoencoder(store, _calibrate(model, scores))
-    summary = {"model_version": model.version, "parameters": asdict(parameters), "epoch_losses": losses}
+    summary = {
+        "model_version": model.version, "parameters": asdict(parameters), "epoch_losses": losses
+    }
     files.write_json(inputs.spark, f"{output}/reports/{model.version}/summary.json", summary)
     return JobResult(parameter_table(inputs.spark, load_autoencoder(store.read())), summary)
 
@@ -145,7 +149,11 @@ def train_normal_baseline(
         threshold = model.threshold
         version = save_autoencoder(autoencoder_store(inputs, output), model).version
     rows = scored.withColumn("threshold", F.lit(threshold).cast("double")).selectExpr(
-        *WINDOW_KEY, "is_normal", "anomaly_score", "threshold", "anomaly_score > threshold AS is_anomaly"
+        *WINDOW_KEY,
+        "is_normal",
+        "anomaly_score",
+        "threshold",
+        "anomaly_score > threshold AS is_anomaly",
     )
     return JobResult(rows, {"model_version": version, "threshold": threshold})
 
@@ -171,7 +179,7 @@ def flag_unusual_rows(
     features: Sequence[str],
     parameters: TrainingParameters = TrainingParameters(),
 ) -> DataFrame:
-    """Fit an autoencoder to any numeric `features`; add `anomaly_score` and flag the top percent."""
+    """Fit an autoencoder to any numeric `features`, score the rows and flag the top percent."""
     rows = materialize(rows)
     scaling = Scaling.fit(rows, features)
     if scaling is None:

@@ -46,7 +46,9 @@ def backfill_vps(inputs: Inputs, output: str, days_per_step: int = 31) -> JobRes
         for first in range(0, max(len(unfinished), 1), days_per_step):
             step = unfinished[first : first + days_per_step]
             names = [day.source for day in step]
-            clients = replay_vps(runs.where(F.col("day").isin(names)), inputs.logs(), sites, hosting)
+            clients = replay_vps(
+                runs.where(F.col("day").isin(names)), inputs.logs(), sites, hosting
+            )
             table.replace(clients, names, step)
     summary = {"replayed_days": [day.source for day in unfinished]}
     return JobResult(table.read().drop("run_date"), summary)

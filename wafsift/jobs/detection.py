@@ -50,7 +50,9 @@ def run_recon_detection(inputs: Inputs, as_of: datetime, output: str) -> JobResu
 
 def run_vps_detection(inputs: Inputs, as_of: datetime, output: str) -> JobResult:
     """List the last ten minutes' clients of active sites with user and hosting flag, as CSV."""
-    clients = detect_vps(VPS_DETECTION.select(inputs.logs(), as_of), inputs.sites(), inputs.hosting())
+    clients = detect_vps(
+        VPS_DETECTION.select(inputs.logs(), as_of), inputs.sites(), inputs.hosting()
+    )
     rows, summary = _publish(clients, as_of, output, "csv")
     return JobResult(rows, {**summary, "clients": rows.count()})
 
@@ -72,7 +74,13 @@ DETECTORS = {
     "recon": Detector(
         run_recon_detection,
         "is_anomaly",
-        ["client_ip", "host_names", "status_code", *DISTINCT_METRICS.values(), *MEAN_METRICS.values()],
+        [
+            "client_ip",
+            "host_names",
+            "status_code",
+            *DISTINCT_METRICS.values(),
+            *MEAN_METRICS.values(),
+        ],
         ["admin_pages", "autoencoder_models"],
     ),
     "vps": Detector(

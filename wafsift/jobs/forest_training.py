@@ -15,10 +15,12 @@ from wafsift.jobs import JobResult
 from wafsift.models.forest import (
     feature_importance,
     load_forest,
-    predict_by_version,
     save_forest,
     store_trees,
     stored_versions,
+)
+from wafsift.models.forest_scoring import (
+    predict_by_version,
     with_forest_scores,
     with_most_probable_class,
 )
@@ -123,7 +125,9 @@ def train_traversal_classifier(
         "trials": trial_report.coalesce(1),
         "classification_report": classification_report(outcomes),
         "confusion_matrix": confusion_matrix(outcomes),
-        "feature_importance": feature_importance(store.read().where(f"model_version = '{version}'")),
+        "feature_importance": feature_importance(
+            store.read().where(f"model_version = '{version}'")
+        ),
         "shapley_values": explained.select("log_id", *EXPLANATION_COLUMNS),
     }
     for name, report in reports.items():
@@ -191,7 +195,9 @@ def backtest_daily_training(
         trees = grow_forests(examples.where("forest_no >= 0"), len(versions), parameters)
         store_trees(store, trees.withColumn("model_version", F.lit(versions)[F.col("forest_no")]))
 
-    trees = store.read() if store.exists() else small_frame(inputs.spark, [], SCHEMAS["forest_trees"])
+    trees = store.read() if store.exists() else small_frame(
+        inputs.spark, [], SCHEMAS["forest_trees"]
+    )
     tests = counts.where("split = 'test'").join(days, "model_version", "left_semi")
     hits = (
         predict_by_version(tests, trees)

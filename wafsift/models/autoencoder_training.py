@@ -141,7 +141,9 @@ def _run_epochs(
             rates = np.array(cohort.rates)[:, None]
             for epoch in epochs:
                 shuffled = np.random.default_rng([parameters.seed, epoch]).permutation(usable)
-                state, loss = train_epoch(state, cohort.widths, shuffled, rates, parameters.batch_size)
+                state, loss = train_epoch(
+                    state, cohort.widths, shuffled, rates, parameters.batch_size
+                )
             sums += [len(usable) * np.asarray(part) for part in (1.0, loss, *state)]
         return sums
 
@@ -262,7 +264,9 @@ def draw_candidates(
     """Latent widths and learning rates that cover their ranges evenly, the latter in logarithm."""
     slowest, fastest = LEARNING_RATE
     return [
-        replace(base, ld=whole_number(width, LATENT_WIDTH), lr=slowest * (fastest / slowest) ** rate)
+        replace(
+            base, ld=whole_number(width, LATENT_WIDTH), lr=slowest * (fastest / slowest) ** rate
+        )
         for width, rate in latin_hypercube(trials, 2, base.seed)
     ]
 

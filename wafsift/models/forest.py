@@ -1,9 +1,7 @@
-"""Storing, loading and applying the URL forests."""
+"""Stored URL forests: one row per tree, in versions of which the greatest is the newest."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -12,18 +10,14 @@ from pyspark.sql import functions as F
 from wafsift.functions.urls import URL_FEATURES
 from wafsift.models.trees import LEAF, TREE_SCHEMA, Forest
 from wafsift.models.versions import ModelError, next_version
-from wafsift.operators.ordering import largest_group
-from wafsift.session import rows_per_task
 from wafsift.sources.tables import Table
 
 # A loaded forest is sent to every executor; this keeps it below half a gigabyte.
 MAX_NODES = 10_000_000
 
-# A log is predicted to be an attack if its probability is strictly above this.
-ATTACK_CUTOFF = 0.5
-
 
-def _with_class_counts(stored: DataFrame) -> DataFrame:
+def with_class_counts(stored: DataFrame) -> DataFrame:
+    """Stored two-class trees with the columns of `TREE_SCHEMA`."""
     return stored.selectExpr(
         "* EXCEPT (n_benign, n_attack)", "array(n_benign, n_attack) AS class_counts"
     )
@@ -47,7 +41,7 @@ def load_forest(stored: DataFrame) -> Forest:
     if newest is None:
         raise ModelError("no forest is stored")
     check_forest_size(newest.nodes or 0)
-    trees = _with_class_counts(stored.where(F.col("model_version") == newest.model_version))
+    trees = with_class_counts(stored.where(F.col("model_version") == newest.model_version))
     return Forest.from_arrow(
         trees.toArrow().sort_by("tree_id"), len(URL_FEATURES), newest.model_version
     )
@@ -80,105 +74,33 @@ def save_forest(store: Table, forest: Forest) -> str:
     return version
 
 
-def feature_matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
-    """Arrow columns of integers as a matrix with one row per record."""
-    return np.column_stack([np.asarray(column, dtype=np.int64) for column in columns])
-
-
-def _distinct_vectors(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows of a matrix of counts, and the position of each row among them."""
-    position = np.zeros(len(vectors), dtype=np.int64)
-    for column in vectors.T:
-        encoded = pa.array(position << 32 | column).dictionary_encode()
-        position = np.asarray(encoded.indices, dtype=np.int64)
-    distinct = np.empty((len(encoded.dictionary), vectors.shape[1]), dtype=np.int64)
-    distinct[position] = vectors
-    return distinct, position
-
-
-def with_forest_scores(rows: DataFrame, forest: Forest) -> DataFrame:
-    """Add the attack `probability` and the 0/1 `prediction` to rows that have the URL features.
-
-    Nothing is shuffled, so this also works on streams. Only five integers per row reach Python,
-    and each distinct vector of an Arrow batch is walked through the trees once.
-    """
-
-    def attack_probability(*columns: pa.Array) -> pa.Array:
-        distinct, position = _distinct_vectors(feature_matrix(columns))
-        return pa.array(forest.probabilities(distinct)[position, 1])
-
-    scored = rows.withColumn("probability", F.arrow_udf(attack_probability, "double")(*URL_FEATURES))
-    return scored.selectExpr("*", f"int(probability > {ATTACK_CUTOFF}D) AS prediction")
-
-
-def with_most_probable_class(rows: DataFrame, forest: Forest) -> DataFrame:
-    """Add the number of the most probable class, `predicted_class`, and its `confidence`."""
-
-    def vote(*columns: pa.Array) -> pa.Array:
-        distinct, position = _distinct_vectors(feature_matrix(columns))
-        probabilities = forest.probabilities(distinct)
-        winners = [probabilities.argmax(axis=1)[position], probabilities.max(axis=1)[position]]
-        return pa.StructArray.from_arrays(winners, ["predicted_class", "confidence"])
-
-    votes = F.arrow_udf(vote, "predicted_class bigint, confidence double")(*URL_FEATURES)
-    return rows.withColumn("_vote", votes).select(*rows.columns, "_vote.*")
-
-
-def predict_by_version(counts: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add to each row of feature counts the `prediction` of the forest its `model_version` names.
-
-    The trees are shuffled to their rows, so any number of versions can be evaluated in one job.
-    """
-    slices = largest_group(counts, ["model_version"]) // rows_per_task(counts.sparkSession) + 1
-    sliced = counts.withColumn("_slice", F.pmod(F.hash(*URL_FEATURES), slices))
-    trees = _with_class_counts(stored).selectExpr("*", f"explode(sequence(0, {slices - 1})) _slice")
-
-    def predict(key: tuple, rows: pa.Table, its_trees: pa.Table) -> pa.Table:
-        is_attack = np.zeros(0)
-        if rows.num_rows:
-            forest = Forest.from_arrow(its_trees.sort_by("tree_id"), len(URL_FEATURES), str(key[0]))
-            vectors = feature_matrix(rows.select(URL_FEATURES).columns)
-            is_attack = forest.probabilities(vectors)[:, 1] > ATTACK_CUTOFF
-        return rows.append_column("prediction", pa.array(is_attack.astype(np.int32)))
-
-    keys = ["model_version", "_slice"]
-    schema = sliced.selectExpr("*", "int(NULL) AS prediction").schema
-    pairs = sliced.groupBy(*keys).cogroup(trees.groupBy(*keys))
-    return pairs.applyInArrow(predict, schema).drop("_slice")
-
-
 def feature_importance(stored: DataFrame) -> DataFrame:
     """The impurity `importance` and `importance_rank` of each feature in each stored version.
 
     A split earns its feature the weighted Gini impurity that it removes. Earnings are normalised
     within each tree and averaged over the trees that earned anything.
     """
-    credit = f"""
-        transform(sequence(0, {len(URL_FEATURES) - 1}), feature -> aggregate(
-            zip_with(split_feature, gain, (used, earned) -> if(used = feature, earned, 0D)),
-            0D, (total, earned) -> total + earned))"""
+
+    def gini(node: str) -> str:
+        benign, attack = f"n_benign[{node}]", f"n_attack[{node}]"
+        return f"coalesce(try_divide(2D * {benign} * {attack}, {benign} + {attack}), 0D)"
+
+    gain = f"{gini('node')} - {gini('left_child[node]')} - {gini('right_child[node]')}"
+    credits = (
+        F.expr(f"sum(if(used = {number}, gain, 0D)) AS {name}")
+        for number, name in enumerate(URL_FEATURES)
+    )
     per_tree = (
-        stored.selectExpr(
-            "*",
-            """zip_with(n_benign, n_attack,
-                        (b, a) -> coalesce(try_divide(2D * b * a, b + a), 0D)) AS gini""",
-        )
-        .selectExpr(
-            "*",
-            f"""transform(split_feature, (used, node) -> if(used = {LEAF}, 0D,
-                    gini[node] - gini[left_child[node]] - gini[right_child[node]])) AS gain""",
-        )
-        .selectExpr("model_version", f"{credit} AS credits")
-        .selectExpr(
-            "model_version",
-            "aggregate(credits, 0D, (total, credit) -> total + credit) AS total",
-            "posexplode(credits) AS (number, credit)",
-        )
+        stored.selectExpr("*", "posexplode_outer(split_feature) AS (node, used)")
+        .selectExpr("model_version", "tree_id", "used", f"if(used = {LEAF}, 0D, {gain}) AS gain")
+        .groupBy("model_version", "tree_id")
+        .agg(*credits)
+        .withColumn("total", F.expr(" + ".join(URL_FEATURES)))
     )
-    feature = F.lit(list(URL_FEATURES))[F.col("number")].alias("feature")
     ranking = Window.partitionBy("model_version").orderBy(F.desc("importance"), "feature")
     return (
-        per_tree.groupBy("model_version", feature)
+        per_tree.unpivot(["model_version", "total"], list(URL_FEATURES), "feature", "credit")
+        .groupBy("model_version", "feature")
         .agg(F.expr("coalesce(avg(try_divide(credit, total)), 0D) AS importance"))
         .withColumn("importance_rank", F.row_number().over(ranking))
     )

@@ -24,14 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wafsift.functions.urls import URL_FEATURES
-from wafsift.models.forest import (
-    ATTACK_CUTOFF,
-    check_forest_size,
-    feature_matrix,
-    with_forest_scores,
-)
+from wafsift.models.forest import check_forest_size
+from wafsift.models.forest_scoring import ATTACK_CUTOFF, feature_matrix, with_forest_scores
 from wafsift.models.search import latin_hypercube, whole_number
-from wafsift.models.tree_growth import MAX_BINS, ForestParameters, grow_trees
+from wafsift.models.tree_growth import MAX_BINS, BinnedExamples, ForestParameters, grow_trees
 from wafsift.models.trees import LEAF, TREE_SCHEMA, Forest
 from wafsift.models.versions import ModelError
 from wafsift.operators.ordering import largest_group
@@ -69,19 +65,19 @@ def _groves(parameters: ForestParameters) -> int:
     return math.ceil(parameters.n_trees / _TREES_PER_GROVE)
 
 
+def _binned(examples: pa.Table, n_classes: int) -> BinnedExamples:
+    vectors = feature_matrix(examples.select(URL_FEATURES).columns)
+    labels, n_rows = (np.asarray(examples[name], dtype=np.int64) for name in ("label", "n_rows"))
+    return BinnedExamples(vectors, labels, n_rows, n_classes)
+
+
 def _grow_grove(
-    examples: pa.Table, n_classes: int, parameters: ForestParameters, seed: int, grove: int
+    examples: BinnedExamples, parameters: ForestParameters, seed: int, grove: int
 ) -> Forest:
     """Grow one group of a forest's trees."""
     n_trees = min(parameters.n_trees - grove * _TREES_PER_GROVE, _TREES_PER_GROVE)
-    return grow_trees(
-        feature_matrix(examples.select(URL_FEATURES).columns),
-        np.asarray(examples["label"], dtype=np.int64),
-        np.asarray(examples["n_rows"]),
-        n_classes,
-        replace(parameters, n_trees=n_trees),
-        np.random.default_rng([seed, grove]),
-    )
+    rng = np.random.default_rng([seed, grove])
+    return grow_trees(examples, replace(parameters, n_trees=n_trees), rng)
 
 
 def _grow_with_spark_ml(
@@ -112,7 +108,9 @@ def _grow_with_spark_ml(
     saved = new_folder(spark, "spark-ml-forest")
     model.save(saved)
 
-    is_leaf = f"leftChild < 0 OR aggregate(impurityStats, 0D, (a, b) -> a + b) < {parameters.min_split}"
+    is_leaf = (
+        f"leftChild < 0 OR aggregate(impurityStats, 0D, (a, b) -> a + b) < {parameters.min_split}"
+    )
     node = f"""
         struct(id, if({is_leaf}, {LEAF}, split.featureIndex) AS feature,
                if({is_leaf}, 0D, split.leftCategoriesOrThreshold[0]) AS value,
@@ -160,7 +158,7 @@ def grow_forests(
 
     def grow(task: int, its_examples: pa.Table) -> pa.Table:
         forest_no, grove = divmod(task, groves)
-        trees = _grow_grove(its_examples, n_classes, parameters, seed, grove).to_arrow()
+        trees = _grow_grove(_binned(its_examples, n_classes), parameters, seed, grove).to_arrow()
         first_id = forest_no * parameters.n_trees + grove * _TREES_PER_GROVE
         return trees.append_column("tree_id", pa.array(first_id + np.arange(len(trees))))
 
@@ -171,7 +169,9 @@ def grow_forests(
 
     if small:
         tasks = f"sequence(forest_no * {groves}, forest_no * {groves} + {groves - 1})"
-        trees = _in_tasks(examples, tasks, n_forests * groves, grow, f"{TREE_SCHEMA}, tree_id bigint")
+        trees = _in_tasks(
+            examples, tasks, n_forests * groves, grow, f"{TREE_SCHEMA}, tree_id bigint"
+        )
     else:
         trees = reduce(DataFrame.unionByName, map(grow_large, range(n_forests)))
     return trees.selectExpr("*", f"int(tree_id div {parameters.n_trees}) AS forest_no")
@@ -219,7 +219,8 @@ def _fold_accuracies(
         if not (len(held_out) and len(others)):
             return pa.table({"task": [task], "accuracy": [0.0]})
         vectors = feature_matrix(held_out.select(URL_FEATURES).columns)
-        groves = (_grow_grove(others, 2, parameters, seed, g) for g in range(_groves(parameters)))
+        binned = _binned(others, 2)
+        groves = (_grow_grove(binned, parameters, seed, g) for g in range(_groves(parameters)))
         votes = sum(len(grove.roots) * grove.probabilities(vectors)[:, 1] for grove in groves)
         correct = (votes / parameters.n_trees > ATTACK_CUTOFF) == np.asarray(held_out["label"])
         accuracy = np.average(correct, weights=np.asarray(held_out["n_rows"]))

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wafsift.functions.urls import URL_FEATURES
-from wafsift.models.forest import feature_matrix
+from wafsift.models.forest_scoring import feature_matrix
 from wafsift.models.partition_sums import sum_over_batches
-from wafsift.models.trees import LEAF, Forest
+from wafsift.models.trees import Forest
 from wafsift.models.versions import ModelError
 from wafsift.operators.lookup import Lookup
 from wafsift.operators.training_set import feature_counts
@@ -41,20 +41,7 @@ _COMPARISONS_PER_TASK = 20_000_000
 
 def _leaf_boxes(forest: Forest) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For the leaves that add any probability: open lower bounds, upper bounds and that amount."""
-    node = forest.roots
-    low = np.full((len(node), _FEATURES), -np.inf)
-    high = -low
-    found = []
-    while len(node):
-        splits = forest.feature[node] != LEAF
-        found.append((node[~splits], low[~splits], high[~splits]))
-        node, low, high = node[splits], low[splits], high[splits]
-        tested = forest.feature[node, None] == np.arange(_FEATURES)
-        cut = forest.threshold[node, None]
-        low = np.concatenate([low, np.where(tested, np.maximum(low, cut), low)])
-        high = np.concatenate([np.where(tested, np.minimum(high, cut), high), high])
-        node = np.concatenate([forest.left[node], forest.right[node]])
-    leaf, low, high = map(np.concatenate, zip(*found))
+    leaf, low, high = forest.leaf_boxes(_FEATURES)
     amount = forest.class_shares()[leaf, 1] / len(forest.roots)
     return low[amount > 0], high[amount > 0], amount[amount > 0]
 
@@ -66,7 +53,9 @@ def _patterns(vectors: np.ndarray, low: np.ndarray, high: np.ndarray) -> Iterato
         block = slice(first, first + _LEAVES_AT_ONCE)
         pattern = 0
         for feature, (values, position) in enumerate(columns):
-            inside = (values[:, None] > low[block, feature]) & (values[:, None] <= high[block, feature])
+            inside = (values[:, None] > low[block, feature]) & (
+                values[:, None] <= high[block, feature]
+            )
             pattern = pattern | (inside.astype(np.uint8) << feature)[position]
         yield block, pattern + _PATTERNS * np.arange(pattern.shape[1])
 
@@ -131,7 +120,9 @@ def explain_vectors(vectors: DataFrame, background: DataFrame, forest: Forest) -
         values = np.zeros((_FEATURES, len(matrix)))
         for block, cell in _patterns(matrix, low, high):
             for feature in range(_FEATURES):
-                values[feature] += (at_stake[block] @ earnings[:, :, feature]).take(cell).sum(axis=1)
+                values[feature] += (
+                    at_stake[block] @ earnings[:, :, feature]
+                ).take(cell).sum(axis=1)
         base_value = np.full(len(matrix), at_stake[:, -1].sum())
         probability = np.ascontiguousarray(forest.probabilities(matrix)[:, 1])
         return pa.StructArray.from_arrays([probability, base_value, *values], EXPLANATION_COLUMNS)

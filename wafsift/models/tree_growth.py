@@ -27,13 +27,29 @@ class ForestParameters:
         return max(int(self.feature_share * n_features), 1)
 
 
-def _thresholds(values: np.ndarray) -> np.ndarray:
+class BinnedExamples:
+    """Examples with each feature reduced to its bin, merged where that makes them equal."""
+
+    def __init__(self, vectors: np.ndarray, labels: np.ndarray, n_rows: np.ndarray, n_classes: int):
+        thresholds = [_thresholds(column, n_rows) for column in vectors.T]
+        bins = [np.searchsorted(t, column) for t, column in zip(thresholds, vectors.T)]
+        self.n_classes, self.n_bins = n_classes, [len(t) + 1 for t in thresholds]
+        self.split_values = np.stack([np.pad(t, (0, MAX_BINS - len(t))) for t in thresholds])
+        shape = [n_classes, *self.n_bins]
+        cells, merged = np.unique(np.ravel_multi_index([labels, *bins], shape), return_inverse=True)
+        self.labels, *bins = np.unravel_index(cells, shape)
+        self.bins, self.n_rows = np.stack(bins), np.bincount(merged, n_rows)
+
+
+def _thresholds(values: np.ndarray, n_rows: np.ndarray) -> np.ndarray:
     """Candidate split values: midpoints between neighbouring values."""
-    distinct = np.unique(values)
+    distinct, position = np.unique(values, return_inverse=True)
     below = np.arange(len(distinct) - 1)
     if len(distinct) > MAX_BINS:
-        quantiles = np.quantile(values, np.arange(1, MAX_BINS) / MAX_BINS, method="lower")
-        below = np.intersect1d(below, np.searchsorted(distinct, quantiles))
+        # Square roots of the counts keep some bins for the rare, extreme values that attacks have.
+        mass = np.sqrt(np.bincount(position, n_rows)).cumsum()
+        quantiles = np.searchsorted(mass, mass[-1] * np.arange(1, MAX_BINS) / MAX_BINS)
+        below = np.intersect1d(below, quantiles)
     return (distinct[below] + distinct[below + 1]) / 2
 
 
@@ -41,79 +57,88 @@ def _best_cuts(histogram: np.ndarray, totals: np.ndarray, min_leaf: int):
     """For each node of a (class, node, bin) histogram, the best Gini purity and its cut."""
     n_classes, _, n_bins = histogram.shape
     histogram = histogram.reshape(n_classes, -1)
-    filled = np.flatnonzero(histogram.any(axis=0))
-    node, at = np.divmod(filled, n_bins)
+    filled = np.flatnonzero((histogram > 0).any(axis=0))
+    node = filled // n_bins
     right = totals.cumsum(axis=1).take(node, axis=1) - histogram.take(filled, axis=1).cumsum(axis=1)
     left = totals.take(node, axis=1) - right
     n_left, n_right = left.sum(axis=0), right.sum(axis=0)
     purity = (left**2).sum(axis=0) / n_left + (right**2).sum(axis=0) / np.maximum(n_right, 1)
     purity[np.minimum(n_left, n_right) < min_leaf] = -np.inf
 
-    starts = np.flatnonzero(np.diff(node, prepend=-1))
+    starts = np.append(0, np.flatnonzero(n_right == 0)[:-1] + 1)
     best = np.maximum.reduceat(purity, starts)
-    winner = np.maximum.reduceat(np.where(purity == best[node], np.arange(len(node)), 0), starts)
-    next_filled = at[np.minimum(winner + 1, len(at) - 1)]
-    return best, (at[winner] + next_filled - 1) // 2
+    winner = np.maximum.reduceat((purity == best.take(node)) * np.arange(len(node)), starts)
+    next_filled = filled.take(winner + 1, mode="clip")
+    return best, (filled[winner] + next_filled - 1) // 2 % n_bins
 
 
-def _choose_features(purity: np.ndarray, tried: int, rng: np.random.Generator) -> np.ndarray:
-    """For each node, the best of `tried` random features among those that can split it."""
+def _choose_splits(
+    examples: BinnedExamples,
+    members: tuple[np.ndarray, np.ndarray, np.ndarray],
+    totals: np.ndarray,
+    parameters: ForestParameters,
+    rng: np.random.Generator,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's feature and cut: the best among a few random features that can split it."""
+    node, example, weight = members
+    cell = examples.labels.take(example) * totals.shape[1] + node
+    candidates = []
+    for bins, n_bins in zip(examples.bins, examples.n_bins):
+        histogram = np.bincount(cell * n_bins + bins.take(example), weight, totals.size * n_bins)
+        candidates.append(
+            _best_cuts(histogram.reshape(*totals.shape, -1), totals, parameters.min_leaf)
+        )
+    purity, cuts = map(np.stack, zip(*candidates))
+
     lottery = np.where(np.isfinite(purity), rng.random(purity.shape), np.inf)
-    drawn = np.where(lottery <= np.sort(lottery, axis=0)[tried - 1], purity, -np.inf)
-    return np.where(np.isfinite(drawn).any(axis=0), drawn.argmax(axis=0), LEAF)
+    last_drawn = np.sort(lottery, axis=0)[parameters.features_per_split(len(purity)) - 1]
+    feature = np.where(lottery <= last_drawn, purity, -np.inf).argmax(axis=0)
+    cut = cuts[feature, np.arange(len(feature))]
+    return np.where(np.isfinite(purity).any(axis=0), feature, LEAF), cut
+
+
+def _members_of(chosen: np.ndarray, members: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The (node, example, weight) entries of the chosen nodes, which are numbered afresh."""
+    if chosen.all():
+        return members
+    kept = np.flatnonzero(chosen.take(members[0]))
+    node, example, weight = (column.take(kept) for column in members)
+    return (np.cumsum(chosen) - 1).take(node), example, weight
 
 
 def grow_trees(
-    vectors: np.ndarray,
-    labels: np.ndarray,
-    n_rows: np.ndarray,
-    n_classes: int,
-    parameters: ForestParameters,
-    rng: np.random.Generator,
+    examples: BinnedExamples, parameters: ForestParameters, rng: np.random.Generator
 ) -> Forest:
     """Grow `parameters.n_trees` trees together, one level at a time.
 
-    Example `i` stands for `n_rows[i]` equal rows. Drawing its weight from Poisson(`n_rows[i]`) is
-    the same as bootstrapping each of those rows by itself.
+    An example stands for `n_rows` equal rows. Drawing its weight from Poisson(`n_rows`) is the
+    same as bootstrapping each of those rows by itself.
     """
-    thresholds = [_thresholds(column) for column in vectors.T]
-    bins = np.stack([np.searchsorted(t, column) for t, column in zip(thresholds, vectors.T)])
-    split_values = np.stack([np.pad(t, (0, MAX_BINS - len(t))) for t in thresholds])
-    tried = parameters.features_per_split(len(bins))
-
-    bootstrap = rng.poisson(n_rows, (parameters.n_trees, len(n_rows)))
-    bootstrap[~bootstrap.any(axis=1)] = n_rows
+    bootstrap = rng.poisson(examples.n_rows, (parameters.n_trees, len(examples.n_rows)))
+    bootstrap[~bootstrap.any(axis=1)] = examples.n_rows
     node, example = np.nonzero(bootstrap)
     weight = bootstrap[node, example].astype(float)
 
     levels, tree, n_nodes = [], np.arange(parameters.n_trees), 0
-    while len(tree):
-        width = len(tree)
-        n_nodes += width
-        cell = labels[example] * width + node
-        totals = np.bincount(cell, weight, n_classes * width).reshape(n_classes, width)
+    while width := len(tree):
+        cell = examples.labels.take(example) * width + node
+        totals = np.bincount(cell, weight, examples.n_classes * width).reshape(-1, width)
+        is_large = totals.sum(axis=0) >= max(parameters.min_split, 2 * parameters.min_leaf)
+        is_open = is_large & ((totals > 0).sum(axis=0) > 1) & (len(levels) < parameters.max_depth)
+        members = _members_of(is_open, (node, example, weight))
         feature, cut = np.full(width, LEAF), np.zeros(width, dtype=np.int64)
-        if len(levels) < parameters.max_depth:
-            candidates = []
-            for column, values in zip(bins, thresholds):
-                n_bins = len(values) + 1
-                histogram = np.bincount(cell * n_bins + column[example], weight, totals.size * n_bins)
-                histogram = histogram.reshape(n_classes, width, n_bins)
-                candidates.append(_best_cuts(histogram, totals, parameters.min_leaf))
-            purity, cuts = map(np.stack, zip(*candidates))
-            is_pure = np.count_nonzero(totals, axis=0) < 2
-            purity[:, is_pure | (totals.sum(axis=0) < parameters.min_split)] = -np.inf
-            feature = _choose_features(purity, tried, rng)
-            cut = np.where(feature == LEAF, 0, cuts[feature, np.arange(width)])
+        if is_open.any():
+            chosen = _choose_splits(examples, members, totals[:, is_open], parameters, rng)
+            feature[is_open], cut[is_open] = chosen
 
         splits = feature != LEAF
-        first_child = 2 * (np.cumsum(splits) - 1)
-        threshold = np.where(splits, split_values[feature, cut], 0.0)
-        levels.append((tree, feature, threshold, n_nodes + first_child, totals.T))
+        n_nodes += width
+        threshold = np.where(splits, examples.split_values[feature, cut], 0.0)
+        levels.append((tree, feature, threshold, n_nodes + 2 * (np.cumsum(splits) - 1), totals.T))
 
-        moving = np.flatnonzero(splits[node])
-        node, example, weight = node[moving], example[moving], weight[moving]
-        node = first_child[node] + (bins[feature[node], example] > cut[node])
+        node, example, weight = _members_of(splits[is_open], members)
+        tested = (feature[splits] * examples.bins.shape[1]).take(node) + example
+        node = 2 * node + (examples.bins.take(tested) > cut[splits].take(node))
         tree = np.repeat(tree[splits], 2)
     return _tree_by_tree(*map(np.concatenate, zip(*levels)))
 

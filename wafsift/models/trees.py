@@ -94,6 +94,25 @@ class Forest:
         """For each node, the share of each class among its training rows."""
         return self.counts / np.maximum(self.counts.sum(axis=1, keepdims=True), 1)
 
+    def leaf_boxes(self, n_features: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The leaves in tree order, each with the bounds `low < vector <= high` that reach it."""
+        node = self.roots
+        low = np.full((len(node), n_features), -np.inf)
+        high = -low
+        found = []
+        while len(node):
+            splits = self.feature[node] != LEAF
+            found.append((node[~splits], low[~splits], high[~splits]))
+            node, low, high = node[splits], low[splits], high[splits]
+            tested = self.feature[node, None] == np.arange(n_features)
+            cut = self.threshold[node, None]
+            low = np.concatenate([low, np.where(tested, np.maximum(low, cut), low)])
+            high = np.concatenate([np.where(tested, np.minimum(high, cut), high), high])
+            node = np.concatenate([self.left[node], self.right[node]])
+        leaf, low, high = map(np.concatenate, zip(*found))
+        order = np.argsort(leaf)
+        return leaf[order], low[order], high[order]
+
     def probabilities(self, vectors: np.ndarray) -> np.ndarray:
         """For each feature vector and class, the mean share in the leaves that it reaches."""
         shares = self.class_shares()

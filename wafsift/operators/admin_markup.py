@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
-from html.parser import HTMLParser
+from html import unescape
 from xml.etree.ElementTree import Element, TreeBuilder
 
 # How the admin page marks a running site and the buttons that open it.
@@ -15,52 +16,54 @@ LINK_OPENING, LINK_CLOSING = "window.open('", "')"
 MEMBER_AREA, CRM = "MA", "CRM"
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-
-
-class _Page(HTMLParser):
-    """Feeds an element tree, closing whatever the markup leaves open."""
-
-    def __init__(self):
-        super().__init__()
-        self._tree = TreeBuilder()
-        self._open: list[str] = []
-        self.root = self._tree.start("page", {})
-
-    def _close_from(self, depth: int) -> None:
-        while len(self._open) > depth:
-            self._tree.end(self._open.pop())
-
-    def _innermost(self, *tags: str) -> int | None:
-        depths = range(len(self._open) - 1, -1, -1)
-        return next((depth for depth in depths if self._open[depth] in tags), None)
-
-    def handle_starttag(self, tag, attrs):
-        if tag == "tr":
-            depth = self._innermost("tr", "table")
-            if depth is not None and self._open[depth] == "tr":
-                self._close_from(depth)
-        if tag not in _VOID_TAGS:
-            self._tree.start(tag, {name: value or "" for name, value in attrs})
-            self._open.append(tag)
-
-    def handle_endtag(self, tag):
-        if tag in self._open:
-            self._close_from(self._innermost(tag))
-
-    def handle_data(self, data):
-        self._tree.data(data)
-
-    def close(self):
-        super().close()
-        self._close_from(0)
+_VALUE = r""" "[^"]*+" | '[^']*+' | [^\s>]*+ """
+_ATTRIBUTE = re.compile(rf"([^\s/=]++) (?: \s*=\s* ({_VALUE}) )?", re.VERBOSE)
+_TEXT_THEN_TAG = re.compile(
+    rf"""
+    ( (?: [^<]++ | <(?![a-z/!?]) )*+ )                          # text
+    (?: <!--.*?(?:-->|\Z)                                       # a comment,
+      | <(script|style)(?=[\s>]).*?(?:</\2\s*>|\Z)              # code,
+      | <(/?)([a-z][^\s/>]*+) ((?: [^>=]++ | =\s*(?:{_VALUE}) )*+) >?    # a tag
+      | <[^>]*+>? | \Z )                                        # or a declaration
+    """,
+    re.VERBOSE | re.IGNORECASE | re.DOTALL,
+)
+
+
+def _element_tree(html: str) -> Element:
+    """The page's elements, closing whatever the markup leaves open. Attributes stay unparsed."""
+    tree, open_tags = TreeBuilder(), []
+    root = tree.start("page", {})
+    for text, _, slash, tag, attributes in _TEXT_THEN_TAG.findall(html):
+        if text:
+            tree.data(text)
+        tag = tag.lower()
+        if tag == "tr" and not slash:
+            closes = next((t for t in reversed(open_tags) if t in ("tr", "table")), None) == "tr"
+        else:
+            closes = slash and tag in open_tags
+        while closes and tree.end(open_tags.pop()).tag != tag:
+            pass
+        if tag and not slash and tag not in _VOID_TAGS:
+            tree.start(tag, {"attributes": attributes})
+            open_tags.append(tag)
+    tree.end("page")
+    return root
+
+
+def _attribute(element: Element, name: str) -> str:
+    for found, value in _ATTRIBUTE.findall(element.get("attributes", "")):
+        if found.lower() == name:
+            return unescape(value[1:-1] if value.startswith(("'", '"')) else value)
+    return ""
 
 
 def _classes(element: Element) -> list[str]:
-    return element.get("class", "").split()
+    return _attribute(element, "class").split()
 
 
 def _text(element: Element) -> str:
-    return "".join(element.itertext()).strip()
+    return unescape("".join(element.itertext())).strip()
 
 
 def _first(parent: Element, tag: str, wanted: Callable[[Element], bool]) -> Element:
@@ -75,17 +78,15 @@ def _is_active(row: Element) -> bool:
 
 def _link(row: Element, kind: str) -> str | None:
     def is_labelled(button: Element) -> bool:
-        return _classes(button) == BUTTON_CLASS.split() and _text(button) == kind
+        return _text(button) == kind and _classes(button) == BUTTON_CLASS.split()
 
-    _, opening, rest = _first(row, "button", is_labelled).get("onclick", "").partition(LINK_OPENING)
+    onclick = _attribute(_first(row, "button", is_labelled), "onclick")
+    _, opening, rest = onclick.partition(LINK_OPENING)
     return rest.partition(LINK_CLOSING)[0] if opening else None
 
 
 def active_links(html: str | None) -> list[tuple[str, str]]:
     """The distinct (kind, link) pairs of the page's active rows."""
-    page = _Page()
-    page.feed(html or "")
-    page.close()
-    rows = filter(_is_active, page.root.iter("tr"))
+    rows = filter(_is_active, _element_tree(html or "").iter("tr"))
     links = {(kind, _link(row, kind)) for row in rows for kind in (MEMBER_AREA, CRM)}
     return sorted((kind, link) for kind, link in links if link is not None)

@@ -41,7 +41,9 @@ def pack_payloads(findings: DataFrame, anomaly: str, size: int = RECORDS_PER_PAY
         F.expr("bigint(size(data)) AS n_records"),
         F.expr("element_at(data, 1).log_id AS first_log_id"),
         F.expr("element_at(data, -1).log_id AS last_log_id"),
-        F.to_json(F.struct(F.lit(anomaly).alias("anomaly"), "data"), _JSON_OPTIONS).alias("payload"),
+        F.to_json(
+            F.struct(F.lit(anomaly).alias("anomaly"), "data"), _JSON_OPTIONS
+        ).alias("payload"),
     )
     return payloads.selectExpr(
         "*", "sha2(payload, 256) AS payload_id", "date(window_start) AS log_date"

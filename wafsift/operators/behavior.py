@@ -80,7 +80,10 @@ def behavior_windows(
         assigned = sites.keep(assigned)
     return assigned.groupBy(actor, "host_name", "window_start").agg(
         *(exact_distinct_metrics() if exact else _estimated_distinct_metrics()),
-        *(F.expr(f"coalesce(avg({field}), 0) AS {metric}") for metric, field in MEAN_METRICS.items()),
+        *(
+            F.expr(f"coalesce(avg({field}), 0) AS {metric}")
+            for metric, field in MEAN_METRICS.items()
+        ),
         (F.count_if(is_error()) / F.count("*")).alias("error_ratio"),
         F.count("*").alias("total_requests"),
         *also,
@@ -117,7 +120,9 @@ def metrics_from_totals(counted: str = "true") -> list[Column]:
 
 def reading_windows(events: DataFrame, minutes: int = 60) -> DataFrame:
     """Five metrics for each `event_type` and window of a series of sensor-like readings."""
-    usable = events.where("ts IS NOT NULL AND event_type IS NOT NULL AND abs(value) < double('inf')")
+    usable = events.where(
+        "ts IS NOT NULL AND event_type IS NOT NULL AND abs(value) < double('inf')"
+    )
     return usable.groupBy("event_type", floor_time(F.col("ts"), minutes).alias("window_start")).agg(
         F.count("*").alias("n_readings"),
         F.count_distinct("user_id").alias("n_users"),

@@ -6,30 +6,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wafsift.functions.json_values import (
-    as_integer,
-    as_text,
     epoch_millis_time,
-    is_object,
     iso_time,
-    member,
-    parse_sealed,
-    unseal,
+    json_integer,
+    json_text,
+    json_texts,
+    json_type,
+    parse_document,
     within_calendar,
 )
 from wafsift.sources.schemas import LOG_FIELDS, NUMERIC_LOG_FIELDS
 
+_TIMESTAMP = "@timestamp"
+
 
 def _url_path(document: Column) -> Column:
     """`url` may be the path itself. An object without a `path` key stands for the empty path."""
-    url, path = member(document, "$.url"), member(document, "$.url.path")
-    return F.when(F.isnotnull(path), as_text(path)).when(is_object(url), "").otherwise(as_text(url))
+    lacks_path = (json_type(document, "url") == "OBJECT") & F.isnull(
+        json_type(document, "url.path")
+    )
+    return F.coalesce(
+        json_text(document, "url.path"), json_text(document, "url"), F.when(lacks_path, "")
+    )
 
 
 def _host_names(document: Column) -> Column:
-    """`host.name` may be one name or a list. Entries that are not text become null."""
-    value = member(document, "$.host.name")
-    single = F.when(F.isnotnull(as_text(value)), F.array(value))
-    return F.transform(F.coalesce(value.try_cast("array<variant>"), single), as_text)
+    """`host.name` may be a list or one name."""
+    name = json_text(document, "host.name")
+    return F.coalesce(json_texts(document, "host.name"), F.when(F.isnotnull(name), F.array(name)))
 
 
 def _field(document: Column, column: str) -> Column:
@@ -37,10 +41,9 @@ def _field(document: Column, column: str) -> Column:
         return _url_path(document)
     if column == "host_names":
         return _host_names(document)
-    value = member(document, f"$.{LOG_FIELDS[column]}")
     if column in NUMERIC_LOG_FIELDS:
-        return as_integer(value, NUMERIC_LOG_FIELDS[column])
-    return as_text(value)
+        return json_integer(document, LOG_FIELDS[column], NUMERIC_LOG_FIELDS[column])
+    return json_text(document, LOG_FIELDS[column])
 
 
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -53,22 +56,20 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     on `spark.sql.variant.allowDuplicateKeys` for the session.
     """
     deliveries.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    body, document, stamp = F.col("body"), F.col("_document"), F.col("_stamp")
-    ts = F.coalesce(iso_time(F.col("_iso")), epoch_millis_time(F.col("_millis")))
+    body, document = F.col("body"), F.col("_document")
+    ts = F.coalesce(iso_time(F.col("_iso")), epoch_millis_time(json_integer(document, _TIMESTAMP)))
     reason = (
         F.when(F.isnotnull("ts"), None)
         .when(F.isnull(body) | body.rlike(r"^[ \t\r\n]*\z"), "empty_body")
         .when(F.isnull(document), "bad_json")
-        .when(~is_object(document), "not_object")
-        .when(F.isnull(stamp) | F.is_variant_null(stamp), "no_timestamp")
+        .when(json_type(document) != "OBJECT", "not_object")
+        .when(F.coalesce(json_type(document, _TIMESTAMP), F.lit("VOID")) == "VOID", "no_timestamp")
         .otherwise("bad_timestamp")
     )
+    # Filters do not move below a generator, so no later condition parses the body again.
     return (
-        deliveries.withColumn("_sealed", parse_sealed(body))
-        # Filters do not move below a generator, so no later condition parses the body again.
-        .withColumn("_document", F.explode(F.array(unseal(F.col("_sealed"), body))))
-        .withColumn("_stamp", member(document, "$['@timestamp']"))
-        .withColumns({"_iso": as_text(stamp), "_millis": as_integer(stamp)})
+        deliveries.withColumn("_document", F.explode(F.array(parse_document(body))))
+        .withColumn("_iso", json_text(document, _TIMESTAMP))
         .withColumn("ts", ts)
         .withColumn("ts", within_calendar(F.col("ts")))
         .withColumns({column: _field(document, column) for column in LOG_FIELDS})

@@ -17,8 +17,8 @@ OUTCOMES = {
 def outcome_counts(actual: str, predicted: str, weight: str = "1") -> list[Column]:
     """Aggregates that count the four `OUTCOMES`, each row `weight` times."""
     return [
-        F.expr(
-            f"coalesce(sum({weight}) FILTER (WHERE {actual} = {truth} AND {predicted} = {guess}), 0)"
+        F.zeroifnull(
+            F.expr(f"sum({weight}) FILTER (WHERE {actual} = {truth} AND {predicted} = {guess})")
         ).alias(outcome)
         for outcome, (truth, guess) in OUTCOMES.items()
     ]

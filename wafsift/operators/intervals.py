@@ -6,11 +6,12 @@ Intervals have the columns `start` (included) and `end` (not included).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wafsift.functions.time import MICROSECOND, period_number, time_literal
+from wafsift.functions.time import MICROSECOND, period_start, time_literal
 from wafsift.operators.lookup import Lookup
 from wafsift.operators.ordering import with_next
 from wafsift.operators.time_ranges import between
@@ -39,14 +40,14 @@ class IntervalIndex:
         shortest_allowed = (sizes["total"] or 0) // (sizes["intervals"] + _SPARE_ENTRIES) + 1
         self._seconds = max(sizes["typical"] or 0, shortest_allowed)
         periods = F.sequence(
-            period_number(F.col("start"), self._seconds),
-            period_number(F.col("end") - MICROSECOND, self._seconds),
+            "_period", F.col("end") - MICROSECOND, F.lit(timedelta(seconds=self._seconds))
         )
-        self._entries = Lookup(self.intervals.withColumn("_period", F.explode(periods)))
+        filed = self.intervals.withColumn("_period", period_start(F.col("start"), self._seconds))
+        self._entries = Lookup(filed.withColumn("_period", F.explode(periods)))
 
     def join(self, points: DataFrame, at: Column, how: str = "inner") -> DataFrame:
         """Join each point with the intervals of its keys that hold the time `at`."""
-        filed = points.withColumn("_period", period_number(at, self._seconds))
+        filed = points.withColumn("_period", period_start(at, self._seconds))
         holds = (F.col("start") <= at) & (at < F.col("end"))
         return self._entries.join(filed, self._keys, how, holds).drop("_period")
 

@@ -108,4 +108,6 @@ def with_group_values(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]
     if keys:
         return Lookup(per_group).join(rows, keys)
     only = per_group.first()
-    return rows.withColumns({f.name: F.lit(only[f.name]).cast(f.dataType) for f in per_group.schema})
+    return rows.withColumns(
+        {f.name: F.lit(only[f.name]).cast(f.dataType) for f in per_group.schema}
+    )

@@ -80,7 +80,9 @@ class NetworkIndex:
         self._owners = Lookup(
             _owners_by_prefix(networks),
             **{
-                family: F.collect_set(F.expr(f"if(_prefix LIKE '{family}%', length(_prefix), NULL)"))
+                family: F.collect_set(
+                    F.expr(f"if(_prefix LIKE '{family}%', length(_prefix), NULL)")
+                )
                 for family in "46"
             },
         )

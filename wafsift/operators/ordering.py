@@ -39,7 +39,9 @@ def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
 
 
-def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, bool]:
+def _in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, bool]:
     """Add `_slice`, which rises with `order` in each group, and tell if any group was cut."""
     limit = rows_per_task(rows.sparkSession)
     rows, size = materialize_measured(rows.withColumn("_slice", F.lit(0)), rows_in_all=F.count("*"))

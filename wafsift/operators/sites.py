@@ -112,7 +112,9 @@ def with_past_activity(logs: DataFrame, archive: DataFrame) -> DataFrame:
         return logs.withColumn("was_active", F.lit(False))
     # Nothing changes after the last download, so later logs are looked up at that moment.
     horizon = time_literal(span["last"])
-    periods = _activity_periods(downloads).withColumn("end", F.coalesce("end", horizon + MICROSECOND))
+    periods = _activity_periods(downloads).withColumn(
+        "end", F.coalesce("end", horizon + MICROSECOND)
+    )
     at = F.when(F.col("ts") > horizon, horizon).otherwise(F.col("ts"))
     matched = IntervalIndex(periods, ["host_name"]).join(logs, at, "left")
     return matched.select(*logs.columns, F.isnotnull("start").alias("was_active"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 
 from wafsift.operators.lookup import Lookup
 from wafsift.sources.tables import Batch, Table
-from wafsift.sources.workspace import materialize
+from wafsift.sources.workspace import materialize_measured
 
 
 def upsert(
@@ -31,12 +31,27 @@ def upsert(
     if not table.exists():
         table.append(changes, batch)
         return
-    changes = materialize(changes)
-    changed_keys = Lookup(changes.select(*keys))
-    candidates = table.folders(None if keys_change_day else table.days_of(changes))
-    hits = changed_keys.join(table.read_folders(candidates, "_folder"), keys, "left_semi")
-    touched = [folder for (folder,) in hits.select("_folder").distinct().collect()]
+    changes, found = materialize_measured(changes, days=table.days_measure())
+    days = None if keys_change_day else found["days"]
+    rewrite_keys(table, Lookup(changes.select(*keys)), changes, days, combine, batch)
 
+
+def rewrite_keys(
+    table: Table,
+    changed_keys: Lookup,
+    changes: DataFrame,
+    days: Collection[str] | None,
+    combine: Callable[[DataFrame], DataFrame] | None = None,
+    batch: Batch | None = None,
+) -> None:
+    """The core of `upsert`, for callers that already know the changed keys and their days."""
+    keys, touched = changed_keys.rows.columns, []
+    if candidates := table.folders(days):
+        hits = changed_keys.join(table.read_folders(candidates, "_folder"), keys, "left_semi")
+        touched = [folder for (folder,) in hits.select("_folder").distinct().collect()]
+    if not touched:
+        table.append(changes, batch)
+        return
     stored = table.read_folders(touched)
     if combine is not None:
         changes = combine(changed_keys.join(stored, keys, "left_semi").unionByName(changes))
@@ -47,5 +62,6 @@ def upsert(
 def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Add those of `rows`, which hold one row per key, whose key is not stored yet."""
     if table.exists():
-        rows = rows.join(table.read(table.days_of(rows)), list(keys), "left_anti").select(rows.columns)
+        rows, found = materialize_measured(rows, days=table.days_measure())
+        rows = rows.join(table.read(found["days"]), list(keys), "left_anti").select(rows.columns)
     table.append(rows)

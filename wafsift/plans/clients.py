@@ -44,13 +44,17 @@ def first_log_per_client(spark: SparkSession, data: Data) -> DataFrame:
 
 def referrer_user_ids(spark: SparkSession, data: Data) -> DataFrame:
     """The user id in the referrer of every log."""
-    return Inputs.of(spark, data).logs().select("log_id", user_id(F.col("referrer")).alias("user_id"))
+    return Inputs.of(spark, data).logs().select(
+        "log_id", user_id(F.col("referrer")).alias("user_id")
+    )
 
 
 def client_asn_lookup(spark: SparkSession, data: Data) -> DataFrame:
     """The most specific network of every client address, with its owner."""
     inputs = Inputs.of(spark, data)
-    return inputs.networks().attach(inputs.logs().where(has_client()).select("client_ip").distinct())
+    return inputs.networks().attach(
+        inputs.logs().where(has_client()).select("client_ip").distinct()
+    )
 
 
 def hosting_networks(spark: SparkSession, data: Data) -> DataFrame:
@@ -87,7 +91,9 @@ def vps_user_accounts(spark: SparkSession, data: Data) -> DataFrame:
     addresses = (
         signed_in.where("user_id IS NOT NULL")
         .groupBy("host_name", "user_id", "client_ip")
-        .agg(F.count("*").alias("logs"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        .agg(
+            F.count("*").alias("logs"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+        )
     )
     return (
         inputs.hosting()
@@ -113,7 +119,9 @@ def vps_client_registry_merge(
 ) -> DataFrame:
     """The client registry after merging the logs in batches, cut by time of arrival."""
     inputs = Inputs.of(spark, data)
-    registry, hosting = ClientRegistry(spark, output or new_folder(spark, "clients")), inputs.hosting()
+    registry, hosting = ClientRegistry(
+        spark, output or new_folder(spark, "clients")
+    ), inputs.hosting()
     for logs, batch in arrival_batches(inputs.logs(), "ingested_at", cuts):
         registry.merge(logs, hosting, batch)
     return registry.read()

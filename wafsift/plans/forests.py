@@ -11,12 +11,8 @@ from wafsift.functions.predicates import has_time, is_rule_hit
 from wafsift.functions.urls import URL_FEATURES
 from wafsift.inputs import Inputs
 from wafsift.jobs import forest_training as jobs
-from wafsift.models.forest import (
-    feature_importance,
-    predict_by_version,
-    stored_versions,
-    with_forest_scores,
-)
+from wafsift.models.forest import feature_importance, stored_versions
+from wafsift.models.forest_scoring import predict_by_version, with_forest_scores
 from wafsift.models.forest_training import tune_forest
 from wafsift.models.shapley import (
     EXPLANATION_COLUMNS,
@@ -119,7 +115,9 @@ def forest_version_comparison(spark: SparkSession, data: Data) -> DataFrame:
 def rule_forest_comparison(spark: SparkSession, data: Data) -> DataFrame:
     """The rule, the forest and either of them against the firewall's labels, day by day."""
     inputs = Inputs.of(spark, data)
-    logs = labelled_logs(inputs.logs().where(has_time())).withColumn("rule", is_rule_hit().cast("int"))
+    logs = labelled_logs(inputs.logs().where(has_time())).withColumn(
+        "rule", is_rule_hit().cast("int")
+    )
     counts = feature_counts(with_url_features(logs), "log_date", "dir_trav", "rule")
     verdicts = with_forest_scores(counts, inputs.forest()).selectExpr(
         "*",

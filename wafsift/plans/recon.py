@@ -45,9 +45,13 @@ def recon_detection_job(
     return run_recon_detection(Inputs.of(spark, data), as_of, output).rows
 
 
-def recon_detection_backfill(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def recon_detection_backfill(
+    spark: SparkSession, data: Data, output: str | None = None
+) -> DataFrame:
     """Every five-minute period of the history, flagged against its own 99th percentile."""
-    return backfill_recon(Inputs.of(spark, data), output or new_folder(spark, "recon-backfill")).rows
+    return backfill_recon(
+        Inputs.of(spark, data), output or new_folder(spark, "recon-backfill")
+    ).rows
 
 
 def anomaly_scores(spark: SparkSession, data: Data) -> DataFrame:

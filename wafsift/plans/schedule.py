@@ -17,7 +17,9 @@ def run_all_detectors(
     spark: SparkSession, data: Data, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """All three detectors run for one time, with the size of each stored output."""
-    return run_detectors(Inputs.of(spark, data), as_of, output or new_folder(spark, "detectors")).rows
+    return run_detectors(
+        Inputs.of(spark, data), as_of, output or new_folder(spark, "detectors")
+    ).rows
 
 
 def run_time_ranges(spark: SparkSession, data: Data) -> DataFrame:

@@ -14,7 +14,11 @@ from importlib import resources
 @cache
 def _texts() -> dict[str, str]:
     entries = resources.files(__name__).iterdir()
-    return {e.name.removesuffix(".sql"): e.read_text("utf-8") for e in entries if e.name.endswith(".sql")}
+    return {
+        e.name.removesuffix(".sql"): e.read_text("utf-8")
+        for e in entries
+        if e.name.endswith(".sql")
+    }
 
 
 def names() -> set[str]:

@@ -26,7 +26,9 @@ def stream_traversal_detection(
     return _drain(detection.start_traversal_detection, spark, data, output)
 
 
-def stream_behavior_windows(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def stream_behavior_windows(
+    spark: SparkSession, data: Data, output: str | None = None
+) -> DataFrame:
     """Live behaviour windows, revised whenever a late log arrives."""
     return _drain(windows.start_live_windows, spark, data, output)
 

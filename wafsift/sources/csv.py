@@ -25,9 +25,16 @@ def read_options() -> dict[str, str]:
     """Reader options that undo `WRITE_OPTIONS`.
 
     Spark turns unquoted empty fields, and any text equal to `nullValue`, into null. A random
-    `nullValue` leaves only the former, so `""` and every real text survive.
+    `nullValue` leaves only the former, so `""` and every real text survive. Left at its default,
+    `charToEscapeQuoteEscaping` would swallow NUL characters, which attack paths do contain.
     """
-    return {**WRITE_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+    return {
+        **WRITE_OPTIONS,
+        "multiLine": "true",
+        "mode": "FAILFAST",
+        "nullValue": uuid.uuid4().hex,
+        "charToEscapeQuoteEscaping": '"',
+    }
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,7 +27,11 @@ from wafsift.sources import csv, files
 STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
 _WRITE = "write"
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _day_name(day_column: str) -> str:
+    """SQL for a day as Spark spells it in the name of a folder."""
+    return f"coalesce(string({day_column}), '__HIVE_DEFAULT_PARTITION__')"
 
 
 class Batch(NamedTuple):
@@ -94,13 +98,10 @@ class Table:
         state = self._state()
         return sorted(set(self._written_by("*", state)) - set(state["folders"]))
 
-    def days_of(self, rows: DataFrame) -> list[str] | None:
-        """The days under which `rows` would be stored; None if the table has no days."""
+    def days_measure(self) -> Column:
+        """An aggregate: the days under which rows would be stored; null if the table has none."""
         day = self._state()["day"]
-        if day is None:
-            return None
-        found = rows.select(day).distinct().select(F.col(day).cast("string")).collect()
-        return [name or _NO_DAY for (name,) in found]
+        return F.expr(f"collect_set({_day_name(day)})" if day else "max(NULL)")
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
@@ -114,25 +115,27 @@ class Table:
         names = StructType.fromJson(state["schema"]).names
         schema = StructType.fromJson(state["schema"]).add(_WRITE, "string")
         options = csv.read_options() if state["format"] == "csv" else {}
-        reader = self.spark.read.schema(schema).options(basePath=self.root, **STRICT_READ, **options)
+        reader = self.spark.read.schema(schema).options(
+            basePath=self.root, **STRICT_READ, **options
+        )
         rows = reader.load([f"{self.root}/{folder}" for folder in folders], state["format"])
         if folder_column is None:
             return rows.select(*names)
         name = f"'{_WRITE}=' || {_WRITE}"
         if day := state["day"]:
-            name = f"'{day}=' || coalesce(string({day}), '{_NO_DAY}') || '/' || {name}"
+            name = f"'{day}=' || {_day_name(day)} || '/' || {name}"
         return rows.select(*names, F.expr(name).alias(folder_column))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add `rows`, unless `batch` has been applied before."""
         if not self.has_applied(batch):
-            self.commit(self.arrange(rows), batches=[batch])
+            self.commit(self.arrange(rows), [], [batch])
 
     def replace(
         self, rows: DataFrame, days: Collection[str] | None = None, batches: Iterable[Batch] = ()
     ) -> None:
-        """Let `rows` take the place of the whole table, or of the given days."""
-        self.commit(self.arrange(rows), self.folders(days), batches)
+        """Let `rows` take the place of the given days, or of the whole table and its batches."""
+        self.commit(self.arrange(rows), None if days is None else self.folders(days), batches)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each day's rows into few files; Spark splits a busy day over many tasks."""
@@ -140,10 +143,18 @@ class Table:
         return rows.hint("rebalance", day) if day else rows
 
     def commit(
-        self, rows: DataFrame, replacing: Collection[str] = (), batches: Iterable[Batch | None] = ()
+        self,
+        rows: DataFrame,
+        replacing: Collection[str] | None,
+        batches: Iterable[Batch | None] = (),
     ) -> None:
-        """Write `rows`, then in one step add them, retire `replacing` and record `batches`."""
+        """Write `rows`, then in one step add them, retire `replacing` and record `batches`.
+
+        With `replacing=None` the table starts afresh.
+        """
         state = self._state()
+        if replacing is None:
+            state = {**state, "folders": [], "batches": {}}
         write_id = f"w{uuid.uuid4().hex}"
         options = csv.WRITE_OPTIONS if state["format"] == "csv" else {}
         if state["day"]:

@@ -38,7 +38,7 @@ def http_post(url: str, body: bytes, headers: Mapping[str, str], timeout: float)
 
 
 class Receipt(NamedTuple):
-    """The last answer to a payload. Without an answer, the text is the error and the status None."""
+    """The last answer to a payload. Without one, the status is None and the text the error."""
 
     signature: str
     attempts: int

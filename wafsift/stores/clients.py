@@ -37,7 +37,9 @@ class ClientRegistry:
 
     def merge(self, logs: DataFrame, hosting: HostingIndex, batch: Batch) -> None:
         """Apply a batch of logs once. The result does not depend on where batches are cut."""
-        seen = logs.where(has_time() & has_client()).withColumn("user_id", user_id(F.col("referrer")))
+        seen = logs.where(has_time() & has_client()).withColumn(
+            "user_id", user_id(F.col("referrer"))
+        )
         clients = seen.groupBy("client_ip").agg(
             F.min("ts").alias("first_seen"),
             F.max("ts").alias("last_seen"),
@@ -84,4 +86,6 @@ class VisitStore:
 
     def read(self) -> DataFrame:
         """The first visits that were made to an active site."""
-        return self._table.read().where("is_active").select("window_start", "log_id", *CLIENT_COLUMNS)
+        return self._table.read().where("is_active").select(
+            "window_start", "log_id", *CLIENT_COLUMNS
+        )

@@ -39,7 +39,10 @@ def _latest_version(versions: DataFrame) -> DataFrame:
     order = F.struct(F.isnotnull("delivery_id"), "ingested_at", "delivery_id")
     return (
         versions.groupBy("log_id")
-        .agg(F.max_by(F.struct(*others), order).alias("log"), F.expr("any(was_imported) AS was_imported"))
+        .agg(
+            F.max_by(F.struct(*others), order).alias("log"),
+            F.expr("any(was_imported) AS was_imported"),
+        )
         .select("log_id", "log.*", "was_imported")
     )
 
@@ -68,7 +71,9 @@ class LogStore:
         Returns each delivery's ids and its `reason`, which is null if it was accepted.
         """
         parsed = materialize(
-            parse_deliveries(deliveries).withColumn("body", F.expr("if(reason IS NULL, NULL, body)"))
+            parse_deliveries(deliveries).withColumn(
+                "body", F.expr("if(reason IS NULL, NULL, body)")
+            )
         )
         self.quarantine.add(parsed)
         accepted = (

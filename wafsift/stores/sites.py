@@ -67,10 +67,12 @@ class SiteRegistry:
 
 
 class SiteSummaries:
-    """A summary of at most 25 KB per site and day, from which distinct counts of any span follow."""
+    """At most 25 KB per site and day, from which the distinct counts of any span follow."""
 
     # Estimate -> the log column whose distinct values it counts.
-    _COUNTED = {"n_clients": "client_ip", "distinct_urls": "url_path", "unique_user_agents": "user_agent"}
+    _COUNTED = {
+        "n_clients": "client_ip", "distinct_urls": "url_path", "unique_user_agents": "user_agent"
+    }
 
     # Sketches this large have a standard error of 0.8% for greater counts.
     _EXACT_UP_TO = 1000
@@ -84,7 +86,9 @@ class SiteSummaries:
             distinct_sketch(field, self._EXACT_UP_TO).alias(name)
             for name, field in self._COUNTED.items()
         ]
-        by_site_and_day = per_host(on_days(logs, days).where(has_time())).groupBy("host_name", "log_date")
+        by_site_and_day = per_host(on_days(logs, days).where(has_time())).groupBy(
+            "host_name", "log_date"
+        )
         self._table.replace(by_site_and_day.agg(F.count("*").alias("n_requests"), *sketches), days)
 
     def rollup(self, days: Collection[str] | None = None) -> DataFrame:

@@ -15,9 +15,14 @@ from wafsift.operators.behavior import (
     partial_totals,
 )
 from wafsift.operators.lookup import Lookup
-from wafsift.operators.upsert import upsert
+from wafsift.operators.upsert import rewrite_keys
 from wafsift.sources.tables import Batch, Table
-from wafsift.sources.workspace import materialize
+
+
+def _windows_from(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("log_date", *WINDOW_KEY).agg(
+        *exact_distinct_metrics(), *metrics_from_totals(), F.max("batch").alias("last_batch")
+    )
 
 
 class WindowStore:
@@ -36,22 +41,24 @@ class WindowStore:
         """Apply a batch of logs. Applying it again, also after a stop midway, counts it once."""
         if self._windows.has_applied(batch):
             return
-        tallies = materialize(
-            in_windows(logs)
-            .groupBy("log_date", *WINDOW_KEY, *DISTINCT_METRICS.values())
-            .agg(*partial_totals(), F.lit(batch.number).cast("int").alias("batch"))
+        is_first = not self._tallies.exists()
+        assigned = in_windows(logs)
+        self._tallies.append(
+            assigned.groupBy("log_date", *WINDOW_KEY, *DISTINCT_METRICS.values()).agg(
+                *partial_totals(), F.lit(batch.number).cast("int").alias("batch")
+            ),
+            batch,
         )
-        if self._tallies.exists():
-            self._tallies.append(tallies, batch)
-            on_touched_days = self._tallies.read(self._tallies.days_of(tallies))
-            touched = Lookup(tallies.select(*WINDOW_KEY).distinct())
-            tallies = touched.join(on_touched_days, WINDOW_KEY, "left_semi")
-        else:
-            self._tallies.append(tallies, batch)
-        revised = tallies.groupBy("log_date", *WINDOW_KEY).agg(
-            *exact_distinct_metrics(), *metrics_from_totals(), F.max("batch").alias("last_batch")
+        if is_first:
+            self._windows.append(_windows_from(self._tallies.read()), batch)
+            return
+        touched = Lookup(
+            assigned.select(*WINDOW_KEY).distinct(),
+            days=F.expr("collect_set(string(date(window_start)))"),
         )
-        upsert(self._windows, revised, WINDOW_KEY, batch=batch)
+        days = touched.measures["days"]
+        revised = _windows_from(touched.join(self._tallies.read(days), WINDOW_KEY, "left_semi"))
+        rewrite_keys(self._windows, touched, revised, days, batch=batch)
 
     def read(self) -> DataFrame:
         """All windows, each with `last_batch`: the latest batch that held one of its logs."""

@@ -1,4 +1,4 @@
-"""Traversal and hosted-client detection as logs arrive. Lookups and models are those of the start."""
+"""Traversal and hosted-client detection as logs arrive, with the lookups of the start."""
 
 from __future__ import annotations
 
@@ -24,7 +24,9 @@ def start_enrichment(inputs: Inputs, output: str, interval: str | None = None) -
 
 def start_vps_detection(inputs: Inputs, output: str, interval: str | None = None) -> Stream:
     """Report each client of an active site once per ten minutes, by its earliest log."""
-    store, sites, hosting = VisitStore(inputs.spark, f"{output}/visits"), inputs.sites(), inputs.hosting()
+    store, sites, hosting = (
+        VisitStore(inputs.spark, f"{output}/visits"), inputs.sites(), inputs.hosting()
+    )
     query = for_each_batch(
         inputs.log_stream(), output, lambda logs, _: store.merge(logs, sites, hosting), interval
     )

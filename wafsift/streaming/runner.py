@@ -51,7 +51,9 @@ def _writer(rows: DataFrame, folder: str, interval: str | None) -> DataStreamWri
 def append_to_files(rows: DataFrame, folder: str, interval: str | None = None) -> Stream:
     """Append each row exactly once to the Parquet table `<folder>/rows`."""
     query = _writer(rows, folder, interval).start(f"{folder}/rows", "parquet")
-    return Stream([query], lambda: rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows"))
+    return Stream(
+        [query], lambda: rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    )
 
 
 def for_each_batch(

@@ -89,5 +89,7 @@ def start_closed_windows(inputs: Inputs, output: str, interval: str | None = Non
 
 def start_anomaly_scoring(inputs: Inputs, output: str, interval: str | None = None) -> Stream:
     """Score each window of an active site as it closes, with the sites and model of the start."""
-    scored = score_windows(closed_windows(inputs.log_stream()), inputs.sites(), inputs.autoencoder())
+    scored = score_windows(
+        closed_windows(inputs.log_stream()), inputs.sites(), inputs.autoencoder()
+    )
     return append_to_files(scored.drop("model_version"), output, interval)
