@@ -154,7 +154,7 @@ class Table:
         """
         state = self._state()
         if replacing is None:
-            state = {**state, "folders": [], "batches": {}}
+            state, replacing = {**state, "batches": {}}, state["folders"]
         write_id = f"w{uuid.uuid4().hex}"
         options = csv.WRITE_OPTIONS if state["format"] == "csv" else {}
         if state["day"]:
