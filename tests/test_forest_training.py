@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import ATTACK, NOON, add_file, at, frame, log, tuples
+from tests.comparing import assert_same_rows
 from wafsift.functions.urls import URL_FEATURES
 from wafsift.inputs import Inputs
 from wafsift.jobs import forest_training as jobs
@@ -18,6 +19,7 @@ from wafsift.models.trees import LEAF
 from wafsift.models.versions import ModelError
 from wafsift.operators.training_set import daily_feature_counts, feature_counts, training_set
 from wafsift.plans import forests, traversal
+from wafsift.session import ROWS_PER_TASK
 
 EXAMPLE = ", ".join(f"{name} int" for name in [*URL_FEATURES, "label", "fold"]) + ", n_rows bigint"
 FEW_TREES = ForestParameters(n_trees=5, max_depth=4, feature_share=1.0)
@@ -118,6 +120,17 @@ def test_a_trial_reports_the_accuracy_of_a_forest_fitted_without_the_fold(spark)
     )
 
 
+def test_a_search_too_large_for_one_stage_gives_the_same_trials(spark):
+    in_every_fold = examples(spark, 90).withColumn("fold", F.explode(F.lit([0, 1, 2])))
+    _, in_one_stage = tune_forest(in_every_fold, trials=2)
+    spark.conf.set(ROWS_PER_TASK, "100")
+    try:
+        _, in_jobs = tune_forest(in_every_fold, trials=2)
+    finally:
+        spark.conf.unset(ROWS_PER_TASK)
+    assert_same_rows(in_jobs, in_one_stage)
+
+
 def test_the_trained_forest_keeps_up_with_the_rule_on_held_out_logs(spark, medium_data):
     rows = forests.forest_train(spark, medium_data).join(
         traversal.traversal_rule_flags(spark, medium_data), "log_id"

@@ -69,7 +69,7 @@ def test_a_restart_runs_only_the_unfinished_detectors(world, tmp_path):
 
     add_file(tmp_path, "forest_trees", [stump(3, "20250303_000000", feature=3, value=0)])
     label = "20250612_1145"
-    for expected_to_run in (["traversal", "recon"], []):
+    for expected_to_run in (["traversal"], []):
         rows, summary = run_detectors(world, NOON, output, order)
         assert summary == {"run_label": label, "ran": expected_to_run}
         assert tuples(rows) == [

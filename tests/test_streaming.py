@@ -50,7 +50,7 @@ def test_traversal_verdicts_are_appended_once(world):
     assert tuples(rows, *columns) == [(1, NOON, 0, 1), (2, None, 1, 0)]
 
 
-def test_enrichment_keeps_logs_of_active_sites_even_without_time_or_client(world):
+def test_enrichment_keeps_logs_of_active_sites_even_without_time_or_client(world, either_plan):
     batches = [log(1, referrer="cid=7"), log(2, host_names=["b.test"])], [
         log(3, None, client_ip=None)
     ]

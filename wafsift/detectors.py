@@ -24,6 +24,8 @@ from wafsift.operators.sites import ActiveSites
 from wafsift.operators.time_ranges import VPS_DETECTION
 from wafsift.operators.training_set import with_url_features
 
+# What hosted-client detection reads from a log, and what it reports about a client.
+VISIT_INPUTS = ("client_ip", "log_id", "ts", "host_name", "referrer")
 CLIENT_COLUMNS = ("ts", "host_name", "client_ip", "user_id", "is_vps", "vps_provider")
 
 
@@ -63,9 +65,7 @@ def detect_recon(
 
 def first_visits(logs: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Each client's earliest log, overall or for each value of `per`."""
-    visits = logs.where(has_client()).select(
-        *per, "client_ip", "log_id", "ts", "host_name", "referrer"
-    )
+    visits = logs.where(has_client()).select(*per, *VISIT_INPUTS)
     return earliest_log(visits, [*per, "client_ip"])
 
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from wafsift.concurrency import side_by_side
 from wafsift.models.autoencoder import Autoencoder, load_autoencoder
 from wafsift.models.forest import load_forest
 from wafsift.models.trees import Forest
@@ -70,6 +71,10 @@ class Inputs:
         """The owners of address ranges, and which of them are hosting providers."""
         return HostingIndex(self.table("asn_networks"), self.table("vps_providers"))
 
+    def sites_and_hosting(self) -> tuple[ActiveSites, HostingIndex]:
+        """Both lookups of hosted-client detection, built at the same time."""
+        return tuple(side_by_side(self.spark, self.sites, self.hosting))
+
     def forest(self) -> Forest:
         """The newest stored traversal forest."""
         return load_forest(self.table("forest_trees"))

@@ -42,7 +42,7 @@ def backfill_vps(inputs: Inputs, output: str, days_per_step: int = 31) -> JobRes
     unfinished = [day for day in days if not table.has_applied(day)]
 
     if unfinished or not table.exists():
-        sites, hosting = inputs.sites(), inputs.hosting()
+        sites, hosting = inputs.sites_and_hosting()
         for first in range(0, max(len(unfinished), 1), days_per_step):
             step = unfinished[first : first + days_per_step]
             names = [day.source for day in step]

@@ -5,17 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wafsift.concurrency import side_by_side
 from wafsift.detectors import detect_recon, detect_traversal, detect_vps
 from wafsift.functions.time import as_utc, file_label, last_closed_window, time_literal, time_text
 from wafsift.inputs import Inputs
 from wafsift.jobs import JobResult
 from wafsift.operators.anomalies import describe_highest_scores
-from wafsift.operators.behavior import DISTINCT_METRICS, MEAN_METRICS
+from wafsift.operators.behavior import WINDOW_INPUTS
 from wafsift.operators.time_ranges import RECON_DETECTION, TRAVERSAL_DETECTION, VPS_DETECTION
 from wafsift.sources.tables import Batch, Table
 
@@ -50,9 +51,7 @@ def run_recon_detection(inputs: Inputs, as_of: datetime, output: str) -> JobResu
 
 def run_vps_detection(inputs: Inputs, as_of: datetime, output: str) -> JobResult:
     """List the last ten minutes' clients of active sites with user and hosting flag, as CSV."""
-    clients = detect_vps(
-        VPS_DETECTION.select(inputs.logs(), as_of), inputs.sites(), inputs.hosting()
-    )
+    clients = detect_vps(VPS_DETECTION.select(inputs.logs(), as_of), *inputs.sites_and_hosting())
     rows, summary = _publish(clients, as_of, output, "csv")
     return JobResult(rows, {**summary, "clients": rows.count()})
 
@@ -72,16 +71,7 @@ DETECTORS = {
         run_traversal_detection, "dir_trav_prediction = 1", ["url_path"], ["forest_trees"]
     ),
     "recon": Detector(
-        run_recon_detection,
-        "is_anomaly",
-        [
-            "client_ip",
-            "host_names",
-            "status_code",
-            *DISTINCT_METRICS.values(),
-            *MEAN_METRICS.values(),
-        ],
-        ["admin_pages", "autoencoder_models"],
+        run_recon_detection, "is_anomaly", WINDOW_INPUTS, ["admin_pages", "autoencoder_models"]
     ),
     "vps": Detector(
         run_vps_detection,
@@ -92,14 +82,22 @@ DETECTORS = {
 }
 
 
+def _check_inputs(inputs: Inputs, detectors: Sequence[Detector]) -> None:
+    needed = {table: None for detector in detectors for table in detector.other_tables}
+    if detectors:
+        needed["waf_logs"] = {"log_id", "ts"}.union(*(d.log_columns for d in detectors))
+    side_by_side(inputs.spark, *(partial(inputs.require, *need) for need in needed.items()))
+
+
 def run_detectors(
     inputs: Inputs, as_of: datetime, output: str, detectors: Sequence[str] = tuple(DETECTORS)
 ) -> JobResult:
     """Run several detectors for one time, each into `<output>/<detector>_<run label>`.
 
     The label is the start of the last finished quarter hour. Detectors whose output is complete
-    are not run again, and the inputs of all others are checked before any starts. The result has
-    one row per detector, counted from its stored output.
+    are not run again, and the inputs of all others are checked before any starts. One that fails
+    does not stop the others, but fails the run. The result has one row per detector, counted from
+    its stored output.
     """
     if not detectors or not set(detectors) <= set(DETECTORS):
         raise ValueError(f"choose detectors among {', '.join(DETECTORS)}, not {list(detectors)}")
@@ -108,13 +106,9 @@ def run_detectors(
     outputs = {name: Table(inputs.spark, f"{output}/{name}_{label}") for name in detectors}
     unfinished = [name for name, table in outputs.items() if not table.has_applied(_run_for(as_of))]
 
-    if unfinished:
-        needed = {column for name in unfinished for column in DETECTORS[name].log_columns}
-        inputs.require("waf_logs", ["log_id", "ts", *sorted(needed)])
-    for table in sorted({table for name in unfinished for table in DETECTORS[name].other_tables}):
-        inputs.require(table)
-    for name in unfinished:
-        DETECTORS[name].run(inputs, as_of, outputs[name].root)
+    _check_inputs(inputs, [DETECTORS[name] for name in unfinished])
+    runs = (partial(DETECTORS[name].run, inputs, as_of, outputs[name].root) for name in unfinished)
+    side_by_side(inputs.spark, *runs)
 
     counts = (
         table.read().selectExpr(

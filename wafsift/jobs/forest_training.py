@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from dataclasses import asdict
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wafsift.concurrency import side_by_side
 from wafsift.functions.predicates import is_attack, is_benign
 from wafsift.functions.urls import URL_FEATURES
 from wafsift.inputs import Inputs
@@ -27,6 +29,7 @@ from wafsift.models.forest_scoring import (
 from wafsift.models.forest_training import TRIALS, fit_forest, grow_forests, tune_forest
 from wafsift.models.shapley import EXPLANATION_COLUMNS, with_shapley_values
 from wafsift.models.tree_growth import ForestParameters
+from wafsift.models.trees import Forest
 from wafsift.models.versions import ModelError
 from wafsift.operators.evaluation import (
     accuracy,
@@ -88,6 +91,13 @@ def export_labelled_logs(inputs: Inputs, output: str) -> JobResult:
     return JobResult(tables["attacks"].read().union(tables["benign"].read()), places)
 
 
+def _write_explanations(split: DataFrame, forest: Forest, path: str) -> None:
+    """Explain the test rows against the training rows."""
+    train, test = split.where("split = 'train'"), split.where("split = 'test'")
+    explained = with_shapley_values(test.select("log_id", *URL_FEATURES), train, forest)
+    write_csv(explained.select("log_id", *EXPLANATION_COLUMNS), path)
+
+
 def train_traversal_classifier(
     inputs: Inputs, as_of: datetime, output: str, trials: int = TRIALS
 ) -> JobResult:
@@ -113,32 +123,32 @@ def train_traversal_classifier(
     reloaded = with_forest_scores(split, load_forest(store.read()))
     reloaded = reloaded.drop("probability").withColumnRenamed("prediction", "reloaded_prediction")
     scored = materialize(with_forest_scores(reloaded, forest))
-    train, test = scored.where("split = 'train'"), scored.where("split = 'test'")
-    outcomes = materialize(test.agg(*outcome_counts("dir_trav", "prediction")))
-    explained = with_shapley_values(test.select("log_id", *URL_FEATURES), train, forest)
+    outcomes = materialize(
+        scored.where("split = 'test'").agg(*outcome_counts("dir_trav", "prediction"))
+    )
+    trees = store.read().where(F.col("model_version") == version)
+    exported = labelled.select(*_LABELLED_COLUMNS)
     reports = {
+        **{name: exported.where(condition) for name, condition in _LABELLED_EXPORTS.items()},
         "attack_paths": attack_paths(attacks),
-        **{
-            name: labelled.where(condition).select(*_LABELLED_COLUMNS)
-            for name, condition in _LABELLED_EXPORTS.items()
-        },
         "trials": trial_report.coalesce(1),
         "classification_report": classification_report(outcomes),
         "confusion_matrix": confusion_matrix(outcomes),
-        "feature_importance": feature_importance(
-            store.read().where(f"model_version = '{version}'")
-        ),
-        "shapley_values": explained.select("log_id", *EXPLANATION_COLUMNS),
+        "feature_importance": feature_importance(trees),
     }
-    for name, report in reports.items():
-        write_csv(report, f"{output}/reports/{version}/{name}")
+    folder = f"{output}/reports/{version}"
+    side_by_side(
+        spark,
+        partial(_write_explanations, scored, forest, f"{folder}/shapley_values"),
+        *(partial(write_csv, report, f"{folder}/{name}") for name, report in reports.items()),
+    )
     summary = {
         "model_version": version,
         "best_parameters": asdict(best),
         "test_accuracy": outcomes.select(accuracy()).first()[0],
         "row_counts": dict(stage_counts(logs).collect()),
     }
-    files.write_json(spark, f"{output}/reports/{version}/summary.json", summary)
+    files.write_json(spark, f"{folder}/summary.json", summary)
     columns = ["log_id", "dir_trav", "split", "probability", "prediction", "reloaded_prediction"]
     return JobResult(scored.select(*columns), summary)
 

@@ -14,7 +14,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import astuple, replace
-from functools import reduce
+from functools import partial, reduce
+from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wafsift.concurrency import side_by_side
 from wafsift.functions.urls import URL_FEATURES
 from wafsift.models.forest import check_forest_size
 from wafsift.models.forest_scoring import ATTACK_CUTOFF, feature_matrix, with_forest_scores
@@ -56,7 +58,7 @@ def _in_tasks(
     def run(key: tuple, its_examples: pa.Table) -> pa.Table:
         return work(key[0].as_py(), its_examples.sort_by(order))
 
-    partitions = min(n_tasks, 4 * examples.sparkSession.sparkContext.defaultParallelism)
+    partitions = min(n_tasks, 6 * examples.sparkSession.sparkContext.defaultParallelism)
     copies = examples.selectExpr("*", f"explode({task_numbers}) AS task")
     return copies.repartitionById(partitions, "task").groupBy("task").applyInArrow(run, schema)
 
@@ -133,13 +135,14 @@ def _grow_with_spark_ml(
     )
 
 
-def _fits_in_tasks(examples: DataFrame, by: Sequence[str]) -> tuple[DataFrame, bool]:
-    """Materialize the examples and tell whether each forest's share is small enough for a task."""
-    examples, size = materialize_measured(examples, examples=F.count("*"))
+def _measured(examples: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Materialize the examples, counting them and the rows that they stand for."""
+    examples, size = materialize_measured(
+        examples, examples=F.count("*"), rows_in_all=F.sum("n_rows")
+    )
     if not size["examples"]:
         raise ModelError("there are no rows to train on")
-    limit = rows_per_task(examples.sparkSession)
-    return examples, size["examples"] <= limit or largest_group(examples, by) <= limit
+    return examples, size
 
 
 def grow_forests(
@@ -153,8 +156,8 @@ def grow_forests(
 
     Returns rows of `TREE_SCHEMA` with their `forest_no` and distinct `tree_id`s.
     """
-    examples, small = _fits_in_tasks(examples, ["forest_no"])
-    groves = _groves(parameters)
+    examples, size = _measured(examples)
+    groves, limit = _groves(parameters), rows_per_task(examples.sparkSession)
 
     def grow(task: int, its_examples: pa.Table) -> pa.Table:
         forest_no, grove = divmod(task, groves)
@@ -167,13 +170,14 @@ def grow_forests(
         trees = _grow_with_spark_ml(its_examples, n_classes, parameters, seed)
         return trees.withColumn("tree_id", F.col("tree_id") + forest_no * parameters.n_trees)
 
-    if small:
+    if size["examples"] <= limit or largest_group(examples, ["forest_no"]) <= limit:
         tasks = f"sequence(forest_no * {groves}, forest_no * {groves} + {groves - 1})"
         trees = _in_tasks(
             examples, tasks, n_forests * groves, grow, f"{TREE_SCHEMA}, tree_id bigint"
         )
     else:
-        trees = reduce(DataFrame.unionByName, map(grow_large, range(n_forests)))
+        fits = (partial(grow_large, forest_no) for forest_no in range(n_forests))
+        trees = reduce(DataFrame.unionByName, side_by_side(examples.sparkSession, *fits))
     return trees.selectExpr("*", f"int(tree_id div {parameters.n_trees}) AS forest_no")
 
 
@@ -206,14 +210,13 @@ def draw_candidates(trials: int = TRIALS, seed: int = SEED) -> list[ForestParame
     ]
 
 
-def _fold_accuracies(
-    examples: DataFrame, candidates: Sequence[ForestParameters], seed: int
-) -> np.ndarray:
-    """For each candidate and fold, the accuracy on that fold after fitting on the others."""
-    examples, small = _fits_in_tasks(examples, [])
+def _validate_in_tasks(
+    examples: DataFrame, fits: Sequence[tuple[ForestParameters, int]], seed: int
+) -> list[float]:
+    """For each (parameters, fold), the accuracy on that fold after fitting on the others."""
 
     def validate(task: int, all_examples: pa.Table) -> pa.Table:
-        parameters, fold = candidates[task // FOLDS], task % FOLDS
+        parameters, fold = fits[task]
         in_fold = np.asarray(all_examples["fold"]) == fold
         held_out, others = all_examples.filter(in_fold), all_examples.filter(~in_fold)
         if not (len(held_out) and len(others)):
@@ -226,19 +229,23 @@ def _fold_accuracies(
         accuracy = np.average(correct, weights=np.asarray(held_out["n_rows"]))
         return pa.table({"task": [task], "accuracy": [accuracy]})
 
-    def validate_large(parameters: ForestParameters, fold: int) -> float:
+    all_tasks = f"sequence(0, {len(fits) - 1})"
+    results = _in_tasks(examples, all_tasks, len(fits), validate, "task bigint, accuracy double")
+    return [accuracy for _, accuracy in sorted(results.collect())]
+
+
+def _validate_in_jobs(
+    examples: DataFrame, fits: Sequence[tuple[ForestParameters, int]], seed: int
+) -> list[float]:
+    """As `_validate_in_tasks`, for more examples than one task should hold."""
+
+    def validate(parameters: ForestParameters, fold: int) -> float:
         forest = fit_forest(examples.where(F.col("fold") != fold), parameters, seed=seed)
         scored = with_forest_scores(examples.where(F.col("fold") == fold), forest)
         accuracy = "sum(n_rows) FILTER (WHERE prediction = label) / sum(n_rows)"
         return scored.selectExpr(accuracy).first()[0] or 0.0
 
-    if not small:
-        return np.array([[validate_large(p, fold) for fold in range(FOLDS)] for p in candidates])
-    n_tasks = len(candidates) * FOLDS
-    results = _in_tasks(
-        examples, f"sequence(0, {n_tasks - 1})", n_tasks, validate, "task bigint, accuracy double"
-    )
-    return np.array([accuracy for _, accuracy in sorted(results.collect())]).reshape(-1, FOLDS)
+    return side_by_side(examples.sparkSession, *(partial(validate, *fit) for fit in fits))
 
 
 def tune_forest(
@@ -250,8 +257,11 @@ def tune_forest(
     with one row per trial.
     """
     candidates = draw_candidates(trials, seed)
-    examples, size = materialize_measured(examples, rows_in_all=F.sum("n_rows"))
-    accuracies = _fold_accuracies(examples, candidates, seed).tolist()
+    examples, size = _measured(examples)
+    is_small = size["examples"] <= rows_per_task(examples.sparkSession)
+    validate = _validate_in_tasks if is_small else _validate_in_jobs
+    fits = list(product(candidates, range(FOLDS)))
+    accuracies = list(batched(validate(examples, fits, seed), FOLDS))
     means = [sum(folds) / FOLDS for folds in accuracies]
     best = means.index(max(means))
     report = [

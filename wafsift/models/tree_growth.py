@@ -28,17 +28,27 @@ class ForestParameters:
 
 
 class BinnedExamples:
-    """Examples with each feature reduced to its bin, merged where that makes them equal."""
+    """Examples with each feature reduced to its bin, merged where that makes them equal.
+
+    An example is one 64-bit `code`: a byte for each feature's bin, and the label above them.
+    """
 
     def __init__(self, vectors: np.ndarray, labels: np.ndarray, n_rows: np.ndarray, n_classes: int):
         thresholds = [_thresholds(column, n_rows) for column in vectors.T]
-        bins = [np.searchsorted(t, column) for t, column in zip(thresholds, vectors.T)]
         self.n_classes, self.n_bins = n_classes, [len(t) + 1 for t in thresholds]
         self.split_values = np.stack([np.pad(t, (0, MAX_BINS - len(t))) for t in thresholds])
-        shape = [n_classes, *self.n_bins]
-        cells, merged = np.unique(np.ravel_multi_index([labels, *bins], shape), return_inverse=True)
-        self.labels, *bins = np.unravel_index(cells, shape)
-        self.bins, self.n_rows = np.stack(bins), np.bincount(merged, n_rows)
+        fields = [*map(np.searchsorted, thresholds, vectors.T), labels]
+        codes = sum(field << 8 * byte for byte, field in enumerate(fields))
+        self.codes, merged = np.unique(codes, return_inverse=True)
+        self.n_rows = np.bincount(merged, n_rows)
+
+    def labels_of(self, codes: np.ndarray) -> np.ndarray:
+        """The label in each code."""
+        return codes >> 8 * len(self.n_bins)
+
+
+def _bins_of(codes: np.ndarray, feature: int | np.ndarray) -> np.ndarray:
+    return codes >> 8 * feature & 0xFF
 
 
 def _thresholds(values: np.ndarray, n_rows: np.ndarray) -> np.ndarray:
@@ -80,11 +90,13 @@ def _choose_splits(
     rng: np.random.Generator,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each node's feature and cut: the best among a few random features that can split it."""
-    node, example, weight = members
-    cell = examples.labels.take(example) * totals.shape[1] + node
+    node, code, weight = members
+    cell = examples.labels_of(code) * totals.shape[1] + node
     candidates = []
-    for bins, n_bins in zip(examples.bins, examples.n_bins):
-        histogram = np.bincount(cell * n_bins + bins.take(example), weight, totals.size * n_bins)
+    for number, n_bins in enumerate(examples.n_bins):
+        histogram = np.bincount(
+            cell * n_bins + _bins_of(code, number), weight, totals.size * n_bins
+        )
         candidates.append(
             _best_cuts(histogram.reshape(*totals.shape, -1), totals, parameters.min_leaf)
         )
@@ -98,12 +110,12 @@ def _choose_splits(
 
 
 def _members_of(chosen: np.ndarray, members: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The (node, example, weight) entries of the chosen nodes, which are numbered afresh."""
+    """The (node, code, weight) entries of the chosen nodes, which are numbered afresh."""
     if chosen.all():
         return members
-    kept = np.flatnonzero(chosen.take(members[0]))
-    node, example, weight = (column.take(kept) for column in members)
-    return (np.cumsum(chosen) - 1).take(node), example, weight
+    kept = chosen[members[0]]
+    node, code, weight = (column[kept] for column in members)
+    return (np.cumsum(chosen) - 1)[node], code, weight
 
 
 def grow_trees(
@@ -117,15 +129,15 @@ def grow_trees(
     bootstrap = rng.poisson(examples.n_rows, (parameters.n_trees, len(examples.n_rows)))
     bootstrap[~bootstrap.any(axis=1)] = examples.n_rows
     node, example = np.nonzero(bootstrap)
-    weight = bootstrap[node, example].astype(float)
+    code, weight = examples.codes[example], bootstrap[node, example].astype(float)
 
     levels, tree, n_nodes = [], np.arange(parameters.n_trees), 0
     while width := len(tree):
-        cell = examples.labels.take(example) * width + node
+        cell = examples.labels_of(code) * width + node
         totals = np.bincount(cell, weight, examples.n_classes * width).reshape(-1, width)
         is_large = totals.sum(axis=0) >= max(parameters.min_split, 2 * parameters.min_leaf)
         is_open = is_large & ((totals > 0).sum(axis=0) > 1) & (len(levels) < parameters.max_depth)
-        members = _members_of(is_open, (node, example, weight))
+        members = _members_of(is_open, (node, code, weight))
         feature, cut = np.full(width, LEAF), np.zeros(width, dtype=np.int64)
         if is_open.any():
             chosen = _choose_splits(examples, members, totals[:, is_open], parameters, rng)
@@ -136,9 +148,8 @@ def grow_trees(
         threshold = np.where(splits, examples.split_values[feature, cut], 0.0)
         levels.append((tree, feature, threshold, n_nodes + 2 * (np.cumsum(splits) - 1), totals.T))
 
-        node, example, weight = _members_of(splits[is_open], members)
-        tested = (feature[splits] * examples.bins.shape[1]).take(node) + example
-        node = 2 * node + (examples.bins.take(tested) > cut[splits].take(node))
+        node, code, weight = _members_of(splits[is_open], members)
+        node = 2 * node + (_bins_of(code, feature[splits][node]) > cut[splits][node])
         tree = np.repeat(tree[splits], 2)
     return _tree_by_tree(*map(np.concatenate, zip(*levels)))
 

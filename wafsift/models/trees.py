@@ -125,11 +125,15 @@ class Forest:
 
     def _leaves(self, vectors: np.ndarray) -> np.ndarray:
         """Walk all vectors down all trees at once; the result has a row per tree."""
-        node = np.repeat(self.roots, len(vectors))
-        walking = np.flatnonzero(self.feature[node] != LEAF)
-        while len(walking):
-            at = node[walking]
-            goes_left = vectors[walking % len(vectors), self.feature[at]] <= self.threshold[at]
-            node[walking] = at = np.where(goes_left, self.left[at], self.right[at])
-            walking = walking[self.feature[at] != LEAF]
-        return node.reshape(len(self.roots), len(vectors))
+        is_leaf = self.feature == LEAF
+        tested = np.maximum(self.feature, 0)
+        # A leaf leads to itself, so that finished walks need not be sorted out at every level.
+        following = np.where(is_leaf, np.arange(len(is_leaf)), [self.left, self.right]).T.ravel()
+        values, row_start = (
+            vectors.ravel().astype(float), np.arange(len(vectors)) * vectors.shape[1]
+        )
+        node = np.repeat(self.roots[:, None], len(vectors), axis=1)
+        while not is_leaf[node].all():
+            goes_right = values[row_start + tested[node]] > self.threshold[node]
+            node = following[2 * node + goes_right]
+        return node

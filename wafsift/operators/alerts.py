@@ -12,6 +12,7 @@ from wafsift.operators.ordering import with_running_total
 
 RECORDS_PER_PAYLOAD = 1000
 TRAVERSAL_ANOMALY = "directory_traversal"
+TRAVERSAL_COLUMNS = ("log_id", "ts", "client_ip", "host_name", "url_path")
 
 _TRAVERSAL_RECORD = """
     struct<log_id: bigint, timestamp: timestamp_ntz,
@@ -52,9 +53,8 @@ def pack_payloads(findings: DataFrame, anomaly: str, size: int = RECORDS_PER_PAY
 
 def traversal_payloads(logs: DataFrame, size: int = RECORDS_PER_PAYLOAD) -> DataFrame:
     """Payloads for all logs that have a time and hold a traversal signature."""
-    findings = logs.where(has_time() & is_rule_hit())
-    records = findings.select("log_id", "ts", "client_ip", "host_name", "url_path")
-    return pack_payloads(records, TRAVERSAL_ANOMALY, size)
+    findings = logs.where(has_time() & is_rule_hit()).select(*TRAVERSAL_COLUMNS)
+    return pack_payloads(findings, TRAVERSAL_ANOMALY, size)
 
 
 def traversal_records(payloads: DataFrame) -> DataFrame:

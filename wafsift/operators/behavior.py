@@ -31,6 +31,16 @@ MEAN_METRICS = {
 # The autoencoder's inputs, in the order in which stored models hold them.
 METRICS = (*DISTINCT_METRICS, *MEAN_METRICS, "error_ratio", "total_requests")
 
+# The log columns from which windows are computed.
+WINDOW_INPUTS = (
+    "ts",
+    "client_ip",
+    "host_names",
+    "status_code",
+    *DISTINCT_METRICS.values(),
+    *MEAN_METRICS.values(),
+)
+
 # The counts up to which an estimated metric is practically exact.
 PRECISION_LIMITS = {"distinct_urls": 300, "methods_variety": 40, "unique_user_agents": 400}
 

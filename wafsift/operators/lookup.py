@@ -20,6 +20,9 @@ _ROW_OVERHEAD_BYTES = 16
 _MOST_SALTED_KEYS = 10_000
 _MOST_SALTS = 4096
 
+# The keys of a stream cannot be counted beforehand, so each of them gets this many salts.
+_STREAM_SALTS = 16
+
 
 def _bytes_of(name: str, data_type: DataType) -> str:
     """SQL for the room that a value takes in a row."""
@@ -61,8 +64,9 @@ class Lookup:
         if self.is_small:
             return _join(large, F.broadcast(self.rows), keys, how, condition)
         if large.isStreaming:
-            return _join(large, self.rows, keys, how, condition)
-        salted, copies = _salt(large, self.rows, keys)
+            salted, copies = _salt(large, self.rows, F.lit(_STREAM_SALTS))
+        else:
+            salted, copies = _salt_busy_keys(large, self.rows, keys)
         return _join(salted, copies.hint("merge"), [*keys, "_salt"], how, condition).drop("_salt")
 
 
@@ -77,8 +81,19 @@ def _join(
     return joined.drop(*renamed.values())
 
 
-def _salt(large: DataFrame, side: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Deal each busy key of `large` over several salts, and copy its `side` rows to each."""
+def _salt(large: DataFrame, side: DataFrame, salts: Column) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of `large` over `salts` values of `_salt`, and copy `side` to each.
+
+    Salting by input partition spreads even identical rows, and a retried task salts alike.
+    """
+    return (
+        large.withColumn("_salt", F.spark_partition_id() % salts),
+        side.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+    )
+
+
+def _salt_busy_keys(large: DataFrame, side: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """Give each key of `large` as many salts as it needs tasks."""
     needed = F.ceil(F.count("*") / rows_per_task(large.sparkSession))
     busy = F.broadcast(
         materialize(
@@ -91,16 +106,9 @@ def _salt(large: DataFrame, side: DataFrame, keys: Sequence[str]) -> tuple[DataF
         )
     )
     salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(_MOST_SALTS)).cast("int")
-
-    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.join(busy, F.struct(*keys) == F.col("_busy_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_busy_key", "_salts")
-
-    # Salting by input partition spreads even identical rows, and a retried task salts alike.
-    return (
-        with_salt(large, F.spark_partition_id() % salts),
-        with_salt(side, F.explode(F.sequence(F.lit(0), salts - 1))),
-    )
+    is_busy = F.struct(*keys) == F.col("_busy_key")
+    large, side = (rows.join(busy, is_busy, "left") for rows in (large, side))
+    return [rows.drop("_busy_key", "_salts") for rows in _salt(large, side, salts)]
 
 
 def with_group_values(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -36,6 +36,13 @@ def upsert(
     rewrite_keys(table, Lookup(changes.select(*keys)), changes, days, combine, batch)
 
 
+def _folders_holding(table: Table, keys: Lookup, candidates: Collection[str]) -> list[str]:
+    if not candidates:
+        return []
+    hits = keys.join(table.read_folders(candidates, "_folder"), keys.rows.columns, "left_semi")
+    return [folder for (folder,) in hits.select("_folder").distinct().collect()]
+
+
 def rewrite_keys(
     table: Table,
     changed_keys: Lookup,
@@ -45,10 +52,8 @@ def rewrite_keys(
     batch: Batch | None = None,
 ) -> None:
     """The core of `upsert`, for callers that already know the changed keys and their days."""
-    keys, touched = changed_keys.rows.columns, []
-    if candidates := table.folders(days):
-        hits = changed_keys.join(table.read_folders(candidates, "_folder"), keys, "left_semi")
-        touched = [folder for (folder,) in hits.select("_folder").distinct().collect()]
+    keys = changed_keys.rows.columns
+    touched = _folders_holding(table, changed_keys, table.folders(days))
     if not touched:
         table.append(changes, batch)
         return

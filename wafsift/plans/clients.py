@@ -87,7 +87,8 @@ def vps_provider_traffic(spark: SparkSession, data: Data) -> DataFrame:
 def vps_user_accounts(spark: SparkSession, data: Data) -> DataFrame:
     """The user accounts of active sites that were used from hosting providers."""
     inputs = Inputs.of(spark, data)
-    signed_in = inputs.sites().keep(inputs.logs()).withColumn("user_id", user_id(F.col("referrer")))
+    sites, hosting = inputs.sites_and_hosting()
+    signed_in = sites.keep(inputs.logs()).withColumn("user_id", user_id(F.col("referrer")))
     addresses = (
         signed_in.where("user_id IS NOT NULL")
         .groupBy("host_name", "user_id", "client_ip")
@@ -96,8 +97,7 @@ def vps_user_accounts(spark: SparkSession, data: Data) -> DataFrame:
         )
     )
     return (
-        inputs.hosting()
-        .attach(addresses)
+        hosting.attach(addresses)
         .groupBy("host_name", "user_id")
         .agg(
             F.sum("logs").alias("n_requests"),
@@ -119,9 +119,8 @@ def vps_client_registry_merge(
 ) -> DataFrame:
     """The client registry after merging the logs in batches, cut by time of arrival."""
     inputs = Inputs.of(spark, data)
-    registry, hosting = ClientRegistry(
-        spark, output or new_folder(spark, "clients")
-    ), inputs.hosting()
+    registry = ClientRegistry(spark, output or new_folder(spark, "clients"))
+    hosting = inputs.hosting()
     for logs, batch in arrival_batches(inputs.logs(), "ingested_at", cuts):
         registry.merge(logs, hosting, batch)
     return registry.read()

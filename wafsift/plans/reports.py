@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wafsift.concurrency import side_by_side
 from wafsift.detectors import with_traversal_verdicts
 from wafsift.functions.predicates import has_client, has_time, is_rule_hit
 from wafsift.inputs import Inputs
@@ -20,8 +21,11 @@ def client_detection_summary(spark: SparkSession, data: Data) -> DataFrame:
     """The findings of all three detectors for each client, and how many of them fired."""
     inputs = Inputs.of(spark, data)
     logs = inputs.logs().where(has_client())
+    sites, hosting, forest, autoencoder = side_by_side(
+        spark, inputs.sites, inputs.hosting, inputs.forest, inputs.autoencoder
+    )
     traversal = (
-        with_traversal_verdicts(logs, inputs.forest())
+        with_traversal_verdicts(logs, forest)
         .groupBy("client_ip")
         .agg(
             F.count("*").alias("n_requests"),
@@ -30,7 +34,7 @@ def client_detection_summary(spark: SparkSession, data: Data) -> DataFrame:
         )
     )
     recon = (
-        with_anomaly_flag(behavior_windows(logs, inputs.sites()), inputs.autoencoder())
+        with_anomaly_flag(behavior_windows(logs, sites), autoencoder)
         .groupBy("client_ip")
         .agg(
             F.count_if("is_anomaly").alias("anomalous_windows"),
@@ -39,22 +43,24 @@ def client_detection_summary(spark: SparkSession, data: Data) -> DataFrame:
     )
     clients = traversal.join(recon, "client_ip", "left").fillna(0, "anomalous_windows")
     fired = "int(rule_hits + forest_hits > 0) + int(anomalous_windows > 0) + int(is_vps)"
-    hosted = inputs.hosting().attach(clients)
+    hosted = hosting.attach(clients)
     return hosted.selectExpr(*clients.columns, "is_vps", f"{fired} AS n_detectors")
 
 
 def site_daily_report(spark: SparkSession, data: Data) -> DataFrame:
     """Each active site's traffic and findings per day."""
     inputs = Inputs.of(spark, data)
-    logs, sites = inputs.logs().where(has_time()), inputs.sites()
+    logs = inputs.logs().where(has_time())
+    sites, hosting, autoencoder = side_by_side(
+        spark, inputs.sites, inputs.hosting, inputs.autoencoder
+    )
     per_client = (
         sites.keep(per_host(logs))
         .groupBy("host_name", "log_date", "client_ip")
         .agg(F.count("*").alias("logs"), F.count_if(is_rule_hit()).alias("hits"))
     )
     traffic = (
-        inputs.hosting()
-        .attach(per_client)
+        hosting.attach(per_client)
         .groupBy("host_name", "log_date")
         .agg(
             F.sum("logs").alias("n_requests"),
@@ -64,7 +70,7 @@ def site_daily_report(spark: SparkSession, data: Data) -> DataFrame:
         )
     )
     anomalies = (
-        with_anomaly_flag(behavior_windows(logs, sites), inputs.autoencoder())
+        with_anomaly_flag(behavior_windows(logs, sites), autoencoder)
         .groupBy("host_name", F.expr("date(window_start) AS log_date"))
         .agg(F.count_if("is_anomaly").alias("anomalous_windows"))
     )

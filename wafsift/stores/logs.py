@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wafsift.concurrency import side_by_side
 from wafsift.operators.documents import parse_deliveries
 from wafsift.operators.ordering import last_per_key
 from wafsift.operators.upsert import insert_missing, upsert
@@ -70,18 +71,17 @@ class LogStore:
 
         Returns each delivery's ids and its `reason`, which is null if it was accepted.
         """
-        parsed = materialize(
-            parse_deliveries(deliveries).withColumn(
-                "body", F.expr("if(reason IS NULL, NULL, body)")
-            )
-        )
-        self.quarantine.add(parsed)
+        rejected_body = F.expr("if(reason IS NULL, NULL, body)")
+        parsed = materialize(parse_deliveries(deliveries).withColumn("body", rejected_body))
         accepted = (
             parsed.where("reason IS NULL")
             .withColumnRenamed("received_at", "ingested_at")
             .selectExpr(*_LOG_COLUMNS, "delivery_id", "false AS was_imported")
         )
-        self._merge(last_per_key(accepted, ["log_id"], ["ingested_at", "delivery_id"]))
+        latest = last_per_key(accepted, ["log_id"], ["ingested_at", "delivery_id"])
+        side_by_side(
+            parsed.sparkSession, lambda: self.quarantine.add(parsed), lambda: self._merge(latest)
+        )
         return parsed.select("delivery_id", "log_id", "reason")
 
     def _merge(self, versions: DataFrame) -> None:

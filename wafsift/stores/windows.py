@@ -43,12 +43,11 @@ class WindowStore:
             return
         is_first = not self._tallies.exists()
         assigned = in_windows(logs)
-        self._tallies.append(
-            assigned.groupBy("log_date", *WINDOW_KEY, *DISTINCT_METRICS.values()).agg(
+        if not self._tallies.has_applied(batch):
+            tallies = assigned.groupBy("log_date", *WINDOW_KEY, *DISTINCT_METRICS.values()).agg(
                 *partial_totals(), F.lit(batch.number).cast("int").alias("batch")
-            ),
-            batch,
-        )
+            )
+            self._tallies.commit(tallies, [], [batch])
         if is_first:
             self._windows.append(_windows_from(self._tallies.read()), batch)
             return

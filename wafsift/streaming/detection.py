@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from wafsift.detectors import detect_traversal, identify_clients
+from wafsift.detectors import VISIT_INPUTS, detect_traversal, identify_clients
 from wafsift.inputs import Inputs
-from wafsift.operators.alerts import traversal_payloads, traversal_records
+from wafsift.operators.alerts import TRAVERSAL_COLUMNS, traversal_payloads, traversal_records
 from wafsift.stores.clients import VisitStore
 from wafsift.stores.outbox import Outbox
 from wafsift.streaming.runner import Stream, append_to_files, for_each_batch
@@ -17,18 +17,21 @@ def start_traversal_detection(inputs: Inputs, output: str, interval: str | None
 
 def start_enrichment(inputs: Inputs, output: str, interval: str | None = None) -> Stream:
     """Append the logs of active sites with network owner, hosting flag and user id."""
-    enriched = identify_clients(inputs.sites().keep(inputs.log_stream()), inputs.hosting())
+    sites, hosting = inputs.sites_and_hosting()
+    enriched = identify_clients(sites.keep(inputs.log_stream()), hosting)
     columns = ["log_id", "ts", "host_name", "client_ip", "asn", "org", "is_vps", "user_id"]
     return append_to_files(enriched.select(*columns), output, interval)
 
 
 def start_vps_detection(inputs: Inputs, output: str, interval: str | None = None) -> Stream:
     """Report each client of an active site once per ten minutes, by its earliest log."""
-    store, sites, hosting = (
-        VisitStore(inputs.spark, f"{output}/visits"), inputs.sites(), inputs.hosting()
-    )
+    store = VisitStore(inputs.spark, f"{output}/visits")
+    sites, hosting = inputs.sites_and_hosting()
     query = for_each_batch(
-        inputs.log_stream(), output, lambda logs, _: store.merge(logs, sites, hosting), interval
+        inputs.log_stream().select(*VISIT_INPUTS),
+        output,
+        lambda logs, _: store.merge(logs, sites, hosting),
+        interval,
     )
     return Stream([query], store.read)
 
@@ -37,7 +40,7 @@ def start_alerts(inputs: Inputs, output: str, interval: str | None = None) -> St
     """Put each traversal finding into an `Outbox` payload exactly once, also across restarts."""
     outbox = Outbox(inputs.spark, output)
     query = for_each_batch(
-        inputs.log_stream(),
+        inputs.log_stream().select(*TRAVERSAL_COLUMNS),
         output,
         lambda logs, batch: outbox.add_batch(traversal_payloads(logs), batch),
         interval,

@@ -89,8 +89,9 @@ def start_refreshing_detection(inputs: Inputs, output: str, interval: str | None
         return by_path.unionByName(by_window, allowMissingColumns=True)
 
     logs = inputs.log_stream()
+    paths = logs.select("log_id", "ts", "url_path", "country", "host_name", "client_ip")
     queries = [
-        for_each_batch(logs, f"{output}/traversal", check_paths, interval),
+        for_each_batch(paths, f"{output}/traversal", check_paths, interval),
         for_each_batch(closed_windows(logs), f"{output}/recon", check_windows, interval),
     ]
     return Stream(queries, read)

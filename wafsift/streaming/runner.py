@@ -62,7 +62,10 @@ def for_each_batch(
     handle: Callable[[DataFrame, Batch], object],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Call `handle` for each batch. After a stop the last batch may come again, named as before."""
+    """Call `handle` for each batch. After a stop the last batch may come again, named as before.
+
+    Spark cannot see which columns `handle` uses, so `rows` should hold no others.
+    """
 
     def handle_batch(batch_rows: DataFrame, number: int) -> None:
         handle(batch_rows, Batch("stream", number))

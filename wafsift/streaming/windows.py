@@ -11,6 +11,7 @@ from wafsift.models.autoencoder import Autoencoder, with_anomaly_flag
 from wafsift.operators.behavior import (
     DISTINCT_METRICS,
     METRICS,
+    WINDOW_INPUTS,
     WINDOW_KEY,
     WINDOW_MINUTES,
     metrics_from_totals,
@@ -75,7 +76,8 @@ def score_windows(windows: DataFrame, sites: ActiveSites, model: Autoencoder) ->
 def start_live_windows(inputs: Inputs, output: str, interval: str | None = None) -> Stream:
     """Keep a `WindowStore` current. No log is too late: it revises its window."""
     store = WindowStore(inputs.spark, output)
-    query = for_each_batch(inputs.log_stream(), output, store.merge, interval)
+    logs = inputs.log_stream().select("log_date", *WINDOW_INPUTS)
+    query = for_each_batch(logs, output, store.merge, interval)
     return Stream([query], lambda: store.read().drop("last_batch"))
 
 
