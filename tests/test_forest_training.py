@@ -111,7 +111,7 @@ def test_a_trial_reports_the_accuracy_of_a_forest_fitted_without_the_fold(spark)
     best, report = tune_forest(noisy, trials=3)
     trials = report.orderBy(F.desc("mean_accuracy"), "trial").collect()
     assert [trial.is_best for trial in trials] == [True, False, False]
-    assert (trials[0][2:7], trials[0].n_rows) == (astuple(best), 1500)
+    assert (trials[0][2:7], trials[0].n_rows) == (astuple(best)[:5], 1500)
 
     held_out = np.array(noisy.where("fold = 1").collect())
     votes = fit_forest(noisy.where("fold != 1"), best).probabilities(held_out[:, :5])[:, 1] > 0.5
@@ -211,6 +211,11 @@ def test_a_stopped_backtest_trains_only_the_missing_days(spark, medium_data, tmp
         jobs.forest_store(inputs, str(tmp_path)).read()
     )[4:]
     assert tuples(resumed) == tuples(forests.forest_daily_retrain(spark, medium_data))
-    totals = resumed.drop("log_date").toPandas().sum()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_daily_forests_catch_most_attacks_with_few_false_alarms(spark, data_root, scale):
+    days = forests.forest_daily_retrain(spark, f"{data_root}/{scale}")
+    totals = days.drop("log_date").toPandas().sum()
     assert totals.true_positives >= 0.7 * totals.test_attacks
     assert totals.false_positives <= 0.05 * totals.test_benign

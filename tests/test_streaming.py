@@ -17,7 +17,11 @@ from wafsift.streaming.detection import (
 )
 from wafsift.streaming.ingest import start_log_ingest
 from wafsift.streaming.refresh import start_refreshing_detection
-from wafsift.streaming.windows import start_closed_windows, start_live_windows
+from wafsift.streaming.windows import (
+    start_anomaly_scoring,
+    start_closed_windows,
+    start_live_windows,
+)
 
 
 def lose_last_acknowledgement(output):
@@ -121,6 +125,13 @@ def test_only_timely_logs_close_a_window_and_its_state_goes_with_it(spark, world
     assert sum(operator.numRowsTotal for operator in state) == open_windows * values_per_window
 
 
+def test_a_log_of_an_inactive_site_closes_the_windows_of_active_ones(world, either_plan):
+    elsewhere = {"host_names": ["b.test"]}
+    batches = [log(1), log(2, **elsewhere)], [log(3, at(15), **elsewhere)]
+    rows = feed(start_anomaly_scoring, world, "waf_logs", *batches)
+    assert tuples(rows, "host_name", "window_start") == [("a.test", NOON)]
+
+
 def test_a_backlog_can_be_taken_in_small_batches(world, tmp_path):
     for number in range(2):
         add_file(tmp_path, "waf_logs", [log(number)])

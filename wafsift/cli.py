@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 
 from wafsift.inputs import InputError, Inputs
 from wafsift.jobs import JobResult, autoencoder_training, backfill, detection, forest_training
-from wafsift.jobs.alerts import send_traversal_alerts
+from wafsift.jobs.alerts import deliver_pending_alerts, send_traversal_alerts
 from wafsift.jobs.ingest import ingest_files
 from wafsift.models.versions import ModelError
 from wafsift.plans.catalog import QUERIES
@@ -34,6 +34,7 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "backfill-recon": backfill.backfill_recon,
     "backfill-vps": backfill.backfill_vps,
     "alert": send_traversal_alerts,
+    "deliver": deliver_pending_alerts,
     "export-labels": forest_training.export_labelled_logs,
     "train-traversal": forest_training.train_traversal_classifier,
     "train-forest": forest_training.train_forest,

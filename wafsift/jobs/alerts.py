@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
+from pyspark.sql import SparkSession
+
 from wafsift.inputs import Inputs
 from wafsift.jobs import JobResult
 from wafsift.operators.alerts import traversal_payloads
@@ -19,7 +21,12 @@ def send_traversal_alerts(
 
     The rows are the receipts. A rerun posts only payloads that are new, changed or were refused.
     """
-    outbox = Outbox(inputs.spark, output)
-    outbox.put(traversal_payloads(on_days(inputs.logs(), days)))
+    Outbox(inputs.spark, output).put(traversal_payloads(on_days(inputs.logs(), days)))
+    return deliver_pending_alerts(inputs.spark, output, webhook)
+
+
+def deliver_pending_alerts(spark: SparkSession, output: str, webhook: Webhook) -> JobResult:
+    """Post what is pending in an outbox, such as the one that the alert stream fills."""
+    outbox = Outbox(spark, output)
     outbox.deliver(webhook)
     return JobResult(outbox.receipts(), {"undelivered": outbox.pending().count()})

@@ -55,6 +55,11 @@ from wafsift.sources.workspace import materialize, materialize_measured, small_f
 
 RETRAINING_DAYS = 5
 
+# The training set has one benign row per path but every attack, so on a popular path such as "/" a
+# handful of mislabelled logs form the majority. Leaves of half a percent of the rows are too large
+# to single such a path out, which would flag all its ordinary traffic.
+UNTUNED_FOREST = ForestParameters(n_trees=100, max_depth=10, min_leaf_share=0.005)
+
 # Every node of a forest counts every class, so the number of attack names has to be limited.
 MAX_ATTACK_TYPES = 1000
 
@@ -154,7 +159,7 @@ def train_traversal_classifier(
 
 
 def train_forest(
-    inputs: Inputs, output: str, parameters: ForestParameters = ForestParameters()
+    inputs: Inputs, output: str, parameters: ForestParameters = UNTUNED_FOREST
 ) -> JobResult:
     """Train on the whole history with set parameters, and predict with the stored version."""
     split = split_training_set(training_set(inputs.logs()))
@@ -168,7 +173,7 @@ def train_forest(
 def backtest_daily_training(
     inputs: Inputs,
     output: str,
-    parameters: ForestParameters = ForestParameters(),
+    parameters: ForestParameters = UNTUNED_FOREST,
     days_per_step: int = 31,
 ) -> JobResult:
     """For each day, fit a forest on the five days before and test it on the day's labelled logs.

@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import astuple, replace
+from dataclasses import replace
 from functools import partial, reduce
 from itertools import batched, product
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -92,6 +93,7 @@ def _grow_with_spark_ml(
     """
     spark = examples.sparkSession
     n_examples, n_rows = examples.agg(F.count("*"), F.sum("n_rows")).first()
+    parameters = parameters.for_rows(n_rows)
     classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
     ordered = (
         examples.repartition(math.ceil(n_examples / rows_per_task(spark)), *URL_FEATURES)
@@ -264,8 +266,9 @@ def tune_forest(
     accuracies = list(batched(validate(examples, fits, seed), FOLDS))
     means = [sum(folds) / FOLDS for folds in accuracies]
     best = means.index(max(means))
+    searched = attrgetter("n_trees", "max_depth", "min_leaf", "min_split", "feature_share")
     report = [
-        (n + 1, size["rows_in_all"], *astuple(candidates[n]), *accuracies[n], means[n], n == best)
+        (n + 1, size["rows_in_all"], *searched(candidates[n]), *accuracies[n], means[n], n == best)
         for n in range(trials)
     ]
     columns = [

@@ -15,7 +15,7 @@ from math import factorial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wafsift.functions.urls import URL_FEATURES
@@ -156,6 +156,9 @@ def shapley_summary(explained: DataFrame) -> DataFrame:
                    {mean(column, "dir_trav = 0")} AS mean_shap_benign)"""
         for feature, column in zip(URL_FEATURES, SHAPLEY_COLUMNS)
     )
-    five_rows = explained.selectExpr(f"array({features}) AS features").select(F.inline("features"))
-    ranking = Window.orderBy(F.desc("mean_abs_shap"), "feature")
-    return five_rows.withColumn("shap_rank", F.row_number().over(ranking))
+    ranking = "sort_array(transform(features, f -> struct(-f.mean_abs_shap AS rank, f AS line)))"
+    return (
+        explained.selectExpr(f"array({features}) AS features")
+        .selectExpr(f"posexplode({ranking})")
+        .selectExpr("col.line.*", "pos + 1 AS shap_rank")
+    )

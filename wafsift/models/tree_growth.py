@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 from wafsift.models.trees import LEAF, Forest
 
-# A feature with more distinct values is split only at its quantiles.
-MAX_BINS = 128
+# A feature with more distinct values is split only at its quantiles, as in Spark ML.
+MAX_BINS = 32
 
 
 @dataclass(frozen=True)
 class ForestParameters:
-    """`min_leaf` and `min_split` count rows. `feature_share` is tried at each split."""
+    """`min_leaf` and `min_split` count rows, and `feature_share` is tried at each split.
+
+    `min_leaf_share` raises `min_leaf` to that share of all training rows.
+    """
 
     n_trees: int = 100
     max_depth: int = 10
     min_leaf: int = 1
     min_split: int = 2
     feature_share: float = 0.4
+    min_leaf_share: float = 0.0
+
+    def for_rows(self, n_rows: float) -> ForestParameters:
+        """The parameters with `min_leaf` worked out for a training set of this size."""
+        return replace(self, min_leaf=max(self.min_leaf, int(self.min_leaf_share * n_rows)))
 
     def features_per_split(self, n_features: int) -> int:
         """How many of `n_features` compete for each split."""
@@ -56,8 +64,7 @@ def _thresholds(values: np.ndarray, n_rows: np.ndarray) -> np.ndarray:
     distinct, position = np.unique(values, return_inverse=True)
     below = np.arange(len(distinct) - 1)
     if len(distinct) > MAX_BINS:
-        # Square roots of the counts keep some bins for the rare, extreme values that attacks have.
-        mass = np.sqrt(np.bincount(position, n_rows)).cumsum()
+        mass = np.bincount(position, n_rows).cumsum()
         quantiles = np.searchsorted(mass, mass[-1] * np.arange(1, MAX_BINS) / MAX_BINS)
         below = np.intersect1d(below, quantiles)
     return (distinct[below] + distinct[below + 1]) / 2
@@ -126,6 +133,7 @@ def grow_trees(
     An example stands for `n_rows` equal rows. Drawing its weight from Poisson(`n_rows`) is the
     same as bootstrapping each of those rows by itself.
     """
+    parameters = parameters.for_rows(examples.n_rows.sum())
     bootstrap = rng.poisson(examples.n_rows, (parameters.n_trees, len(examples.n_rows)))
     bootstrap[~bootstrap.any(axis=1)] = examples.n_rows
     node, example = np.nonzero(bootstrap)

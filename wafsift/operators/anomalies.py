@@ -21,10 +21,13 @@ def highest_scores(
     the time it is shuffled.
     """
     order = [F.desc("anomaly_score"), *WINDOW_KEY]
-    if not per:
-        scored = scored.orderBy(*order).limit(count)
-    rank = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
-    return scored.withColumn("score_rank", rank).where(F.col("score_rank") <= count)
+    if per:
+        rank = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
+        return scored.withColumn("score_rank", rank).where(F.col("score_rank") <= count)
+    entry = F.struct(-F.col("anomaly_score"), *WINDOW_KEY, F.struct("*").alias("window"))
+    leaders = scored.orderBy(*order).limit(count).agg(F.collect_list(entry).alias("entries"))
+    ranked = leaders.select(F.posexplode(F.sort_array("entries")))
+    return ranked.selectExpr("col.window.*", "pos + 1 AS score_rank")
 
 
 def describe_highest_scores(scored: DataFrame) -> list[dict]:

@@ -20,6 +20,11 @@ from wafsift.sources.schemas import LOG_FIELDS, NUMERIC_LOG_FIELDS
 _TIMESTAMP = "@timestamp"
 
 
+def _computed_once(value: Column) -> Column:
+    """Catalyst copies an expression into each later filter on it, unless a generator emits it."""
+    return F.explode(F.array(value))
+
+
 def _url_path(document: Column) -> Column:
     """`url` may be the path itself. An object without a `path` key stands for the empty path."""
     lacks_path = (json_type(document, "url") == "OBJECT") & F.isnull(
@@ -66,11 +71,10 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
         .when(F.coalesce(json_type(document, _TIMESTAMP), F.lit("VOID")) == "VOID", "no_timestamp")
         .otherwise("bad_timestamp")
     )
-    # Filters do not move below a generator, so no later condition parses the body again.
     return (
-        deliveries.withColumn("_document", F.explode(F.array(parse_document(body))))
+        deliveries.withColumn("_document", _computed_once(parse_document(body)))
         .withColumn("_iso", json_text(document, _TIMESTAMP))
-        .withColumn("ts", ts)
+        .withColumn("ts", _computed_once(ts))
         .withColumn("ts", within_calendar(F.col("ts")))
         .withColumns({column: _field(document, column) for column in LOG_FIELDS})
         .select(

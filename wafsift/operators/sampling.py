@@ -23,7 +23,7 @@ FOLDS = 3
 def _with_part(
     rows: DataFrame,
     ids: Sequence[str],
-    strata: Sequence[str],
+    stratum: str,
     boundaries: Callable[[Column], list[Column]],
     seed: int,
 ) -> DataFrame:
@@ -34,15 +34,15 @@ def _with_part(
     draw = F.xxhash64(F.lit(seed), *ids)
     bucketed = rows.withColumn("_bucket", F.shiftright(draw, 64 - bits))
 
-    stratum = Window.partitionBy(*strata)
-    last = F.sum("count").over(stratum.orderBy("_bucket"))
-    histogram = bucketed.groupBy(*strata, "_bucket").count()
+    in_stratum = Window.partitionBy(stratum)
+    last = F.sum("count").over(in_stratum.orderBy("_bucket"))
+    histogram = bucketed.groupBy(stratum, "_bucket").count()
     histogram = histogram.select(
-        *strata,
+        stratum,
         "_bucket",
         (last - F.col("count")).alias("_before"),
         last.alias("_last"),
-        F.sum("count").over(stratum).alias("_size"),
+        F.sum("count").over(in_stratum).alias("_size"),
     )
     cuts = boundaries(F.col("_size"))
 
@@ -52,9 +52,9 @@ def _with_part(
     first_part = part_at(F.col("_before") + 1)
     whole_bucket_part = F.when(first_part == part_at(F.col("_last")), first_part)
     buckets = Lookup(histogram.withColumn("_part", whole_bucket_part))
-    placed = buckets.join(bucketed, [*strata, "_bucket"])
+    placed = buckets.join(bucketed, [stratum, "_bucket"])
 
-    in_bucket = F.row_number().over(Window.partitionBy(*strata, "_bucket").orderBy(draw, *ids))
+    in_bucket = F.row_number().over(Window.partitionBy(stratum, "_bucket").orderBy(draw, *ids))
     straddling = (
         placed.where("_part IS NULL")
         .withColumn("_position", F.col("_before") + in_bucket)
@@ -84,7 +84,7 @@ def stratified_split(
         test = F.round(size * test_share)
         return [test, *(test + cut for cut in _even_cuts(size - test, FOLDS))]
 
-    parts = _with_part(rows, ids, [label], boundaries, seed)
+    parts = _with_part(rows, ids, label, boundaries, seed)
     return parts.selectExpr(
         "* EXCEPT (_part)",
         "if(_part = 0, 'test', 'train') AS split",
@@ -104,7 +104,9 @@ def draw_sample(
         sampled = F.greatest(F.round(size * share), F.lit(1))
         return [*_even_cuts(sampled, FOLDS), sampled]
 
-    parts = _with_part(rows, ids, [], boundaries, seed)
+    parts = _with_part(rows.withColumn("_all", F.lit(True)), ids, "_all", boundaries, seed)
     return parts.selectExpr(
-        "* EXCEPT (_part)", f"_part < {FOLDS} AS in_sample", f"nullif(_part, {FOLDS}) AS fold"
+        "* EXCEPT (_part, _all)",
+        f"_part < {FOLDS} AS in_sample",
+        f"nullif(_part, {FOLDS}) AS fold",
     )

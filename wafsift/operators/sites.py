@@ -34,7 +34,7 @@ def read_downloads(pages: DataFrame) -> DataFrame:
     """Successful downloads, each with the `links` (kind, link) of its active sites."""
     links_of = F.arrow_udf(_links_of, "array<struct<kind: string, link: string>>")
     return pages.where(_SUCCEEDED).select(
-        "fetch_id", "page_url", "fetched_at", links_of("html").alias("links")
+        "fetch_id", "page_url", "fetched_at", links_of(F.make_valid_utf8("html")).alias("links")
     )
 
 

@@ -71,9 +71,8 @@ def start_refreshing_detection(inputs: Inputs, output: str, interval: str | None
     def check_windows(windows: DataFrame, batch: Batch) -> None:
         # Materializing runs the stateful plan in full, even if the batch is a replay or no site
         # is active; Spark refuses to go on from a batch whose state was not updated.
-        recon.append(
-            score_windows(materialize(windows), sites.current(), autoencoder.current()), batch
-        )
+        active = sites.current().keep(materialize(windows))
+        recon.append(score_windows(active, autoencoder.current()), batch)
 
     def read() -> DataFrame:
         shared = ["client_ip", "host_name", "window_start", "model_version"]

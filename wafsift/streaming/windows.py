@@ -31,19 +31,22 @@ def is_timely() -> Column:
     return F.expr(f"coalesce(ingested_at BETWEEN ts AND ts + INTERVAL {ALLOWED_DELAY}, false)")
 
 
-def closed_windows(logs: DataFrame) -> DataFrame:
+def closed_windows(logs: DataFrame, sites: ActiveSites | None = None) -> DataFrame:
     """The exact metrics of each window of the timely logs, once the watermark has passed it.
 
     `logs` must arrive in order of `ingested_at`; then no timely log can be behind the watermark.
     Streams cannot count distinct values, and a set per window would grow with a scanner's paths.
     So a first aggregation keeps one state row per window and value, spread over all partitions,
     and a second counts those rows as the window closes. Both then drop their state.
+
+    With `sites`, logs of other hosts still move the watermark but take up no state.
     """
     counted = per_host(logs.where(is_timely() & F.isnotnull("client_ip")))
     # A watermark needs an instant, and only logs that count may move it.
     timed = counted.withColumn("event_time", F.timestamp_seconds(epoch_seconds(F.col("ts"))))
+    timed = timed.withWatermark("event_time", ALLOWED_DELAY)
     values = (
-        timed.withWatermark("event_time", ALLOWED_DELAY)
+        (timed if sites is None else sites.keep(timed))
         .select("*", F.posexplode(F.array(*DISTINCT_METRICS.values())).alias("metric", "value"))
         .groupBy(
             F.window("event_time", f"{WINDOW_MINUTES} minutes"),
@@ -66,9 +69,9 @@ def closed_windows(logs: DataFrame) -> DataFrame:
     )
 
 
-def score_windows(windows: DataFrame, sites: ActiveSites, model: Autoencoder) -> DataFrame:
-    """Score the windows of active sites against the model's stored threshold."""
-    return with_anomaly_flag(sites.keep(windows), model).select(
+def score_windows(windows: DataFrame, model: Autoencoder) -> DataFrame:
+    """Score windows against the model's stored threshold."""
+    return with_anomaly_flag(windows, model).select(
         *WINDOW_KEY, "total_requests", "anomaly_score", "is_anomaly", "model_version"
     )
 
@@ -91,7 +94,6 @@ def start_closed_windows(inputs: Inputs, output: str, interval: str | None = Non
 
 def start_anomaly_scoring(inputs: Inputs, output: str, interval: str | None = None) -> Stream:
     """Score each window of an active site as it closes, with the sites and model of the start."""
-    scored = score_windows(
-        closed_windows(inputs.log_stream()), inputs.sites(), inputs.autoencoder()
-    )
+    windows = closed_windows(inputs.log_stream(), inputs.sites())
+    scored = score_windows(windows, inputs.autoencoder())
     return append_to_files(scored.drop("model_version"), output, interval)
