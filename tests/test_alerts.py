@@ -63,9 +63,8 @@ def test_a_rerun_posts_only_what_was_refused_or_has_changed(spark, tmp_path):
     receipts, summary = send_traversal_alerts(
         inputs, output, Webhook(URL, transport=lambda *_: (202, "again"))
     )
-    assert tuples(receipts.where("response_text = 'again'"), "window_start", "n_records") == [
-        (at(5), 1), (at(10), 2)
-    ]
+    second_run = receipts.where("response_text = 'again'")
+    assert tuples(second_run, "window_start", "n_records") == [(at(5), 1), (at(10), 2)]
     assert (summary, Outbox(spark, output).payloads().count()) == ({"undelivered": 0}, 3)
 
 

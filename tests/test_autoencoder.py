@@ -44,9 +44,8 @@ def scores(layers, rows):
 def numeric_gradient(parameters, widths, rows):
     """Complex-step differentiation, which is exact to rounding."""
     steps = 1e-30j * np.eye(len(parameters))
-    return np.array(
-        [scores(unpack(parameters + s, widths), rows).mean().imag for s in steps]
-    ) * 1e30
+    losses = np.array([scores(unpack(parameters + step, widths), rows).mean() for step in steps])
+    return losses.imag * 1e30
 
 
 def scaled_matrix(windows, scaling):
@@ -76,13 +75,11 @@ def stop_after_records(patch, count):
 
 def test_scaling_neither_clips_nor_divides_by_zero(spark, tmp_path):
     schema = "a bigint, constant double"
-    Scaling.fit(frame(spark, [(2, 5.0), (6, 5.0)], schema), ["a", "constant"]).save(
-        spark, str(tmp_path)
-    )
+    fitted = Scaling.fit(frame(spark, [(2, 5.0), (6, 5.0)], schema), ["a", "constant"])
+    fitted.save(spark, str(tmp_path))
     columns = Scaling.load(spark, str(tmp_path)).columns().values()
-    assert tuples(frame(spark, [(10, 5.0), (None, 7.0)], schema).select(*columns)) == [
-        (-0.5, 2), (2, 0)
-    ]
+    unseen = frame(spark, [(10, 5.0), (None, 7.0)], schema)
+    assert tuples(unseen.select(*columns)) == [(-0.5, 2), (2, 0)]
     assert Scaling.fit(frame(spark, [], schema), ["a"]) is None
 
 
@@ -155,16 +152,14 @@ def test_continued_training_is_adam_on_the_exact_gradient(
     inputs, windows, several_shards, tmp_path, monkeypatch
 ):
     model = inputs.autoencoder()
-    rows, parameters, first, second = (
-        scaled_matrix(windows, model.scaling), pack(model.layers), 0, 0
-    )
+    rows, parameters = scaled_matrix(windows, model.scaling), pack(model.layers)
+    first = second = 0
     expected = [scores(model.layers, rows).mean()]
     for step in range(1, 5):
         gradient = numeric_gradient(parameters, model.widths, rows)
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
-        parameters = parameters - model.lr * first / (1 - 0.9**step) / (
-            np.sqrt(second / (1 - 0.999**step)) + 1e-8
-        )
+        divisor = np.sqrt(second / (1 - 0.999**step)) + 1e-8
+        parameters = parameters - model.lr * first / (1 - 0.9**step) / divisor
         expected.append(scores(unpack(parameters, model.widths), rows).mean())
 
     shards = Shards(windows, WINDOW_KEY, model.scaling)
@@ -212,9 +207,8 @@ def test_trained_weights_reconstruct_better_than_the_mean(spark, medium_data):
 
 def test_the_training_job_stores_a_model_that_reproduces_its_flags(inputs, tmp_path):
     rows, summary = jobs.train_recon_detector(inputs, NOON, str(tmp_path), trials=3)
-    stored = replace(
-        inputs, locations={"autoencoder_models": f"{tmp_path}/autoencoder_models"}
-    ).autoencoder()
+    retrained = replace(inputs, locations={"autoencoder_models": f"{tmp_path}/autoencoder_models"})
+    stored = retrained.autoencoder()
     rescored = with_anomaly_flag(rows.drop("anomaly_score", "is_anomaly"), stored)
     assert_same_rows(rescored.drop("model_version"), rows)
     found = rows.toPandas().anomaly_score
@@ -253,6 +247,5 @@ def test_estimated_thresholds_lie_within_a_thousandth_of_the_rank(spark, medium_
     }
     for period, n, threshold in estimates:
         ordered = sorted(periods[period].anomaly_score)
-        assert ordered[max(math.floor(0.989 * n) - 1, 0)] <= threshold <= ordered[
-            min(math.ceil(0.991 * n), n - 1)
-        ]
+        first, last = max(math.floor(0.989 * n) - 1, 0), min(math.ceil(0.991 * n), n - 1)
+        assert ordered[first] <= threshold <= ordered[last]

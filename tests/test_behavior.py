@@ -72,9 +72,8 @@ SCORED = """client_ip string, host_name string, window_start timestamp_ntz,
 
 def test_an_episode_ends_at_a_gap_but_not_at_midnight(spark):
     starts = [at(715), at(720), at(725), at(735)]
-    rows = [("c", "a", start, 10, score) for score, start in enumerate(starts)] + [
-        ("c", "b", at(730), 1, 9)
-    ]
+    rows = [("c", "a", start, 10, score) for score, start in enumerate(starts)]
+    rows.append(("c", "b", at(730), 1, 9))
     assert tuples(episodes(frame(spark, rows, SCORED))) == [
         ("c", "a", datetime(2025, 6, 12, 23, 55), datetime(2025, 6, 13, 0, 10), 3, 30, 2),
         ("c", "a", at(735), at(740), 1, 10, 3),
@@ -89,6 +88,5 @@ def test_equal_scores_are_ranked_by_key(spark):
     assert tuples(highest_scores(windows, 3), *columns) == [
         ("x", 1, "Z"), ("x", 3, "a"), ("y", 2, "Z")
     ]
-    assert tuples(highest_scores(windows, 1, ["host_name"]), *columns) == [
-        ("x", 1, "Z"), ("y", 1, "Z")
-    ]
+    per_site = highest_scores(windows, 1, ["host_name"])
+    assert tuples(per_site, *columns) == [("x", 1, "Z"), ("y", 1, "Z")]

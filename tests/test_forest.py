@@ -55,9 +55,8 @@ def test_a_value_equal_to_the_split_goes_left_and_one_half_is_no_attack(spark, c
         frame(spark, [stump(1, "v", 0, cut, low=(1, 1), high=(0, 1))], "forest_trees")
     )
     rows = frame(spark, [(int(cut), 0, 0, 0, 0), (int(cut) + 1, 0, 0, 0, 0)], VECTOR)
-    assert tuples(
-        with_forest_scores(rows, forest), "probability", "prediction"
-    ) == [(0.5, 0), (1, 1)]
+    scored = with_forest_scores(rows, forest)
+    assert tuples(scored, "probability", "prediction") == [(0.5, 0), (1, 1)]
 
 
 @pytest.mark.parametrize(
@@ -138,9 +137,9 @@ def test_shapley_values_equal_the_mean_gain_over_all_feature_orders(spark, input
     monkeypatch.setattr(shapley, "MAX_LEAVES", len(forest.feature))
     background = random_vectors(30) + [(20, 1, 2, 0, 0)] * 10
     explained = with_shapley_values(
-        frame(spark, random_vectors(4, seed=9) * 2, VECTOR), frame(
-            spark, background, VECTOR
-        ), forest
+        frame(spark, random_vectors(4, seed=9) * 2, VECTOR),
+        frame(spark, background, VECTOR),
+        forest,
     )
     found = tuples(explained, *URL_FEATURES, *EXPLANATION_COLUMNS)
     assert len(found) == 8
@@ -168,9 +167,8 @@ def test_unused_features_get_exactly_nothing(spark, leaves, earned):
 
 def test_the_shapley_summary_aggregates_the_explained_rows(spark, small_data):
     labels = traversal.traversal_training_set(spark, small_data).select("log_id", "dir_trav")
-    rows = forests.forest_shapley_values(spark, small_data).join(
-        labels, "log_id", "full"
-    ).toPandas()
+    explained = forests.forest_shapley_values(spark, small_data)
+    rows = explained.join(labels, "log_id", "full").toPandas()
     values = rows[list(SHAPLEY_COLUMNS)]
     assert np.allclose(rows.base_value + values.sum(axis=1), rows.probability, rtol=0, atol=1e-13)
     assert np.allclose(rows.base_value, rows.probability.mean(), rtol=0, atol=1e-13)

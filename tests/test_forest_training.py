@@ -1,5 +1,6 @@
 import csv
 import json
+from collections import Counter
 from dataclasses import astuple, replace
 from datetime import timedelta
 
@@ -11,6 +12,7 @@ from tests.builders import ATTACK, NOON, add_file, at, frame, log, tuples
 from tests.comparing import assert_same_rows
 from wafsift.functions.urls import URL_FEATURES
 from wafsift.inputs import Inputs
+from wafsift.jobs import forest_backtest
 from wafsift.jobs import forest_training as jobs
 from wafsift.models.forest import stored_versions
 from wafsift.models.forest_training import draw_candidates, fit_forest, tune_forest
@@ -20,6 +22,7 @@ from wafsift.models.versions import ModelError
 from wafsift.operators.training_set import daily_feature_counts, feature_counts, training_set
 from wafsift.plans import forests, traversal
 from wafsift.session import ROWS_PER_TASK
+from wafsift.sources.tables import Table
 
 EXAMPLE = ", ".join(f"{name} int" for name in [*URL_FEATURES, "label", "fold"]) + ", n_rows bigint"
 FEW_TREES = ForestParameters(n_trees=5, max_depth=4, feature_share=1.0)
@@ -51,9 +54,8 @@ class NoResampling:
 
 def test_every_split_is_the_best_that_an_exhaustive_search_finds():
     rng = np.random.default_rng(11)
-    vectors, labels, n_rows = (
-        rng.integers(0, 9, (300, 5)), rng.integers(0, 3, 300), rng.integers(1, 5, 300)
-    )
+    vectors = rng.integers(0, 9, (300, 5))
+    labels, n_rows = rng.integers(0, 3, 300), rng.integers(1, 5, 300)
     limits = ForestParameters(n_trees=2, max_depth=5, min_leaf=7, min_split=20, feature_share=1.0)
     forest = grow_trees(BinnedExamples(vectors, labels, n_rows, 3), limits, NoResampling())
 
@@ -159,12 +161,10 @@ def test_the_training_job_leaves_reports_and_a_model_that_detection_loads(inputs
 
     reports = tmp_path / "reports" / summary["model_version"]
     assert json.loads((reports / "summary.json").read_text()) == summary
-    lines = {}
+    lines = Counter()
     for path in reports.glob("*/*.csv"):
         with path.open(newline="", encoding="utf-8") as text:
-            lines[path.parent.name] = lines.get(path.parent.name, 0) + len(
-                list(csv.DictReader(text))
-            )
+            lines[path.parent.name] += len(list(csv.DictReader(text)))
     assert lines == {
         "attack_paths": counts["unique_attack_paths"],
         "attacks": counts["attack_logs"],
@@ -197,19 +197,18 @@ def test_a_backtest_day_trains_on_the_set_of_its_five_days_before(inputs):
 
 
 def test_a_stopped_backtest_trains_only_the_missing_days(spark, medium_data, tmp_path, monkeypatch):
-    inputs, store_trees = Inputs(spark, medium_data), jobs.store_trees
+    inputs, store_trees = Inputs(spark, medium_data), forest_backtest.store_trees
 
     def stop_after_storing(store, trees):
         store_trees(store, trees)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(jobs, "store_trees", stop_after_storing)
-        jobs.backtest_daily_training(inputs, str(tmp_path), days_per_step=4)
-    resumed, summary = jobs.backtest_daily_training(inputs, str(tmp_path))
-    assert summary["trained"] == stored_versions(
-        jobs.forest_store(inputs, str(tmp_path)).read()
-    )[4:]
+        patch.setattr(forest_backtest, "store_trees", stop_after_storing)
+        forest_backtest.backtest_daily_training(inputs, str(tmp_path), days_per_step=4)
+    resumed, summary = forest_backtest.backtest_daily_training(inputs, str(tmp_path))
+    stored = Table(spark, f"{tmp_path}/daily_forest_trees").read()
+    assert summary["trained"] == stored_versions(stored)[4:]
     assert tuples(resumed) == tuples(forests.forest_daily_retrain(spark, medium_data))
 
 

@@ -54,7 +54,7 @@ def test_a_client_is_lost_if_its_first_log_is_on_another_host(world, tmp_path):
 
 def test_a_run_without_clients_reports_zero_and_writes_a_header(world, tmp_path, run):
     summary = json.loads(run("detect-vps", "--data", tmp_path, "--output", tmp_path / "out"))
-    (written,) = Path(summary["written_to"]).glob("*.csv")
+    (written,) = Path(*summary["written_to"]).glob("*.csv")
     assert summary["clients"] == 0
     assert written.read_text() == "ts,host_name,client_ip,user_id,is_vps,vps_provider\n"
 
@@ -135,9 +135,8 @@ def test_the_vps_backfill_takes_up_only_days_with_new_runs(world, tmp_path):
     add_file(
         tmp_path, "job_runs", [(1, "vps_detection", YESTERDAY, 5), (2, "vps_detection", NOON, 5)]
     )
-    assert backfill_vps(world, f"{tmp_path}/out").summary["replayed_days"] == [
-        "2025-06-11", "2025-06-12"
-    ]
+    _, summary = backfill_vps(world, f"{tmp_path}/out", days_per_step=1)
+    assert summary["replayed_days"] == ["2025-06-11", "2025-06-12"]
     later = [
         (3, "vps_detection", NOON, None), (4, "vps_detection", at(10), 0), (5, "cleanup", NOON, 5)
     ]
@@ -160,9 +159,8 @@ def test_ingested_files_can_be_queried_as_logs(tmp_path, run):
         run("ingest", "--source", tmp_path / "queue.jsonl", "--output", tmp_path / "store")
     )
     assert summary == {"accepted": 2, "replaced": 1, "rejected": 1}
-    assert [path.name for path in (tmp_path / "store/logs").glob("log_date=*")] == [
-        "log_date=2025-06-11"
-    ]
+    (folder,) = (tmp_path / "store/logs").glob("log_date=*")
+    assert folder.name == "log_date=2025-06-11"
 
     logs = f"waf_logs={tmp_path}/store/logs"
     run(

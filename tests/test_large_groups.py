@@ -126,8 +126,7 @@ def test_intervals_of_any_length_hold_exactly_their_points(spark, either_plan):
         (n, *s) for n, ts in enumerate(times) for s in spans if ts and s[0] <= ts < s[1]
     )
 
-    assert tuples(
-        IntervalIndex(ranges).join(logs, F.col("ts")), "log_id", "start", "end"
-    ) == expected
+    joined = IntervalIndex(ranges).join(logs, F.col("ts"))
+    assert tuples(joined, "log_id", "start", "end") == expected
     timeline = Timeline(ranges)
     assert tuples(timeline.spread(timeline.locate(logs)), "log_id", "start", "end") == expected

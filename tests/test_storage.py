@@ -71,7 +71,9 @@ def test_batches_are_applied_once_in_any_order(spark, tmp_path):
     stored = Table(spark, str(tmp_path))
     for number in (2, 0, 2, 1, 0):
         stored.append(spark.range(number, number + 1), Batch("feed", number))
-    assert tuples(stored.read()) == [(0,), (1,), (2,)]
+    stored.compact()
+    stored.append(spark.range(1), Batch("feed", 0))
+    assert (tuples(stored.read()), len(stored.folders())) == ([(0,), (1,), (2,)], 1)
     assert not stored.has_applied(Batch("feed", 3)) and not stored.has_applied(Batch("other", 1))
 
 
@@ -110,22 +112,19 @@ def test_a_second_writer_is_refused(spark, tmp_path):
 
 def test_time_filters_skip_other_days_and_unused_fields(spark, tmp_path):
     documents = frame(spark, [log(1), log(2, datetime(2025, 6, 11, 5))], "waf_logs")
-    documents.selectExpr("*", "date(ts) log_date").write.partitionBy("log_date").parquet(
-        f"{tmp_path}/logs"
-    )
+    dated = documents.selectExpr("*", "date(ts) log_date")
+    dated.write.partitionBy("log_date").parquet(f"{tmp_path}/logs")
     next((tmp_path / "logs" / "log_date=2025-06-12").glob("*.parquet")).write_text("unreadable")
-    paths = TRAVERSAL_DETECTION.select(read_logs(spark, f"{tmp_path}/logs"), NOON).select(
-        "log_id", "referrer"
-    )
+    yesterday = TRAVERSAL_DETECTION.select(read_logs(spark, f"{tmp_path}/logs"), NOON)
+    paths = yesterday.select("log_id", "referrer")
     assert tuples(paths) == [(2, None)]
     plan = paths._jdf.queryExecution().executedPlan().toString()
     assert "http:struct<request:struct<referrer:string>>>" in plan
 
 
 def test_fields_that_the_files_lack_are_null(spark, tmp_path):
-    frame(spark, [(1, {"ip": "x"})], "log_id bigint, client struct<ip: string>").write.parquet(
-        f"{tmp_path}/logs"
-    )
+    sparse = frame(spark, [(1, {"ip": "x"})], "log_id bigint, client struct<ip: string>")
+    sparse.write.parquet(f"{tmp_path}/logs")
     found = read_logs(spark, f"{tmp_path}/logs")
     assert tuples(found, "client_ip", "country", "url_path") == [("x", None, None)]
 

@@ -64,9 +64,8 @@ def test_windows_stay_exact_when_a_merge_stops_between_its_two_tables(
 
 def test_a_late_log_never_overwrites_a_newer_user(spark, tmp_path):
     hosting = HostingIndex(
-        frame(spark, [("10.0.0.0/8", 1, "Racks Ltd")], "asn_networks"), frame(
-            spark, [("racks",)], "vps_providers"
-        )
+        frame(spark, [("10.0.0.0/8", 1, "Racks Ltd")], "asn_networks"),
+        frame(spark, [("racks",)], "vps_providers"),
     )
     first = [log(2, at(5), referrer="cid=new"), log(1, at(5), referrer="cid=tie"), log(3, at(6))]
     late = [

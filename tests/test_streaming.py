@@ -55,9 +55,8 @@ def test_traversal_verdicts_are_appended_once(world):
 
 
 def test_enrichment_keeps_logs_of_active_sites_even_without_time_or_client(world, either_plan):
-    batches = [log(1, referrer="cid=7"), log(2, host_names=["b.test"])], [
-        log(3, None, client_ip=None)
-    ]
+    first = [log(1, referrer="cid=7"), log(2, host_names=["b.test"])]
+    batches = [first, [log(3, None, client_ip=None)]]
     assert tuples(feed(start_enrichment, world, "waf_logs", *batches)) == [
         (1, NOON, "a.test", "10.0.0.1", 64500, "Racks Ltd", True, "7"),
         (3, None, "a.test", None, None, None, False, None),
@@ -90,9 +89,8 @@ def test_a_late_earlier_log_changes_or_removes_a_reported_client(world):
 def test_old_and_repeated_deliveries_change_nothing(spark, world):
     newest, rejected = delivery(2, 7, at(2), at(days=1), "/new"), (3, 7, at(3), "[]")
     batches = [newest, rejected], [delivery(1, 7, at(1), NOON, "/old"), rejected]
-    assert tuples(
-        feed(start_log_ingest, world, "log_deliveries", *batches), "url_path"
-    ) == [("/new",)]
+    rows = feed(start_log_ingest, world, "log_deliveries", *batches)
+    assert tuples(rows, "url_path") == [("/new",)]
     assert LogStore(spark, f"{world.data_dir}/out").quarantine.read().count() == 1
 
 
@@ -117,9 +115,8 @@ def test_only_timely_logs_close_a_window_and_its_state_goes_with_it(spark, world
     add_file(tmp_path, "waf_logs", [log(8, at(15))])
     stream = start_closed_windows(world, f"{tmp_path}/out")
     assert tuples(stream.wait(), "window_start", "total_requests") == [(NOON, 1)]
-    assert tuples(
-        spark.read.parquet(f"{tmp_path}/out/untimely/rows"), "log_id"
-    ) == [(2,), (3,), (4,)]
+    set_aside = spark.read.parquet(f"{tmp_path}/out/untimely/rows")
+    assert tuples(set_aside, "log_id") == [(2,), (3,), (4,)]
     open_windows, values_per_window = 2, 3
     state = stream.queries[0].lastProgress.stateOperators
     assert sum(operator.numRowsTotal for operator in state) == open_windows * values_per_window

@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 from wafsift.inputs import InputError, Inputs
 from wafsift.jobs import JobResult, autoencoder_training, backfill, detection, forest_training
 from wafsift.jobs.alerts import deliver_pending_alerts, send_traversal_alerts
+from wafsift.jobs.forest_backtest import backtest_daily_training
 from wafsift.jobs.ingest import ingest_files
 from wafsift.models.versions import ModelError
 from wafsift.plans.catalog import QUERIES
@@ -38,7 +39,7 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "export-labels": forest_training.export_labelled_logs,
     "train-traversal": forest_training.train_traversal_classifier,
     "train-forest": forest_training.train_forest,
-    "backtest-forest": forest_training.backtest_daily_training,
+    "backtest-forest": backtest_daily_training,
     "train-recon": autoencoder_training.train_recon_detector,
     "train-autoencoder": autoencoder_training.train_autoencoder,
     "tune-autoencoder": autoencoder_training.search_autoencoder_parameters,

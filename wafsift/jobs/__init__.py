@@ -6,6 +6,9 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
+# Jobs that replay history store this many days at a time, so a stop loses at most that much work.
+DAYS_PER_STEP = 7
+
 
 class JobResult(NamedTuple):
     """A job's main rows, and the figures worth reporting about the run."""

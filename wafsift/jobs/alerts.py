@@ -17,7 +17,7 @@ from wafsift.stores.outbox import Outbox
 def send_traversal_alerts(
     inputs: Inputs, output: str, webhook: Webhook, days: Collection[str] | None = None
 ) -> JobResult:
-    """Put the findings of `days`, or of all logs, into the outbox and post what is pending there.
+    """Pack traversal findings into an outbox and post what is pending there.
 
     The rows are the receipts. A rerun posts only payloads that are new, changed or were refused.
     """

@@ -114,9 +114,9 @@ def search_autoencoder_parameters(inputs: Inputs, output: str, trials: int = TRI
 def train_autoencoder(
     inputs: Inputs, output: str, parameters: TrainingParameters = TrainingParameters()
 ) -> JobResult:
-    """Train on all windows of active sites. A stopped run resumes after its last finished epoch.
+    """Train an autoencoder with set parameters on all windows of active sites.
 
-    The rows are the weights of the stored model.
+    A stopped run resumes after its last finished epoch. The rows are the stored weights.
     """
     windows = _active_windows(inputs)
     model, losses = fit_autoencoder_resumably(

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from itertools import batched
 
 from pyspark.sql import functions as F
 
 from wafsift.detectors import detect_recon, replay_vps
 from wafsift.inputs import Inputs
-from wafsift.jobs import JobResult
+from wafsift.jobs import DAYS_PER_STEP, JobResult
 from wafsift.operators.behavior import WINDOW_KEY
 from wafsift.operators.time_ranges import VPS_DETECTION, on_days
 from wafsift.sources.tables import Batch, Table
@@ -29,11 +30,11 @@ def backfill_recon(inputs: Inputs, output: str, days: Collection[str] | None = N
     return JobResult(table.read().drop("log_date"), {"stored_days": len(table.folders())})
 
 
-def backfill_vps(inputs: Inputs, output: str, days_per_step: int = 31) -> JobResult:
-    """Repeat hosted-client detection for every scheduled run, `days_per_step` days in each pass.
+def backfill_vps(inputs: Inputs, output: str, days_per_step: int = DAYS_PER_STEP) -> JobResult:
+    """Repeat hosted-client detection for every scheduled run.
 
-    A day is finished once all its runs are stored. A restart skips finished days, and takes up a
-    day again that has gained runs since.
+    `days_per_step` days are computed and stored together. A restart skips the days whose runs are
+    all stored, and takes up a day again that has gained runs since.
     """
     runs = inputs.table("job_runs").where(F.col("job_name") == VPS_DETECTION.job_name)
     runs = runs.selectExpr("*", "string(date(as_of)) AS day")
@@ -41,14 +42,11 @@ def backfill_vps(inputs: Inputs, output: str, days_per_step: int = 31) -> JobRes
     days = sorted(Batch(*day) for day in runs.groupBy("day").count().collect())
     unfinished = [day for day in days if not table.has_applied(day)]
 
-    if unfinished or not table.exists():
-        sites, hosting = inputs.sites_and_hosting()
-        for first in range(0, max(len(unfinished), 1), days_per_step):
-            step = unfinished[first : first + days_per_step]
-            names = [day.source for day in step]
-            clients = replay_vps(
-                runs.where(F.col("day").isin(names)), inputs.logs(), sites, hosting
-            )
-            table.replace(clients, names, step)
+    sites, hosting = inputs.sites_and_hosting()
+    # Without any run, one empty step still creates the table.
+    for step in batched(unfinished, days_per_step) if days else [()]:
+        names = [day.source for day in step]
+        its_runs = runs.where(F.col("day").isin(names))
+        table.replace(replay_vps(its_runs, inputs.logs(), sites, hosting), names, step)
     summary = {"replayed_days": [day.source for day in unfinished]}
     return JobResult(table.read().drop("run_date"), summary)

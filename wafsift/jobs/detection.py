@@ -30,7 +30,7 @@ def _run_for(as_of: datetime) -> Batch:
 def _publish(findings: DataFrame, as_of: datetime, output: str, file_format: str) -> JobResult:
     table = Table(findings.sparkSession, output, file_format=file_format)
     table.replace(findings, batches=[_run_for(as_of)])
-    return JobResult(table.read(), {"written_to": f"{table.root}/{table.folders()[0]}"})
+    return JobResult(table.read(), {"written_to": table.paths()})
 
 
 def run_traversal_detection(inputs: Inputs, as_of: datetime, output: str) -> JobResult:

@@ -14,19 +14,9 @@ from wafsift.functions.predicates import is_attack, is_benign
 from wafsift.functions.urls import URL_FEATURES
 from wafsift.inputs import Inputs
 from wafsift.jobs import JobResult
-from wafsift.models.forest import (
-    feature_importance,
-    load_forest,
-    save_forest,
-    store_trees,
-    stored_versions,
-)
-from wafsift.models.forest_scoring import (
-    predict_by_version,
-    with_forest_scores,
-    with_most_probable_class,
-)
-from wafsift.models.forest_training import TRIALS, fit_forest, grow_forests, tune_forest
+from wafsift.models.forest import feature_importance, load_forest, save_forest
+from wafsift.models.forest_scoring import with_forest_scores, with_most_probable_class
+from wafsift.models.forest_training import TRIALS, fit_forest, tune_forest
 from wafsift.models.shapley import EXPLANATION_COLUMNS, with_shapley_values
 from wafsift.models.tree_growth import ForestParameters
 from wafsift.models.trees import Forest
@@ -42,18 +32,14 @@ from wafsift.operators.time_ranges import TRAINING_ATTACKS, TRAINING_BENIGN
 from wafsift.operators.training_set import (
     attack_paths,
     attack_type_examples,
-    daily_feature_counts,
     feature_counts,
     stage_counts,
     training_set,
 )
 from wafsift.sources import files
 from wafsift.sources.csv import write_csv
-from wafsift.sources.schemas import SCHEMAS
 from wafsift.sources.tables import Table
-from wafsift.sources.workspace import materialize, materialize_measured, small_frame
-
-RETRAINING_DAYS = 5
+from wafsift.sources.workspace import materialize, materialize_measured
 
 # The training set has one benign row per path but every attack, so on a popular path such as "/" a
 # handful of mislabelled logs form the majority. Leaves of half a percent of the rows are too large
@@ -92,7 +78,7 @@ def export_labelled_logs(inputs: Inputs, output: str) -> JobResult:
     for name, condition in _LABELLED_EXPORTS.items():
         tables[name] = Table(inputs.spark, f"{output}/{name}", file_format="csv")
         tables[name].replace(labelled.where(condition))
-    places = {name: f"{table.root}/{table.folders()[0]}" for name, table in tables.items()}
+    places = {name: table.paths() for name, table in tables.items()}
     return JobResult(tables["attacks"].read().union(tables["benign"].read()), places)
 
 
@@ -161,7 +147,7 @@ def train_traversal_classifier(
 def train_forest(
     inputs: Inputs, output: str, parameters: ForestParameters = UNTUNED_FOREST
 ) -> JobResult:
-    """Train on the whole history with set parameters, and predict with the stored version."""
+    """Train a forest with set parameters on all logs, and predict with the stored version."""
     split = split_training_set(training_set(inputs.logs()))
     store = forest_store(inputs, output)
     version = save_forest(store, fit_forest(training_examples(split), parameters))
@@ -170,59 +156,6 @@ def train_forest(
     return JobResult(rows, {"model_version": version})
 
 
-def backtest_daily_training(
-    inputs: Inputs,
-    output: str,
-    parameters: ForestParameters = UNTUNED_FOREST,
-    days_per_step: int = 31,
-) -> JobResult:
-    """For each day, fit a forest on the five days before and test it on the day's labelled logs.
-
-    A day's forest is stored as the version of its midnight. `days_per_step` forests are grown and
-    stored together, and a restart grows only those that are missing.
-    """
-    counts = materialize(
-        daily_feature_counts(inputs.logs(), RETRAINING_DAYS).selectExpr(
-            "*", "replace(string(log_date), '-') || '_000000' AS model_version"
-        )
-    )
-
-    def rows_where(condition: str, name: str):
-        return F.expr(f"coalesce(sum(n_rows) FILTER (WHERE {condition}), 0) AS {name}")
-
-    sizes = counts.groupBy("log_date", "model_version").agg(
-        rows_where("split = 'train' AND dir_trav = 1", "train_attacks"),
-        rows_where("split = 'train' AND dir_trav = 0", "train_benign"),
-        rows_where("split = 'test' AND dir_trav = 1", "test_attacks"),
-        rows_where("split = 'test' AND dir_trav = 0", "test_benign"),
-    )
-    days = sizes.where("train_attacks > 0 AND train_benign > 0 AND test_attacks + test_benign > 0")
-    store = forest_store(inputs, output)
-    stored = stored_versions(store.read()) if store.exists() else []
-    missing = [version for version in stored_versions(days) if version not in stored]
-
-    for first in range(0, len(missing), days_per_step):
-        versions = missing[first : first + days_per_step]
-        forest_no = (F.array_position(F.lit(versions), F.col("model_version")) - 1).cast("int")
-        examples = counts.where("split = 'train'").select(
-            forest_no.alias("forest_no"), *URL_FEATURES, F.col("dir_trav").alias("label"), "n_rows"
-        )
-        trees = grow_forests(examples.where("forest_no >= 0"), len(versions), parameters)
-        store_trees(store, trees.withColumn("model_version", F.lit(versions)[F.col("forest_no")]))
-
-    trees = store.read() if store.exists() else small_frame(
-        inputs.spark, [], SCHEMAS["forest_trees"]
-    )
-    tests = counts.where("split = 'test'").join(days, "model_version", "left_semi")
-    hits = (
-        predict_by_version(tests, trees)
-        .groupBy("model_version")
-        .agg(*outcome_counts("dir_trav", "prediction", "n_rows"))
-        .select("model_version", "true_positives", "false_positives")
-    )
-    return JobResult(days.join(hits, "model_version").drop("model_version"), {"trained": missing})
-
-
 def classify_attack_types(
     logs: DataFrame, parameters: ForestParameters = ForestParameters()
 ) -> DataFrame:

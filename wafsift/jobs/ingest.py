@@ -13,8 +13,9 @@ from wafsift.stores.logs import LogStore
 def ingest_files(
     spark: SparkSession, source: str, output: str, file_format: str = "json"
 ) -> JobResult:
-    """Merge the deliveries in `source`, JSON lines by default, into the `LogStore` at `output`.
+    """Load raw log documents into the typed log table, and quarantine the unusable ones.
 
+    `source` holds deliveries, as JSON lines by default. `output` is the root of a `LogStore`.
     The summary counts distinct deliveries. `replaced` are the accepted ones that gave way to a
     later delivery of the same log in this input.
     """

@@ -120,9 +120,8 @@ def explain_vectors(vectors: DataFrame, background: DataFrame, forest: Forest) -
         values = np.zeros((_FEATURES, len(matrix)))
         for block, cell in _patterns(matrix, low, high):
             for feature in range(_FEATURES):
-                values[feature] += (
-                    at_stake[block] @ earnings[:, :, feature]
-                ).take(cell).sum(axis=1)
+                earned = at_stake[block] @ earnings[:, :, feature]
+                values[feature] += earned.take(cell).sum(axis=1)
         base_value = np.full(len(matrix), at_stake[:, -1].sum())
         probability = np.ascontiguousarray(forest.probabilities(matrix)[:, 1])
         return pa.StructArray.from_arrays([probability, base_value, *values], EXPLANATION_COLUMNS)
@@ -136,9 +135,8 @@ def explain_vectors(vectors: DataFrame, background: DataFrame, forest: Forest) -
 def with_shapley_values(rows: DataFrame, background: DataFrame, forest: Forest) -> DataFrame:
     """Explain each of `rows` against the rows of `background`; both have the URL features."""
     distinct = rows.select(*URL_FEATURES).distinct()
-    return Lookup(explain_vectors(distinct, feature_counts(background), forest)).join(
-        rows, URL_FEATURES
-    )
+    explained = explain_vectors(distinct, feature_counts(background), forest)
+    return Lookup(explained).join(rows, URL_FEATURES)
 
 
 def shapley_summary(explained: DataFrame) -> DataFrame:

@@ -129,9 +129,8 @@ class Forest:
         tested = np.maximum(self.feature, 0)
         # A leaf leads to itself, so that finished walks need not be sorted out at every level.
         following = np.where(is_leaf, np.arange(len(is_leaf)), [self.left, self.right]).T.ravel()
-        values, row_start = (
-            vectors.ravel().astype(float), np.arange(len(vectors)) * vectors.shape[1]
-        )
+        values = vectors.ravel().astype(float)
+        row_start = np.arange(len(vectors)) * vectors.shape[1]
         node = np.repeat(self.roots[:, None], len(vectors), axis=1)
         while not is_leaf[node].all():
             goes_right = values[row_start + tested[node]] > self.threshold[node]

@@ -33,18 +33,16 @@ def pack_payloads(findings: DataFrame, anomaly: str, size: int = RECORDS_PER_PAY
     windowed = findings.withColumn("window_start", floor_time(F.col("ts"), WINDOW_MINUTES))
     numbered = with_running_total(windowed, ["window_start"], ["ts", "log_id"], F.lit(1), "_number")
     entries = F.sort_array(F.collect_list(F.struct("_number", record.alias("record"))))
-    chunks = numbered.groupBy(
-        "window_start", F.expr(f"int((_number - 1) div {size}) AS chunk_no")
-    ).agg(entries.getField("record").alias("data"))
+    chunk_no = F.expr(f"int((_number - 1) div {size}) AS chunk_no")
+    chunks = numbered.groupBy("window_start", chunk_no).agg(entries["record"].alias("data"))
+    body = F.struct(F.lit(anomaly).alias("anomaly"), "data")
     payloads = chunks.select(
         "window_start",
         "chunk_no",
         F.expr("bigint(size(data)) AS n_records"),
         F.expr("element_at(data, 1).log_id AS first_log_id"),
         F.expr("element_at(data, -1).log_id AS last_log_id"),
-        F.to_json(
-            F.struct(F.lit(anomaly).alias("anomaly"), "data"), _JSON_OPTIONS
-        ).alias("payload"),
+        F.to_json(body, _JSON_OPTIONS).alias("payload"),
     )
     return payloads.selectExpr(
         "*", "sha2(payload, 256) AS payload_id", "date(window_start) AS log_date"

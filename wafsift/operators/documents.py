@@ -27,9 +27,8 @@ def _computed_once(value: Column) -> Column:
 
 def _url_path(document: Column) -> Column:
     """`url` may be the path itself. An object without a `path` key stands for the empty path."""
-    lacks_path = (json_type(document, "url") == "OBJECT") & F.isnull(
-        json_type(document, "url.path")
-    )
+    is_object = json_type(document, "url") == "OBJECT"
+    lacks_path = is_object & F.isnull(json_type(document, "url.path"))
     return F.coalesce(
         json_text(document, "url.path"), json_text(document, "url"), F.when(lacks_path, "")
     )

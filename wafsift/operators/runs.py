@@ -47,9 +47,8 @@ def count_logs_per_range(runs: DataFrame, logs: DataFrame) -> DataFrame:
     ranges = run_ranges(runs)
     timeline = Timeline(ranges)
     per_segment = timeline.locate(logs).groupBy("segment").count()
-    counts = timeline.spread(per_segment).groupBy("start", "end").agg(
-        F.sum("count").alias("n_logs")
-    )
+    per_range = timeline.spread(per_segment).groupBy("start", "end")
+    counts = per_range.agg(F.sum("count").alias("n_logs"))
     return ranges.join(counts, ["start", "end"], "left").fillna(0, "n_logs").drop("start", "end")
 
 

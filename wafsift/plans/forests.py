@@ -11,6 +11,7 @@ from wafsift.functions.predicates import has_time, is_rule_hit
 from wafsift.functions.urls import URL_FEATURES
 from wafsift.inputs import Inputs
 from wafsift.jobs import forest_training as jobs
+from wafsift.jobs.forest_backtest import backtest_daily_training
 from wafsift.models.forest import feature_importance, stored_versions
 from wafsift.models.forest_scoring import predict_by_version, with_forest_scores
 from wafsift.models.forest_training import tune_forest
@@ -115,9 +116,8 @@ def forest_version_comparison(spark: SparkSession, data: Data) -> DataFrame:
 def rule_forest_comparison(spark: SparkSession, data: Data) -> DataFrame:
     """The rule, the forest and either of them against the firewall's labels, day by day."""
     inputs = Inputs.of(spark, data)
-    logs = labelled_logs(inputs.logs().where(has_time())).withColumn(
-        "rule", is_rule_hit().cast("int")
-    )
+    labelled = labelled_logs(inputs.logs().where(has_time()))
+    logs = labelled.withColumn("rule", is_rule_hit().cast("int"))
     counts = feature_counts(with_url_features(logs), "log_date", "dir_trav", "rule")
     verdicts = with_forest_scores(counts, inputs.forest()).selectExpr(
         "*",
@@ -155,7 +155,7 @@ def forest_tune(spark: SparkSession, data: Data) -> DataFrame:
 def forest_daily_retrain(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """How a forest retrained on the previous five days would have done on each day."""
     output = output or new_folder(spark, "daily-forests")
-    return jobs.backtest_daily_training(Inputs.of(spark, data), output).rows
+    return backtest_daily_training(Inputs.of(spark, data), output).rows
 
 
 def attack_type_forest(spark: SparkSession, data: Data) -> DataFrame:

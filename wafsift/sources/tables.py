@@ -93,6 +93,10 @@ class Table:
         wanted = {f"{state['day']}={day}" for day in days}
         return [folder for folder in state["folders"] if folder.split("/")[0] in wanted]
 
+    def paths(self) -> list[str]:
+        """The full paths of the current folders, for tools that read plain files."""
+        return [f"{self.root}/{folder}" for folder in self.folders()]
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for a retention policy to clear."""
         state = self._state()
@@ -137,6 +141,11 @@ class Table:
         """Let `rows` take the place of the given days, or of the whole table and its batches."""
         self.commit(self.arrange(rows), None if days is None else self.folders(days), batches)
 
+    def compact(self, days: Collection[str] | None = None) -> None:
+        """Merge the small folders that many batches have left, for some days or for all."""
+        folders = self.folders(days)
+        self.commit(self.arrange(self.read_folders(folders)), folders)
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each day's rows into few files; Spark splits a busy day over many tasks."""
         day = self._state()["day"]

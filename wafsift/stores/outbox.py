@@ -68,9 +68,8 @@ class Outbox:
                 yield answered.append_column("receipt", pa.array(receipts, _RECEIPT))
 
         described = ["payload_id", "window_start", "chunk_no", "n_records"]
-        pending = self.pending().select(*described, "payload").repartition(
-            connections, "payload_id"
-        )
+        pending = self.pending().repartition(connections, "payload_id")
+        pending = pending.select(*described, "payload")
         receipt = F.lit(None).cast(from_arrow_type(_RECEIPT))
         schema = pending.drop("payload").withColumn("receipt", receipt).schema
         self._receipts.append(pending.mapInArrow(post, schema).select(*described, "receipt.*"))

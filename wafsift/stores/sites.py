@@ -86,9 +86,8 @@ class SiteSummaries:
             distinct_sketch(field, self._EXACT_UP_TO).alias(name)
             for name, field in self._COUNTED.items()
         ]
-        by_site_and_day = per_host(on_days(logs, days).where(has_time())).groupBy(
-            "host_name", "log_date"
-        )
+        dated = on_days(logs, days).where(has_time())
+        by_site_and_day = per_host(dated).groupBy("host_name", "log_date")
         self._table.replace(by_site_and_day.agg(F.count("*").alias("n_requests"), *sketches), days)
 
     def rollup(self, days: Collection[str] | None = None) -> DataFrame:
