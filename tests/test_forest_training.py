@@ -14,9 +14,10 @@ from wafsift.functions.urls import URL_FEATURES
 from wafsift.inputs import Inputs
 from wafsift.jobs import forest_backtest
 from wafsift.jobs import forest_training as jobs
+from wafsift.models.binning import FeatureBins
 from wafsift.models.forest import stored_versions
 from wafsift.models.forest_training import draw_candidates, fit_forest, tune_forest
-from wafsift.models.tree_growth import BinnedExamples, ForestParameters, grow_trees
+from wafsift.models.tree_growth import Cells, ForestParameters, grow_trees
 from wafsift.models.trees import LEAF
 from wafsift.models.versions import ModelError
 from wafsift.operators.training_set import daily_feature_counts, feature_counts, training_set
@@ -57,7 +58,7 @@ def test_every_split_is_the_best_that_an_exhaustive_search_finds():
     vectors = rng.integers(0, 9, (300, 5))
     labels, n_rows = rng.integers(0, 3, 300), rng.integers(1, 5, 300)
     limits = ForestParameters(n_trees=2, max_depth=5, min_leaf=7, min_split=20, feature_share=1.0)
-    forest = grow_trees(BinnedExamples(vectors, labels, n_rows, 3), limits, NoResampling())
+    forest = grow_trees(Cells(vectors, labels, n_rows, 3), limits, NoResampling())
 
     def counts(rows):
         return np.bincount(labels[rows], n_rows[rows], 3)
@@ -84,6 +85,18 @@ def test_every_split_is_the_best_that_an_exhaustive_search_finds():
         check(root, np.ones(300, dtype=bool), 0)
 
 
+def test_bins_hold_equal_shares_of_rows_and_keep_rare_values_apart(spark):
+    lengths = [(0, n, 0, 0, 0, 0, 1) for n in range(3200)]
+    mostly_zero = [(1, 0, 0, 0, n, 0, 1 if n else 10**6) for n in range(100)]
+    schema = ", ".join(f"{name} int" for name in ["forest_no", *URL_FEATURES, "n_rows"])
+    rows = frame(spark, lengths + mostly_zero, schema)
+    assert tuples(FeatureBins(rows).histogram(rows)) == [
+        *((0, number, 0, 0, 0, 0, 100) for number in range(32)),
+        (1, 0, 0, 0, 0, 0, 10**6),
+        (1, 0, 0, 0, 1, 0, 99),
+    ]
+
+
 def test_a_forest_predicts_unseen_rows_and_ignores_partitioning(spark, either_plan):
     forest = fit_forest(examples(spark).repartition(7), FEW_TREES)
     unseen = random_vectors(2000, 12)
@@ -110,6 +123,8 @@ def test_candidates_span_the_search_space():
 
 def test_a_trial_reports_the_accuracy_of_a_forest_fitted_without_the_fold(spark):
     noisy = examples(spark).withColumn("label", F.expr("if(url_length % 7 = 0, 1 - label, label)"))
+    # With few distinct lengths, any two folds give the same bins as all three.
+    noisy = noisy.withColumn("url_length", F.expr("url_length % 20"))
     best, report = tune_forest(noisy, trials=3)
     trials = report.orderBy(F.desc("mean_accuracy"), "trial").collect()
     assert [trial.is_best for trial in trials] == [True, False, False]

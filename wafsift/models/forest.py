@@ -12,8 +12,8 @@ from wafsift.models.trees import LEAF, TREE_SCHEMA, Forest
 from wafsift.models.versions import ModelError, next_version
 from wafsift.sources.tables import Table
 
-# A loaded forest is sent to every executor; this keeps it below half a gigabyte.
-MAX_NODES = 10_000_000
+# A loaded forest is sent to every executor.
+MAX_FOREST_BYTES = 512 * 2**20
 
 
 def with_class_counts(stored: DataFrame) -> DataFrame:
@@ -23,10 +23,10 @@ def with_class_counts(stored: DataFrame) -> DataFrame:
     )
 
 
-def check_forest_size(n_nodes: int) -> None:
-    """Refuse to load a forest that is too large to broadcast."""
-    if n_nodes > MAX_NODES:
-        raise ModelError(f"the forest has {n_nodes} nodes; at most {MAX_NODES} can be loaded")
+def check_forest_size(n_nodes: int, n_classes: int = 2) -> None:
+    """Refuse to load a forest that is too large to broadcast. A node is four numbers and counts."""
+    if 8 * n_nodes * (4 + n_classes) > MAX_FOREST_BYTES:
+        raise ModelError(f"a forest of {n_nodes} nodes exceeds {MAX_FOREST_BYTES} bytes")
 
 
 def stored_versions(stored: DataFrame) -> list[str]:

@@ -1,12 +1,12 @@
 """Training and tuning random forests on the URL features.
 
-The work that grows with the logs is one aggregation: Spark reduces the labelled rows to counted
-feature vectors ("examples": the features, `label` and `n_rows`). From there two routes lead on,
-chosen by the measured number of examples:
+Training takes *examples*: distinct feature vectors with a `label` and the `n_rows` they stand for.
+Spark bins and counts them into a histogram, in which every row has its weight but whose size is
+set by the bins. Two routes lead on from there, chosen by the measured number of filled cells:
 
 * Up to `spark.wafsift.rowsPerTask`, the forests, folds and trees are divided among tasks. A whole
   parameter search is then a single Spark stage.
-* Beyond that, Spark ML divides the examples among tasks and runs a job for each tree level.
+* Beyond that, Spark ML divides the cells among tasks and runs a job for each tree level.
 """
 
 from __future__ import annotations
@@ -20,23 +20,23 @@ from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wafsift.concurrency import side_by_side
 from wafsift.functions.urls import URL_FEATURES
+from wafsift.models.binning import FeatureBins
 from wafsift.models.forest import check_forest_size
 from wafsift.models.forest_scoring import ATTACK_CUTOFF, feature_matrix, with_forest_scores
 from wafsift.models.search import latin_hypercube, whole_number
-from wafsift.models.tree_growth import MAX_BINS, BinnedExamples, ForestParameters, grow_trees
-from wafsift.models.trees import LEAF, TREE_SCHEMA, Forest
+from wafsift.models.spark_ml_forest import grow_with_spark_ml
+from wafsift.models.tree_growth import Cells, ForestParameters, grow_trees
+from wafsift.models.trees import TREE_SCHEMA, Forest
 from wafsift.models.versions import ModelError
 from wafsift.operators.ordering import largest_group
 from wafsift.operators.sampling import FOLDS
 from wafsift.session import SEED, rows_per_task
-from wafsift.sources.workspace import materialize_measured, new_folder, small_frame
+from wafsift.sources.workspace import materialize, materialize_measured, small_frame
 
 # The search space: the number of trials and each parameter's least and greatest value.
 TRIALS = 32
@@ -46,105 +46,59 @@ MIN_LEAF = (1, 20)
 MIN_SPLIT = (2, 20)
 FEATURE_SHARE = (0.1, 1.0)
 
-# Fixed, so that a forest does not depend on the size of the cluster that grew it.
-_TREES_PER_GROVE = 16
+# Trees are grown in groups of a fixed size, so that a forest does not depend on the cluster.
+_TREES_PER_GROUP = 16
 
+# Trials differ much in cost, and several waves of tasks even that out.
+_TASKS_PER_CORE = 6
 
-def _in_tasks(
-    examples: DataFrame, task_numbers: str, n_tasks: int, work: Callable, schema: str
-) -> DataFrame:
-    """Run `work(task number, examples)` for each task; `task_numbers` lists a row's tasks."""
-    order = [(name, "ascending") for name in examples.columns]
+_Fit = tuple[ForestParameters, int]
 
-    def run(key: tuple, its_examples: pa.Table) -> pa.Table:
-        return work(key[0].as_py(), its_examples.sort_by(order))
 
-    partitions = min(n_tasks, 6 * examples.sparkSession.sparkContext.defaultParallelism)
-    copies = examples.selectExpr("*", f"explode({task_numbers}) AS task")
-    return copies.repartitionById(partitions, "task").groupBy("task").applyInArrow(run, schema)
+class _Histogram:
+    """The materialized `cells` of examples that have a `forest_no`, with their `bins`."""
 
+    def __init__(self, examples: DataFrame):
+        examples = materialize(examples)
+        self.bins = FeatureBins(examples)
+        self.cells, size = materialize_measured(
+            self.bins.histogram(examples), n_cells=F.count("*"), n_rows=F.sum("n_rows")
+        )
+        if not size["n_cells"]:
+            raise ModelError("there are no rows to train on")
+        limit = rows_per_task(examples.sparkSession)
+        self.n_rows = size["n_rows"]
+        self.fits_task = size["n_cells"] <= limit or largest_group(
+            self.cells, ["forest_no"]
+        ) <= limit
 
-def _groves(parameters: ForestParameters) -> int:
-    return math.ceil(parameters.n_trees / _TREES_PER_GROVE)
 
+def _in_tasks(
+    cells: DataFrame, task_numbers: str, n_tasks: int, work: Callable, schema: str
+) -> DataFrame:
+    """Run `work(task number, its cells)` for each task; `task_numbers` lists a cell's tasks."""
 
-def _binned(examples: pa.Table, n_classes: int) -> BinnedExamples:
-    vectors = feature_matrix(examples.select(URL_FEATURES).columns)
-    labels, n_rows = (np.asarray(examples[name], dtype=np.int64) for name in ("label", "n_rows"))
-    return BinnedExamples(vectors, labels, n_rows, n_classes)
+    def run(key: tuple, its_cells: pa.Table) -> pa.Table:
+        return work(key[0].as_py(), its_cells)
 
+    partitions = min(n_tasks, _TASKS_PER_CORE * cells.sparkSession.sparkContext.defaultParallelism)
+    copies = cells.selectExpr("*", f"explode({task_numbers}) AS task")
+    return copies.repartitionById(partitions, "task").groupBy("task").applyInArrow(run, schema)
 
-def _grow_grove(
-    examples: BinnedExamples, parameters: ForestParameters, seed: int, grove: int
-) -> Forest:
-    """Grow one group of a forest's trees."""
-    n_trees = min(parameters.n_trees - grove * _TREES_PER_GROVE, _TREES_PER_GROVE)
-    rng = np.random.default_rng([seed, grove])
-    return grow_trees(examples, replace(parameters, n_trees=n_trees), rng)
 
+def _as_arrays(cells: pa.Table, n_classes: int) -> Cells:
+    labels, n_rows = (np.asarray(cells[name], dtype=np.int64) for name in ("label", "n_rows"))
+    return Cells(feature_matrix(cells.select(URL_FEATURES).columns), labels, n_rows, n_classes)
 
-def _grow_with_spark_ml(
-    examples: DataFrame, n_classes: int, parameters: ForestParameters, seed: int
-) -> DataFrame:
-    """Fit one forest with Spark ML and return its trees, numbered by `tree_id`.
 
-    Spark ML bootstraps examples, not the rows they stand for. It has no least size for a split,
-    so smaller nodes are turned into leaves afterwards, which comes to the same.
-    """
-    spark = examples.sparkSession
-    n_examples, n_rows = examples.agg(F.count("*"), F.sum("n_rows")).first()
-    parameters = parameters.for_rows(n_rows)
-    classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
-    ordered = (
-        examples.repartition(math.ceil(n_examples / rows_per_task(spark)), *URL_FEATURES)
-        .sortWithinPartitions(*examples.columns)
-        .select(*URL_FEATURES, "n_rows", F.expr("double(label)").alias("label", metadata=classes))
-    )
-    model = RandomForestClassifier(
-        weightCol="n_rows",
-        numTrees=parameters.n_trees,
-        maxDepth=parameters.max_depth,
-        maxBins=MAX_BINS,
-        minWeightFractionPerNode=min((parameters.min_leaf - 0.5) / n_rows, 0.49),
-        featureSubsetStrategy=str(parameters.features_per_split(len(URL_FEATURES))),
-        seed=seed,
-    ).fit(VectorAssembler(inputCols=URL_FEATURES, outputCol="features").transform(ordered))
-    saved = new_folder(spark, "spark-ml-forest")
-    model.save(saved)
-
-    is_leaf = (
-        f"leftChild < 0 OR aggregate(impurityStats, 0D, (a, b) -> a + b) < {parameters.min_split}"
-    )
-    node = f"""
-        struct(id, if({is_leaf}, {LEAF}, split.featureIndex) AS feature,
-               if({is_leaf}, 0D, split.leftCategoriesOrThreshold[0]) AS value,
-               if({is_leaf}, {LEAF}, leftChild) AS left_child,
-               if({is_leaf}, {LEAF}, rightChild) AS right_child, impurityStats AS counts)"""
-    return (
-        spark.read.parquet(f"{saved}/data")
-        .select("treeID", "nodeData.*")
-        .groupBy("treeID")
-        .agg(F.expr(f"sort_array(collect_list({node})) AS nodes"))
-        .selectExpr(
-            "nodes.feature AS split_feature",
-            "nodes.value AS split_value",
-            "nodes.left_child",
-            "nodes.right_child",
-            f"""transform(sequence(0, {n_classes - 1}),
-                          c -> transform(nodes, node -> bigint(node.counts[c]))) AS class_counts""",
-            "bigint(treeID) AS tree_id",
-        )
-    )
+def _n_groups(parameters: ForestParameters) -> int:
+    return math.ceil(parameters.n_trees / _TREES_PER_GROUP)
 
 
-def _measured(examples: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """Materialize the examples, counting them and the rows that they stand for."""
-    examples, size = materialize_measured(
-        examples, examples=F.count("*"), rows_in_all=F.sum("n_rows")
-    )
-    if not size["examples"]:
-        raise ModelError("there are no rows to train on")
-    return examples, size
+def _grow_group(cells: Cells, parameters: ForestParameters, seed: int, group: int) -> Forest:
+    n_trees = min(parameters.n_trees - group * _TREES_PER_GROUP, _TREES_PER_GROUP)
+    rng = np.random.default_rng([seed, group])
+    return grow_trees(cells, replace(parameters, n_trees=n_trees), rng)
 
 
 def grow_forests(
@@ -158,29 +112,28 @@ def grow_forests(
 
     Returns rows of `TREE_SCHEMA` with their `forest_no` and distinct `tree_id`s.
     """
-    examples, size = _measured(examples)
-    groves, limit = _groves(parameters), rows_per_task(examples.sparkSession)
+    histogram, groups = _Histogram(examples), _n_groups(parameters)
 
-    def grow(task: int, its_examples: pa.Table) -> pa.Table:
-        forest_no, grove = divmod(task, groves)
-        trees = _grow_grove(_binned(its_examples, n_classes), parameters, seed, grove).to_arrow()
-        first_id = forest_no * parameters.n_trees + grove * _TREES_PER_GROVE
+    def grow_group(task: int, cells: pa.Table) -> pa.Table:
+        forest_no, group = divmod(task, groups)
+        trees = _grow_group(_as_arrays(cells, n_classes), parameters, seed, group).to_arrow()
+        first_id = forest_no * parameters.n_trees + group * _TREES_PER_GROUP
         return trees.append_column("tree_id", pa.array(first_id + np.arange(len(trees))))
 
-    def grow_large(forest_no: int) -> DataFrame:
-        its_examples = examples.where(F.col("forest_no") == forest_no)
-        trees = _grow_with_spark_ml(its_examples, n_classes, parameters, seed)
+    def grow_large_forest(forest_no: int) -> DataFrame:
+        cells = histogram.cells.where(F.col("forest_no") == forest_no)
+        trees = grow_with_spark_ml(cells, n_classes, parameters, seed)
         return trees.withColumn("tree_id", F.col("tree_id") + forest_no * parameters.n_trees)
 
-    if size["examples"] <= limit or largest_group(examples, ["forest_no"]) <= limit:
-        tasks = f"sequence(forest_no * {groves}, forest_no * {groves} + {groves - 1})"
-        trees = _in_tasks(
-            examples, tasks, n_forests * groves, grow, f"{TREE_SCHEMA}, tree_id bigint"
-        )
+    if histogram.fits_task:
+        tasks = f"sequence(forest_no * {groups}, forest_no * {groups} + {groups - 1})"
+        schema = f"{TREE_SCHEMA}, tree_id bigint"
+        trees = _in_tasks(histogram.cells, tasks, n_forests * groups, grow_group, schema)
     else:
-        fits = (partial(grow_large, forest_no) for forest_no in range(n_forests))
+        fits = (partial(grow_large_forest, forest_no) for forest_no in range(n_forests))
         trees = reduce(DataFrame.unionByName, side_by_side(examples.sparkSession, *fits))
-    return trees.selectExpr("*", f"int(tree_id div {parameters.n_trees}) AS forest_no")
+    numbered = trees.selectExpr("*", f"int(tree_id div {parameters.n_trees}) AS forest_no")
+    return histogram.bins.with_feature_values(numbered)
 
 
 def fit_forest(
@@ -190,10 +143,10 @@ def fit_forest(
     seed: int = SEED,
 ) -> Forest:
     """Fit one forest. The same examples give the same forest, however they are partitioned."""
-    pooled = examples.groupBy(*URL_FEATURES, "label").agg(F.sum("n_rows").alias("n_rows"))
-    grown = grow_forests(pooled.withColumn("forest_no", F.lit(0)), 1, parameters, n_classes, seed)
+    examples = examples.selectExpr("0 AS forest_no", *URL_FEATURES, "label", "n_rows")
+    grown = grow_forests(examples, 1, parameters, n_classes, seed)
     trees, size = materialize_measured(grown, nodes=F.sum(F.size("split_feature")))
-    check_forest_size(size["nodes"] * max(n_classes // 2, 1))
+    check_forest_size(size["nodes"], n_classes)
     return Forest.from_arrow(trees.toArrow().sort_by("tree_id"), len(URL_FEATURES))
 
 
@@ -212,42 +165,37 @@ def draw_candidates(trials: int = TRIALS, seed: int = SEED) -> list[ForestParame
     ]
 
 
-def _validate_in_tasks(
-    examples: DataFrame, fits: Sequence[tuple[ForestParameters, int]], seed: int
-) -> list[float]:
+def _validate_in_tasks(cells: DataFrame, fits: Sequence[_Fit], seed: int) -> list[float]:
     """For each (parameters, fold), the accuracy on that fold after fitting on the others."""
 
-    def validate(task: int, all_examples: pa.Table) -> pa.Table:
+    def validate(task: int, all_folds: pa.Table) -> pa.Table:
         parameters, fold = fits[task]
-        in_fold = np.asarray(all_examples["fold"]) == fold
-        held_out, others = all_examples.filter(in_fold), all_examples.filter(~in_fold)
-        if not (len(held_out) and len(others)):
+        in_fold = np.asarray(all_folds["fold"]) == fold
+        if in_fold.all() or not in_fold.any():
             return pa.table({"task": [task], "accuracy": [0.0]})
+        held_out, others = all_folds.filter(in_fold), _as_arrays(all_folds.filter(~in_fold), 2)
         vectors = feature_matrix(held_out.select(URL_FEATURES).columns)
-        binned = _binned(others, 2)
-        groves = (_grow_grove(binned, parameters, seed, g) for g in range(_groves(parameters)))
-        votes = sum(len(grove.roots) * grove.probabilities(vectors)[:, 1] for grove in groves)
+        groups = (_grow_group(others, parameters, seed, g) for g in range(_n_groups(parameters)))
+        votes = sum(len(trees.roots) * trees.probabilities(vectors)[:, 1] for trees in groups)
         correct = (votes / parameters.n_trees > ATTACK_CUTOFF) == np.asarray(held_out["label"])
         accuracy = np.average(correct, weights=np.asarray(held_out["n_rows"]))
         return pa.table({"task": [task], "accuracy": [accuracy]})
 
     all_tasks = f"sequence(0, {len(fits) - 1})"
-    results = _in_tasks(examples, all_tasks, len(fits), validate, "task bigint, accuracy double")
+    results = _in_tasks(cells, all_tasks, len(fits), validate, "task bigint, accuracy double")
     return [accuracy for _, accuracy in sorted(results.collect())]
 
 
-def _validate_in_jobs(
-    examples: DataFrame, fits: Sequence[tuple[ForestParameters, int]], seed: int
-) -> list[float]:
-    """As `_validate_in_tasks`, for more examples than one task should hold."""
+def _validate_in_jobs(cells: DataFrame, fits: Sequence[_Fit], seed: int) -> list[float]:
+    """As `_validate_in_tasks`, for more cells than one task should hold."""
 
     def validate(parameters: ForestParameters, fold: int) -> float:
-        forest = fit_forest(examples.where(F.col("fold") != fold), parameters, seed=seed)
-        scored = with_forest_scores(examples.where(F.col("fold") == fold), forest)
+        forest = fit_forest(cells.where(F.col("fold") != fold), parameters, seed=seed)
+        scored = with_forest_scores(cells.where(F.col("fold") == fold), forest)
         accuracy = "sum(n_rows) FILTER (WHERE prediction = label) / sum(n_rows)"
         return scored.selectExpr(accuracy).first()[0] or 0.0
 
-    return side_by_side(examples.sparkSession, *(partial(validate, *fit) for fit in fits))
+    return side_by_side(cells.sparkSession, *(partial(validate, *fit) for fit in fits))
 
 
 def tune_forest(
@@ -256,19 +204,18 @@ def tune_forest(
     """Cross-validate candidates on two-class examples that also have a `fold`.
 
     Returns the candidate with the greatest mean accuracy (the first, if several tie) and a report
-    with one row per trial.
+    with one row per trial. All folds share the bins, which are chosen without looking at labels.
     """
     candidates = draw_candidates(trials, seed)
-    examples, size = _measured(examples)
-    is_small = size["examples"] <= rows_per_task(examples.sparkSession)
-    validate = _validate_in_tasks if is_small else _validate_in_jobs
+    histogram = _Histogram(examples.withColumn("forest_no", F.lit(0)))
+    validate = _validate_in_tasks if histogram.fits_task else _validate_in_jobs
     fits = list(product(candidates, range(FOLDS)))
-    accuracies = list(batched(validate(examples, fits, seed), FOLDS))
+    accuracies = list(batched(validate(histogram.cells, fits, seed), FOLDS))
     means = [sum(folds) / FOLDS for folds in accuracies]
     best = means.index(max(means))
     searched = attrgetter("n_trees", "max_depth", "min_leaf", "min_split", "feature_share")
     report = [
-        (n + 1, size["rows_in_all"], *searched(candidates[n]), *accuracies[n], means[n], n == best)
+        (n + 1, histogram.n_rows, *searched(candidates[n]), *accuracies[n], means[n], n == best)
         for n in range(trials)
     ]
     columns = [

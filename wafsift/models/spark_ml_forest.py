@@ -1,0 +1,76 @@
+"""Growing a forest with Spark ML, which divides the examples among tasks instead of the trees."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wafsift.functions.urls import URL_FEATURES
+from wafsift.models.binning import MAX_BINS
+from wafsift.models.tree_growth import ForestParameters
+from wafsift.models.trees import LEAF
+from wafsift.session import rows_per_task
+from wafsift.sources.workspace import new_folder
+
+
+def grow_with_spark_ml(
+    examples: DataFrame, n_classes: int, parameters: ForestParameters, seed: int
+) -> DataFrame:
+    """Fit one forest and return its trees as rows of `TREE_SCHEMA`, numbered by `tree_id`.
+
+    Spark ML bootstraps examples, not the rows they stand for. It has no least size for a split,
+    so smaller nodes are turned into leaves afterwards, which comes to the same.
+    """
+    spark = examples.sparkSession
+    n_examples, n_rows = examples.agg(F.count("*"), F.sum("n_rows")).first()
+    classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
+    ordered = (
+        examples.repartition(math.ceil(n_examples / rows_per_task(spark)), *URL_FEATURES)
+        .sortWithinPartitions(*examples.columns)
+        .select(*URL_FEATURES, "n_rows", F.expr("double(label)").alias("label", metadata=classes))
+    )
+    classifier = RandomForestClassifier(
+        weightCol="n_rows",
+        numTrees=parameters.n_trees,
+        maxDepth=parameters.max_depth,
+        maxBins=MAX_BINS,
+        minWeightFractionPerNode=min((parameters.for_rows(n_rows).min_leaf - 0.5) / n_rows, 0.49),
+        featureSubsetStrategy=str(parameters.features_per_split(len(URL_FEATURES))),
+        seed=seed,
+    )
+    vectors = VectorAssembler(inputCols=URL_FEATURES, outputCol="features").transform(ordered)
+    return _trees_of(spark, classifier.fit(vectors), parameters.min_split)
+
+
+def _trees_of(
+    spark: SparkSession, model: RandomForestClassificationModel, min_split: int
+) -> DataFrame:
+    """Spark ML shows a model's nodes to Python only in the table that it saves."""
+    saved = new_folder(spark, "spark-ml-forest")
+    model.save(saved)
+    is_leaf = f"leftChild < 0 OR aggregate(impurityStats, 0D, (a, b) -> a + b) < {min_split}"
+    node = f"""
+        struct(id, if(is_leaf, {LEAF}, split.featureIndex) AS feature,
+               if(is_leaf, 0D, split.leftCategoriesOrThreshold[0]) AS value,
+               if(is_leaf, {LEAF}, leftChild) AS left_child,
+               if(is_leaf, {LEAF}, rightChild) AS right_child, impurityStats AS counts)"""
+    return (
+        spark.read.parquet(f"{saved}/data")
+        .select("treeID", "nodeData.*")
+        .withColumn("is_leaf", F.expr(is_leaf))
+        .groupBy("treeID")
+        .agg(F.expr(f"sort_array(collect_list({node})) AS nodes"))
+        .selectExpr(
+            "nodes.feature AS split_feature",
+            "nodes.value AS split_value",
+            "nodes.left_child",
+            "nodes.right_child",
+            f"""transform(sequence(0, {model.numClasses - 1}),
+                          c -> transform(nodes, node -> bigint(node.counts[c]))) AS class_counts""",
+            "bigint(treeID) AS tree_id",
+        )
+    )

@@ -1,4 +1,4 @@
-"""What one training task does: grow its share of a forest's trees from counted feature vectors."""
+"""What one training task does: grow its share of a forest's trees from the histogram."""
 
 from __future__ import annotations
 
@@ -8,9 +8,6 @@ import numpy as np
 
 from wafsift.models.trees import LEAF, Forest
 
-# A feature with more distinct values is split only at its quantiles, as in Spark ML.
-MAX_BINS = 32
-
 
 @dataclass(frozen=True)
 class ForestParameters:
@@ -35,18 +32,15 @@ class ForestParameters:
         return max(int(self.feature_share * n_features), 1)
 
 
-class BinnedExamples:
-    """Examples with each feature reduced to its bin, merged where that makes them equal.
+class Cells:
+    """The filled cells of a histogram, in an order that does not depend on how they arrived.
 
-    An example is one 64-bit `code`: a byte for each feature's bin, and the label above them.
+    A cell is one 64-bit code: a byte for each feature's bin, and the label above them.
     """
 
-    def __init__(self, vectors: np.ndarray, labels: np.ndarray, n_rows: np.ndarray, n_classes: int):
-        thresholds = [_thresholds(column, n_rows) for column in vectors.T]
-        self.n_classes, self.n_bins = n_classes, [len(t) + 1 for t in thresholds]
-        self.split_values = np.stack([np.pad(t, (0, MAX_BINS - len(t))) for t in thresholds])
-        fields = [*map(np.searchsorted, thresholds, vectors.T), labels]
-        codes = sum(field << 8 * byte for byte, field in enumerate(fields))
+    def __init__(self, bins: np.ndarray, labels: np.ndarray, n_rows: np.ndarray, n_classes: int):
+        self.n_classes, self.n_bins = n_classes, bins.max(axis=0) + 1
+        codes = sum(field << 8 * byte for byte, field in enumerate([*bins.T, labels]))
         self.codes, merged = np.unique(codes, return_inverse=True)
         self.n_rows = np.bincount(merged, n_rows)
 
@@ -59,17 +53,6 @@ def _bins_of(codes: np.ndarray, feature: int | np.ndarray) -> np.ndarray:
     return codes >> 8 * feature & 0xFF
 
 
-def _thresholds(values: np.ndarray, n_rows: np.ndarray) -> np.ndarray:
-    """Candidate split values: midpoints between neighbouring values."""
-    distinct, position = np.unique(values, return_inverse=True)
-    below = np.arange(len(distinct) - 1)
-    if len(distinct) > MAX_BINS:
-        mass = np.bincount(position, n_rows).cumsum()
-        quantiles = np.searchsorted(mass, mass[-1] * np.arange(1, MAX_BINS) / MAX_BINS)
-        below = np.intersect1d(below, quantiles)
-    return (distinct[below] + distinct[below + 1]) / 2
-
-
 def _best_cuts(histogram: np.ndarray, totals: np.ndarray, min_leaf: int):
     """For each node of a (class, node, bin) histogram, the best Gini purity and its cut."""
     n_classes, _, n_bins = histogram.shape
@@ -90,7 +73,7 @@ def _best_cuts(histogram: np.ndarray, totals: np.ndarray, min_leaf: int):
 
 
 def _choose_splits(
-    examples: BinnedExamples,
+    cells: Cells,
     members: tuple[np.ndarray, np.ndarray, np.ndarray],
     totals: np.ndarray,
     parameters: ForestParameters,
@@ -98,11 +81,11 @@ def _choose_splits(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each node's feature and cut: the best among a few random features that can split it."""
     node, code, weight = members
-    cell = examples.labels_of(code) * totals.shape[1] + node
+    slot = cells.labels_of(code) * totals.shape[1] + node
     candidates = []
-    for number, n_bins in enumerate(examples.n_bins):
+    for number, n_bins in enumerate(cells.n_bins):
         histogram = np.bincount(
-            cell * n_bins + _bins_of(code, number), weight, totals.size * n_bins
+            slot * n_bins + _bins_of(code, number), weight, totals.size * n_bins
         )
         candidates.append(
             _best_cuts(histogram.reshape(*totals.shape, -1), totals, parameters.min_leaf)
@@ -125,35 +108,33 @@ def _members_of(chosen: np.ndarray, members: tuple) -> tuple[np.ndarray, np.ndar
     return (np.cumsum(chosen) - 1)[node], code, weight
 
 
-def grow_trees(
-    examples: BinnedExamples, parameters: ForestParameters, rng: np.random.Generator
-) -> Forest:
+def grow_trees(cells: Cells, parameters: ForestParameters, rng: np.random.Generator) -> Forest:
     """Grow `parameters.n_trees` trees together, one level at a time.
 
-    An example stands for `n_rows` equal rows. Drawing its weight from Poisson(`n_rows`) is the
+    A cell stands for `n_rows` equal rows. Drawing its weight from Poisson(`n_rows`) is the
     same as bootstrapping each of those rows by itself.
     """
-    parameters = parameters.for_rows(examples.n_rows.sum())
-    bootstrap = rng.poisson(examples.n_rows, (parameters.n_trees, len(examples.n_rows)))
-    bootstrap[~bootstrap.any(axis=1)] = examples.n_rows
-    node, example = np.nonzero(bootstrap)
-    code, weight = examples.codes[example], bootstrap[node, example].astype(float)
+    parameters = parameters.for_rows(cells.n_rows.sum())
+    bootstrap = rng.poisson(cells.n_rows, (parameters.n_trees, len(cells.n_rows)))
+    bootstrap[~bootstrap.any(axis=1)] = cells.n_rows
+    node, drawn = np.nonzero(bootstrap)
+    code, weight = cells.codes[drawn], bootstrap[node, drawn].astype(float)
 
     levels, tree, n_nodes = [], np.arange(parameters.n_trees), 0
     while width := len(tree):
-        cell = examples.labels_of(code) * width + node
-        totals = np.bincount(cell, weight, examples.n_classes * width).reshape(-1, width)
+        slot = cells.labels_of(code) * width + node
+        totals = np.bincount(slot, weight, cells.n_classes * width).reshape(-1, width)
         is_large = totals.sum(axis=0) >= max(parameters.min_split, 2 * parameters.min_leaf)
         is_open = is_large & ((totals > 0).sum(axis=0) > 1) & (len(levels) < parameters.max_depth)
         members = _members_of(is_open, (node, code, weight))
         feature, cut = np.full(width, LEAF), np.zeros(width, dtype=np.int64)
         if is_open.any():
-            chosen = _choose_splits(examples, members, totals[:, is_open], parameters, rng)
+            chosen = _choose_splits(cells, members, totals[:, is_open], parameters, rng)
             feature[is_open], cut[is_open] = chosen
 
         splits = feature != LEAF
         n_nodes += width
-        threshold = np.where(splits, examples.split_values[feature, cut], 0.0)
+        threshold = np.where(splits, cut, 0.0)
         levels.append((tree, feature, threshold, n_nodes + 2 * (np.cumsum(splits) - 1), totals.T))
 
         node, code, weight = _members_of(splits[is_open], members)
