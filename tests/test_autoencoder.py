@@ -220,6 +220,34 @@ def test_the_training_job_stores_a_model_that_reproduces_its_flags(inputs, tmp_p
     assert tuples(rows.select("best_ld", "best_lr").distinct()) == [(best["ld"], best["lr"])]
 
 
+def test_the_search_job_stores_its_winner(spark, small_data, tmp_path):
+    trials = autoencoders.autoencoder_tune(spark, small_data, str(tmp_path))
+    stored = Journal(spark, f"{tmp_path}/best_parameters").latest()
+    assert tuples(trials, "trial") == [(number,) for number in range(1, 16)]
+    assert tuples(trials.where("is_best"), "ld", "lr") == [(stored["ld"], stored["lr"])]
+
+
+def test_a_warm_start_adds_a_version_whose_mean_score_is_the_last_loss(spark, inputs, tmp_path):
+    store = jobs.autoencoder_store(inputs, str(tmp_path))
+    store.append(inputs.table("autoencoder_models"))
+    inputs = replace(inputs, locations={"autoencoder_models": store.root})
+    before = tuples(store.read())
+    curve, summary = jobs.warm_start_autoencoder(inputs, str(tmp_path), epochs=2)
+    assert tuples(store.read())[:-1] == before
+    means = tuples(
+        recon.autoencoder_version_comparison(spark, inputs), "model_version", "mean_score"
+    )
+    losses = dict(tuples(curve, "epoch", "loss"))
+    assert means[-2][1] == pytest.approx(losses[0])
+    assert means[-1] == (summary["model_version"], pytest.approx(losses[2]))
+
+
+def test_the_top_percent_of_event_hours_is_flagged(spark, small_data):
+    hours = autoencoders.event_series_anomalies(spark, small_data).toPandas()
+    assert hours.is_anomaly.any()
+    assert (hours.is_anomaly == (hours.anomaly_score > hours.anomaly_score.quantile(0.99))).all()
+
+
 def test_windows_with_findings_depart_from_the_normal_baseline(spark, medium_data):
     rows = autoencoders.autoencoder_normal_baseline(spark, medium_data).toPandas()
     normal = rows.anomaly_score[rows.is_normal]

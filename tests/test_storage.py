@@ -94,6 +94,17 @@ def test_upsert_moves_a_key_between_days_and_rewrites_only_its_folder(spark, tab
     assert set(tuesday) < set(table.folders(["2025-06-03"]))
 
 
+def test_settled_rows_are_not_rewritten_when_their_neighbour_changes_again(spark, table):
+    table.append(frame(spark, [(5, MONDAY, "settled"), (6, MONDAY, "open")], SCHEMA))
+    homes = []
+    for value in ("revised", "revised again"):
+        upsert(table, frame(spark, [(6, MONDAY, value)], SCHEMA), ["key"])
+        rows = table.read_folders(table.folders(), "folder")
+        homes += tuples(rows.where("key = 5"), "folder")
+        assert tuples(rows.where("key = 6"), "value") == [(value,)]
+    assert len(homes) == 2 and homes[0] == homes[1]
+
+
 def test_insert_missing_keeps_what_is_stored(spark, table):
     insert_missing(table, frame(spark, [(1, MONDAY, "again"), (5, MONDAY, "e")], SCHEMA), ["key"])
     assert tuples(table.read(["2025-06-02"]), "value") == [("a",), ("e",)]

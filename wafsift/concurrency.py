@@ -1,4 +1,4 @@
-"""Running independent Spark jobs side by side, so that a small one does not idle the cluster."""
+"""Keeping the cluster busy when a job, or its input, is small."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _MOST_AT_ONCE = 8
+_MOST_TASKS_PER_SPLIT = 16
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
@@ -20,3 +21,14 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def over_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a scan out by `key` if it has fewer partitions than there are cores.
+
+    Markup and JSON compress so well that a single file split can hold minutes of parsing. A large
+    input has enough splits and is not shuffled.
+    """
+    splits = scan.rdd.getNumPartitions()
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, _MOST_TASKS_PER_SPLIT * splits)
+    return scan.repartition(tasks, key) if tasks > splits else scan

@@ -128,8 +128,9 @@ def train_traversal_classifier(
         "feature_importance": feature_importance(trees),
     }
     folder = f"{output}/reports/{version}"
-    side_by_side(
+    row_counts, *_ = side_by_side(
         spark,
+        stage_counts(logs).collect,
         partial(_write_explanations, scored, forest, f"{folder}/shapley_values"),
         *(partial(write_csv, report, f"{folder}/{name}") for name, report in reports.items()),
     )
@@ -137,7 +138,7 @@ def train_traversal_classifier(
         "model_version": version,
         "best_parameters": asdict(best),
         "test_accuracy": outcomes.select(accuracy()).first()[0],
-        "row_counts": dict(stage_counts(logs).collect()),
+        "row_counts": dict(row_counts),
     }
     files.write_json(spark, f"{folder}/summary.json", summary)
     columns = ["log_id", "dir_trav", "split", "probability", "prediction", "reloaded_prediction"]

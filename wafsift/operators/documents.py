@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wafsift.concurrency import over_all_cores
 from wafsift.functions.json_values import (
     epoch_millis_time,
     iso_time,
@@ -71,7 +72,8 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
         .otherwise("bad_timestamp")
     )
     return (
-        deliveries.withColumn("_document", _computed_once(parse_document(body)))
+        over_all_cores(deliveries, "delivery_id")
+        .withColumn("_document", _computed_once(parse_document(body)))
         .withColumn("_iso", json_text(document, _TIMESTAMP))
         .withColumn("ts", _computed_once(ts))
         .withColumn("ts", within_calendar(F.col("ts")))

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wafsift.concurrency import over_all_cores
 from wafsift.functions.time import MICROSECOND, time_literal
 from wafsift.operators.admin_markup import MEMBER_AREA, active_links
 from wafsift.operators.intervals import IntervalIndex
@@ -39,12 +40,8 @@ def read_downloads(pages: DataFrame) -> DataFrame:
 
 
 def read_archive(pages: DataFrame) -> DataFrame:
-    """`read_downloads` for many pages.
-
-    Markup compresses so well that file splits would leave most cores idle, so the pages are dealt
-    out afresh before they are parsed.
-    """
-    return read_downloads(pages.where(_SUCCEEDED).repartition("fetch_id"))
+    """`read_downloads` for so many pages that all cores should share them."""
+    return read_downloads(over_all_cores(pages, "fetch_id"))
 
 
 def active_site_links(pages: DataFrame) -> DataFrame:

@@ -61,7 +61,9 @@ def rewrite_keys(
     if combine is not None:
         changes = combine(changed_keys.join(stored, keys, "left_semi").unionByName(changes))
     unchanged = changed_keys.join(stored, keys, "left_anti")
-    table.commit(unchanged.unionByName(table.arrange(changes)), touched, [batch])
+    # Rows that have just changed are likely to change again. Kept apart from the settled ones, they
+    # do not drag an ever larger folder into each following batch.
+    table.commit([unchanged, table.arrange(changes)], touched, [batch])
 
 
 def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:

@@ -14,7 +14,8 @@ writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -98,7 +99,7 @@ class Table:
         return [f"{self.root}/{folder}" for folder in self.folders()]
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes, for a retention policy to clear."""
+        """Folders of replaced or unfinished writes, which may be cleared while no job writes."""
         state = self._state()
         return sorted(set(self._written_by("*", state)) - set(state["folders"]))
 
@@ -133,18 +134,18 @@ class Table:
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add `rows`, unless `batch` has been applied before."""
         if not self.has_applied(batch):
-            self.commit(self.arrange(rows), [], [batch])
+            self.commit([self.arrange(rows)], [], [batch])
 
     def replace(
         self, rows: DataFrame, days: Collection[str] | None = None, batches: Iterable[Batch] = ()
     ) -> None:
         """Let `rows` take the place of the given days, or of the whole table and its batches."""
-        self.commit(self.arrange(rows), None if days is None else self.folders(days), batches)
+        self.commit([self.arrange(rows)], None if days is None else self.folders(days), batches)
 
     def compact(self, days: Collection[str] | None = None) -> None:
         """Merge the small folders that many batches have left, for some days or for all."""
         folders = self.folders(days)
-        self.commit(self.arrange(self.read_folders(folders)), folders)
+        self.commit([self.arrange(self.read_folders(folders))], folders)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each day's rows into few files; Spark splits a busy day over many tasks."""
@@ -153,34 +154,41 @@ class Table:
 
     def commit(
         self,
-        rows: DataFrame,
+        parts: Sequence[DataFrame],
         replacing: Collection[str] | None,
         batches: Iterable[Batch | None] = (),
     ) -> None:
-        """Write `rows`, then in one step add them, retire `replacing` and record `batches`.
+        """Write `parts`, then in one step add them, retire `replacing` and record `batches`.
 
-        With `replacing=None` the table starts afresh.
+        Within a day, each part gets a folder of its own. With `replacing=None` the table starts
+        afresh.
         """
         state = self._state()
         if replacing is None:
             state, replacing = {**state, "batches": {}}, state["folders"]
-        write_id = f"w{uuid.uuid4().hex}"
-        options = csv.WRITE_OPTIONS if state["format"] == "csv" else {}
-        if state["day"]:
-            writer = rows.withColumn(_WRITE, F.lit(write_id)).write.options(**options)
-            writer.save(self.root, state["format"], "append", [state["day"], _WRITE])
-        else:
-            rows.write.options(**options).save(f"{self.root}/{_WRITE}={write_id}", state["format"])
         kept = set(state["folders"]) - set(replacing)
+        written = self._write(parts, state)
         self._commits.append(
             {
                 **state,
-                "schema": rows.schema.jsonValue(),
-                "folders": sorted(kept.union(self._written_by(write_id, state))),
+                "schema": parts[0].schema.jsonValue(),
+                "folders": sorted(kept.union(written)),
                 "batches": _recorded(state["batches"], batches),
             }
         )
 
+    def _write(self, parts: Sequence[DataFrame], state: dict) -> list[str]:
+        write_id = f"w{uuid.uuid4().hex}"
+        named = (part.withColumn(_WRITE, F.lit(f"{write_id}-{n}")) for n, part in enumerate(parts))
+        rows = reduce(DataFrame.unionByName, named)
+        options = csv.WRITE_OPTIONS if state["format"] == "csv" else {}
+        if state["day"]:
+            rows.write.save(self.root, state["format"], "append", [state["day"], _WRITE], **options)
+        else:
+            folder = f"{self.root}/{_WRITE}={write_id}"
+            rows.drop(_WRITE).write.save(folder, state["format"], **options)
+        return self._written_by(f"{write_id}*", state)
+
     def _written_by(self, write_id: str, state: dict) -> list[str]:
         levels = [f"{state['day']}=*"] if state["day"] else []
         levels.append(f"{_WRITE}={write_id}")

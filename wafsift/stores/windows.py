@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wafsift.concurrency import side_by_side
 from wafsift.operators.behavior import (
     DISTINCT_METRICS,
     METRICS,
@@ -19,6 +20,11 @@ from wafsift.operators.upsert import rewrite_keys
 from wafsift.sources.tables import Batch, Table
 
 
+def _keys_of(assigned: DataFrame) -> Lookup:
+    days = F.expr("collect_set(string(date(window_start)))")
+    return Lookup(assigned.select(*WINDOW_KEY).distinct(), days=days)
+
+
 def _windows_from(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy("log_date", *WINDOW_KEY).agg(
         *exact_distinct_metrics(), *metrics_from_totals(), F.max("batch").alias("last_batch")
@@ -41,24 +47,26 @@ class WindowStore:
         """Apply a batch of logs. Applying it again, also after a stop midway, counts it once."""
         if self._windows.has_applied(batch):
             return
-        is_first = not self._tallies.exists()
         assigned = in_windows(logs)
-        if not self._tallies.has_applied(batch):
-            tallies = assigned.groupBy("log_date", *WINDOW_KEY, *DISTINCT_METRICS.values()).agg(
-                *partial_totals(), F.lit(batch.number).cast("int").alias("batch")
-            )
-            self._tallies.commit(tallies, [], [batch])
-        if is_first:
+        if not self._tallies.exists():
+            self._add_tallies(assigned, batch)
             self._windows.append(_windows_from(self._tallies.read()), batch)
             return
-        touched = Lookup(
-            assigned.select(*WINDOW_KEY).distinct(),
-            days=F.expr("collect_set(string(date(window_start)))"),
+        touched, _ = side_by_side(
+            logs.sparkSession, lambda: _keys_of(assigned), lambda: self._add_tallies(
+                assigned, batch
+            )
         )
         days = touched.measures["days"]
         revised = _windows_from(touched.join(self._tallies.read(days), WINDOW_KEY, "left_semi"))
         rewrite_keys(self._windows, touched, revised, days, batch=batch)
 
+    def _add_tallies(self, assigned: DataFrame, batch: Batch) -> None:
+        if not self._tallies.has_applied(batch):
+            groups = assigned.groupBy("log_date", *WINDOW_KEY, *DISTINCT_METRICS.values())
+            tallies = groups.agg(*partial_totals(), F.lit(batch.number).cast("int").alias("batch"))
+            self._tallies.commit([tallies], [], [batch])
+
     def read(self) -> DataFrame:
         """All windows, each with `last_batch`: the latest batch that held one of its logs."""
         return self._windows.read().select(*WINDOW_KEY, *METRICS, "last_batch")
