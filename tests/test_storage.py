@@ -110,15 +110,23 @@ def test_insert_missing_keeps_what_is_stored(spark, table):
     assert tuples(table.read(["2025-06-02"]), "value") == [("a",), ("e",)]
 
 
-def test_a_second_writer_is_refused(spark, tmp_path):
-    first, second = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
+def test_a_journal_finds_its_last_entry(spark, tmp_path):
     for number in range(11):
-        first.append(number)
-    assert second.latest() == 10
-    first.append(11)
+        Journal(spark, str(tmp_path)).append(number)
+        assert Journal(spark, str(tmp_path)).latest() == number
+
+
+def test_a_writer_that_was_overtaken_is_refused(spark, table, monkeypatch):
+    write = table._write
+
+    def write_while_a_rival_commits(*arguments):
+        Table(spark, table.root).append(frame(spark, [(4, MONDAY, "rival")], SCHEMA))
+        return write(*arguments)
+
+    monkeypatch.setattr(table, "_write", write_while_a_rival_commits)
     with pytest.raises(FileExistsError):
-        second.append("rival")
-    assert Journal(spark, str(tmp_path)).latest() == 11
+        table.append(frame(spark, [(5, MONDAY, "overtaken")], SCHEMA))
+    assert tuples(table.read(), "key") == [(1,), (2,), (3,), (4,)]
 
 
 def test_time_filters_skip_other_days_and_unused_fields(spark, tmp_path):

@@ -23,12 +23,12 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     return [step.result() for step in running]
 
 
-def over_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a scan out by `key` if it has fewer partitions than there are cores.
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal a scan out evenly if it has fewer partitions than there are cores.
 
     Markup and JSON compress so well that a single file split can hold minutes of parsing. A large
     input has enough splits and is not shuffled.
     """
     splits = scan.rdd.getNumPartitions()
     tasks = min(scan.sparkSession.sparkContext.defaultParallelism, _MOST_TASKS_PER_SPLIT * splits)
-    return scan.repartition(tasks, key) if tasks > splits else scan
+    return scan.repartition(tasks) if tasks > splits else scan

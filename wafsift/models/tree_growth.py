@@ -8,6 +8,9 @@ import numpy as np
 
 from wafsift.models.trees import LEAF, Forest
 
+# The bootstrapped cells in the nodes of one level: each one's node, code and weight.
+_Members = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class ForestParameters:
@@ -53,8 +56,14 @@ def _bins_of(codes: np.ndarray, feature: int | np.ndarray) -> np.ndarray:
     return codes >> 8 * feature & 0xFF
 
 
-def _best_cuts(histogram: np.ndarray, totals: np.ndarray, min_leaf: int):
-    """For each node of a (class, node, bin) histogram, the best Gini purity and its cut."""
+def _best_cuts(
+    histogram: np.ndarray, totals: np.ndarray, min_leaf: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each node of a (class, node, bin) histogram, the best purity and the last bin to go left.
+
+    Purity is the number of rows less their weighted Gini impurity, or minus infinity if no cut
+    leaves `min_leaf` rows on both sides. The filled bins of all nodes are scanned as one sequence.
+    """
     n_classes, _, n_bins = histogram.shape
     histogram = histogram.reshape(n_classes, -1)
     filled = np.flatnonzero((histogram > 0).any(axis=0))
@@ -65,16 +74,18 @@ def _best_cuts(histogram: np.ndarray, totals: np.ndarray, min_leaf: int):
     purity = (left**2).sum(axis=0) / n_left + (right**2).sum(axis=0) / np.maximum(n_right, 1)
     purity[np.minimum(n_left, n_right) < min_leaf] = -np.inf
 
+    # Nothing lies to the right of a node's last bin, so the next node starts after it.
     starts = np.append(0, np.flatnonzero(n_right == 0)[:-1] + 1)
     best = np.maximum.reduceat(purity, starts)
     winner = np.maximum.reduceat((purity == best.take(node)) * np.arange(len(node)), starts)
+    # Empty bins after the winner are shared between the two sides.
     next_filled = filled.take(winner + 1, mode="clip")
     return best, (filled[winner] + next_filled - 1) // 2 % n_bins
 
 
 def _choose_splits(
     cells: Cells,
-    members: tuple[np.ndarray, np.ndarray, np.ndarray],
+    members: _Members,
     totals: np.ndarray,
     parameters: ForestParameters,
     rng: np.random.Generator,
@@ -84,12 +95,9 @@ def _choose_splits(
     slot = cells.labels_of(code) * totals.shape[1] + node
     candidates = []
     for number, n_bins in enumerate(cells.n_bins):
-        histogram = np.bincount(
-            slot * n_bins + _bins_of(code, number), weight, totals.size * n_bins
-        )
-        candidates.append(
-            _best_cuts(histogram.reshape(*totals.shape, -1), totals, parameters.min_leaf)
-        )
+        entry = slot * n_bins + _bins_of(code, number)
+        histogram = np.bincount(entry, weight, totals.size * n_bins).reshape(*totals.shape, n_bins)
+        candidates.append(_best_cuts(histogram, totals, parameters.min_leaf))
     purity, cuts = map(np.stack, zip(*candidates))
 
     lottery = np.where(np.isfinite(purity), rng.random(purity.shape), np.inf)
@@ -99,8 +107,8 @@ def _choose_splits(
     return np.where(np.isfinite(purity).any(axis=0), feature, LEAF), cut
 
 
-def _members_of(chosen: np.ndarray, members: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The (node, code, weight) entries of the chosen nodes, which are numbered afresh."""
+def _members_of(chosen: np.ndarray, members: _Members) -> _Members:
+    """The members of the chosen nodes, which are numbered afresh."""
     if chosen.all():
         return members
     kept = chosen[members[0]]

@@ -39,11 +39,12 @@ def _element_tree(html: str) -> Element:
             tree.data(text)
         tag = tag.lower()
         if tag == "tr" and not slash:
+            # A new row ends the one before it, unless it belongs to a table nested in that row.
             closes = next((t for t in reversed(open_tags) if t in ("tr", "table")), None) == "tr"
         else:
             closes = slash and tag in open_tags
-        while closes and tree.end(open_tags.pop()).tag != tag:
-            pass
+        while closes:
+            closes = tree.end(open_tags.pop()).tag != tag
         if tag and not slash and tag not in _VOID_TAGS:
             tree.start(tag, {"attributes": attributes})
             open_tags.append(tag)

@@ -72,7 +72,7 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
         .otherwise("bad_timestamp")
     )
     return (
-        over_all_cores(deliveries, "delivery_id")
+        over_all_cores(deliveries)
         .withColumn("_document", _computed_once(parse_document(body)))
         .withColumn("_iso", json_text(document, _TIMESTAMP))
         .withColumn("ts", _computed_once(ts))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wafsift.operators.lookup import Lookup
@@ -51,6 +51,11 @@ def _in_slices(
     return materialize(ranges.withColumn("_slice", F.spark_partition_id())), True
 
 
+def _slice_window(keys: Sequence[str], was_cut: bool) -> WindowSpec:
+    """Uncut groups are partitioned by their keys alone, which a later aggregation can reuse."""
+    return Window.partitionBy(*keys, "_slice") if was_cut or not keys else Window.partitionBy(*keys)
+
+
 def with_running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column, target: str
 ) -> DataFrame:
@@ -59,7 +64,7 @@ def with_running_total(
     `order` must be unique within a group and `keys` not null. An amount of 1 numbers the rows.
     """
     rows, was_cut = _in_slices(rows, keys, order)
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    in_slice = _slice_window(keys, was_cut).orderBy(*order)
     total = F.sum(amount).over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
     if was_cut:
         earlier = Window.partitionBy(*keys).orderBy("_slice")
@@ -77,7 +82,7 @@ def with_next(rows: DataFrame, keys: Sequence[str], column: str, target: str) ->
     `column` must be unique within a group and `keys` not null.
     """
     rows, was_cut = _in_slices(rows, keys, [column])
-    following = F.lead(column).over(Window.partitionBy(*keys, "_slice").orderBy(column))
+    following = F.lead(column).over(_slice_window(keys, was_cut).orderBy(column))
     if was_cut:
         carried = F.lead("_first").over(Window.partitionBy(*keys).orderBy("_slice"))
         slices = rows.groupBy(*keys, "_slice").agg(F.min(column).alias("_first"))

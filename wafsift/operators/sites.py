@@ -41,7 +41,7 @@ def read_downloads(pages: DataFrame) -> DataFrame:
 
 def read_archive(pages: DataFrame) -> DataFrame:
     """`read_downloads` for so many pages that all cores should share them."""
-    return read_downloads(over_all_cores(pages, "fetch_id"))
+    return read_downloads(over_all_cores(pages))
 
 
 def active_site_links(pages: DataFrame) -> DataFrame:

@@ -71,29 +71,27 @@ class Journal:
         self._spark = spark
         self._folder = folder
         self._known = 0
-        self._last_read: int | None = None
 
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number:010d}.json"
 
     def __len__(self) -> int:
         """Probe in doubling steps, so that a long journal is never listed."""
-        step = 1
+        known, step = self._known, 1
         while step:
-            if exists(self._spark, self._path(self._known + step)):
-                self._known += step
+            if exists(self._spark, self._path(known + step)):
+                known += step
                 step *= 2
             else:
                 step //= 2
-        return self._known
+        self._known = known
+        return known
 
     def latest(self) -> Any | None:
         """The last document, or None if there is none."""
-        number = self._last_read = len(self)
+        number = len(self)
         return read_json(self._spark, self._path(number)) if number else None
 
-    def append(self, document: Any) -> None:
-        """Add a document. Fails if another writer has added one since `latest` was read."""
-        number = 1 + (len(self) if self._last_read is None else self._last_read)
-        write_json(self._spark, self._path(number), document)
-        self._known = self._last_read = number
+    def append(self, document: Any, number: int | None = None) -> None:
+        """Add a document. Given the `number` it should get, fail if another writer has taken it."""
+        write_json(self._spark, self._path(number or len(self) + 1), document)

@@ -16,7 +16,7 @@ def read_table(
 ) -> DataFrame:
     """Read plain files, or a `Table` that one of this library's jobs wrote."""
     table = Table(spark, path)
-    if table.exists():
+    if not files.is_file(spark, path) and table.exists():
         return table.read()
     return spark.read.options(**_OPTIONS).load(path, file_format, schema)
 

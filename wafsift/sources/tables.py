@@ -72,7 +72,13 @@ class Table:
         self.spark = spark
         self.root = root.rstrip("/")
         self._commits = files.Journal(spark, f"{self.root}/_commits")
-        self._blank = {"day": day_column, "format": file_format, "folders": [], "batches": {}}
+        self._blank = {
+            "number": 0,
+            "day": day_column,
+            "format": file_format,
+            "folders": [],
+            "batches": {},
+        }
 
     def _state(self) -> dict:
         return self._commits.latest() or self._blank
@@ -168,14 +174,14 @@ class Table:
             state, replacing = {**state, "batches": {}}, state["folders"]
         kept = set(state["folders"]) - set(replacing)
         written = self._write(parts, state)
-        self._commits.append(
-            {
-                **state,
-                "schema": parts[0].schema.jsonValue(),
-                "folders": sorted(kept.union(written)),
-                "batches": _recorded(state["batches"], batches),
-            }
-        )
+        record = {
+            **state,
+            "number": state["number"] + 1,
+            "schema": parts[0].schema.jsonValue(),
+            "folders": sorted(kept.union(written)),
+            "batches": _recorded(state["batches"], batches),
+        }
+        self._commits.append(record, record["number"])
 
     def _write(self, parts: Sequence[DataFrame], state: dict) -> list[str]:
         write_id = f"w{uuid.uuid4().hex}"

@@ -25,8 +25,9 @@ class Stream:
     def wait(self) -> DataFrame:
         """Block until all queries have ended and return the result. If one fails, all stop."""
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                pass
+            running = self.queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             self.stop()
         return self.read()
