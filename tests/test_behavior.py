@@ -57,6 +57,21 @@ def test_estimates_are_exact_up_to_their_limit_and_close_beyond(spark):
             assert estimate == (pytest.approx(true, rel=0.05) if is_beyond else true)
 
 
+def test_estimates_do_not_depend_on_order_or_partitioning(spark):
+    scans = [
+        log(n, client_ip=str(size), url_path=f"/{n}")
+        for size in (380, 390, 500, 3000)
+        for n in range(size)
+    ]
+    layouts = [
+        log_frame(spark, scans).coalesce(1),
+        log_frame(spark, scans[::-1]).coalesce(1),
+        log_frame(spark, scans).repartition(7),
+    ]
+    first, *others = (tuples(behavior_windows(logs, exact=False)) for logs in layouts)
+    assert others == [first, first]
+
+
 def test_readings_without_time_type_or_finite_value_are_left_out(spark):
     rows = [(1, at(1), 7, "a", 1.0), (1, at(1), 7, "a", 1.0), (2, at(59), None, "a", 4.0)]
     rows += [

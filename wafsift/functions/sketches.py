@@ -17,3 +17,12 @@ def distinct_sketch(column: str, exact_up_to: int) -> Column:
     """
     bits = max((exact_up_to * 32 // 3).bit_length(), _FEWEST_REGISTER_BITS)
     return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), bits)
+
+
+def distinct_estimate(sketch: Column) -> Column:
+    """The number of distinct values in a sketch, whatever the order in which it saw them.
+
+    A sketch that was never merged estimates from the history of its updates. Merging it with
+    itself makes it use its registers alone.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

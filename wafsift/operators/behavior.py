@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wafsift.functions.predicates import is_error
-from wafsift.functions.sketches import distinct_sketch
+from wafsift.functions.sketches import distinct_estimate, distinct_sketch
 from wafsift.functions.time import floor_time
 from wafsift.operators.sites import ActiveSites
 
@@ -66,7 +66,7 @@ def exact_distinct_metrics() -> list[Column]:
 
 def _estimated_distinct_metrics() -> list[Column]:
     return [
-        F.hll_sketch_estimate(distinct_sketch(field, PRECISION_LIMITS[metric])).alias(metric)
+        distinct_estimate(distinct_sketch(field, PRECISION_LIMITS[metric])).alias(metric)
         for metric, field in DISTINCT_METRICS.items()
     ]
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wafsift.functions.predicates import has_time
-from wafsift.functions.sketches import distinct_sketch
+from wafsift.functions.sketches import distinct_estimate, distinct_sketch
 from wafsift.operators.behavior import per_host
 from wafsift.operators.sites import read_archive, site_domain
 from wafsift.operators.time_ranges import on_days
@@ -97,5 +97,5 @@ class SiteSummaries:
         )
         return periods.groupBy("host_name", "period").agg(
             F.sum("n_requests").alias("n_requests"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in self._COUNTED),
+            *(distinct_estimate(F.hll_union_agg(name)).alias(name) for name in self._COUNTED),
         )
