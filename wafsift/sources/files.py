@@ -40,6 +40,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def delete_on_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder that this run has just made removed when the application ends."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The JSON document stored at `path`."""
     system, location = _locate(spark, path)

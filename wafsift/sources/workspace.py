@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wafsift.sources import files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -51,6 +53,18 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Write `rows` as Parquet to a new folder, which goes when the application ends, and read them.
+
+    Unlike a checkpoint, such a table can be read column by column, and Spark knows its size.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "staged")
+    rows.write.parquet(folder, compression="zstd")
+    files.delete_on_exit(spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows, such as model parameters, as a relation that needs no Python task to read."""
     declared = StructType.fromDDL(schema)
