@@ -47,6 +47,9 @@ _N_STEMS = 4096
 _SENTENCES_PER_DOCUMENT = 2
 _LONGEST_TRAINING_SENTENCE = 2000
 
+# A sentence this close to the margin of clean ones is no evidence, however often it occurs.
+_LEEWAY = 0.25
+
 _LETTER, _SPACE, _STOP, _FILLER = range(4)
 _KINDS = byte_table(
     lambda byte: (
@@ -117,10 +120,14 @@ class SentenceMachine:
         return np.concatenate([np.zeros(0), *scores])
 
     def evidence(self, column: pa.Array) -> np.ndarray:
-        """Per text: its worst sentence, the weight of all its doubtful ones, and its length."""
+        """Per text: its worst sentence, the weight of all its doubtful ones, and its length.
+
+        All sentences beyond the machine's margin count alike, so a disguise does not lessen them.
+        """
         parsed = Sentences.of(column)
         scores = self.word_scores(parsed.vocabulary)[parsed.words]
-        doubts = np.maximum(sums(scores, parsed.sentence_bounds, np.float64) + self.bias + 1, 0)
+        margins = sums(scores, parsed.sentence_bounds, np.float64) + self.bias
+        doubts = np.maximum(np.minimum(margins, 1) - max(self.bias, -1) - _LEEWAY, 0)
         worst = np.zeros(len(column))
         np.maximum.at(worst, owners(parsed.text_bounds), doubts)
         weight = sums(doubts**2, parsed.text_bounds, np.float64)
@@ -203,10 +210,20 @@ def train_toxicity(
     weighed = sorted(sample.mapInArrow(weigh, "toxic boolean, evidence array<double>").collect())
     is_toxic, evidence = map(np.array, zip(*weighed))
     stands_for = np.where(is_toxic, sizes[True] / drawn[True], sizes[False] / drawn[False])
-    curve = fit_linear(evidence, is_toxic, stands_for / stands_for.mean(), logistic)
+    curve = _fit_curve(evidence, is_toxic, stands_for / stands_for.mean())
     return ToxicityModel(base_rate, machine, *curve)
 
 
+def _fit_curve(
+    evidence: np.ndarray, is_toxic: np.ndarray, costs: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """Logistic regression in which length may excuse doubtful sentences but never incriminates."""
+    weights, bias = fit_linear(evidence, is_toxic, costs, logistic)
+    if weights[-1] > 0:
+        return fit_linear(evidence * [1, 1, 0], is_toxic, costs, logistic)
+    return weights, bias
+
+
 def _training_sample(
     docs: DataFrame, labels: DataFrame, per_class: int
 ) -> tuple[DataFrame, Counter[bool]]:
