@@ -12,7 +12,7 @@ from wafsift.operators.upsert import insert_missing, upsert
 from wafsift.sources.csv import read_csv, write_csv
 from wafsift.sources.files import Journal
 from wafsift.sources.readers import read_logs
-from wafsift.sources.tables import Batch, Table
+from wafsift.sources.tables import FOLDER, Batch, Table
 from wafsift.sources.workspace import new_folder, shared_folder
 
 MONDAY, TUESDAY = date(2025, 6, 2), date(2025, 6, 3)
@@ -86,7 +86,7 @@ def test_an_empty_table_keeps_its_columns(spark, tmp_path, layout):
     assert (stored.read().columns, stored.read().count()) == (["key", "day", "value"], 0)
 
 
-def test_upsert_moves_a_key_between_days_and_rewrites_only_its_folder(spark, table, either_plan):
+def test_upsert_moves_a_key_between_days_and_rewrites_no_folder(spark, table, either_plan):
     tuesday = table.folders(["2025-06-03"])
     changes = frame(spark, [(3, MONDAY, "moved"), (4, TUESDAY, "new")], SCHEMA)
     upsert(table, changes, ["key"], keys_change_day=True)
@@ -99,12 +99,38 @@ def test_settled_rows_are_not_rewritten_when_their_neighbour_changes_again(spark
     homes = []
     for value in ("revised", "revised again"):
         upsert(table, frame(spark, [(6, MONDAY, value)], SCHEMA), ["key"])
-        rows = table.read_folders(table.folders(), "folder")
-        homes += tuples(rows.where("key = 5"), "folder")
+        rows = table.read_folders(table.folders())
+        homes += tuples(rows.where("key = 5"), FOLDER)
         assert tuples(rows.where("key = 6"), "value") == [(value,)]
     assert len(homes) == 2 and homes[0] == homes[1]
 
 
+def test_compaction_drops_replaced_rows_and_leaves_compact_days_alone(spark, table):
+    tuesday = table.folders(["2025-06-03"])
+    upsert(table, frame(spark, [(1, MONDAY, "revised")], SCHEMA), ["key"])
+    rows = tuples(table.read())
+    assert table.file_counts()["2025-06-02"] == 2
+    assert (table.compact(), table.compact()) == (["2025-06-02"], [])
+    assert tuples(table.read()) == rows and table.folders(["2025-06-03"]) == tuesday
+    assert spark.read.parquet(*table.paths()).count() == 3 and len(table.unused_folders()) == 3
+
+
+def test_a_compaction_that_would_lose_rows_is_refused(spark, table, monkeypatch):
+    table.append(frame(spark, [(5, MONDAY, "e")], SCHEMA))
+    monkeypatch.setattr(table, "_arrange", lambda rows: rows.where("key = 1"))
+    with pytest.raises(OSError, match="2 rows"):
+        table.compact()
+    assert table.read().count() == 4
+
+
+def test_a_table_removes_only_what_it_wrote_itself(spark, table):
+    earlier, later_run = table.folders(), Table(spark, table.root)
+    for value in "xy":
+        later_run.replace(frame(spark, [(1, MONDAY, value)], SCHEMA))
+    later_run.drop_own_unused()
+    assert table.unused_folders() == earlier and tuples(table.read(), "value") == [("y",)]
+
+
 def test_insert_missing_keeps_what_is_stored(spark, table):
     insert_missing(table, frame(spark, [(1, MONDAY, "again"), (5, MONDAY, "e")], SCHEMA), ["key"])
     assert tuples(table.read(["2025-06-02"]), "value") == [("a",), ("e",)]

@@ -7,7 +7,9 @@ from tests.builders import NOON, at, delivery, frame, log, log_frame, page, tupl
 from tests.comparing import assert_same_rows
 from wafsift.operators.behavior import behavior_windows, per_host
 from wafsift.operators.networks import HostingIndex
-from wafsift.sources.readers import read_logs
+from wafsift.operators.time_ranges import VPS_DETECTION
+from wafsift.operators.upsert import ChangedKeys
+from wafsift.sources.readers import flatten_logs, read_logs
 from wafsift.sources.tables import Batch, Table
 from wafsift.stores.clients import ClientRegistry
 from wafsift.stores.logs import LogStore
@@ -40,6 +42,44 @@ def test_the_latest_delivery_of_a_log_wins_in_any_order(spark, tmp_path):
     ]
 
 
+def rows_scanned(rows):
+    """How many rows the Parquet reader hands over to compute `rows`."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def filled_store(spark, root, n_days):
+    """A store with 250,000 logs a day, up to the day of `NOON`, imported in no order."""
+    numbers = spark.range(250_000 * n_days, numPartitions=4).sortWithinPartitions(F.hash("id"))
+    logs = numbers.selectExpr(
+        "id AS log_id",
+        "TIMESTAMP_NTZ '2025-06-12 23:59:59' - id * INTERVAL '0.3455' SECOND AS ts",
+    ).unionByName(frame(spark, [], "waf_logs"), allowMissingColumns=True)
+    store = LogStore(spark, str(root))
+    store.import_logs(flatten_logs(logs))
+    return store
+
+
+def test_a_small_merge_or_job_costs_the_same_in_a_store_ten_times_as_large(spark, tmp_path):
+    def stored_bytes(root):
+        return sum(path.stat().st_size for path in root.rglob("*.parquet"))
+
+    costs = []
+    for n_days in (1, 10):
+        root = tmp_path / str(n_days)
+        store = filled_store(spark, root, n_days)
+        corrections = [delivery(n, n, NOON, NOON, "/corrected") for n in (7, 200_000, 10**9)]
+        batch, before = frame(spark, corrections, "log_deliveries"), stored_bytes(root)
+        ids = ChangedKeys(batch.select("log_id"), None, "log_id")
+        by_merge = rows_scanned(ids.near(store.table))
+        by_job = rows_scanned(VPS_DETECTION.select(store.table.read(), NOON).select("log_id"))
+        store.ingest(batch)
+        costs.append((by_merge, by_job, stored_bytes(root) - before))
+        assert store.table.read().count() == 250_000 * n_days + 1
+    assert costs[1] == pytest.approx(costs[0], rel=0.05) and max(costs[0]) < 50_000
+
+
 def test_windows_stay_exact_when_a_merge_stops_between_its_two_tables(
     spark, inputs, tmp_path, monkeypatch
 ):

@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROSECOND = timedelta(microseconds=1)
+SLOT = "time_slot"
 
 # Distances are measured from the year 1, so that they are positive and truncation is a floor.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
@@ -36,6 +37,14 @@ def epoch_seconds(ts: Column) -> Column:
     return (ts - F.expr(_ORIGIN)).cast("bigint") - _SECONDS_BEFORE_EPOCH
 
 
+def time_slot(ts: Column) -> Column:
+    """The number of the five minutes that hold `ts`, stored as the column `SLOT`.
+
+    Parquet skips data by integers, but not by `timestamp_ntz`.
+    """
+    return F.floor(epoch_seconds(ts) / 300)
+
+
 def from_epoch(amount: Column, unit: str = "SECOND") -> Column:
     """The time `amount` units after the start of 1970."""
     return F.expr(_EPOCH) + amount * F.expr(f"INTERVAL 1 {unit}")

@@ -9,12 +9,18 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wafsift.functions.time import MICROSECOND, midnight, time_literal
+from wafsift.functions.time import MICROSECOND, SLOT, midnight, time_literal, time_slot
 from wafsift.sources.tables import Batch
 
 
 def between(logs: DataFrame, start: Column, end: Column, end_included: bool = True) -> DataFrame:
-    """The logs from `start` to `end`. The condition on `log_date` skips other days' folders."""
+    """The logs from `start` to `end`.
+
+    The condition on `log_date` skips other days' folders. In the table that ingestion keeps, the
+    one on `SLOT` also skips the rest of the day.
+    """
+    if SLOT in logs.columns:
+        logs = logs.where(F.col(SLOT).between(time_slot(start), time_slot(end)) | F.isnull(SLOT))
     ts = F.col("ts")
     on_these_days = F.col("log_date").between(start.cast("date"), end.cast("date"))
     return logs.where((ts >= start) & (ts <= end if end_included else ts < end) & on_these_days)

@@ -1,15 +1,55 @@
-"""Merging changes into a stored table by key."""
+"""Merging changes into a stored table by key, at a cost that follows the changes."""
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Callable, Collection, Sequence
+from itertools import batched, chain, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wafsift.operators.lookup import Lookup
-from wafsift.sources.tables import Batch, Table
+from wafsift.sources.tables import FOLDER, Batch, Mask, Table
 from wafsift.sources.workspace import materialize_measured
 
+_MOST_CELLS = 8192
+_MOST_RANGES = 32
+
+
+class ChangedKeys:
+    """Distinct keys, and what is known about where their rows can be.
+
+    They lie on `days`, or on any day if that is None. `locator` names an integer column among the
+    keys. A few ranges that cover its values are pushed into the scan, which then skips the files
+    and pages that lie outside them.
+    """
+
+    def __init__(self, keys: DataFrame, days: Collection[str] | None, locator: str | None = None):
+        extent = {"low": F.min(locator), "high": F.max(locator)} if locator else {}
+        self._keys, self._days = Lookup(keys, **extent), days
+        self.columns = keys.columns
+        self._is_near = self._ranges(locator) if locator else F.lit(True)
+
+    def _ranges(self, locator: str) -> Column:
+        """Cover the values cell by cell, then close all gaps but the widest."""
+        low, high = (self._keys.measures[end] or 0 for end in ("low", "high"))
+        cell = F.expr(f"{locator} div {(high - low) // _MOST_CELLS + 1}")
+        cells = self._keys.rows.groupBy(cell).agg(F.min(locator), F.max(locator)).collect()
+        gaps = [(before[2], after[1]) for before, after in pairwise(sorted(cells))]
+        widest = heapq.nlargest(_MOST_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+        ends = [low, *chain.from_iterable(sorted(widest)), high]
+        tests = (f"({locator} >= {a}L AND {locator} <= {b}L)" for a, b in batched(ends, 2))
+        return F.expr(" OR ".join([f"{locator} IS NULL", *tests]))
+
+    def near(self, table: Table) -> DataFrame:
+        """The stored rows that may have one of the keys, with their `FOLDER`."""
+        return table.read_folders(table.folders(self._days)).where(self._is_near)
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return self._keys.join(rows, self.columns, "left_semi")
+
 
 def upsert(
     table: Table,
@@ -18,13 +58,14 @@ def upsert(
     combine: Callable[[DataFrame], DataFrame] | None = None,
     batch: Batch | None = None,
     keys_change_day: bool = False,
+    locator: str | None = None,
 ) -> None:
     """Merge `changes`, which hold one row per key, into `table`.
 
     A change replaces the stored row of its key, unless `combine` is given: that function gets the
-    stored and the changed rows together and returns one row per key. Only folders that hold a
-    changed key are rewritten. They are looked for on the days of the changes, or on all days if
-    `keys_change_day`. A `batch` that was applied before is skipped.
+    stored and the changed rows together and returns one row per key. No other row is rewritten.
+    Stored rows are looked for on the days of the changes, or on all days if `keys_change_day`, and
+    by `locator` as in `ChangedKeys`. A `batch` that was applied before is skipped.
     """
     if table.has_applied(batch):
         return
@@ -33,37 +74,30 @@ def upsert(
         return
     changes, found = materialize_measured(changes, days=table.days_measure())
     days = None if keys_change_day else found["days"]
-    rewrite_keys(table, Lookup(changes.select(*keys)), changes, days, combine, batch)
-
-
-def _folders_holding(table: Table, keys: Lookup, candidates: Collection[str]) -> list[str]:
-    if not candidates:
-        return []
-    hits = keys.join(table.read_folders(candidates, "_folder"), keys.rows.columns, "left_semi")
-    return [folder for (folder,) in hits.select("_folder").distinct().collect()]
+    rewrite_keys(table, ChangedKeys(changes.select(*keys), days, locator), changes, combine, batch)
 
 
 def rewrite_keys(
     table: Table,
-    changed_keys: Lookup,
+    keys: ChangedKeys,
     changes: DataFrame,
-    days: Collection[str] | None,
     combine: Callable[[DataFrame], DataFrame] | None = None,
     batch: Batch | None = None,
 ) -> None:
-    """The core of `upsert`, for callers that already know the changed keys and their days."""
-    keys = changed_keys.rows.columns
-    touched = _folders_holding(table, changed_keys, table.folders(days))
-    if not touched:
-        table.append(changes, batch)
-        return
-    stored = table.read_folders(touched)
-    if combine is not None:
-        changes = combine(changed_keys.join(stored, keys, "left_semi").unionByName(changes))
-    unchanged = changed_keys.join(stored, keys, "left_anti")
-    # Rows that have just changed are likely to change again. Kept apart from the settled ones, they
-    # do not drag an ever larger folder into each following batch.
-    table.commit([unchanged, table.arrange(changes)], touched, [batch])
+    """The core of `upsert`. A key without a row in `changes` is removed from the table."""
+    mask = None
+    if table.exists():
+        stored = keys.among(keys.near(table))
+        stored, found = materialize_measured(
+            stored if combine else stored.select(*keys.columns, FOLDER),
+            folders=F.collect_set(FOLDER),
+        )
+        if found["folders"]:
+            mask = Mask(stored.select(*keys.columns, FOLDER), found["folders"])
+            if combine is not None:
+                rivals = changes.unionByName(stored.drop(FOLDER), allowMissingColumns=True)
+                changes = combine(rivals).select(changes.columns)
+    table.append(changes, batch, mask)
 
 
 def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:

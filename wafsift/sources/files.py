@@ -40,6 +40,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made and no longer needs."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def delete_on_exit(spark: SparkSession, path: str) -> None:
     """Have a scratch folder that this run has just made removed when the application ends."""
     system, location = _locate(spark, path)

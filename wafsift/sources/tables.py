@@ -5,17 +5,18 @@ goes to fresh folders, and a small record then names the folders that make up th
 
     <root>/<day column>=2025-06-01/write=<id>/part-*    (tables stored by day)
     <root>/write=<id>/part-*                            (other tables)
+    <root>/_masks/<id>/part-*                           (keys of replaced rows)
     <root>/_commits/0000000007.json
 
-Until the record exists, readers see the previous table. Nothing is ever deleted. A table has one
-writer at a time.
+Until the record exists, readers see the previous table. A row is replaced by masking it, not by
+rewriting its folder; compaction drops masked rows for good. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Iterable, Sequence
-from functools import reduce
+from collections import Counter
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,8 @@ from wafsift.sources import csv, files
 # A missing or damaged file must fail the job, whatever the session says.
 STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
+FOLDER = "_folder"
+
 _WRITE = "write"
 
 
@@ -35,6 +38,10 @@ def _day_name(day_column: str) -> str:
     return f"coalesce(string({day_column}), '__HIVE_DEFAULT_PARTITION__')"
 
 
+def _day_of(folder: str) -> str:
+    return folder.rpartition("/")[0].partition("=")[2]
+
+
 class Batch(NamedTuple):
     """Names a unit of input, so that it is applied only once."""
 
@@ -42,6 +49,13 @@ class Batch(NamedTuple):
     number: int = 0
 
 
+class Mask(NamedTuple):
+    """Stored rows to hide: their keys with their `FOLDER`, and the distinct folders among them."""
+
+    rows: DataFrame
+    folders: Collection[str]
+
+
 def _recorded(applied: dict[str, list], batches: Iterable[Batch | None]) -> dict[str, list]:
     """Add `batches` to each source's spans of applied numbers; a stream needs only one span."""
     applied = dict(applied)
@@ -59,7 +73,8 @@ def _recorded(applied: dict[str, list], batches: Iterable[Batch | None]) -> dict
 class Table:
     """A Parquet or CSV table under `root`, in one folder per day if `day_column` is given.
 
-    An existing table is read as it was written, so readers need only its root.
+    Files are sorted by the integer `sort_column`, if given, so that a filter on it skips most of
+    each file. An existing table is read as it was written, so readers need only its root.
     """
 
     def __init__(
@@ -68,6 +83,7 @@ class Table:
         root: str,
         day_column: str | None = None,
         file_format: str = "parquet",
+        sort_column: str | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -76,12 +92,15 @@ class Table:
             "number": 0,
             "day": day_column,
             "format": file_format,
+            "sort": sort_column,
             "folders": [],
+            "masks": {},
             "batches": {},
         }
+        self._own_folders: set[str] = set()
 
     def _state(self) -> dict:
-        return self._commits.latest() or self._blank
+        return self._blank | (self._commits.latest() or {})
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -101,13 +120,21 @@ class Table:
         return [folder for folder in state["folders"] if folder.split("/")[0] in wanted]
 
     def paths(self) -> list[str]:
-        """The full paths of the current folders, for tools that read plain files."""
+        """The full paths of the current folders, for other tools, which see no masks."""
         return [f"{self.root}/{folder}" for folder in self.folders()]
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which may be cleared while no job writes."""
         state = self._state()
-        return sorted(set(self._written_by("*", state)) - set(state["folders"]))
+        masks = files.glob(self.spark, f"{self.root}/_masks/*")
+        found = {*self._written_by("*", state), *(f"_masks/{m.split('/')[-1]}" for m in masks)}
+        return sorted(found - {*state["folders"], *state["masks"]})
+
+    def drop_own_unused(self) -> None:
+        """Remove the folders that this object wrote and retired, once nobody reads them."""
+        for folder in self._own_folders - set(self.folders()):
+            files.delete(self.spark, f"{self.root}/{folder}")
+            self._own_folders.remove(folder)
 
     def days_measure(self) -> Column:
         """An aggregate: the days under which rows would be stored; null if the table has none."""
@@ -116,84 +143,118 @@ class Table:
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
-        return self.read_folders(self.folders(days))
+        return self.read_folders(self.folders(days)).drop(FOLDER)
 
-    def read_folders(self, folders: Iterable[str], folder_column: str | None = None) -> DataFrame:
-        """The rows of some folders, each with the name of its folder if `folder_column` is set."""
-        state = self._state()
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """The rows of some folders, each with its `FOLDER`."""
+        state, folders = self._state(), set(folders)
         if "schema" not in state:
             raise FileNotFoundError(f"no finished write under {self.root}")
-        names = StructType.fromJson(state["schema"]).names
+        masks = {mask: hit for mask, on in state["masks"].items() if (hit := folders & set(on))}
+        masked = set().union(*masks.values())
+        rows = self._scan(folders - masked, state)
+        if not masks:
+            return rows
+        hidden = self.spark.read.options(**STRICT_READ).schema(rows.select(state["keys"]).schema)
+        hidden = hidden.parquet(*(f"{self.root}/{mask}" for mask in masks))
+        return rows.unionByName(self._scan(masked, state).join(hidden, state["keys"], "left_anti"))
+
+    def _scan(self, folders: Iterable[str], state: dict) -> DataFrame:
         schema = StructType.fromJson(state["schema"]).add(_WRITE, "string")
         options = csv.read_options() if state["format"] == "csv" else {}
         reader = self.spark.read.schema(schema).options(
             basePath=self.root, **STRICT_READ, **options
         )
-        rows = reader.load([f"{self.root}/{folder}" for folder in folders], state["format"])
-        if folder_column is None:
-            return rows.select(*names)
+        rows = reader.load([f"{self.root}/{folder}" for folder in sorted(folders)], state["format"])
         name = f"'{_WRITE}=' || {_WRITE}"
         if day := state["day"]:
             name = f"'{day}=' || {_day_name(day)} || '/' || {name}"
-        return rows.select(*names, F.expr(name).alias(folder_column))
+        return rows.select(*schema.names[:-1], F.expr(name).alias(FOLDER))
+
+    def file_counts(self) -> Counter[str]:
+        """The number of data files of each day, or of "" if the table is not stored by day."""
+        counts = Counter()
+        for folder in self.folders():
+            counts[_day_of(folder)] += len(files.glob(self.spark, f"{self.root}/{folder}/part-*"))
+        return counts
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add `rows`, unless `batch` has been applied before."""
+    def append(self, rows: DataFrame, batch: Batch | None = None, mask: Mask | None = None) -> None:
+        """Add `rows` and hide those of `mask` in one step, unless `batch` was applied before."""
         if not self.has_applied(batch):
-            self.commit([self.arrange(rows)], [], [batch])
+            self.commit(self._arrange(rows), [], [batch], mask)
 
     def replace(
         self, rows: DataFrame, days: Collection[str] | None = None, batches: Iterable[Batch] = ()
     ) -> None:
         """Let `rows` take the place of the given days, or of the whole table and its batches."""
-        self.commit([self.arrange(rows)], None if days is None else self.folders(days), batches)
+        self.commit(self._arrange(rows), None if days is None else self.folders(days), batches)
 
-    def compact(self, days: Collection[str] | None = None) -> None:
-        """Merge the small folders that many batches have left, for some days or for all."""
-        folders = self.folders(days)
-        self.commit([self.arrange(self.read_folders(folders))], folders)
+    def compact(self, days: Collection[str] | None = None) -> list[str]:
+        """Rewrite the days that have several folders or masked rows, and return those days.
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+        The new files take over only if they hold as many rows as the old ones.
+        """
+        folders, masked = self.folders(days), set().union(*self._state()["masks"].values())
+        per_day = Counter(map(_day_of, folders))
+        due = {_day_of(f) for f in folders if f in masked or per_day[_day_of(f)] > 1}
+        if folders := [folder for folder in folders if _day_of(folder) in due]:
+            rows = self.read_folders(folders).drop(FOLDER)
+            gathered = self._arrange(rows) if self._state()["day"] else rows.hint("rebalance")
+            self.commit(gathered, folders, expected_rows=rows.count())
+        return sorted(due)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each day's rows into few files; Spark splits a busy day over many tasks."""
         day = self._state()["day"]
         return rows.hint("rebalance", day) if day else rows
 
     def commit(
         self,
-        parts: Sequence[DataFrame],
+        rows: DataFrame,
         replacing: Collection[str] | None,
         batches: Iterable[Batch | None] = (),
+        mask: Mask | None = None,
+        expected_rows: int | None = None,
     ) -> None:
-        """Write `parts`, then in one step add them, retire `replacing` and record `batches`.
+        """Write `rows`, then in one step add them and `mask`, retire `replacing`, record `batches`.
 
-        Within a day, each part gets a folder of its own. With `replacing=None` the table starts
-        afresh.
+        With `replacing=None` the table starts afresh.
         """
-        state = self._state()
+        state = self._state() | {"schema": rows.schema.jsonValue()}
         if replacing is None:
-            state, replacing = {**state, "batches": {}}, state["folders"]
+            state, replacing = state | {"batches": {}}, state["folders"]
         kept = set(state["folders"]) - set(replacing)
-        written = self._write(parts, state)
+        written = self._write(rows, state)
+        if expected_rows is not None and self._scan(written, state).count() != expected_rows:
+            raise OSError(f"the new files under {self.root} do not hold {expected_rows} rows")
+        masks = {name: on for name, on in state["masks"].items() if not kept.isdisjoint(on)}
+        if mask is not None:
+            name = f"_masks/{uuid.uuid4().hex}"
+            mask.rows.hint("rebalance").write.parquet(f"{self.root}/{name}")
+            masks[name], state["keys"] = sorted(mask.folders), mask.rows.columns
         record = {
             **state,
             "number": state["number"] + 1,
-            "schema": parts[0].schema.jsonValue(),
             "folders": sorted(kept.union(written)),
+            "masks": masks,
             "batches": _recorded(state["batches"], batches),
         }
         self._commits.append(record, record["number"])
+        self._own_folders.update(written)
 
-    def _write(self, parts: Sequence[DataFrame], state: dict) -> list[str]:
+    def _write(self, rows: DataFrame, state: dict) -> list[str]:
         write_id = f"w{uuid.uuid4().hex}"
-        named = (part.withColumn(_WRITE, F.lit(f"{write_id}-{n}")) for n, part in enumerate(parts))
-        rows = reduce(DataFrame.unionByName, named)
         options = csv.WRITE_OPTIONS if state["format"] == "csv" else {}
-        if state["day"]:
-            rows.write.save(self.root, state["format"], "append", [state["day"], _WRITE], **options)
+        levels = [state["day"], _WRITE] if state["day"] else []
+        rows = rows.withColumn(_WRITE, F.lit(write_id))
+        if state["sort"]:
+            rows = rows.sortWithinPartitions(*levels, state["sort"])
+        if levels:
+            rows.write.save(self.root, state["format"], "append", levels, **options)
         else:
             folder = f"{self.root}/{_WRITE}={write_id}"
             rows.drop(_WRITE).write.save(folder, state["format"], **options)
-        return self._written_by(f"{write_id}*", state)
+        return self._written_by(write_id, state)
 
     def _written_by(self, write_id: str, state: dict) -> list[str]:
         levels = [f"{state['day']}=*"] if state["day"] else []

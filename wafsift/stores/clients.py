@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wafsift.detectors import CLIENT_COLUMNS, first_visits, identify_clients
 from wafsift.functions.predicates import has_client, has_time
-from wafsift.functions.time import floor_time
+from wafsift.functions.time import SLOT, floor_time, time_slot
 from wafsift.functions.urls import user_id
 from wafsift.operators.networks import HostingIndex
 from wafsift.operators.ordering import earliest_log
@@ -17,10 +20,12 @@ from wafsift.sources.tables import Batch, Table
 
 VISIT_WINDOW_MINUTES = 10
 
+_CLIENT_KEY = ("client_ip", "client_hash")
+
 
 def _combine_clients(entries: DataFrame) -> DataFrame:
     """Merge entries of one client. Hosting is as it was looked up for the most recent activity."""
-    return entries.groupBy("client_ip").agg(
+    return entries.groupBy(*_CLIENT_KEY).agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.sum("n_requests").alias("n_requests"),
@@ -33,7 +38,7 @@ class ClientRegistry:
     """One row per client address: when it was seen, how often, as which user, and who hosts it."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = Table(spark, root)
+        self._table = Table(spark, root, sort_column="client_hash")
 
     def merge(self, logs: DataFrame, hosting: HostingIndex, batch: Batch) -> None:
         """Apply a batch of logs once. The result does not depend on where batches are cut."""
@@ -47,7 +52,8 @@ class ClientRegistry:
             F.expr("max(struct(ts, log_id, user_id)) FILTER (WHERE user_id IS NOT NULL) last_user"),
         )
         entries = hosting.attach(clients).select(*clients.columns, "vps_provider")
-        upsert(self._table, entries, ["client_ip"], _combine_clients, batch)
+        entries = entries.withColumn("client_hash", F.xxhash64("client_ip"))
+        upsert(self._table, entries, _CLIENT_KEY, _combine_clients, batch, locator="client_hash")
 
     def read(self) -> DataFrame:
         """The registry. `last_user_id` is from the client's latest log that names a user."""
@@ -69,10 +75,10 @@ class VisitStore:
     reported as the first.
     """
 
-    _KEY = ("window_start", "client_ip")
+    _KEY = (SLOT, "window_start", "client_ip")
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = Table(spark, root, day_column="log_date")
+        self._table = Table(spark, root, day_column="log_date", sort_column=SLOT)
 
     def merge(self, logs: DataFrame, sites: ActiveSites, hosting: HostingIndex) -> None:
         """Apply a batch of logs. Order and repetition of batches do not matter."""
@@ -81,11 +87,12 @@ class VisitStore:
         visits = identify_clients(sites.mark(first_visits(windowed, ["window_start"])), hosting)
         changes = visits.selectExpr(
             "window_start", "log_id", *CLIENT_COLUMNS, "is_active", "date(ts) AS log_date"
-        )
-        upsert(self._table, changes, self._KEY, lambda rivals: earliest_log(rivals, self._KEY))
+        ).withColumn(SLOT, time_slot(F.col("window_start")))
+        earliest = partial(earliest_log, keys=self._KEY)
+        upsert(self._table, changes, self._KEY, earliest, locator=SLOT)
 
-    def read(self) -> DataFrame:
-        """The first visits that were made to an active site."""
-        return self._table.read().where("is_active").select(
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The first visits that were made to an active site, on some days or on all."""
+        return self._table.read(days).where("is_active").select(
             "window_start", "log_id", *CLIENT_COLUMNS
         )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wafsift.concurrency import side_by_side
+from wafsift.functions.time import SLOT, time_slot
 from wafsift.operators.documents import parse_deliveries
 from wafsift.operators.ordering import last_per_key
 from wafsift.operators.upsert import insert_missing, upsert
@@ -57,7 +58,7 @@ class LogStore:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = Table(spark, f"{root}/logs", day_column="log_date")
+        self.table = Table(spark, f"{root}/logs", day_column="log_date", sort_column=SLOT)
         self.quarantine = Quarantine(spark, f"{root}/quarantine")
 
     def import_logs(self, logs: DataFrame) -> None:
@@ -85,7 +86,10 @@ class LogStore:
         return parsed.select("delivery_id", "log_id", "reason")
 
     def _merge(self, versions: DataFrame) -> None:
-        upsert(self.table, versions, ["log_id"], _latest_version, keys_change_day=True)
+        rows = versions.withColumn(SLOT, time_slot(F.col("ts")))
+        upsert(
+            self.table, rows, ["log_id"], _latest_version, keys_change_day=True, locator="log_id"
+        )
 
     def documents(self) -> DataFrame:
         """The stored logs with their delivery, their first host name and the document's fields."""

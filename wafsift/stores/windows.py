@@ -1,11 +1,14 @@
-"""Behaviour windows that stay exact while logs keep arriving, however late."""
+"""Windows that stay exact while their rows keep arriving, however late."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wafsift.concurrency import side_by_side
+from wafsift.functions.time import SLOT, time_slot
 from wafsift.operators.behavior import (
     DISTINCT_METRICS,
     METRICS,
@@ -15,58 +18,87 @@ from wafsift.operators.behavior import (
     metrics_from_totals,
     partial_totals,
 )
-from wafsift.operators.lookup import Lookup
-from wafsift.operators.upsert import rewrite_keys
+from wafsift.operators.upsert import ChangedKeys, rewrite_keys
 from wafsift.sources.tables import Batch, Table
+from wafsift.sources.workspace import materialize_measured
 
 
-def _keys_of(assigned: DataFrame) -> Lookup:
-    days = F.expr("collect_set(string(date(window_start)))")
-    return Lookup(assigned.select(*WINDOW_KEY).distinct(), days=days)
+def window_table(spark: SparkSession, root: str) -> Table:
+    """A table for rows that `placed` has given their day and time slot."""
+    return Table(spark, root, day_column="log_date", sort_column=SLOT)
 
 
-def _windows_from(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("log_date", *WINDOW_KEY).agg(
-        *exact_distinct_metrics(), *metrics_from_totals(), F.max("batch").alias("last_batch")
-    )
+def placed(windows: DataFrame) -> DataFrame:
+    """Add the day and the time slot of `window_start`."""
+    start = F.col("window_start")
+    return windows.withColumns({"log_date": start.cast("date"), SLOT: time_slot(start)})
 
 
-class WindowStore:
-    """The windows in `<root>/windows`, and in `<root>/tallies` what is needed to revise them.
+def touched_windows(rows: DataFrame, key: Sequence[str]) -> ChangedKeys:
+    """The windows of `rows`, to be found in a `window_table`."""
+    days = F.expr("collect_set(string(log_date))")
+    windows, found = materialize_measured(placed(rows.select(*key).distinct()), days=days)
+    return ChangedKeys(windows.select(*key, SLOT), found["days"], SLOT)
+
 
-    Distinct counts cannot be added up, so each batch leaves tallies: its totals for every path,
-    method and agent of a window. The windows that a batch touches are recomputed from their
-    tallies, which are read for the touched days only. Old logs are never read again.
+class RevisedWindows:
+    """Results in `<root>/windows`, and in `<root>/tallies` what is needed to revise them.
+
+    Distinct counts cannot be added up, so each batch leaves tallies: its totals for every distinct
+    value of a window. The windows that a batch touches are computed anew by `summarize` from their
+    tallies, of which only the touched time slots are read. Old input is never read again.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._windows = Table(spark, f"{root}/windows", day_column="log_date")
-        self._tallies = Table(spark, f"{root}/tallies", day_column="log_date")
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        key: Sequence[str],
+        summarize: Callable[[DataFrame], DataFrame],
+    ):
+        self.table = window_table(spark, f"{root}/windows")
+        self._tallies = window_table(spark, f"{root}/tallies")
+        self._key, self._summarize = key, summarize
 
-    def merge(self, logs: DataFrame, batch: Batch) -> None:
-        """Apply a batch of logs. Applying it again, also after a stop midway, counts it once."""
-        if self._windows.has_applied(batch):
+    def merge(self, tallies: DataFrame, batch: Batch) -> None:
+        """Apply a batch's tallies. Applying it again, also after a stop midway, counts it once."""
+        if self.table.has_applied(batch):
             return
-        assigned = in_windows(logs)
         if not self._tallies.exists():
-            self._add_tallies(assigned, batch)
-            self._windows.append(_windows_from(self._tallies.read()), batch)
+            self._add_tallies(tallies, batch)
+            self.table.append(placed(self._summarize(self._tallies.read())), batch)
             return
         touched, _ = side_by_side(
-            logs.sparkSession, lambda: _keys_of(assigned), lambda: self._add_tallies(
-                assigned, batch
-            )
+            tallies.sparkSession,
+            lambda: touched_windows(tallies, self._key),
+            lambda: self._add_tallies(tallies, batch),
         )
-        days = touched.measures["days"]
-        revised = _windows_from(touched.join(self._tallies.read(days), WINDOW_KEY, "left_semi"))
-        rewrite_keys(self._windows, touched, revised, days, batch=batch)
+        revised = self._summarize(touched.among(touched.near(self._tallies)))
+        rewrite_keys(self.table, touched, placed(revised), batch=batch)
 
-    def _add_tallies(self, assigned: DataFrame, batch: Batch) -> None:
+    def _add_tallies(self, tallies: DataFrame, batch: Batch) -> None:
         if not self._tallies.has_applied(batch):
-            groups = assigned.groupBy("log_date", *WINDOW_KEY, *DISTINCT_METRICS.values())
-            tallies = groups.agg(*partial_totals(), F.lit(batch.number).cast("int").alias("batch"))
-            self._tallies.commit([tallies], [], [batch])
+            self._tallies.commit(placed(tallies), [], [batch])
+
+
+def _windows_from(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(*WINDOW_KEY).agg(
+        *exact_distinct_metrics(), *metrics_from_totals(), F.max("batch").alias("last_batch")
+    )
+
+
+class WindowStore:
+    """Behaviour windows, revised from their totals for every path, method and agent."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._windows = RevisedWindows(spark, root, WINDOW_KEY, _windows_from)
+
+    def merge(self, logs: DataFrame, batch: Batch) -> None:
+        """Apply a batch of logs once."""
+        groups = in_windows(logs).groupBy(*WINDOW_KEY, *DISTINCT_METRICS.values())
+        number = F.lit(batch.number).cast("int").alias("batch")
+        self._windows.merge(groups.agg(*partial_totals(), number), batch)
 
-    def read(self) -> DataFrame:
-        """All windows, each with `last_batch`: the latest batch that held one of its logs."""
-        return self._windows.read().select(*WINDOW_KEY, *METRICS, "last_batch")
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The windows of some or all days, with `last_batch`: the latest that held one's logs."""
+        return self._windows.table.read(days).select(*WINDOW_KEY, *METRICS, "last_batch")
