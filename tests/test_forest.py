@@ -134,7 +134,7 @@ def test_reports_on_one_class_or_no_rows_divide_by_zero_to_zero(spark):
 def test_shapley_values_equal_the_mean_gain_over_all_feature_orders(spark, inputs, monkeypatch):
     forest = inputs.forest()
     monkeypatch.setattr(shapley, "_COMPARISONS_PER_TASK", 10_000)
-    monkeypatch.setattr(shapley, "MAX_LEAVES", len(forest.feature))
+    monkeypatch.setattr(shapley, "LEAVES_PER_PASS", len(forest.feature) // 5)
     background = random_vectors(30) + [(20, 1, 2, 0, 0)] * 10
     explained = with_shapley_values(
         frame(spark, random_vectors(4, seed=9) * 2, VECTOR),

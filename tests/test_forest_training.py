@@ -8,21 +8,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import ATTACK, NOON, add_file, at, frame, log, tuples
-from tests.comparing import assert_same_rows
+from tests.builders import ATTACK, NOON, add_file, at, frame, log, log_frame, tuples
 from wafsift.functions.urls import URL_FEATURES
 from wafsift.inputs import Inputs
 from wafsift.jobs import forest_backtest
 from wafsift.jobs import forest_training as jobs
+from wafsift.models import forest_training
 from wafsift.models.binning import FeatureBins
 from wafsift.models.forest import stored_versions
-from wafsift.models.forest_training import draw_candidates, fit_forest, tune_forest
+from wafsift.models.forest_training import Histogram, draw_candidates, fit_forest, tune_forest
 from wafsift.models.tree_growth import Cells, ForestParameters, grow_trees
 from wafsift.models.trees import LEAF
 from wafsift.models.versions import ModelError
 from wafsift.operators.training_set import daily_feature_counts, feature_counts, training_set
 from wafsift.plans import forests, traversal
-from wafsift.session import ROWS_PER_TASK
 from wafsift.sources.tables import Table
 
 EXAMPLE = ", ".join(f"{name} int" for name in [*URL_FEATURES, "label", "fold"]) + ", n_rows bigint"
@@ -49,8 +48,8 @@ class NoResampling:
 
     random = np.random.default_rng(0).random
 
-    def poisson(self, means, shape):
-        return np.broadcast_to(means, shape).copy()
+    def poisson(self, means):
+        return means.copy()
 
 
 def test_every_split_is_the_best_that_an_exhaustive_search_finds():
@@ -58,7 +57,7 @@ def test_every_split_is_the_best_that_an_exhaustive_search_finds():
     vectors = rng.integers(0, 9, (300, 5))
     labels, n_rows = rng.integers(0, 3, 300), rng.integers(1, 5, 300)
     limits = ForestParameters(n_trees=2, max_depth=5, min_leaf=7, min_split=20, feature_share=1.0)
-    forest = grow_trees(Cells(vectors, labels, n_rows, 3), limits, NoResampling())
+    forest = grow_trees(Cells(vectors, labels, n_rows, 3), limits, [NoResampling()] * 2)
 
     def counts(rows):
         return np.bincount(labels[rows], n_rows[rows], 3)
@@ -90,7 +89,7 @@ def test_bins_hold_equal_shares_of_rows_and_keep_rare_values_apart(spark):
     mostly_zero = [(1, 0, 0, 0, n, 0, 1 if n else 10**6) for n in range(100)]
     schema = ", ".join(f"{name} int" for name in ["forest_no", *URL_FEATURES, "n_rows"])
     rows = frame(spark, lengths + mostly_zero, schema)
-    assert tuples(FeatureBins(rows).histogram(rows)) == [
+    assert tuples(FeatureBins(rows, 32).histogram(rows)) == [
         *((0, number, 0, 0, 0, 0, 100) for number in range(32)),
         (1, 0, 0, 0, 0, 0, 10**6),
         (1, 0, 0, 0, 1, 0, 99),
@@ -98,18 +97,19 @@ def test_bins_hold_equal_shares_of_rows_and_keep_rare_values_apart(spark):
 
 
 def test_a_forest_predicts_unseen_rows_and_ignores_partitioning(spark, either_plan):
-    forest = fit_forest(examples(spark).repartition(7), FEW_TREES)
+    forest = fit_forest(Histogram(examples(spark).repartition(7)), FEW_TREES)
     unseen = random_vectors(2000, 12)
     assert np.mean(forest.probabilities(unseen).argmax(axis=1) == true_label(unseen)) > 0.99
     assert len(forest.roots) == FEW_TREES.n_trees
-    assert fit_forest(examples(spark).coalesce(1), FEW_TREES).to_arrow() == forest.to_arrow()
+    from_one_partition = fit_forest(Histogram(examples(spark).coalesce(1)), FEW_TREES)
+    assert from_one_partition.to_arrow() == forest.to_arrow()
 
 
 def test_one_example_is_enough_and_none_is_an_error(spark):
-    lone = fit_forest(frame(spark, [(1, 1, 1, 1, 1, 1, 0, 1)], EXAMPLE), FEW_TREES)
+    lone = fit_forest(Histogram(frame(spark, [(1, 1, 1, 1, 1, 1, 0, 1)], EXAMPLE)), FEW_TREES)
     assert lone.probabilities(np.zeros((1, 5))).tolist() == [[0, 1]]
     with pytest.raises(ModelError):
-        fit_forest(frame(spark, [], EXAMPLE))
+        Histogram(frame(spark, [], EXAMPLE))
 
 
 def test_candidates_span_the_search_space():
@@ -125,39 +125,67 @@ def test_a_trial_reports_the_accuracy_of_a_forest_fitted_without_the_fold(spark)
     noisy = examples(spark).withColumn("label", F.expr("if(url_length % 7 = 0, 1 - label, label)"))
     # With few distinct lengths, any two folds give the same bins as all three.
     noisy = noisy.withColumn("url_length", F.expr("url_length % 20"))
-    best, report = tune_forest(noisy, trials=3)
+    best, report = tune_forest(Histogram(noisy), trials=3)
     trials = report.orderBy(F.desc("mean_accuracy"), "trial").collect()
     assert [trial.is_best for trial in trials] == [True, False, False]
-    assert (trials[0][2:7], trials[0].n_rows) == (astuple(best)[:5], 1500)
+    assert (trials[0][2:7], trials[0].n_rows) == (astuple(best), 1500)
 
     held_out = np.array(noisy.where("fold = 1").collect())
-    votes = fit_forest(noisy.where("fold != 1"), best).probabilities(held_out[:, :5])[:, 1] > 0.5
+    forest = fit_forest(Histogram(noisy.where("fold != 1")), best)
+    votes = forest.probabilities(held_out[:, :5])[:, 1] > 0.5
     assert trials[0].accuracy_2 == pytest.approx(
         np.average(votes == held_out[:, 5], weights=held_out[:, 7])
     )
 
 
-def test_a_search_too_large_for_one_stage_gives_the_same_trials(spark):
-    in_every_fold = examples(spark, 90).withColumn("fold", F.explode(F.lit([0, 1, 2])))
-    _, in_one_stage = tune_forest(in_every_fold, trials=2)
-    spark.conf.set(ROWS_PER_TASK, "100")
-    try:
-        _, in_jobs = tune_forest(in_every_fold, trials=2)
-    finally:
-        spark.conf.unset(ROWS_PER_TASK)
-    assert_same_rows(in_jobs, in_one_stage)
+def test_the_size_of_a_task_changes_neither_trials_nor_trees(spark, request):
+    def train():
+        label = F.expr("if(url_length % 7 = 0, 1 - label, label)")
+        histogram = Histogram(examples(spark).withColumn("label", label))
+        best, report = tune_forest(histogram, trials=2)
+        return tuples(report), fit_forest(histogram, best).to_arrow()
 
+    usual = train()
+    request.getfixturevalue("as_if_large")
+    assert train() == usual
 
-def test_the_trained_forest_keeps_up_with_the_rule_on_held_out_logs(spark, medium_data):
-    rows = forests.forest_train(spark, medium_data).join(
-        traversal.traversal_rule_flags(spark, medium_data), "log_id"
-    )
+
+def test_a_search_on_a_very_large_histogram_finishes(spark, monkeypatch):
+    monkeypatch.setattr(forest_training, "draw_candidates", lambda *_: [FEW_TREES])
+    histogram = Histogram(examples(spark, 400_000), bins=256)
+    assert histogram.cells.count() > 250_000
+    assert tune_forest(histogram, trials=1)[1].first().mean_accuracy == 1
+
+
+def test_the_search_has_32_trials_and_one_winner(spark, small_data):
+    trials = forests.forest_tune(spark, small_data).toPandas().sort_values("trial")
+    assert trials.trial.tolist() == list(range(1, 33))
+    assert trials.trial[trials.is_best].tolist() == [trials.trial[trials.mean_accuracy.idxmax()]]
+
+
+@pytest.mark.parametrize("n_types", [0, 1100])
+def test_any_number_of_attack_types_is_classified(spark, n_types):
+    logs = [
+        log(n, url_path="." * (n % 40) + "/" * (n // 40), log_type="WF", attack_description=str(n))
+        for n in range(n_types)
+    ]
+    rows = jobs.classify_attack_types(log_frame(spark, logs), FEW_TREES).toPandas()
+    assert len(rows) == n_types and set(rows.predicted_label) <= set(rows.label)
+
+
+@pytest.mark.parametrize(
+    ("query", "scale", "margin"),
+    [(forests.forest_train, "sf0.01", 0.02), (forests.traversal_training_job, "sf0.1", 0.03)],
+)
+def test_a_forest_keeps_up_with_the_rule_on_held_out_logs(spark, data_root, query, scale, margin):
+    data = f"{data_root}/{scale}"
+    rows = query(spark, data).join(traversal.traversal_rule_flags(spark, data), "log_id")
     by_forest, by_rule = (
         rows.where("split = 'test'")
         .selectExpr("avg(int(prediction = dir_trav))", "avg(int(dir_trav_prediction = dir_trav))")
         .first()
     )
-    assert by_forest >= by_rule - 0.02
+    assert by_forest >= by_rule - margin
 
 
 def test_attack_types_are_told_apart_better_than_by_the_commonest_label(spark, medium_data):
@@ -189,7 +217,15 @@ def test_the_training_job_leaves_reports_and_a_model_that_detection_loads(inputs
         "confusion_matrix": 4,
         "feature_importance": 5,
         "shapley_values": counts["test"],
+        "shapley_summary": 5,
     }
+    ranked = read_csv(inputs.spark, f"{reports}/shapley_summary", jobs.SHAPLEY_SUMMARY_SCHEMA)
+    ranked = ranked.orderBy(F.desc("mean_abs_shap"), "feature").toPandas()
+    means = scored.groupby("split").probability.mean()
+    assert ranked.shap_rank.tolist() == [1, 2, 3, 4, 5] and set(ranked.n_test) == {len(test)}
+    assert np.allclose(ranked[["mean_probability", "base_value"]], means[["test", "train"]])
+    assert ranked.mean_shap.sum() == pytest.approx(means["test"] - means["train"], abs=1e-9)
+    assert ranked.importance.sum() == pytest.approx(1)
     retrained = replace(inputs, locations={"forest_trees": str(tmp_path / "forest_trees")})
     assert retrained.forest().version == summary["model_version"]
 
@@ -232,4 +268,4 @@ def test_daily_forests_catch_most_attacks_with_few_false_alarms(spark, data_root
     days = forests.forest_daily_retrain(spark, f"{data_root}/{scale}")
     totals = days.drop("log_date").toPandas().sum()
     assert totals.true_positives >= 0.7 * totals.test_attacks
-    assert totals.false_positives <= 0.05 * totals.test_benign
+    assert totals.false_positive_paths <= 0.05 * totals.test_benign_paths

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from wafsift.functions.urls import URL_FEATURES
 from wafsift.inputs import Inputs
 from wafsift.jobs import DAYS_PER_STEP, JobResult
-from wafsift.jobs.forest_training import UNTUNED_FOREST
+from wafsift.models.binning import BINS
 from wafsift.models.forest import store_trees, stored_versions
 from wafsift.models.forest_scoring import predict_by_version
-from wafsift.models.forest_training import grow_forests
+from wafsift.models.forest_training import Histogram, grow_forests
 from wafsift.models.tree_growth import ForestParameters
 from wafsift.operators.evaluation import outcome_counts
 from wafsift.operators.training_set import daily_feature_counts
@@ -43,14 +43,17 @@ def _testable_days(counts: DataFrame) -> DataFrame:
     )
 
 
-def _grow(counts: DataFrame, versions: Sequence[str], parameters: ForestParameters) -> DataFrame:
+def _grow(
+    counts: DataFrame, versions: Sequence[str], parameters: ForestParameters, bins: int
+) -> DataFrame:
     """The trees of several days' forests, grown in one job."""
     listed = F.lit(list(versions))
     forest_no = (F.array_position(listed, F.col("model_version")) - 1).cast("int")
     examples = counts.where("split = 'train'").select(
         forest_no.alias("forest_no"), *URL_FEATURES, F.col("dir_trav").alias("label"), "n_rows"
     )
-    trees = grow_forests(examples.where("forest_no >= 0"), len(versions), parameters)
+    histogram = Histogram(examples.where("forest_no >= 0"), bins)
+    trees = grow_forests(histogram, len(versions), parameters)
     return trees.withColumn("model_version", listed[F.col("forest_no")])
 
 
@@ -61,13 +64,15 @@ def _stored_trees(store: Table) -> DataFrame:
 def backtest_daily_training(
     inputs: Inputs,
     output: str,
-    parameters: ForestParameters = UNTUNED_FOREST,
+    parameters: ForestParameters = ForestParameters(),
     days_per_step: int = DAYS_PER_STEP,
+    bins: int = BINS,
 ) -> JobResult:
     """For each day, fit a forest on the five days before and test it on the day's labelled logs.
 
     A day's forest is stored in `<output>/daily_forest_trees` as the version of its midnight.
     `days_per_step` forests are grown and stored together, and a restart grows only missing ones.
+    False alarms are counted by distinct path too, since one popular path can cause most of them.
     """
     version = F.expr("replace(string(log_date), '-') || '_000000'")
     counts = daily_feature_counts(inputs.logs(), TRAINING_DAYS)
@@ -77,13 +82,17 @@ def backtest_daily_training(
     store = Table(inputs.spark, f"{output}/daily_forest_trees")
     missing = stored_versions(days.join(_stored_trees(store), "model_version", "left_anti"))
     for versions in batched(missing, days_per_step):
-        store_trees(store, _grow(counts, versions, parameters))
+        store_trees(store, _grow(counts, versions, parameters, bins))
 
     tests = counts.where("split = 'test'").join(days, "model_version", "left_semi")
     hits = (
         predict_by_version(tests, _stored_trees(store))
         .groupBy("model_version")
-        .agg(*outcome_counts("dir_trav", "prediction", "n_rows"))
-        .select("model_version", "true_positives", "false_positives")
+        .agg(
+            *outcome_counts("dir_trav", "prediction", "n_rows"),
+            F.expr("sum((1 - dir_trav) * n_paths) AS test_benign_paths"),
+            F.expr("sum((1 - dir_trav) * prediction * n_paths) AS false_positive_paths"),
+        )
+        .drop("false_negatives", "true_negatives")
     )
     return JobResult(days.join(hits, "model_version").drop("model_version"), {"trained": missing})

@@ -8,15 +8,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wafsift.concurrency import side_by_side
 from wafsift.functions.predicates import is_attack, is_benign
 from wafsift.functions.urls import URL_FEATURES
 from wafsift.inputs import Inputs
 from wafsift.jobs import JobResult
+from wafsift.models.binning import BINS
 from wafsift.models.forest import feature_importance, load_forest, save_forest
 from wafsift.models.forest_scoring import with_forest_scores, with_most_probable_class
-from wafsift.models.forest_training import TRIALS, fit_forest, tune_forest
+from wafsift.models.forest_training import TRIALS, Histogram, fit_forest, tune_forest
 from wafsift.models.shapley import EXPLANATION_COLUMNS, with_shapley_values
 from wafsift.models.tree_growth import ForestParameters
 from wafsift.models.trees import Forest
@@ -27,6 +29,8 @@ from wafsift.operators.evaluation import (
     confusion_matrix,
     outcome_counts,
 )
+from wafsift.operators.lookup import Lookup
+from wafsift.operators.ordering import with_running_total
 from wafsift.operators.sampling import stratified_split
 from wafsift.operators.time_ranges import TRAINING_ATTACKS, TRAINING_BENIGN
 from wafsift.operators.training_set import (
@@ -41,13 +45,10 @@ from wafsift.sources.csv import write_csv
 from wafsift.sources.tables import Table
 from wafsift.sources.workspace import materialize, materialize_measured
 
-# The training set has one benign row per path but every attack, so on a popular path such as "/" a
-# handful of mislabelled logs form the majority. Leaves of half a percent of the rows are too large
-# to single such a path out, which would flag all its ordinary traffic.
-UNTUNED_FOREST = ForestParameters(n_trees=100, max_depth=10, min_leaf_share=0.005)
-
-# Every node of a forest counts every class, so the number of attack names has to be limited.
-MAX_ATTACK_TYPES = 1000
+SHAPLEY_SUMMARY_SCHEMA = """
+    model_version string, feature string, n_train bigint, n_test bigint,
+    mean_abs_shap double, mean_shap double, shap_rank int,
+    importance double, base_value double, mean_probability double"""
 
 _LABELLED_COLUMNS = ("log_id", "ts", "url_path", "dir_trav")
 _LABELLED_EXPORTS = {"attacks": "dir_trav = 1", "benign": "dir_trav = 0"}
@@ -82,15 +83,27 @@ def export_labelled_logs(inputs: Inputs, output: str) -> JobResult:
     return JobResult(tables["attacks"].read().union(tables["benign"].read()), places)
 
 
-def _write_explanations(split: DataFrame, forest: Forest, path: str) -> None:
-    """Explain the test rows against the training rows."""
+def _write_explanations(split: DataFrame, forest: Forest, trees: DataFrame, folder: str) -> None:
+    """Explain the test rows against the training rows, one by one and per feature."""
     train, test = split.where("split = 'train'"), split.where("split = 'test'")
-    explained = with_shapley_values(test.select("log_id", *URL_FEATURES), train, forest)
-    write_csv(explained.select("log_id", *EXPLANATION_COLUMNS), path)
+    explained = with_shapley_values(test.select("log_id", "dir_trav", *URL_FEATURES), train, forest)
+    sizes = split.selectExpr("count_if(split = 'train') n_train", "count_if(split = 'test') n_test")
+    summary = (
+        shapley_summary(explained.withColumn("n_rows", F.lit(1)))
+        .join(feature_importance(trees), "feature")
+        .withColumns({name: F.lit(size) for name, size in sizes.first().asDict().items()})
+        .select(StructType.fromDDL(SHAPLEY_SUMMARY_SCHEMA).names)
+    )
+    values = explained.select("log_id", *EXPLANATION_COLUMNS)
+    side_by_side(
+        split.sparkSession,
+        partial(write_csv, values, f"{folder}/shapley_values"),
+        partial(write_csv, summary, f"{folder}/shapley_summary"),
+    )
 
 
 def train_traversal_classifier(
-    inputs: Inputs, as_of: datetime, output: str, trials: int = TRIALS
+    inputs: Inputs, as_of: datetime, output: str, trials: int = TRIALS, bins: int = BINS
 ) -> JobResult:
     """Label recent logs, tune a forest, store it, and evaluate and explain it on held-out rows.
 
@@ -105,9 +118,9 @@ def train_traversal_classifier(
         raise ModelError(f"training needs both attacks and benign logs before {as_of}")
 
     split = split_training_set(labelled)
-    examples = materialize(training_examples(split))
-    best, trial_report = tune_forest(examples, trials)
-    forest = fit_forest(examples, best)
+    histogram = Histogram(training_examples(split), bins)
+    best, trial_report = tune_forest(histogram, trials)
+    forest = fit_forest(histogram, best)
     store = forest_store(inputs, output)
     version = save_forest(store, forest)
 
@@ -131,7 +144,7 @@ def train_traversal_classifier(
     row_counts, *_ = side_by_side(
         spark,
         stage_counts(logs).collect,
-        partial(_write_explanations, scored, forest, f"{folder}/shapley_values"),
+        partial(_write_explanations, scored, forest, trees, folder),
         *(partial(write_csv, report, f"{folder}/{name}") for name, report in reports.items()),
     )
     summary = {
@@ -146,33 +159,33 @@ def train_traversal_classifier(
 
 
 def train_forest(
-    inputs: Inputs, output: str, parameters: ForestParameters = UNTUNED_FOREST
+    inputs: Inputs, output: str, parameters: ForestParameters = ForestParameters(), bins: int = BINS
 ) -> JobResult:
     """Train a forest with set parameters on all logs, and predict with the stored version."""
     split = split_training_set(training_set(inputs.logs()))
     store = forest_store(inputs, output)
-    version = save_forest(store, fit_forest(training_examples(split), parameters))
+    version = save_forest(store, fit_forest(Histogram(training_examples(split), bins), parameters))
     scored = with_forest_scores(split, load_forest(store.read()))
     rows = scored.select("log_id", "dir_trav", "split", "probability", "prediction")
     return JobResult(rows, {"model_version": version})
 
 
 def classify_attack_types(
-    logs: DataFrame, parameters: ForestParameters = ForestParameters()
+    logs: DataFrame, parameters: ForestParameters = ForestParameters(), bins: int = BINS
 ) -> DataFrame:
     """Fit a forest that tells all named attacks and benign traffic apart, and predict every log."""
     split = stratified_split(attack_type_examples(logs), ["log_id"], "label")
     counts = materialize(feature_counts(split.where("split = 'train'"), "label"))
-    names = sorted(name for (name,) in counts.select("label").distinct().take(MAX_ATTACK_TYPES + 1))
-    if not 0 < len(names) <= MAX_ATTACK_TYPES:
-        raise ModelError(f"training needs from 1 to {MAX_ATTACK_TYPES} different labels")
-    labels = F.lit(names)
-    examples = counts.withColumn("label", F.array_position(labels, F.col("label")) - 1)
-    forest = fit_forest(examples, parameters, n_classes=max(len(names), 2))
-    return with_most_probable_class(split, forest).select(
-        "log_id",
-        "label",
-        "split",
-        labels[F.col("predicted_class")].alias("predicted_label"),
-        "confidence",
+    names = counts.selectExpr("label AS name").distinct()
+    numbered = with_running_total(names, [], ["name"], F.lit(1), "number")
+    classes = Lookup(numbered.selectExpr("name", "number - 1 AS predicted_class"), n=F.count("*"))
+    if classes.measures["n"]:
+        examples = classes.join(counts.withColumnRenamed("label", "name"), ["name"])
+        examples = examples.selectExpr(*URL_FEATURES, "predicted_class AS label", "n_rows")
+        forest = fit_forest(Histogram(examples, bins), parameters, max(classes.measures["n"], 2))
+        predicted = with_most_probable_class(split, forest)
+    else:
+        predicted = split.withColumns({"predicted_class": F.lit(0), "confidence": F.lit(1.0)})
+    return classes.join(predicted, ["predicted_class"]).selectExpr(
+        "log_id", "label", "split", "name AS predicted_label", "confidence"
     )

@@ -9,11 +9,11 @@ from wafsift.functions.urls import URL_FEATURES
 from wafsift.models.trees import LEAF
 from wafsift.operators.lookup import Lookup
 
-# A feature with more distinct values is split only at its quantiles, as in Spark ML.
-MAX_BINS = 32
+# A feature with more distinct values than bins is split only at its quantiles.
+BINS = 64
 
 
-def _bin_edges(examples: DataFrame) -> DataFrame:
+def _bin_edges(examples: DataFrame, bins: int) -> DataFrame:
     """For each forest, a list per feature of midpoints between neighbouring values.
 
     The windows are small: no feature has more values than the longest path has characters.
@@ -32,8 +32,8 @@ def _bin_edges(examples: DataFrame) -> DataFrame:
             "n_values": F.count("*").over(in_feature),
         }
     )
-    holds_quantile = f"{MAX_BINS} * through div total > {MAX_BINS} * (through - mass) div total"
-    edge = f"if(n_values <= {MAX_BINS} OR {holds_quantile}, (value + next_value) / 2, NULL)"
+    holds_quantile = f"{bins} * through div total > {bins} * (through - mass) div total"
+    edge = f"if(n_values <= {bins} OR {holds_quantile}, (value + next_value) / 2, NULL)"
     lists = (
         F.expr(f"sort_array(collect_list({edge}) FILTER (WHERE feature = {number}))")
         for number in range(len(URL_FEATURES))
@@ -42,10 +42,12 @@ def _bin_edges(examples: DataFrame) -> DataFrame:
 
 
 class FeatureBins:
-    """Up to `MAX_BINS` bins of about equally many rows, for each feature and `forest_no`."""
+    """Up to `bins` (2 to 256) bins of about equally many rows, for each feature and `forest_no`."""
 
-    def __init__(self, examples: DataFrame):
-        self._edges = Lookup(_bin_edges(examples))
+    def __init__(self, examples: DataFrame, bins: int = BINS):
+        if not 2 <= bins <= 256:
+            raise ValueError(f"a feature takes from 2 to 256 bins, not {bins}")
+        self._edges = Lookup(_bin_edges(examples, bins))
 
     def histogram(self, examples: DataFrame) -> DataFrame:
         """The examples with bin numbers for feature values, merged where that makes them equal."""

@@ -2,19 +2,15 @@
 
 Training takes *examples*: distinct feature vectors with a `label` and the `n_rows` they stand for.
 Spark bins and counts them into a histogram, in which every row has its weight but whose size is
-set by the bins. Two routes lead on from there, chosen by the measured number of filled cells:
-
-* Up to `spark.wafsift.rowsPerTask`, the forests, folds and trees are divided among tasks. A whole
-  parameter search is then a single Spark stage.
-* Beyond that, Spark ML divides the cells among tasks and runs a job for each tree level.
+set by the bins. The forests, folds and trees are then divided among tasks, so that a whole
+parameter search is a single Spark stage. Each tree is seeded by its own number: a task grows fewer
+trees at once when the histogram is large, and still grows the same trees.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import replace
-from functools import partial, reduce
+from collections.abc import Callable, Iterator, Sequence
 from itertools import batched, product
 from operator import attrgetter
 
@@ -23,17 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wafsift.concurrency import side_by_side
 from wafsift.functions.urls import URL_FEATURES
-from wafsift.models.binning import FeatureBins
+from wafsift.models.binning import BINS, FeatureBins
 from wafsift.models.forest import check_forest_size
-from wafsift.models.forest_scoring import ATTACK_CUTOFF, feature_matrix, with_forest_scores
+from wafsift.models.forest_scoring import ATTACK_CUTOFF, feature_matrix
 from wafsift.models.search import latin_hypercube, whole_number
-from wafsift.models.spark_ml_forest import grow_with_spark_ml
 from wafsift.models.tree_growth import Cells, ForestParameters, grow_trees
 from wafsift.models.trees import TREE_SCHEMA, Forest
 from wafsift.models.versions import ModelError
-from wafsift.operators.ordering import largest_group
 from wafsift.operators.sampling import FOLDS
 from wafsift.session import SEED, rows_per_task
 from wafsift.sources.workspace import materialize, materialize_measured, small_frame
@@ -46,8 +39,7 @@ MIN_LEAF = (1, 20)
 MIN_SPLIT = (2, 20)
 FEATURE_SHARE = (0.1, 1.0)
 
-# Trees are grown in groups of a fixed size, so that a forest does not depend on the cluster.
-_TREES_PER_GROUP = 16
+_TREES_PER_TASK = 16
 
 # Trials differ much in cost, and several waves of tasks even that out.
 _TASKS_PER_CORE = 6
@@ -55,22 +47,21 @@ _TASKS_PER_CORE = 6
 _Fit = tuple[ForestParameters, int]
 
 
-class _Histogram:
-    """The materialized `cells` of examples that have a `forest_no`, with their `bins`."""
+class Histogram:
+    """The materialized `cells` of examples, for any number of searches and fits.
+
+    Examples with a `forest_no` are binned for each forest by itself.
+    """
 
-    def __init__(self, examples: DataFrame):
+    def __init__(self, examples: DataFrame, bins: int = BINS):
+        if "forest_no" not in examples.columns:
+            examples = examples.withColumn("forest_no", F.lit(0))
         examples = materialize(examples)
-        self.bins = FeatureBins(examples)
-        self.cells, size = materialize_measured(
-            self.bins.histogram(examples), n_cells=F.count("*"), n_rows=F.sum("n_rows")
-        )
-        if not size["n_cells"]:
+        self.bins = FeatureBins(examples, bins)
+        self.cells, size = materialize_measured(self.bins.histogram(examples), n=F.sum("n_rows"))
+        if not size["n"]:
             raise ModelError("there are no rows to train on")
-        limit = rows_per_task(examples.sparkSession)
-        self.n_rows = size["n_rows"]
-        self.fits_task = size["n_cells"] <= limit or largest_group(
-            self.cells, ["forest_no"]
-        ) <= limit
+        self.n_rows = size["n"]
 
 
 def _in_tasks(
@@ -91,60 +82,51 @@ def _as_arrays(cells: pa.Table, n_classes: int) -> Cells:
     return Cells(feature_matrix(cells.select(URL_FEATURES).columns), labels, n_rows, n_classes)
 
 
-def _n_groups(parameters: ForestParameters) -> int:
-    return math.ceil(parameters.n_trees / _TREES_PER_GROUP)
-
-
-def _grow_group(cells: Cells, parameters: ForestParameters, seed: int, group: int) -> Forest:
-    n_trees = min(parameters.n_trees - group * _TREES_PER_GROUP, _TREES_PER_GROUP)
-    rng = np.random.default_rng([seed, group])
-    return grow_trees(cells, replace(parameters, n_trees=n_trees), rng)
+def _grow_in_turns(
+    cells: Cells, parameters: ForestParameters, seed: int, numbers: range, task_rows: int
+) -> Iterator[Forest]:
+    """The numbered trees, as many at a time as have about `task_rows` cells per class in all."""
+    at_once = task_rows // (len(cells.codes) * cells.n_classes)
+    for turn in batched(numbers, min(max(at_once, 1), _TREES_PER_TASK)):
+        yield grow_trees(cells, parameters, [np.random.default_rng([seed, n]) for n in turn])
 
 
 def grow_forests(
-    examples: DataFrame,
+    histogram: Histogram,
     n_forests: int,
     parameters: ForestParameters = ForestParameters(),
     n_classes: int = 2,
     seed: int = SEED,
 ) -> DataFrame:
-    """Grow a forest for each `forest_no` (from 0) of `examples`.
+    """Grow a forest for each `forest_no` (from 0) of the histogram.
 
     Returns rows of `TREE_SCHEMA` with their `forest_no` and distinct `tree_id`s.
     """
-    histogram, groups = _Histogram(examples), _n_groups(parameters)
+    groups = math.ceil(parameters.n_trees / _TREES_PER_TASK)
+    task_rows = rows_per_task(histogram.cells.sparkSession)
 
     def grow_group(task: int, cells: pa.Table) -> pa.Table:
         forest_no, group = divmod(task, groups)
-        trees = _grow_group(_as_arrays(cells, n_classes), parameters, seed, group).to_arrow()
-        first_id = forest_no * parameters.n_trees + group * _TREES_PER_GROUP
-        return trees.append_column("tree_id", pa.array(first_id + np.arange(len(trees))))
-
-    def grow_large_forest(forest_no: int) -> DataFrame:
-        cells = histogram.cells.where(F.col("forest_no") == forest_no)
-        trees = grow_with_spark_ml(cells, n_classes, parameters, seed)
-        return trees.withColumn("tree_id", F.col("tree_id") + forest_no * parameters.n_trees)
-
-    if histogram.fits_task:
-        tasks = f"sequence(forest_no * {groups}, forest_no * {groups} + {groups - 1})"
-        schema = f"{TREE_SCHEMA}, tree_id bigint"
-        trees = _in_tasks(histogram.cells, tasks, n_forests * groups, grow_group, schema)
-    else:
-        fits = (partial(grow_large_forest, forest_no) for forest_no in range(n_forests))
-        trees = reduce(DataFrame.unionByName, side_by_side(examples.sparkSession, *fits))
+        numbers = range(group, parameters.n_trees, groups)
+        turns = _grow_in_turns(_as_arrays(cells, n_classes), parameters, seed, numbers, task_rows)
+        trees = pa.concat_tables(turn.to_arrow() for turn in turns)
+        return trees.append_column("tree_id", [forest_no * parameters.n_trees + np.array(numbers)])
+
+    tasks = f"sequence(forest_no * {groups}, forest_no * {groups} + {groups - 1})"
+    schema = f"{TREE_SCHEMA}, tree_id bigint"
+    trees = _in_tasks(histogram.cells, tasks, n_forests * groups, grow_group, schema)
     numbered = trees.selectExpr("*", f"int(tree_id div {parameters.n_trees}) AS forest_no")
     return histogram.bins.with_feature_values(numbered)
 
 
 def fit_forest(
-    examples: DataFrame,
+    histogram: Histogram,
     parameters: ForestParameters = ForestParameters(),
     n_classes: int = 2,
     seed: int = SEED,
 ) -> Forest:
-    """Fit one forest. The same examples give the same forest, however they are partitioned."""
-    examples = examples.selectExpr("0 AS forest_no", *URL_FEATURES, "label", "n_rows")
-    grown = grow_forests(examples, 1, parameters, n_classes, seed)
+    """Fit one forest. The same examples give the same forest on any cluster and settings."""
+    grown = grow_forests(histogram, 1, parameters, n_classes, seed)
     trees, size = materialize_measured(grown, nodes=F.sum(F.size("split_feature")))
     check_forest_size(size["nodes"], n_classes)
     return Forest.from_arrow(trees.toArrow().sort_by("tree_id"), len(URL_FEATURES))
@@ -165,8 +147,9 @@ def draw_candidates(trials: int = TRIALS, seed: int = SEED) -> list[ForestParame
     ]
 
 
-def _validate_in_tasks(cells: DataFrame, fits: Sequence[_Fit], seed: int) -> list[float]:
+def _validate(cells: DataFrame, fits: Sequence[_Fit], seed: int) -> list[float]:
     """For each (parameters, fold), the accuracy on that fold after fitting on the others."""
+    task_rows = rows_per_task(cells.sparkSession)
 
     def validate(task: int, all_folds: pa.Table) -> pa.Table:
         parameters, fold = fits[task]
@@ -175,9 +158,11 @@ def _validate_in_tasks(cells: DataFrame, fits: Sequence[_Fit], seed: int) -> lis
             return pa.table({"task": [task], "accuracy": [0.0]})
         held_out, others = all_folds.filter(in_fold), _as_arrays(all_folds.filter(~in_fold), 2)
         vectors = feature_matrix(held_out.select(URL_FEATURES).columns)
-        groups = (_grow_group(others, parameters, seed, g) for g in range(_n_groups(parameters)))
-        votes = sum(len(trees.roots) * trees.probabilities(vectors)[:, 1] for trees in groups)
-        correct = (votes / parameters.n_trees > ATTACK_CUTOFF) == np.asarray(held_out["label"])
+        votes = np.zeros((len(vectors), 2))
+        for trees in _grow_in_turns(others, parameters, seed, range(parameters.n_trees), task_rows):
+            trees.add_votes(vectors, votes)
+        is_attack = votes[:, 1] / parameters.n_trees > ATTACK_CUTOFF
+        correct = is_attack == np.asarray(held_out["label"])
         accuracy = np.average(correct, weights=np.asarray(held_out["n_rows"]))
         return pa.table({"task": [task], "accuracy": [accuracy]})
 
@@ -186,20 +171,8 @@ def _validate_in_tasks(cells: DataFrame, fits: Sequence[_Fit], seed: int) -> lis
     return [accuracy for _, accuracy in sorted(results.collect())]
 
 
-def _validate_in_jobs(cells: DataFrame, fits: Sequence[_Fit], seed: int) -> list[float]:
-    """As `_validate_in_tasks`, for more cells than one task should hold."""
-
-    def validate(parameters: ForestParameters, fold: int) -> float:
-        forest = fit_forest(cells.where(F.col("fold") != fold), parameters, seed=seed)
-        scored = with_forest_scores(cells.where(F.col("fold") == fold), forest)
-        accuracy = "sum(n_rows) FILTER (WHERE prediction = label) / sum(n_rows)"
-        return scored.selectExpr(accuracy).first()[0] or 0.0
-
-    return side_by_side(cells.sparkSession, *(partial(validate, *fit) for fit in fits))
-
-
 def tune_forest(
-    examples: DataFrame, trials: int = TRIALS, seed: int = SEED
+    histogram: Histogram, trials: int = TRIALS, seed: int = SEED
 ) -> tuple[ForestParameters, DataFrame]:
     """Cross-validate candidates on two-class examples that also have a `fold`.
 
@@ -207,10 +180,8 @@ def tune_forest(
     with one row per trial. All folds share the bins, which are chosen without looking at labels.
     """
     candidates = draw_candidates(trials, seed)
-    histogram = _Histogram(examples.withColumn("forest_no", F.lit(0)))
-    validate = _validate_in_tasks if histogram.fits_task else _validate_in_jobs
     fits = list(product(candidates, range(FOLDS)))
-    accuracies = list(batched(validate(histogram.cells, fits, seed), FOLDS))
+    accuracies = list(batched(_validate(histogram.cells, fits, seed), FOLDS))
     means = [sum(folds) / FOLDS for folds in accuracies]
     best = means.index(max(means))
     searched = attrgetter("n_trees", "max_depth", "min_leaf", "min_split", "feature_share")

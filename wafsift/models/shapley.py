@@ -19,19 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wafsift.functions.urls import URL_FEATURES
-from wafsift.models.forest_scoring import feature_matrix
+from wafsift.models.forest_scoring import feature_matrix, with_forest_scores
 from wafsift.models.partition_sums import sum_over_batches
 from wafsift.models.trees import Forest
-from wafsift.models.versions import ModelError
 from wafsift.operators.lookup import Lookup
 from wafsift.operators.training_set import feature_counts
 from wafsift.sources.workspace import materialize_measured
 
 SHAPLEY_COLUMNS = tuple(f"shap_{feature}" for feature in URL_FEATURES)
-EXPLANATION_COLUMNS = ("probability", "base_value", *SHAPLEY_COLUMNS)
+_SUMMED_COLUMNS = ("base_value", *SHAPLEY_COLUMNS)
+EXPLANATION_COLUMNS = ("probability", *_SUMMED_COLUMNS)
 
-# The pattern counts are broadcast; this keeps them within 256 MB.
-MAX_LEAVES = 1_000_000
+# Values add up over leaves, so a large forest takes several passes. Each sends its tasks 32 MB of
+# pattern counts at most.
+LEAVES_PER_PASS = 125_000
 
 _FEATURES = len(URL_FEATURES)
 _PATTERNS = 2**_FEATURES
@@ -99,7 +100,7 @@ def _pattern_shares(background: DataFrame, low: np.ndarray, high: np.ndarray) ->
         return [counts, n_rows.sum()]
 
     spread, partitions = _spread(background.select(*URL_FEATURES, "n_rows"), n_leaves)
-    fan_in = max(MAX_LEAVES // (2 * n_leaves + 1), 2)
+    fan_in = max(4 * LEAVES_PER_PASS // (n_leaves + 1), 2)
     sums = sum_over_batches(spread, count_patterns, partitions, fan_in)
     return np.zeros((n_leaves, _PATTERNS)) if sums is None else sums[0] / sums[1]
 
@@ -110,8 +111,17 @@ def explain_vectors(vectors: DataFrame, background: DataFrame, forest: Forest) -
     `base_value` plus the five Shapley values equals `probability`.
     """
     low, high, amount = _leaf_boxes(forest)
-    if len(amount) > MAX_LEAVES:
-        raise ModelError(f"the forest has {len(amount)} leaves; at most {MAX_LEAVES} are explained")
+    explained = vectors.withColumns(dict.fromkeys(_SUMMED_COLUMNS, F.lit(0.0)))
+    for first in range(0, len(amount), LEAVES_PER_PASS):
+        leaves = slice(first, first + LEAVES_PER_PASS)
+        explained = _add_leaves(explained, background, low[leaves], high[leaves], amount[leaves])
+    return with_forest_scores(explained, forest).select(*vectors.columns, *EXPLANATION_COLUMNS)
+
+
+def _add_leaves(
+    vectors: DataFrame, background: DataFrame, low: np.ndarray, high: np.ndarray, amount: np.ndarray
+) -> DataFrame:
+    """Add what these leaves contribute to `base_value` and to the Shapley values."""
     at_stake = _pattern_shares(background, low, high) * amount[:, None]
     earnings = _earnings()
 
@@ -123,13 +133,12 @@ def explain_vectors(vectors: DataFrame, background: DataFrame, forest: Forest) -
                 earned = at_stake[block] @ earnings[:, :, feature]
                 values[feature] += earned.take(cell).sum(axis=1)
         base_value = np.full(len(matrix), at_stake[:, -1].sum())
-        probability = np.ascontiguousarray(forest.probabilities(matrix)[:, 1])
-        return pa.StructArray.from_arrays([probability, base_value, *values], EXPLANATION_COLUMNS)
+        return pa.StructArray.from_arrays([base_value, *values], _SUMMED_COLUMNS)
 
-    explanation = F.arrow_udf(explain, ", ".join(f"{name} double" for name in EXPLANATION_COLUMNS))
+    added = F.arrow_udf(explain, ", ".join(f"{name} double" for name in _SUMMED_COLUMNS))
     spread, _ = _spread(vectors, len(amount))
-    explained = spread.withColumn("_explanation", explanation(*URL_FEATURES))
-    return explained.select(*vectors.columns, "_explanation.*")
+    totals = {name: F.expr(f"{name} + _added.{name}") for name in _SUMMED_COLUMNS}
+    return spread.withColumn("_added", added(*URL_FEATURES)).withColumns(totals).drop("_added")
 
 
 def with_shapley_values(rows: DataFrame, background: DataFrame, forest: Forest) -> DataFrame:
@@ -140,7 +149,10 @@ def with_shapley_values(rows: DataFrame, background: DataFrame, forest: Forest)
 
 
 def shapley_summary(explained: DataFrame) -> DataFrame:
-    """Rank the features over explained feature counts that also have `dir_trav`."""
+    """Rank the features over explained feature counts that also have `dir_trav`.
+
+    `base_value` plus the five values of `mean_shap` equals `mean_probability`.
+    """
 
     def mean(value: str, among: str) -> str:
         return (
@@ -151,7 +163,9 @@ def shapley_summary(explained: DataFrame) -> DataFrame:
     features = ", ".join(
         f"""struct('{feature}' AS feature, {mean(f"abs({column})", "true")} AS mean_abs_shap,
                    {mean(column, "dir_trav = 1")} AS mean_shap_attack,
-                   {mean(column, "dir_trav = 0")} AS mean_shap_benign)"""
+                   {mean(column, "dir_trav = 0")} AS mean_shap_benign,
+                   {mean(column, "true")} AS mean_shap, max(base_value) AS base_value,
+                   {mean("probability", "true")} AS mean_probability)"""
         for feature, column in zip(URL_FEATURES, SHAPLEY_COLUMNS)
     )
     ranking = "sort_array(transform(features, f -> struct(-f.mean_abs_shap AS rank, f AS line)))"

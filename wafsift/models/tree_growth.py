@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -14,21 +15,13 @@ _Members = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class ForestParameters:
-    """`min_leaf` and `min_split` count rows, and `feature_share` is tried at each split.
-
-    `min_leaf_share` raises `min_leaf` to that share of all training rows.
-    """
+    """`min_leaf` and `min_split` count rows, and `feature_share` is tried at each split."""
 
     n_trees: int = 100
     max_depth: int = 10
     min_leaf: int = 1
     min_split: int = 2
     feature_share: float = 0.4
-    min_leaf_share: float = 0.0
-
-    def for_rows(self, n_rows: float) -> ForestParameters:
-        """The parameters with `min_leaf` worked out for a training set of this size."""
-        return replace(self, min_leaf=max(self.min_leaf, int(self.min_leaf_share * n_rows)))
 
     def features_per_split(self, n_features: int) -> int:
         """How many of `n_features` compete for each split."""
@@ -88,9 +81,9 @@ def _choose_splits(
     members: _Members,
     totals: np.ndarray,
     parameters: ForestParameters,
-    rng: np.random.Generator,
+    lots: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's feature and cut: the best among a few random features that can split it."""
+    """Each node's feature and cut: the best among the usable features with the lowest `lots`."""
     node, code, weight = members
     slot = cells.labels_of(code) * totals.shape[1] + node
     candidates = []
@@ -100,7 +93,7 @@ def _choose_splits(
         candidates.append(_best_cuts(histogram, totals, parameters.min_leaf))
     purity, cuts = map(np.stack, zip(*candidates))
 
-    lottery = np.where(np.isfinite(purity), rng.random(purity.shape), np.inf)
+    lottery = np.where(np.isfinite(purity), lots, np.inf)
     last_drawn = np.sort(lottery, axis=0)[parameters.features_per_split(len(purity)) - 1]
     feature = np.where(lottery <= last_drawn, purity, -np.inf).argmax(axis=0)
     cut = cuts[feature, np.arange(len(feature))]
@@ -116,19 +109,20 @@ def _members_of(chosen: np.ndarray, members: _Members) -> _Members:
     return (np.cumsum(chosen) - 1)[node], code, weight
 
 
-def grow_trees(cells: Cells, parameters: ForestParameters, rng: np.random.Generator) -> Forest:
-    """Grow `parameters.n_trees` trees together, one level at a time.
+def grow_trees(
+    cells: Cells, parameters: ForestParameters, rngs: Sequence[np.random.Generator]
+) -> Forest:
+    """Grow one tree per random source, all together and one level at a time.
 
-    A cell stands for `n_rows` equal rows. Drawing its weight from Poisson(`n_rows`) is the
-    same as bootstrapping each of those rows by itself.
+    A tree depends on its own source alone, not on the trees beside it. A cell stands for `n_rows`
+    equal rows, and drawing its weight from Poisson(`n_rows`) bootstraps each of them by itself.
     """
-    parameters = parameters.for_rows(cells.n_rows.sum())
-    bootstrap = rng.poisson(cells.n_rows, (parameters.n_trees, len(cells.n_rows)))
+    bootstrap = np.stack([rng.poisson(cells.n_rows) for rng in rngs])
     bootstrap[~bootstrap.any(axis=1)] = cells.n_rows
     node, drawn = np.nonzero(bootstrap)
     code, weight = cells.codes[drawn], bootstrap[node, drawn].astype(float)
 
-    levels, tree, n_nodes = [], np.arange(parameters.n_trees), 0
+    levels, tree, n_nodes = [], np.arange(len(rngs)), 0
     while width := len(tree):
         slot = cells.labels_of(code) * width + node
         totals = np.bincount(slot, weight, cells.n_classes * width).reshape(-1, width)
@@ -137,7 +131,9 @@ def grow_trees(cells: Cells, parameters: ForestParameters, rng: np.random.Genera
         members = _members_of(is_open, (node, code, weight))
         feature, cut = np.full(width, LEAF), np.zeros(width, dtype=np.int64)
         if is_open.any():
-            chosen = _choose_splits(cells, members, totals[:, is_open], parameters, rng)
+            n_open = np.bincount(tree[is_open], minlength=len(rngs))
+            lots = np.vstack([rng.random((n, len(cells.n_bins))) for rng, n in zip(rngs, n_open)])
+            chosen = _choose_splits(cells, members, totals[:, is_open], parameters, lots.T)
             feature[is_open], cut[is_open] = chosen
 
         splits = feature != LEAF

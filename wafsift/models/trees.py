@@ -115,13 +115,17 @@ class Forest:
 
     def probabilities(self, vectors: np.ndarray) -> np.ndarray:
         """For each feature vector and class, the mean share in the leaves that it reaches."""
+        votes = np.zeros((len(vectors), self.counts.shape[1]))
+        self.add_votes(vectors, votes)
+        return votes / len(self.roots)
+
+    def add_votes(self, vectors: np.ndarray, votes: np.ndarray) -> None:
+        """Add the class shares of each vector's leaves to its row of `votes`, tree by tree."""
         shares = self.class_shares()
-        result = np.zeros((len(vectors), shares.shape[1]))
         step = max(_WALKS_AT_ONCE // len(self.roots), 1)
         for first in range(0, len(vectors), step):
             for leaves in self._leaves(vectors[first : first + step]):
-                result[first : first + step] += shares[leaves]
-        return result / len(self.roots)
+                votes[first : first + step] += shares[leaves]
 
     def _leaves(self, vectors: np.ndarray) -> np.ndarray:
         """Walk all vectors down all trees at once; the result has a row per tree."""

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wafsift.sources.workspace import small_frame
+
 # Outcome -> (actual, predicted).
 OUTCOMES = {
     "true_positives": (1, 1),
@@ -34,6 +38,35 @@ def accuracy() -> Column:
     return share("true_positives + true_negatives", " + ".join(OUTCOMES))
 
 
+def with_precision_and_recall(outcomes: DataFrame) -> DataFrame:
+    """Add both shares to the columns of `outcome_counts`."""
+    return outcomes.withColumns(
+        {
+            "precision": share("true_positives", "true_positives + false_positives"),
+            "recall": share("true_positives", "true_positives + false_negatives"),
+        }
+    )
+
+
+def outcomes_by_threshold(items: DataFrame, thresholds: Sequence[float | None]) -> DataFrame:
+    """The `OUTCOMES` of flagging scores above each of the rising thresholds, numbered from 1.
+
+    `items` have a `score`, a 0/1 `actual` and `n_rows`. One pass counts them by the number of
+    thresholds that they exceed.
+    """
+    limits = F.lit(list(thresholds)).cast("array<double>")
+    exceeded = F.size(F.filter(limits, lambda limit: F.col("score") > limit))
+    counts = items.groupBy("actual", exceeded.alias("exceeded")).sum("n_rows").collect()
+    lines = []
+    for setting, threshold in enumerate(thresholds, start=1):
+        outcomes = dict.fromkeys(OUTCOMES.values(), 0)
+        for actual, highest_setting, n_rows in counts:
+            outcomes[actual, int(highest_setting >= setting)] += n_rows
+        lines.append((setting, threshold, *outcomes.values()))
+    schema = ", ".join(["setting int, threshold double", *(f"{name} bigint" for name in OUTCOMES)])
+    return small_frame(items.sparkSession, lines, schema)
+
+
 def confusion_matrix(outcomes: DataFrame) -> DataFrame:
     """One row of `outcome_counts` as four rows: `actual`, `predicted` and `n_rows`."""
     cells = ", ".join(f"{truth}, {guess}, {name}" for name, (truth, guess) in OUTCOMES.items())

@@ -77,6 +77,7 @@ def daily_feature_counts(logs: DataFrame, days_back: int) -> DataFrame:
     A day's "train" rows are the training set of the `days_back` days before it, and its "test"
     rows are all its own labelled logs. A benign path serves the following days only until it is
     seen again, which makes it count once for each day without a second pass over the paths.
+    Test rows also have `n_paths`, the number of their distinct paths.
     """
     seen = labelled_logs(logs.where(has_time())).groupBy("url_path", "dir_trav", "log_date").count()
     seen_again = F.lead("log_date").over(
@@ -92,5 +93,8 @@ def daily_feature_counts(logs: DataFrame, days_back: int) -> DataFrame:
             "dir_trav",
             *URL_FEATURES,
         )
-        .agg(F.expr("sum(if(ahead > 0 AND dir_trav = 0, 1, count)) AS n_rows"))
+        .agg(
+            F.expr("sum(if(ahead > 0 AND dir_trav = 0, 1, count)) AS n_rows"),
+            F.expr("count_if(ahead = 0) AS n_paths"),
+        )
     )

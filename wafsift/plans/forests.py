@@ -14,7 +14,7 @@ from wafsift.jobs import forest_training as jobs
 from wafsift.jobs.forest_backtest import backtest_daily_training
 from wafsift.models.forest import feature_importance, stored_versions
 from wafsift.models.forest_scoring import predict_by_version, with_forest_scores
-from wafsift.models.forest_training import tune_forest
+from wafsift.models.forest_training import Histogram, tune_forest
 from wafsift.models.shapley import (
     EXPLANATION_COLUMNS,
     explain_vectors,
@@ -26,7 +26,7 @@ from wafsift.operators.evaluation import (
     classification_report,
     confusion_matrix,
     outcome_counts,
-    share,
+    with_precision_and_recall,
 )
 from wafsift.operators.training_set import (
     feature_counts,
@@ -35,6 +35,7 @@ from wafsift.operators.training_set import (
     with_url_features,
 )
 from wafsift.plans import DEFAULT_AS_OF, Data
+from wafsift.sources.csv import read_csv
 from wafsift.sources.workspace import materialize, new_folder
 
 
@@ -83,7 +84,8 @@ def forest_shapley_summary(spark: SparkSession, data: Data) -> DataFrame:
     """The URL features ranked by mean absolute Shapley value, with signed means per class."""
     inputs = Inputs.of(spark, data)
     counts = materialize(_labelled_counts(inputs))
-    return shapley_summary(explain_vectors(counts, counts, inputs.forest()))
+    summary = shapley_summary(explain_vectors(counts, counts, inputs.forest()))
+    return summary.drop("mean_shap", "base_value", "mean_probability")
 
 
 def forest_version_comparison(spark: SparkSession, data: Data) -> DataFrame:
@@ -124,12 +126,8 @@ def rule_forest_comparison(spark: SparkSession, data: Data) -> DataFrame:
         """stack(3, 'rule', rule, 'forest', prediction, 'either', greatest(rule, prediction))
            AS (detector, verdict)""",
     )
-    return (
-        verdicts.groupBy("log_date", "detector")
-        .agg(*outcome_counts("dir_trav", "verdict", "n_rows"))
-        .withColumn("precision", share("true_positives", "true_positives + false_positives"))
-        .withColumn("recall", share("true_positives", "true_positives + false_negatives"))
-    )
+    days = verdicts.groupBy("log_date", "detector")
+    return with_precision_and_recall(days.agg(*outcome_counts("dir_trav", "verdict", "n_rows")))
 
 
 def traversal_training_job(
@@ -140,6 +138,16 @@ def traversal_training_job(
     return jobs.train_traversal_classifier(Inputs.of(spark, data), as_of, output).rows
 
 
+def trained_forest_explanation(
+    spark: SparkSession, data: Data, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Which URL features drive a freshly trained forest on its held-out logs, from its report."""
+    output = output or new_folder(spark, "traversal-training")
+    _, summary = jobs.train_traversal_classifier(Inputs.of(spark, data), as_of, output)
+    report = f"{output}/reports/{summary['model_version']}/shapley_summary"
+    return read_csv(spark, report, jobs.SHAPLEY_SUMMARY_SCHEMA).drop("model_version")
+
+
 def forest_train(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The whole training set, predicted by a forest trained on it with the default parameters."""
     return jobs.train_forest(Inputs.of(spark, data), output or new_folder(spark, "forest")).rows
@@ -148,7 +156,7 @@ def forest_train(spark: SparkSession, data: Data, output: str | None = None) ->
 def forest_tune(spark: SparkSession, data: Data) -> DataFrame:
     """Every trial of the cross-validated search for the forest's parameters."""
     split = jobs.split_training_set(training_set(Inputs.of(spark, data).logs()))
-    _, trials = tune_forest(jobs.training_examples(split))
+    _, trials = tune_forest(Histogram(jobs.training_examples(split)))
     return trials
 
 
