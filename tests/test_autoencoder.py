@@ -10,8 +10,7 @@ from tests.builders import NOON, frame, tuples
 from tests.comparing import assert_same_rows
 from wafsift.inputs import Inputs
 from wafsift.jobs import autoencoder_training as jobs
-from wafsift.models import autoencoder_training
-from wafsift.models.autoencoder import load_autoencoder, with_anomaly_flag
+from wafsift.models.autoencoder import compare_versions, load_autoencoder, with_anomaly_flag
 from wafsift.models.autoencoder_training import (
     Shards,
     TrainingParameters,
@@ -57,11 +56,6 @@ def windows(inputs):
     return materialize(behavior_windows(inputs.logs(), inputs.sites()))
 
 
-@pytest.fixture
-def several_shards(monkeypatch):
-    monkeypatch.setattr(autoencoder_training, "_MOST_SHARD_ROWS", 100)
-
-
 def stop_after_records(patch, count):
     append = Journal.append
 
@@ -131,11 +125,11 @@ def test_a_missing_model_is_refused(inputs):
 
 
 def test_neither_partitioning_nor_a_stop_changes_the_weights(
-    windows, several_shards, tmp_path, monkeypatch
+    windows, tmp_path, monkeypatch
 ):
     scaling = Scaling.fit(windows, METRICS)
-    clean = fit_autoencoder(Shards(windows.coalesce(1), WINDOW_KEY, scaling), SHORT)
-    shards = Shards(windows.repartition(5), WINDOW_KEY, scaling)
+    clean = fit_autoencoder(Shards(windows.coalesce(1), WINDOW_KEY, scaling, 100), SHORT)
+    shards = Shards(windows.repartition(5), WINDOW_KEY, scaling, 100)
     assert shards.count > 1
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_after_records(patch, 2)
@@ -144,12 +138,12 @@ def test_neither_partitioning_nor_a_stop_changes_the_weights(
     assert pack(resumed.layers).tolist() == pack(clean.layers).tolist()
     assert len(losses) == len(list(tmp_path.glob("*/*.json"))) == SHORT.epochs
 
-    fewer_rows = Shards(windows.where("total_requests > 1"), WINDOW_KEY, scaling)
+    fewer_rows = Shards(windows.where("total_requests > 1"), WINDOW_KEY, scaling, 100)
     assert fit_autoencoder_resumably(fewer_rows, str(tmp_path), SHORT)[1] != losses
 
 
 def test_continued_training_is_adam_on_the_exact_gradient(
-    inputs, windows, several_shards, tmp_path, monkeypatch
+    inputs, windows, tmp_path, monkeypatch
 ):
     model = inputs.autoencoder()
     rows, parameters = scaled_matrix(windows, model.scaling), pack(model.layers)
@@ -162,7 +156,7 @@ def test_continued_training_is_adam_on_the_exact_gradient(
         parameters = parameters - model.lr * first / (1 - 0.9**step) / divisor
         expected.append(scores(unpack(parameters, model.widths), rows).mean())
 
-    shards = Shards(windows, WINDOW_KEY, model.scaling)
+    shards = Shards(windows, WINDOW_KEY, model.scaling, 100)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_after_records(patch, 2)
         continue_training(shards, model, str(tmp_path), epochs=4)
@@ -191,6 +185,36 @@ def test_trials_that_share_passes_equal_a_trial_trained_alone(windows):
         tune_autoencoder(Shards(folded.limit(2), WINDOW_KEY, scaling))
 
 
+@pytest.mark.parametrize("shard_rows", [300, 10_000])
+def test_a_search_spread_over_lanes_reports_the_same_trials(windows, shard_rows, monkeypatch):
+    folded = windows.withColumn("fold", F.pmod(F.hash(*WINDOW_KEY), 3))
+    shards = Shards(folded, WINDOW_KEY, Scaling.fit(windows, METRICS), shard_rows)
+    assert shards.count * shards.lanes_for(9) > 1
+    spread = tuples(tune_autoencoder(shards, trials=3, base=SHORT)[1])
+    monkeypatch.setattr(shards, "lanes_for", lambda n_parts: 1)
+    assert tuples(tune_autoencoder(shards, trials=3, base=SHORT)[1]) == spread
+
+
+def test_weights_averaged_over_many_shards_reconstruct_better_than_the_mean(spark, medium_data):
+    inputs = Inputs(spark, medium_data)
+    windows = materialize(behavior_windows(inputs.logs(), inputs.sites()))
+    shards = Shards(windows, WINDOW_KEY, Scaling.fit(windows, METRICS), shard_rows=400)
+    rows = scaled_matrix(windows, shards.scaling)
+    assert shards.count >= 7
+    assert scores(fit_autoencoder(shards).layers, rows).mean() < rows.var(axis=0).mean()
+
+
+def test_fifty_versions_are_compared_in_one_scan(inputs, windows):
+    newest = inputs.autoencoder()
+    models = [replace(newest, version=f"v{n:02}", threshold=n / 10_000) for n in range(50)]
+    compared = compare_versions(windows, models)
+    assert compared._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+    found = scores(newest.layers, scaled_matrix(windows, newest.scaling))
+    assert tuples(compared, "model_version", "n_flagged", "n_shared") == [
+        (model.version, sum(found > model.threshold), sum(found > 0.0049)) for model in models
+    ]
+
+
 def test_trained_weights_reconstruct_better_than_the_mean(spark, medium_data):
     inputs = Inputs(spark, medium_data)
     table = autoencoders.autoencoder_train(spark, inputs).toPandas()

@@ -21,6 +21,7 @@ from wafsift.models.autoencoder import (
     with_anomaly_score,
 )
 from wafsift.models.autoencoder_training import (
+    SHARD_ROWS,
     TRIALS,
     Shards,
     TrainingParameters,
@@ -51,24 +52,25 @@ def _active_windows(inputs: Inputs) -> DataFrame:
     return materialize(behavior_windows(inputs.logs(), inputs.sites()))
 
 
-def _self_scaled(windows: DataFrame) -> Shards:
+def _self_scaled(windows: DataFrame, shard_rows: int) -> Shards:
     scaling = Scaling.fit(windows, METRICS)
     if scaling is None:
         raise ModelError("there are no behaviour windows of active sites to train on")
-    return Shards(windows, WINDOW_KEY, scaling)
+    return Shards(windows, WINDOW_KEY, scaling, shard_rows)
 
 
-def _tuning_shards(windows: DataFrame) -> Shards:
-    return _self_scaled(materialize(draw_sample(windows, WINDOW_KEY).where("in_sample")))
+def _tuning_shards(windows: DataFrame, shard_rows: int) -> Shards:
+    sample = materialize(draw_sample(windows, WINDOW_KEY).where("in_sample"))
+    return _self_scaled(sample, shard_rows)
 
 
-def _calibrate(model: Autoencoder, scored: DataFrame) -> Autoencoder:
+def calibrate(model: Autoencoder, scored: DataFrame) -> Autoencoder:
     """Give `model` the 99th percentile of materialized scores as its threshold."""
     return replace(model, threshold=exact_percentile(scored, "anomaly_score").first().threshold)
 
 
 def train_recon_detector(
-    inputs: Inputs, as_of: datetime, output: str, trials: int = TRIALS
+    inputs: Inputs, as_of: datetime, output: str, trials: int = TRIALS, shard_rows: int = SHARD_ROWS
 ) -> JobResult:
     """Tune and store an autoencoder on the day ten days before `as_of`, then flag that day.
 
@@ -77,11 +79,11 @@ def train_recon_detector(
     """
     logs = RECON_TRAINING.select(inputs.logs(), as_of)
     windows = materialize(behavior_windows(logs, inputs.sites()))
-    sample = _tuning_shards(windows)
+    sample = _tuning_shards(windows, shard_rows)
     best, trial_report = tune_autoencoder(sample, trials)
     model = fit_autoencoder(sample, best)
     scored = materialize(with_anomaly_score(windows, model))
-    model = save_autoencoder(autoencoder_store(inputs, output), _calibrate(model, scored))
+    model = save_autoencoder(autoencoder_store(inputs, output), calibrate(model, scored))
 
     rows = scored.withColumn("window_start", time_text(F.col("window_start"))).select(
         *windows.columns,
@@ -103,16 +105,21 @@ def train_recon_detector(
     return JobResult(rows, summary)
 
 
-def search_autoencoder_parameters(inputs: Inputs, output: str, trials: int = TRIALS) -> JobResult:
+def search_autoencoder_parameters(
+    inputs: Inputs, output: str, trials: int = TRIALS, shard_rows: int = SHARD_ROWS
+) -> JobResult:
     """Cross-validate on a tenth of all windows, adding the winner to `<output>/best_parameters`."""
-    sample = _tuning_shards(behavior_windows(inputs.logs(), inputs.sites()))
+    sample = _tuning_shards(behavior_windows(inputs.logs(), inputs.sites()), shard_rows)
     best, trial_report = tune_autoencoder(sample, trials)
     files.Journal(inputs.spark, f"{output}/best_parameters").append(asdict(best))
     return JobResult(trial_report, {"best_parameters": asdict(best)})
 
 
 def train_autoencoder(
-    inputs: Inputs, output: str, parameters: TrainingParameters = TrainingParameters()
+    inputs: Inputs,
+    output: str,
+    parameters: TrainingParameters = TrainingParameters(),
+    shard_rows: int = SHARD_ROWS,
 ) -> JobResult:
     """Train an autoencoder with set parameters on all windows of active sites.
 
@@ -120,11 +127,11 @@ def train_autoencoder(
     """
     windows = _active_windows(inputs)
     model, losses = fit_autoencoder_resumably(
-        _self_scaled(windows), f"{output}/progress", parameters
+        _self_scaled(windows, shard_rows), f"{output}/progress", parameters
     )
     scores = materialize(with_anomaly_score(windows, model).select("anomaly_score"))
     store = autoencoder_store(inputs, output)
-    model = save_autoencoder(store, _calibrate(model, scores))
+    model = save_autoencoder(store, calibrate(model, scores))
     summary = {
         "model_version": model.version, "parameters": asdict(parameters), "epoch_losses": losses
     }
@@ -133,7 +140,10 @@ def train_autoencoder(
 
 
 def train_normal_baseline(
-    inputs: Inputs, output: str, parameters: TrainingParameters = TrainingParameters()
+    inputs: Inputs,
+    output: str,
+    parameters: TrainingParameters = TrainingParameters(),
+    shard_rows: int = SHARD_ROWS,
 ) -> JobResult:
     """Learn from windows without any firewall finding, and flag every window that departs."""
     is_normal = (F.count_if(is_finding()) == 0).alias("is_normal")
@@ -143,9 +153,9 @@ def train_normal_baseline(
     if scaling is None:
         scored, threshold, version = normal.withColumn("anomaly_score", F.lit(0.0)), None, None
     else:
-        model = fit_autoencoder(Shards(normal, WINDOW_KEY, scaling), parameters)
+        model = fit_autoencoder(Shards(normal, WINDOW_KEY, scaling, shard_rows), parameters)
         scored = materialize(with_anomaly_score(windows, model).drop(*METRICS))
-        model = _calibrate(model, scored.where("is_normal"))
+        model = calibrate(model, scored.where("is_normal"))
         threshold = model.threshold
         version = save_autoencoder(autoencoder_store(inputs, output), model).version
     rows = scored.withColumn("threshold", F.lit(threshold).cast("double")).selectExpr(

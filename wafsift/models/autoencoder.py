@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,9 +40,25 @@ class Autoencoder:
         """The width of the input and of each layer."""
         return layer_widths(len(self.scaling.features), self.ld)
 
+    def scores(self, values: np.ndarray) -> np.ndarray:
+        """The anomaly score of each row of unscaled features."""
+        low, high = np.array(self.scaling.minimum), np.array(self.scaling.maximum)
+        scaled = units = (values - low) / np.where(high == low, 1, high - low)
+        for weights, biases in self.layers:
+            output = units @ weights.T + biases
+            units = np.maximum(output, 0)
+        return ((scaled - output) ** 2).mean(axis=1)
+
+    def with_threshold(self, threshold: float | None) -> Autoencoder:
+        """The model with `threshold` in place of its own, if one is given."""
+        return self if threshold is None else replace(self, threshold=float(threshold))
+
     @classmethod
     def from_row(cls, row: Row, features: Sequence[str] = METRICS) -> Autoencoder:
         """Read a stored model. Raises `ModelError` if a part is missing or of the wrong shape."""
+        learned = row.asDict().get("metric_names", METRICS)
+        if list(learned) != list(features):
+            raise ModelError(f"autoencoder {row.model_version} is for {learned}, not {features}")
 
         def part(name: str, *shape: int) -> np.ndarray:
             try:
@@ -82,13 +99,19 @@ def load_all_autoencoders(stored: DataFrame) -> list[Autoencoder]:
 
 
 def save_autoencoder(store: Table, model: Autoencoder) -> Autoencoder:
-    """Store `model` as the newest version. It appears whole or not at all."""
+    """Store `model` as the newest version. It appears whole or not at all.
+
+    A model of other metrics than those of behaviour windows is stored with its `metric_names`.
+    """
     newest = store.read().agg(F.max("model_version")).first()[0] if store.exists() else None
     model = replace(model, version=next_version(newest))
     row = [model.version, model.ld, model.lr, model.threshold]
     row += [model.scaling.minimum, model.scaling.maximum]
     row += [part.tolist() for layer in model.layers for part in layer]
-    store.append(small_frame(store.spark, [row], SCHEMAS["autoencoder_models"]))
+    stored = small_frame(store.spark, [row], SCHEMAS["autoencoder_models"])
+    if tuple(model.scaling.features) != METRICS:
+        stored = stored.withColumn("metric_names", F.lit(list(model.scaling.features)))
+    store.append(stored)
     return model
 
 
@@ -103,7 +126,7 @@ def parameter_table(spark: SparkSession, model: Autoencoder) -> DataFrame:
     return small_frame(spark, rows, "layer int, unit int, source int, weight double")
 
 
-def _with_reconstruction(rows: DataFrame, model: Autoencoder) -> tuple[DataFrame, list[tuple]]:
+def _with_units(rows: DataFrame, model: Autoencoder) -> tuple[DataFrame, list[tuple]]:
     """Add a column for every unit. Also returns (feature, its scaled column, its output column)."""
     scaled = {f"_{name}": column for name, column in model.scaling.columns().items()}
     rows, inputs = rows.withColumns(scaled), list(scaled)
@@ -128,7 +151,7 @@ def with_anomaly_score(rows: DataFrame, model: Autoencoder, top_metric: bool = F
 
     With `top_metric`, also name the feature with the greatest error (the smallest name of ties).
     """
-    wide, features = _with_reconstruction(rows, model)
+    wide, features = _with_units(rows, model)
     errors = {name: _squared_error(scaled, output) for name, scaled, output in features}
     results = [f"({' + '.join(errors.values())}) / {len(errors)} AS anomaly_score"]
     if top_metric:
@@ -148,9 +171,51 @@ def with_anomaly_flag(rows: DataFrame, model: Autoencoder, top_metric: bool = Fa
     )
 
 
+def with_reconstruction(rows: DataFrame, model: Autoencoder) -> DataFrame:
+    """Add `scaled_<feature>` and `reconstructed_<feature>`: the network's input and output."""
+    wide, features = _with_units(rows, model)
+    return wide.select(
+        *rows.columns,
+        *(F.col(scaled).alias(f"scaled_{name}") for name, scaled, _ in features),
+        *(F.col(output).alias(f"reconstructed_{name}") for name, _, output in features),
+    )
+
+
+def compare_versions(windows: DataFrame, models: Sequence[Autoencoder]) -> DataFrame:
+    """Per model, in one pass: its mean score, what it flags, and what the last model flags too."""
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(models), 4))
+        for batch in batches:
+            values = np.column_stack(batch.columns)
+            by_last = models[-1].scores(values) > models[-1].threshold
+            for line, model in zip(sums, models):
+                scores = model.scores(values)
+                flagged = scores > model.threshold
+                line += len(scores), scores.sum(), flagged.sum(), (flagged & by_last).sum()
+        yield pa.record_batch([np.arange(len(models)), *sums.T], ["number", *summed])
+
+    summed = ["n_windows", "total", "n_flagged", "n_shared"]
+    schema = ", ".join(["number long", *(f"{name} double" for name in summed)])
+    versions = small_frame(
+        windows.sparkSession,
+        [(number, model.version, model.ld) for number, model in enumerate(models)],
+        "number long, model_version string, ld int",
+    )
+    n_windows, _, n_flagged, n_shared = (
+        F.zeroifnull(F.sum(name)).cast("long").alias(name) for name in summed
+    )
+    mean_score = F.try_divide(F.sum("total"), F.sum("n_windows")).alias("mean_score")
+    return (
+        versions.join(windows.select(*METRICS).mapInArrow(summarize, schema), "number", "left")
+        .groupBy("model_version", "ld")
+        .agg(n_windows, mean_score, n_flagged, n_shared)
+    )
+
+
 def reconstruction_errors(rows: DataFrame, model: Autoencoder, keys: Sequence[str]) -> DataFrame:
     """One row per input row and `metric`: what the network saw, expected, and the squared gap."""
-    wide, features = _with_reconstruction(rows, model)
+    wide, features = _with_units(rows, model)
     metrics = ", ".join(
         f"struct('{name}' AS metric, {scaled} AS scaled_value, {output} AS reconstructed_value)"
         for name, scaled, output in features

@@ -3,8 +3,8 @@
 The scaled rows are dealt into shards of bounded size. In each epoch every shard runs mini-batch
 Adam from the common state, and the states are then averaged by the shards' sizes (iterative
 parameter mixing: McDonald, Hall and Mann, 2010). Only these few hundred numbers leave a task.
-The number of shards follows from the number of rows alone, so the same rows give the same weights
-on any cluster.
+There is one shard per `shard_rows` rows at every size, so the same rows and parameters give the
+same weights on any cluster.
 """
 
 from __future__ import annotations
@@ -29,25 +29,23 @@ from wafsift.models.network import (
     train_epoch,
     unpack,
 )
-from wafsift.models.partition_sums import Arrays, add_arrays, sum_over_batches
+from wafsift.models.partition_sums import FAN_IN, Arrays, add_arrays, sum_over_batches
 from wafsift.models.scaling import Scaling
 from wafsift.models.search import latin_hypercube, whole_number
 from wafsift.models.versions import ModelError
 from wafsift.operators.sampling import FOLDS
 from wafsift.session import SEED
 from wafsift.sources.files import Journal
-from wafsift.sources.workspace import materialize_measured, small_frame
+from wafsift.sources.workspace import materialize, materialize_measured, small_frame
 
 # The search space: the number of trials and each parameter's least and greatest value.
 TRIALS = 15
 LATENT_WIDTH = (3, 5)
 LEARNING_RATE = (1e-4, 1e-2)
 
-# Averaging pays only if each shard takes enough steps, so small inputs get few shards. Large
-# inputs get as many as keep a shard at about 20 MB.
-_FEWEST_SHARD_ROWS = 4096
-_MOST_SHARD_ROWS = 250_000
-_SHARDS_OF_MEDIUM_INPUT = 8
+# Rows in a shard. Smaller shards use more tasks, and take fewer steps between two averagings.
+SHARD_ROWS = 20_000
+
 _GRADIENT_ROWS_AT_ONCE = 4096
 
 
@@ -68,13 +66,11 @@ class Shards:
     `rows` is read twice. If it has a `fold` column, that is kept for cross-validation.
     """
 
-    def __init__(self, rows: DataFrame, ids: Sequence[str], scaling: Scaling):
+    def __init__(
+        self, rows: DataFrame, ids: Sequence[str], scaling: Scaling, shard_rows: int = SHARD_ROWS
+    ):
         self.spark, self.scaling, self.n_rows = rows.sparkSession, scaling, rows.count()
-        self.count = max(
-            min(self.n_rows // _FEWEST_SHARD_ROWS, _SHARDS_OF_MEDIUM_INPUT),
-            math.ceil(self.n_rows / _MOST_SHARD_ROWS),
-            1,
-        )
+        self.count = max(math.ceil(self.n_rows / shard_rows), 1)
         fold = F.col("fold") if "fold" in rows.columns else F.lit(-1)
         scaled = rows.select(
             F.xxhash64(*ids).alias("_draw"),
@@ -82,21 +78,41 @@ class Shards:
             *(column.alias(name) for name, column in scaling.columns().items()),
         )
         dealt = scaled.repartition(self.count, "_draw").sortWithinPartitions(*scaled.columns)
-        self._matrices, content = materialize_measured(
-            dealt.drop("_draw").mapInArrow(_as_one_matrix, "matrix binary"),
+        matrices = dealt.drop("_draw").mapInArrow(_as_one_matrix, "matrix binary")
+        matrices, content = materialize_measured(
+            matrices.withColumn("task", F.spark_partition_id()),
             digest=F.bit_xor(F.xxhash64("matrix")),
         )
         self.digest = content["digest"]
+        self._copies = {1: matrices}
 
     def total(self, summarize: Callable[[np.ndarray, np.ndarray], Arrays]) -> Arrays:
         """The sum over all shards of `summarize(scaled rows, their folds)`."""
-        width = 1 + len(self.scaling.features)
+        return self.total_in_lanes(lambda rows, folds, _: summarize(rows, folds), 1)
+
+    def lanes_for(self, n_parts: int) -> int:
+        """How many tasks should share `n_parts` independent pieces of work on each shard.
+
+        Within `FAN_IN` tasks, sums are added in one fixed order, so lanes never change a result.
+        """
+        idle_cores = math.ceil(2 * self.spark.sparkContext.defaultParallelism / self.count)
+        return max(min(n_parts, idle_cores, FAN_IN // self.count), 1)
+
+    def total_in_lanes(
+        self, summarize: Callable[[np.ndarray, np.ndarray, int], Arrays], lanes: int
+    ) -> Arrays:
+        """The sum of `summarize(rows, folds, lane)`, with one task for each shard and lane."""
+        width, tasks = 1 + len(self.scaling.features), self.count * lanes
+        if lanes not in self._copies:
+            numbers = F.expr(f"explode(sequence(task * {lanes}, task * {lanes} + {lanes - 1}))")
+            copies = self._copies[1].withColumn("task", numbers)
+            self._copies[lanes] = materialize(copies.repartitionById(tasks, "task"))
 
         def summarize_shard(batch: pa.RecordBatch) -> Arrays:
             matrix = np.frombuffer(batch["matrix"][0].as_buffer()).reshape(-1, width)
-            return summarize(matrix[:, 1:], matrix[:, 0])
+            return summarize(matrix[:, 1:], matrix[:, 0], batch["task"][0].as_py() % lanes)
 
-        return sum_over_batches(self._matrices, summarize_shard, self.count)
+        return sum_over_batches(self._copies[lanes], summarize_shard, tasks)
 
     def mean_row(self) -> np.ndarray:
         """The mean of each scaled feature."""
@@ -133,10 +149,14 @@ def _run_epochs(
 
     Returns each cohort's state and its training losses in the last of the epochs.
     """
+    lanes = shards.lanes_for(len(cohorts))
 
-    def train_shard(rows: np.ndarray, folds: np.ndarray) -> Arrays:
+    def train_shard(rows: np.ndarray, folds: np.ndarray, lane: int) -> Arrays:
         sums = []
-        for cohort, state in zip(cohorts, states):
+        for number, (cohort, state) in enumerate(zip(cohorts, states)):
+            if number % lanes != lane:
+                sums += [np.zeros(())] * (2 + len(state))
+                continue
             usable = rows if cohort.held_out is None else rows[folds != cohort.held_out]
             rates = np.array(cohort.rates)[:, None]
             for epoch in epochs:
@@ -147,7 +167,7 @@ def _run_epochs(
             sums += [len(usable) * np.asarray(part) for part in (1.0, loss, *state)]
         return sums
 
-    sums = shards.total(train_shard)
+    sums = shards.total_in_lanes(train_shard, lanes)
     averaged, losses, per_cohort = [], [], len(sums) // len(cohorts)
     for first in range(0, len(sums), per_cohort):
         n_rows, loss, *state = sums[first : first + per_cohort]

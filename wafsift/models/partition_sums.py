@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 Arrays = list[np.ndarray]
 
+FAN_IN = 256
+
 _PARTIALS = "part int, arrays binary"
 
 
@@ -42,7 +44,7 @@ def sum_over_batches(
     rows: DataFrame,
     summarize: Callable[[pa.RecordBatch], Arrays],
     partitions: int,
-    fan_in: int = 256,
+    fan_in: int = FAN_IN,
 ) -> Arrays | None:
     """The sum of `summarize` over all Arrow batches of `rows`, which has `partitions` partitions.
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from wafsift.inputs import Inputs
 from wafsift.jobs.backfill import backfill_recon
 from wafsift.jobs.detection import run_recon_detection
 from wafsift.models.autoencoder import (
+    compare_versions,
     load_all_autoencoders,
     reconstruction_errors,
     scaling_drift,
@@ -25,7 +25,7 @@ from wafsift.operators.percentiles import (
     flag_top_scores,
 )
 from wafsift.plans import DEFAULT_AS_OF, Data
-from wafsift.sources.workspace import materialize, new_folder
+from wafsift.sources.workspace import new_folder
 
 
 def _windows(inputs: Inputs) -> DataFrame:
@@ -125,17 +125,4 @@ def autoencoder_version_comparison(spark: SparkSession, data: Data) -> DataFrame
     """What each stored autoencoder would flag, and how much of that the newest flags too."""
     inputs = Inputs.of(spark, data)
     models = load_all_autoencoders(inputs.table("autoencoder_models"))
-    by_newest = with_anomaly_flag(_windows(inputs), models[-1])
-    windows = materialize(by_newest.selectExpr(*METRICS, "is_anomaly AS by_newest"))
-    lines = (
-        with_anomaly_flag(windows, model).select(
-            F.lit(model.version).alias("model_version"),
-            F.lit(model.ld).alias("ld"),
-            F.count("*").alias("n_windows"),
-            F.avg("anomaly_score").alias("mean_score"),
-            F.count_if("is_anomaly").alias("n_flagged"),
-            F.expr("count_if(is_anomaly AND by_newest) AS n_shared"),
-        )
-        for model in models
-    )
-    return reduce(DataFrame.union, lines)
+    return compare_versions(_windows(inputs), models)
