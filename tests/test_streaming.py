@@ -5,9 +5,12 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from tests.builders import NOON, add_file, at, delivery, log, page, stump, tuples
+from tests.builders import NOON, add_file, at, delivery, log, log_frame, page, stump, tuples
 from tests.comparing import assert_same_rows, stated_by_sql
+from wafsift.inputs import InputError
+from wafsift.sources.tables import Table
 from wafsift.stores.logs import LogStore
 from wafsift.streaming.detection import (
     start_alerts,
@@ -115,11 +118,31 @@ def test_only_timely_logs_close_a_window_and_its_state_goes_with_it(spark, world
     add_file(tmp_path, "waf_logs", [log(8, at(15))])
     stream = start_closed_windows(world, f"{tmp_path}/out")
     assert tuples(stream.wait(), "window_start", "total_requests") == [(NOON, 1)]
-    set_aside = spark.read.parquet(f"{tmp_path}/out/untimely/rows")
-    assert tuples(set_aside, "log_id") == [(2,), (3,), (4,)]
-    open_windows, values_per_window = 2, 3
-    state = stream.queries[0].lastProgress.stateOperators
-    assert sum(operator.numRowsTotal for operator in state) == open_windows * values_per_window
+    waiting = Table(spark, f"{tmp_path}/out/open").read()
+    assert tuples(waiting, "ts") == [(at(15, microseconds=-1),), (at(15),)]
+
+    rows = feed(start_closed_windows, world, "waf_logs", [log(9, at(4)), log(10, at(5))])
+    assert tuples(rows, "window_start", "total_requests") == [(NOON, 1)]
+    assert tuples(Table(spark, f"{tmp_path}/out/untimely/rows").read(), "log_id", "reason") == [
+        (2, "untimely"), (3, "untimely"), (4, "untimely"), (9, "overtaken")
+    ]
+
+
+def test_a_backlog_of_overlapping_files_loses_nothing_to_a_batch_limit(world, small_data, tmp_path):
+    logs = pq.read_table(f"{small_data}/waf_logs.parquet")
+    for first in range(4):
+        add_file(tmp_path, "waf_logs", logs[first::4])
+    one_by_one = replace(world, stream_options={"maxFilesPerTrigger": "1"})
+    rows = start_closed_windows(one_by_one, f"{tmp_path}/out").wait()
+    assert_same_rows(rows, stated_by_sql("stream_closed_windows", small_data))
+
+
+def test_a_stream_refuses_the_ingested_table_and_flat_files(spark, world, tmp_path):
+    store = LogStore(spark, f"{tmp_path}/store")
+    store.import_logs(log_frame(spark, [log(1, url_path="/../")]))
+    for location in (store.table.root, *store.table.paths()):
+        with pytest.raises(InputError):
+            start_traversal_detection(replace(world, locations={"waf_logs": location}), "unused")
 
 
 def test_a_log_of_an_inactive_site_closes_the_windows_of_active_ones(world, either_plan):

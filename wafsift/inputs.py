@@ -14,12 +14,18 @@ from wafsift.models.forest import load_forest
 from wafsift.models.trees import Forest
 from wafsift.operators.networks import HostingIndex, NetworkIndex
 from wafsift.operators.sites import ActiveSites
-from wafsift.sources.readers import flatten_logs, read_logs, read_table, stream_table
+from wafsift.sources.readers import (
+    flatten_logs,
+    is_output_table,
+    read_logs,
+    read_table,
+    stream_table,
+)
 from wafsift.sources.schemas import LOG_FIELDS, SCHEMAS
 
 
 class InputError(ValueError):
-    """An input table is missing or lacks a needed column."""
+    """An input table is missing or lacks a needed column, or a setting is out of range."""
 
 
 @dataclass(frozen=True)
@@ -48,8 +54,17 @@ class Inputs:
         return read_table(self.spark, self.location(name), SCHEMAS[name])
 
     def stream(self, name: str) -> DataFrame:
-        """A table as a stream of its files, with its declared schema."""
-        return stream_table(self.spark, self.location(name), SCHEMAS[name], **self.stream_options)
+        """A table as a stream of its files, with its declared schema.
+
+        Raises `InputError` if the files that are there lack a column, or if a job of this library
+        keeps the table: its rows can be replaced, which a stream of files would not notice.
+        """
+        location = self.location(name)
+        if is_output_table(self.spark, location):
+            raise InputError(f"{name} at {location} is revised in place and cannot be streamed")
+        if self.table(name).inputFiles():
+            self.require(name)
+        return stream_table(self.spark, location, SCHEMAS[name], **self.stream_options)
 
     def logs(self) -> DataFrame:
         """The firewall logs as flat columns."""

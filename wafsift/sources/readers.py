@@ -11,13 +11,17 @@ from wafsift.sources.tables import STRICT_READ, Table
 _OPTIONS = {**STRICT_READ, "mode": "FAILFAST"}
 
 
+def is_output_table(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is the root of a `Table`, whose commit record tells which files count."""
+    return not files.is_file(spark, path) and Table(spark, path).exists()
+
+
 def read_table(
     spark: SparkSession, path: str, schema: str | None, file_format: str = "parquet"
 ) -> DataFrame:
     """Read plain files, or a `Table` that one of this library's jobs wrote."""
-    table = Table(spark, path)
-    if not files.is_file(spark, path) and table.exists():
-        return table.read()
+    if is_output_table(spark, path):
+        return Table(spark, path).read()
     return spark.read.options(**_OPTIONS).load(path, file_format, schema)
 
 

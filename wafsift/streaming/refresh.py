@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from wafsift.detectors import detect_traversal
 from wafsift.inputs import Inputs
 from wafsift.models.versions import ModelError
+from wafsift.operators.behavior import behavior_windows
 from wafsift.sources import files
 from wafsift.sources.tables import Batch, Table
-from wafsift.sources.workspace import materialize
 from wafsift.streaming.runner import Stream, for_each_batch
-from wafsift.streaming.windows import closed_windows, score_windows
+from wafsift.streaming.windows import for_closed_windows, score_windows
 
 _log = logging.getLogger(__name__)
 
@@ -68,11 +68,8 @@ def start_refreshing_detection(inputs: Inputs, output: str, interval: str | None
         verdicts = detect_traversal(logs, newest)
         traversal.append(verdicts.withColumn("model_version", F.lit(newest.version)), batch)
 
-    def check_windows(windows: DataFrame, batch: Batch) -> None:
-        # Materializing runs the stateful plan in full, even if the batch is a replay or no site
-        # is active; Spark refuses to go on from a batch whose state was not updated.
-        active = sites.current().keep(materialize(windows))
-        recon.append(score_windows(active, autoencoder.current()), batch)
+    def check_windows(logs: DataFrame) -> DataFrame:
+        return score_windows(behavior_windows(logs, sites.current()), autoencoder.current())
 
     def read() -> DataFrame:
         shared = ["client_ip", "host_name", "window_start", "model_version"]
@@ -91,6 +88,6 @@ def start_refreshing_detection(inputs: Inputs, output: str, interval: str | None
     paths = logs.select("log_id", "ts", "url_path", "country", "host_name", "client_ip")
     queries = [
         for_each_batch(paths, f"{output}/traversal", check_paths, interval),
-        for_each_batch(closed_windows(logs), f"{output}/recon", check_windows, interval),
+        *for_closed_windows(inputs, f"{output}/recon", recon, check_windows, interval).queries,
     ]
     return Stream(queries, read)

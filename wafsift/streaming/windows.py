@@ -2,71 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Callable
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 
-from wafsift.functions.time import epoch_seconds, from_epoch
 from wafsift.inputs import Inputs
 from wafsift.models.autoencoder import Autoencoder, with_anomaly_flag
-from wafsift.operators.behavior import (
-    DISTINCT_METRICS,
-    METRICS,
-    WINDOW_INPUTS,
-    WINDOW_KEY,
-    WINDOW_MINUTES,
-    metrics_from_totals,
-    partial_totals,
-    per_host,
-)
-from wafsift.operators.sites import ActiveSites
+from wafsift.operators.behavior import WINDOW_INPUTS, WINDOW_KEY, behavior_windows
+from wafsift.sources.tables import Batch, Table
+from wafsift.sources.workspace import small_frame
+from wafsift.stores.open_windows import OpenWindows
 from wafsift.stores.windows import WindowStore
-from wafsift.streaming.runner import Stream, append_to_files, for_each_batch
+from wafsift.streaming.runner import Stream, for_each_batch
 
-# How long after its request a log may reach the index and still join its window.
-ALLOWED_DELAY = "10 minutes"
+_BATCH_LIMITS = {"maxfilespertrigger", "maxbytespertrigger"}
 
 
-def is_timely() -> Column:
-    """The log was stored no earlier than its `ts` and at most `ALLOWED_DELAY` after; never null."""
-    return F.expr(f"coalesce(ingested_at BETWEEN ts AND ts + INTERVAL {ALLOWED_DELAY}, false)")
+def for_closed_windows(
+    inputs: Inputs,
+    output: str,
+    results: Table,
+    summarize: Callable[[DataFrame], DataFrame],
+    interval: str | None = None,
+) -> Stream:
+    """Append `summarize(logs)` to `results` exactly once for the logs of each closed window.
 
+    Nothing says that files lie in the order of their logs, so a window is closed only after all
+    files that have landed are read: limits on the size of a batch do not apply here. See
+    `OpenWindows` for the logs that come after their window has closed.
+    """
+    options = {k: v for k, v in inputs.stream_options.items() if k.lower() not in _BATCH_LIMITS}
+    stream = replace(inputs, stream_options=options).log_stream()
+    windows = OpenWindows(inputs.spark, output)
 
-def closed_windows(logs: DataFrame, sites: ActiveSites | None = None) -> DataFrame:
-    """The exact metrics of each window of the timely logs, once the watermark has passed it.
+    def advance(logs: DataFrame, batch: Batch) -> None:
+        windows.advance(logs, batch, lambda closed: results.append(summarize(closed), batch))
 
-    `logs` must arrive in order of `ingested_at`; then no timely log can be behind the watermark.
-    Streams cannot count distinct values, and a set per window would grow with a scanner's paths.
-    So a first aggregation keeps one state row per window and value, spread over all partitions,
-    and a second counts those rows as the window closes. Both then drop their state.
+    def read() -> DataFrame:
+        if results.exists():
+            return results.read()
+        return summarize(small_frame(inputs.spark, [], stream.schema.toDDL()))
 
-    With `sites`, logs of other hosts still move the watermark but take up no state.
-    """
-    counted = per_host(logs.where(is_timely() & F.isnotnull("client_ip")))
-    # A watermark needs an instant, and only logs that count may move it.
-    timed = counted.withColumn("event_time", F.timestamp_seconds(epoch_seconds(F.col("ts"))))
-    timed = timed.withWatermark("event_time", ALLOWED_DELAY)
-    values = (
-        (timed if sites is None else sites.keep(timed))
-        .select("*", F.posexplode(F.array(*DISTINCT_METRICS.values())).alias("metric", "value"))
-        .groupBy(
-            F.window("event_time", f"{WINDOW_MINUTES} minutes"),
-            "client_ip",
-            "host_name",
-            "metric",
-            "value",
-        )
-        .agg(*partial_totals())
-    )
-    distinct_counts = [
-        F.expr(f"count(value) FILTER (WHERE metric = {number}) AS {name}")
-        for number, name in enumerate(DISTINCT_METRICS)
-    ]
-    return (
-        values.groupBy("window", "client_ip", "host_name")
-        .agg(*distinct_counts, *metrics_from_totals("metric = 0"))
-        .withColumn("window_start", from_epoch(F.unix_seconds("window.start")))
-        .select(*WINDOW_KEY, *METRICS)
-    )
+    return Stream([for_each_batch(stream, output, advance, interval)], read)
 
 
 def score_windows(windows: DataFrame, model: Autoencoder) -> DataFrame:
@@ -79,21 +57,25 @@ def score_windows(windows: DataFrame, model: Autoencoder) -> DataFrame:
 def start_live_windows(inputs: Inputs, output: str, interval: str | None = None) -> Stream:
     """Keep a `WindowStore` current. No log is too late: it revises its window."""
     store = WindowStore(inputs.spark, output)
-    logs = inputs.log_stream().select("log_date", *WINDOW_INPUTS)
+    logs = inputs.log_stream().select(*WINDOW_INPUTS)
     query = for_each_batch(logs, output, store.merge, interval)
     return Stream([query], lambda: store.read().drop("last_batch"))
 
 
 def start_closed_windows(inputs: Inputs, output: str, interval: str | None = None) -> Stream:
     """Append each window once to `<output>/windows`, and untimely logs to `<output>/untimely`."""
-    logs = inputs.log_stream()
-    windows = append_to_files(closed_windows(logs), f"{output}/windows", interval)
-    untimely = append_to_files(logs.where(~is_timely()), f"{output}/untimely", interval)
-    return Stream([*windows.queries, *untimely.queries], windows.read)
+    results = Table(inputs.spark, f"{output}/windows/rows")
+    return for_closed_windows(inputs, output, results, behavior_windows, interval)
 
 
-def start_anomaly_scoring(inputs: Inputs, output: str, interval: str | None = None) -> Stream:
+def start_anomaly_scoring(
+    inputs: Inputs, output: str, interval: str | None = None, threshold: float | None = None
+) -> Stream:
     """Score each window of an active site as it closes, with the sites and model of the start."""
-    windows = closed_windows(inputs.log_stream(), inputs.sites())
-    scored = score_windows(windows, inputs.autoencoder())
-    return append_to_files(scored.drop("model_version"), output, interval)
+    sites, model = inputs.sites(), inputs.autoencoder().with_threshold(threshold)
+
+    def score(logs: DataFrame) -> DataFrame:
+        return score_windows(behavior_windows(logs, sites), model).drop("model_version")
+
+    results = Table(inputs.spark, f"{output}/rows")
+    return for_closed_windows(inputs, output, results, score, interval)
