@@ -11,8 +11,9 @@ import pytest
 
 from tests.builders import NOON, add_file, at, log, log_frame, tuples
 from wafsift.inputs import Inputs
-from wafsift.jobs.alerts import send_traversal_alerts
-from wafsift.operators.alerts import traversal_payloads
+from wafsift.jobs.alerts import queue_alerts, send_traversal_alerts
+from wafsift.operators.alerts import TRAVERSAL_ALERT, traversal_findings, traversal_payloads
+from wafsift.sources.tables import Table
 from wafsift.sources.webhook import Webhook
 from wafsift.stores.outbox import Outbox
 
@@ -47,7 +48,7 @@ def test_a_record_keeps_nulls_and_awkward_text(spark):
     }
 
 
-def test_a_rerun_posts_only_what_was_refused_or_has_changed(spark, tmp_path):
+def test_a_rerun_posts_only_what_was_refused_or_is_new(spark, tmp_path):
     add_file(tmp_path, "waf_logs", [log(n, at(5 * n), url_path=f"/../{n}") for n in range(3)])
     inputs, output = Inputs(spark, tmp_path), str(tmp_path / "outbox")
     picky = Webhook(
@@ -64,8 +65,53 @@ def test_a_rerun_posts_only_what_was_refused_or_has_changed(spark, tmp_path):
         inputs, output, Webhook(URL, transport=lambda *_: (202, "again"))
     )
     second_run = receipts.where("response_text = 'again'")
-    assert tuples(second_run, "window_start", "n_records") == [(at(5), 1), (at(10), 2)]
-    assert (summary, Outbox(spark, output).payloads().count()) == ({"undelivered": 0}, 3)
+    assert tuples(second_run, "window_start", "n_records") == [(at(5), 1), (at(10), 1)]
+    assert (summary, Outbox(spark, output).payloads().count()) == ({"undelivered": 0}, 4)
+
+
+def test_a_late_finding_shifts_no_other_and_a_restart_skips_finished_steps(
+    spark, tmp_path, monkeypatch
+):
+    add_file(tmp_path, "waf_logs", [log(n, at(1), url_path="/../") for n in range(2500)])
+    inputs, output = Inputs(spark, tmp_path), str(tmp_path / "outbox")
+    outbox, webhook = Outbox(spark, output), Webhook(URL, transport=lambda *_: (200, "ok"))
+    outbox.add_findings([(TRAVERSAL_ALERT, traversal_findings(inputs.logs()))])
+    append = Table.append
+
+    def stop_after_first_receipts(table, rows):
+        append(table, rows)
+        if not table.read().isEmpty():
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "append", stop_after_first_receipts)
+        outbox.deliver(webhook, connections=2, payloads_per_step=1)
+    assert 0 < outbox.pending().count() < 3
+
+    add_file(tmp_path, "waf_logs", [log(-1, at(0), url_path="/../")])
+    receipts, _ = send_traversal_alerts(inputs, output, webhook, connections=2)
+    assert tuples(receipts, "n_records") == [(1,), (500,), (1000,), (1000,)]
+
+
+def test_each_detector_alerts_a_finding_once_and_never_revises_it(world, tmp_path):
+    def scan(numbers, arrival):
+        probe = {"client_ip": "x", "status_code": 404}
+        return [log(n, at(1), arrival, url_path=f"/{n}", **probe) for n in numbers]
+
+    first = [*scan(range(100, 400), at(1)), log(1, at(2), referrer="cid=7", url_path="/../")]
+    late = [*scan(range(400, 500), at(60)), log(2, at(1), at(60), url_path="/../")]
+    add_file(tmp_path, "waf_logs", first + late)
+    output = f"{tmp_path}/out"
+    before = tuples(queue_alerts(world, output, [at(30)]).rows)
+    records, _ = queue_alerts(world, output, [at(30), at(90), at(120)])
+    assert tuples(records.where("batch_no = 1")) == before
+    found = records.where("anomaly != 'reconnaissance' OR client_ip = 'x'")
+    assert tuples(found, "anomaly", "log_id", "window_start", "batch_no", "user_id") == [
+        ("directory_traversal", 1, NOON, 1, None),
+        ("directory_traversal", 2, NOON, 2, None),
+        ("reconnaissance", None, NOON, 1, None),
+        ("vps", 1, NOON, 1, "7"),
+    ]
 
 
 @pytest.mark.parametrize(

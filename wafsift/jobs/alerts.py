@@ -1,32 +1,114 @@
-"""Sending traversal findings to a webhook."""
+"""Turning findings into alerts, each once, and sending them to a webhook."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
+from datetime import datetime
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wafsift.concurrency import side_by_side
 from wafsift.inputs import Inputs
 from wafsift.jobs import JobResult
-from wafsift.operators.alerts import traversal_payloads
-from wafsift.operators.time_ranges import on_days
+from wafsift.jobs.detection import DETECTORS, check_detector_names
+from wafsift.models.autoencoder import with_anomaly_flag
+from wafsift.operators.alerts import (
+    RECON_ALERT,
+    TRAVERSAL_ALERT,
+    VPS_ALERT,
+    AlertKind,
+    alert_records,
+    traversal_findings,
+)
+from wafsift.operators.behavior import WINDOW_KEY
+from wafsift.operators.time_ranges import arrival_batches, on_days
+from wafsift.sources.tables import Batch
 from wafsift.sources.webhook import Webhook
-from wafsift.stores.outbox import Outbox
+from wafsift.stores.clients import VisitStore
+from wafsift.stores.outbox import CONNECTIONS, Outbox
+from wafsift.stores.windows import WindowStore
+
+# Takes in a batch of logs, and returns the findings as they then stand on the batch's days.
+_Finder = Callable[[DataFrame, Batch, Collection[str]], tuple[AlertKind, DataFrame]]
+
+
+def _traversal_finder(inputs: Inputs, output: str) -> _Finder:
+    return lambda logs, batch, days: (TRAVERSAL_ALERT, traversal_findings(logs))
+
+
+def _recon_finder(inputs: Inputs, output: str) -> _Finder:
+    windows = WindowStore(inputs.spark, f"{output}/recon")
+    sites, model = inputs.sites(), inputs.autoencoder()
+
+    def find(logs: DataFrame, batch: Batch, days: Collection[str]) -> tuple[AlertKind, DataFrame]:
+        windows.merge(logs, batch)
+        flagged = with_anomaly_flag(sites.keep(windows.read(days)), model).where("is_anomaly")
+        return RECON_ALERT, flagged.select(*WINDOW_KEY, "anomaly_score")
+
+    return find
+
+
+def _vps_finder(inputs: Inputs, output: str) -> _Finder:
+    visits = VisitStore(inputs.spark, f"{output}/visits")
+    sites, hosting = inputs.sites_and_hosting()
+
+    def find(logs: DataFrame, batch: Batch, days: Collection[str]) -> tuple[AlertKind, DataFrame]:
+        visits.merge(logs, sites, hosting)
+        return VPS_ALERT, visits.read(days).where("is_vps").drop("is_vps")
+
+    return find
+
+
+_FINDERS = {"traversal": _traversal_finder, "recon": _recon_finder, "vps": _vps_finder}
+
+
+def queue_alerts(
+    inputs: Inputs,
+    output: str,
+    cuts: Sequence[datetime],
+    detectors: Sequence[str] = tuple(DETECTORS),
+) -> JobResult:
+    """Put the new findings of several detectors into an outbox, batch by batch of arrived logs.
+
+    A batch holds the logs that arrived before one of the rising `cuts`, and after the cut before.
+    Finished batches are skipped, so a later run names the same cuts and then further ones. An
+    alert is never repeated, revised or withdrawn. The rows are the records of all stored payloads.
+    """
+    check_detector_names(detectors)
+    spark, outbox = inputs.spark, Outbox(inputs.spark, output)
+    finders = side_by_side(spark, *(partial(_FINDERS[d], inputs, output) for d in set(detectors)))
+    *batches, _ = arrival_batches(inputs.logs(), "ingested_at", cuts)
+    for logs, batch in batches:
+        if not outbox.has_applied(batch):
+            days = logs.select(F.expr("collect_set(string(log_date))")).first()[0]
+            steps = (partial(find, logs, batch, days) for find in finders)
+            outbox.add_findings(side_by_side(spark, *steps), batch)
+    records = alert_records(outbox.payloads(), "payload_id", "window_start", "batch_no")
+    return JobResult(records, {"undelivered": outbox.pending().count()})
 
 
 def send_traversal_alerts(
-    inputs: Inputs, output: str, webhook: Webhook, days: Collection[str] | None = None
+    inputs: Inputs,
+    output: str,
+    webhook: Webhook,
+    days: Collection[str] | None = None,
+    connections: int = CONNECTIONS,
 ) -> JobResult:
     """Pack traversal findings into an outbox and post what is pending there.
 
-    The rows are the receipts. A rerun posts only payloads that are new, changed or were refused.
+    The rows are the receipts. A rerun posts only new findings, and the payloads that were refused.
     """
-    Outbox(inputs.spark, output).put(traversal_payloads(on_days(inputs.logs(), days)))
-    return deliver_pending_alerts(inputs.spark, output, webhook)
+    findings = traversal_findings(on_days(inputs.logs(), days))
+    Outbox(inputs.spark, output).add_findings([(TRAVERSAL_ALERT, findings)])
+    return deliver_pending_alerts(inputs.spark, output, webhook, connections)
 
 
-def deliver_pending_alerts(spark: SparkSession, output: str, webhook: Webhook) -> JobResult:
+def deliver_pending_alerts(
+    spark: SparkSession, output: str, webhook: Webhook, connections: int = CONNECTIONS
+) -> JobResult:
     """Post what is pending in an outbox, such as the one that the alert stream fills."""
     outbox = Outbox(spark, output)
-    outbox.deliver(webhook)
+    outbox.deliver(webhook, connections)
     return JobResult(outbox.receipts(), {"undelivered": outbox.pending().count()})

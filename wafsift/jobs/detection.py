@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wafsift.concurrency import side_by_side
 from wafsift.detectors import detect_recon, detect_traversal, detect_vps
 from wafsift.functions.time import as_utc, file_label, last_closed_window, time_literal, time_text
-from wafsift.inputs import Inputs
+from wafsift.inputs import InputError, Inputs
 from wafsift.jobs import JobResult
 from wafsift.operators.anomalies import describe_highest_scores
 from wafsift.operators.behavior import WINDOW_INPUTS
@@ -82,7 +82,14 @@ DETECTORS = {
 }
 
 
-def _check_inputs(inputs: Inputs, detectors: Sequence[Detector]) -> None:
+def check_detector_names(names: Sequence[str]) -> None:
+    """Raise `InputError` unless `names` are one or more of `DETECTORS`."""
+    if not names or not set(names) <= set(DETECTORS):
+        raise InputError(f"choose detectors among {', '.join(DETECTORS)}, not {list(names)}")
+
+
+def check_inputs(inputs: Inputs, detectors: Sequence[Detector]) -> None:
+    """Raise `InputError` unless all that the detectors read is there."""
     needed = {table: None for detector in detectors for table in detector.other_tables}
     if detectors:
         needed["waf_logs"] = {"log_id", "ts"}.union(*(d.log_columns for d in detectors))
@@ -99,14 +106,13 @@ def run_detectors(
     does not stop the others, but fails the run. The result has one row per detector, counted from
     its stored output.
     """
-    if not detectors or not set(detectors) <= set(DETECTORS):
-        raise ValueError(f"choose detectors among {', '.join(DETECTORS)}, not {list(detectors)}")
+    check_detector_names(detectors)
     quarter, _ = last_closed_window(time_literal(as_of), F.lit(RUN_LABEL_MINUTES))
     label = inputs.spark.range(1).select(file_label(quarter)).collect()[0][0]
     outputs = {name: Table(inputs.spark, f"{output}/{name}_{label}") for name in detectors}
     unfinished = [name for name, table in outputs.items() if not table.has_applied(_run_for(as_of))]
 
-    _check_inputs(inputs, [DETECTORS[name] for name in unfinished])
+    check_inputs(inputs, [DETECTORS[name] for name in unfinished])
     runs = (partial(DETECTORS[name].run, inputs, as_of, outputs[name].root) for name in unfinished)
     side_by_side(inputs.spark, *runs)
 

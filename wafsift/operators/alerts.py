@@ -2,65 +2,102 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wafsift.functions.predicates import has_time, is_rule_hit
 from wafsift.functions.time import floor_time
-from wafsift.operators.behavior import WINDOW_MINUTES
+from wafsift.operators.behavior import WINDOW_KEY, WINDOW_MINUTES
 from wafsift.operators.ordering import with_running_total
 
 RECORDS_PER_PAYLOAD = 1000
-TRAVERSAL_ANOMALY = "directory_traversal"
 TRAVERSAL_COLUMNS = ("log_id", "ts", "client_ip", "host_name", "url_path")
 
-_TRAVERSAL_RECORD = """
-    struct<log_id: bigint, timestamp: timestamp_ntz,
-           client_ip: string, host_name: string, url_path: string>"""
+# The fields that the records of any kind of alert can have.
+_RECORD = """
+    struct<log_id: bigint, timestamp: timestamp_ntz, client_ip: string, host_name: string,
+           url_path: string, anomaly_score: double, user_id: string, vps_provider: string>"""
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS"}
 
 
-def pack_payloads(findings: DataFrame, anomaly: str, size: int = RECORDS_PER_PAYLOAD) -> DataFrame:
+@dataclass(frozen=True)
+class AlertKind:
+    """What a receiver is told that findings are, their time, and the columns that identify one."""
+
+    anomaly: str
+    time: str
+    identity: Sequence[str]
+
+    def finding_id(self) -> Column:
+        """The identity of a finding as one text, unique across kinds."""
+        return F.to_json(F.struct(F.lit(self.anomaly), *self.identity), _JSON_OPTIONS)
+
+
+TRAVERSAL_ALERT = AlertKind("directory_traversal", "ts", ["log_id"])
+RECON_ALERT = AlertKind("reconnaissance", "window_start", WINDOW_KEY)
+VPS_ALERT = AlertKind("vps", "window_start", ["client_ip", "window_start"])
+
+
+def pack_payloads(
+    findings: DataFrame, kind: AlertKind, size: int = RECORDS_PER_PAYLOAD
+) -> DataFrame:
     """One row for each five-minute `window_start` and chunk of at most `size` findings.
 
-    `payload` is `{"anomaly": ..., "data": [records]}`, in order of `ts` and `log_id`. A record
-    holds all columns of its finding, nulls included, with `ts` as `timestamp` in UTC to the
-    millisecond. `payload_id` is a digest of the payload, so equal content has one id.
+    `payload` is `{"anomaly": ..., "data": [records]}`, in order of time and identity. A record
+    holds all columns of its finding, nulls included, with `ts` as `timestamp` and times in UTC to
+    the millisecond. `payload_id` is a digest of the payload, so equal content has one id.
     """
     record = F.struct(
         *(F.col(name).alias("timestamp" if name == "ts" else name) for name in findings.columns)
     )
-    windowed = findings.withColumn("window_start", floor_time(F.col("ts"), WINDOW_MINUTES))
-    numbered = with_running_total(windowed, ["window_start"], ["ts", "log_id"], F.lit(1), "_number")
-    entries = F.sort_array(F.collect_list(F.struct("_number", record.alias("record"))))
+    windowed = findings.withColumn("_window", floor_time(F.col(kind.time), WINDOW_MINUTES))
+    order = [kind.time, *kind.identity]
+    numbered = with_running_total(windowed, ["_window"], order, F.lit(1), "_number")
+    entry = F.struct("_number", record.alias("record"), kind.finding_id().alias("id"))
     chunk_no = F.expr(f"int((_number - 1) div {size}) AS chunk_no")
-    chunks = numbered.groupBy("window_start", chunk_no).agg(entries["record"].alias("data"))
-    body = F.struct(F.lit(anomaly).alias("anomaly"), "data")
+    chunks = numbered.groupBy("_window", chunk_no).agg(
+        F.sort_array(F.collect_list(entry)).alias("entries")
+    )
+    body = F.struct(F.lit(kind.anomaly).alias("anomaly"), F.col("entries.record").alias("data"))
+    log_ids = "entries.record.log_id" if "log_id" in findings.columns else "array(bigint(NULL))"
     payloads = chunks.select(
-        "window_start",
+        F.col("_window").alias("window_start"),
         "chunk_no",
-        F.expr("bigint(size(data)) AS n_records"),
-        F.expr("element_at(data, 1).log_id AS first_log_id"),
-        F.expr("element_at(data, -1).log_id AS last_log_id"),
+        F.expr("bigint(size(entries)) AS n_records"),
+        F.expr(f"element_at({log_ids}, 1) AS first_log_id"),
+        F.expr(f"element_at({log_ids}, -1) AS last_log_id"),
         F.to_json(body, _JSON_OPTIONS).alias("payload"),
+        F.col("entries.id").alias("finding_ids"),
     )
     return payloads.selectExpr(
         "*", "sha2(payload, 256) AS payload_id", "date(window_start) AS log_date"
     )
 
 
+def traversal_findings(logs: DataFrame) -> DataFrame:
+    """The logs that have a time and hold a traversal signature."""
+    return logs.where(has_time() & is_rule_hit()).select(*TRAVERSAL_COLUMNS)
+
+
 def traversal_payloads(logs: DataFrame, size: int = RECORDS_PER_PAYLOAD) -> DataFrame:
-    """Payloads for all logs that have a time and hold a traversal signature."""
-    findings = logs.where(has_time() & is_rule_hit()).select(*TRAVERSAL_COLUMNS)
-    return pack_payloads(findings, TRAVERSAL_ANOMALY, size)
+    """Payloads for all `traversal_findings`."""
+    return pack_payloads(traversal_findings(logs), TRAVERSAL_ALERT, size)
 
 
-def traversal_records(payloads: DataFrame) -> DataFrame:
-    """The findings inside traversal payloads, as a receiver would read them."""
-    parsed = F.from_json("payload", f"anomaly string, data array<{_TRAVERSAL_RECORD}>")
+def alert_records(payloads: DataFrame, *kept: str) -> DataFrame:
+    """The findings inside payloads as a receiver would read them, beside the columns `kept`."""
+    parsed = F.from_json("payload", f"anomaly string, data array<{_RECORD}>")
     return (
-        payloads.select("payload_id", parsed.alias("parsed"))
-        .select("payload_id", "parsed.anomaly", F.inline("parsed.data"))
+        payloads.select(*kept, parsed.alias("parsed"))
+        .select(*kept, "parsed.anomaly", F.inline("parsed.data"))
         .withColumnRenamed("timestamp", "ts")
-        .selectExpr("log_id", "* EXCEPT (log_id)")
     )
+
+
+def traversal_records(payloads: DataFrame) -> DataFrame:
+    """The findings inside traversal payloads, each with its `payload_id`."""
+    records = alert_records(payloads, "payload_id")
+    return records.select("log_id", "payload_id", "anomaly", *TRAVERSAL_COLUMNS[1:])

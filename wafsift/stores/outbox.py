@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from wafsift.concurrency import side_by_side
+from wafsift.operators.alerts import AlertKind, pack_payloads
 from wafsift.operators.upsert import upsert
 from wafsift.sources.tables import Batch, Table
 from wafsift.sources.webhook import Webhook
+from wafsift.sources.workspace import materialize_measured
+
+CONNECTIONS = 8
+PAYLOADS_PER_STEP = 10_000
 
 _ACCEPTED = "status_code BETWEEN 200 AND 299"
 _RECEIPT = pa.struct(
@@ -39,6 +47,31 @@ class Outbox:
         """Store the payloads of one batch of a stream; a replayed batch is ignored."""
         self._payloads.append(payloads, batch)
 
+    def has_applied(self, batch: Batch) -> bool:
+        """Whether the payloads of `batch` are stored."""
+        return self._payloads.has_applied(batch)
+
+    def add_findings(
+        self, findings: Sequence[tuple[AlertKind, DataFrame]], batch: Batch | None = None
+    ) -> None:
+        """Pack the findings that no stored payload holds, and store them in one step.
+
+        Stored payloads never change, so a late finding gets a payload of its own and shifts no
+        other. `chunk_no` counts within this call, and `batch_no` is the number of `batch`.
+        """
+        steps = (partial(self._pack_new, *of_kind) for of_kind in findings)
+        payloads = reduce(DataFrame.unionByName, side_by_side(self._payloads.spark, *steps))
+        number = F.lit(batch.number if batch else None).cast("int")
+        self._payloads.append(payloads.withColumn("batch_no", number), batch)
+
+    def _pack_new(self, kind: AlertKind, findings: DataFrame) -> DataFrame:
+        if self._payloads.exists():
+            days = F.expr(f"collect_set(string(date({kind.time})))")
+            findings, found = materialize_measured(findings, days=days)
+            known = self._payloads.read(found["days"]).selectExpr("explode(finding_ids) AS _known")
+            findings = findings.join(known, kind.finding_id() == F.col("_known"), "left_anti")
+        return pack_payloads(findings, kind)
+
     def payloads(self) -> DataFrame:
         """All stored payloads."""
         return self._payloads.read()
@@ -53,9 +86,15 @@ class Outbox:
             return self.payloads()
         return self.payloads().join(self.receipts().where(_ACCEPTED), "payload_id", "left_anti")
 
-    def deliver(self, webhook: Webhook, connections: int = 8) -> None:
+    def deliver(
+        self,
+        webhook: Webhook,
+        connections: int = CONNECTIONS,
+        payloads_per_step: int = PAYLOADS_PER_STEP,
+    ) -> None:
         """Post the pending payloads from `connections` tasks and record the answers.
 
+        Receipts are stored after about every `payloads_per_step`, and a restart skips those steps.
         Delivery is at least once: a task that is lost posts its payloads again. The receiver can
         tell repeats by their idempotency key, which is the `payload_id`.
         """
@@ -68,8 +107,13 @@ class Outbox:
                 yield answered.append_column("receipt", pa.array(receipts, _RECEIPT))
 
         described = ["payload_id", "window_start", "chunk_no", "n_records"]
-        pending = self.pending().repartition(connections, "payload_id")
-        pending = pending.select(*described, "payload")
+        pending, size = materialize_measured(
+            self.pending().select(*described, "payload"), payloads=F.count("*")
+        )
         receipt = F.lit(None).cast(from_arrow_type(_RECEIPT))
         schema = pending.drop("payload").withColumn("receipt", receipt).schema
-        self._receipts.append(pending.mapInArrow(post, schema).select(*described, "receipt.*"))
+        steps = max(math.ceil(size["payloads"] / payloads_per_step), 1)
+        for step in range(steps):
+            due = pending.where(F.pmod(F.xxhash64("payload_id"), steps) == step)
+            answered = due.repartition(connections, "payload_id").mapInArrow(post, schema)
+            self._receipts.append(answered.select(*described, "receipt.*"))
