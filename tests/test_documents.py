@@ -93,3 +93,13 @@ def test_fields_are_taken_only_with_their_own_json_type(spark):
     found = parsed(spark, [json.dumps(document) for document, _, _ in cases])
     for row, (document, column, expected) in zip(found, cases):
         assert row[column] == expected, document
+
+
+def test_documents_beyond_the_limits_of_the_parser_are_quarantined(spark):
+    def bodies(depth, digits, key_length):
+        nested, number, key = "[" * depth + "]" * depth, "1" * digits, "k" * key_length
+        extras = [f'"a": {nested}', f'"a": {number}', f'"{key}": 1']
+        return [f"{{{STAMP}, {extra}}}" for extra in extras]
+
+    found = parsed(spark, bodies(990, 1000, 50_000) + bodies(1001, 1001, 50_001))
+    assert [row.reason for row in found] == [None] * 3 + ["bad_json"] * 3

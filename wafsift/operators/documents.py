@@ -16,6 +16,7 @@ from wafsift.functions.json_values import (
     parse_document,
     within_calendar,
 )
+from wafsift.session import DUPLICATE_JSON_KEYS
 from wafsift.sources.schemas import LOG_FIELDS, NUMERIC_LOG_FIELDS
 
 _TIMESTAMP = "@timestamp"
@@ -57,10 +58,12 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     The reasons, in the order in which they are tested, are `empty_body`, `bad_json`, `not_object`,
     `no_timestamp` and `bad_timestamp`. An odd value in any other field only makes that field null.
 
-    JSON allows an object to repeat a key, and Spark has no per-call switch for that, so this turns
-    on `spark.sql.variant.allowDuplicateKeys` for the session.
+    The parser gives up, with `bad_json`, on nesting deeper than 1,000, numbers of over 1,000 digits
+    and keys of over 50,000 characters. Repeated keys need `DUPLICATE_JSON_KEYS`, which the
+    library's sessions have; another session gets it here unless it has chosen for itself.
     """
-    deliveries.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    settings = deliveries.sparkSession.conf
+    settings.set(DUPLICATE_JSON_KEYS, settings.get(DUPLICATE_JSON_KEYS, "true"))
     body, document = F.col("body"), F.col("_document")
     ts = F.coalesce(iso_time(F.col("_iso")), epoch_millis_time(json_integer(document, _TIMESTAMP)))
     reason = (

@@ -12,6 +12,9 @@ SEED = 42
 BROADCAST_BYTES = "spark.wafsift.broadcastBytes"
 ROWS_PER_TASK = "spark.wafsift.rowsPerTask"
 
+# JSON allows an object to repeat a key, and Spark has no per-call switch for that.
+DUPLICATE_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -19,6 +22,7 @@ _DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    DUPLICATE_JSON_KEYS: "true",
 }
 
 
