@@ -9,8 +9,8 @@ from wafsift.operators.behavior import (
     PRECISION_LIMITS,
     WINDOW_KEY,
     behavior_windows,
-    reading_windows,
 )
+from wafsift.operators.readings import reading_windows
 
 
 def test_metrics_of_a_window_with_odd_logs(spark):

@@ -6,9 +6,11 @@ from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import NOON, add_file, at, delivery, log, stump, tuples
+from tests.comparing import assert_same_rows, stated_by_sql
 from wafsift import cli
 from wafsift.inputs import InputError
 from wafsift.jobs.backfill import backfill_recon, backfill_vps
@@ -16,6 +18,7 @@ from wafsift.jobs.detection import run_detectors, run_vps_detection
 from wafsift.models.versions import ModelError
 from wafsift.plans.catalog import QUERIES
 from wafsift.sources.tables import Table
+from wafsift.stores import findings
 
 YESTERDAY = datetime(2025, 6, 11, 0, 1)
 
@@ -179,6 +182,85 @@ def test_ingested_files_can_be_queried_as_logs(tmp_path, run):
     assert written.read_text() == "log_id,url_path,dir_trav_prediction\n7,/../,1\n"
 
 
+def test_a_job_query_runs_for_the_time_it_is_given(world, tmp_path, run):
+    add_file(tmp_path, "waf_logs", [log(1, YESTERDAY, client_ip="earlier"), log(2)])
+    options = ("--data", tmp_path, "--as-of", YESTERDAY.isoformat())
+    shown = run("query", "vps_detection_job", *options)
+    assert "earlier" in shown and "10.0.0.1" not in shown
+    assert "takes no --as-of" in run("query", "url_features", *options, status=1)
+
+
+@pytest.mark.parametrize(
+    "options",
+    ["--end 20250101", "--percentile 101", "--forest-threshold 2", "--percentile 9 --threshold 1"],
+)
+def test_an_investigation_refuses_impossible_settings(world, tmp_path, run, options):
+    places = ("--data", tmp_path, "--output", tmp_path / "out")
+    run("investigate", *places, "--start", NOON, "--end", NOON, *options.split(), status=1)
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_saved_series_model_scores_batches_and_streams_alike(spark, small_data, tmp_path, run):
+    model, scores, live = tmp_path / "models", tmp_path / "scores", tmp_path / "live"
+    options = ("--data", small_data, "--output")
+    assert "no model" in run("score-series", *options, scores, "--model", model, status=1)
+    assert "no readings" in run("train-series", *options, model, "--as-of", "2000-01-01", status=1)
+    hours = QUERIES["series_model_job"](spark, small_data, str(tmp_path)).toPandas()
+    seen, gaps = hours[hours.phase == "train"], hours.filter(like="scaled_").to_numpy()
+    gaps = gaps - hours.filter(like="reconstructed_").to_numpy()
+    assert hours.anomaly_score.tolist() == pytest.approx((gaps**2).mean(axis=1))
+    assert hours.threshold.unique() == pytest.approx([seen.anomaly_score.quantile(0.99)])
+    assert (seen.scaled_value_max.min(), seen.scaled_value_max.max()) == (0, 1)
+
+    custom = ("--model", model, "--threshold", 0.01)
+    run("score-series", *options, scores, *custom)
+    events = pq.read_table(f"{small_data}/events.parquet")
+    for part in (events[1::2], events[::2]):
+        add_file(tmp_path, "events", part)
+        run("stream", "series", "--data", tmp_path, "--output", live, *custom)
+    streamed = Table(spark, f"{live}/windows").read().drop("log_date", "time_slot")
+    assert_same_rows(streamed, Table(spark, str(scores)).read().select(streamed.columns))
+    assert tuples(streamed.select("threshold").distinct()) == [(0.01,)]
+
+
+def test_a_model_of_other_metrics_is_refused(inputs, small_data, tmp_path, run):
+    Table(inputs.spark, str(tmp_path)).append(inputs.table("autoencoder_models"))
+    options = ("--data", small_data, "--model", tmp_path, "--output", tmp_path / "out")
+    assert "n_readings" in run("score-series", *options, status=1)
+
+
+def test_a_correction_withdraws_its_finding_even_after_a_stop(spark, world, tmp_path, monkeypatch):
+    add_file(tmp_path, "waf_logs", [log(1, YESTERDAY, url_path="/../"), log(2), log(3, at(5))])
+    store = findings.FindingStore(world, f"{tmp_path}/out")
+    store.import_logs(world.logs())
+    assert tuples(store.read().where("rule_hits = 1"), "total_requests") == [(1,)]
+
+    def stop(*_):
+        raise InterruptedError
+
+    add_file(tmp_path, "log_deliveries", [delivery(1, 1, NOON, NOON, "/%2e"), (2, 3, NOON, "{")])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(findings, "rewrite_keys", stop)
+        store.ingest(world.table("log_deliveries"))
+    rows = QUERIES["ingest_to_findings_job"](spark, world, f"{tmp_path}/out", cuts=[])
+    assert tuples(rows, "window_start", "total_requests", "rule_hits", "forest_hits", "is_vps") == [
+        (NOON, 2, 0, 1, True), (at(5), 1, 0, 0, True)
+    ]
+
+
+def test_compaction_changes_files_but_no_log(spark, tmp_path, run):
+    deliveries = [delivery(n, n % 3, at(days=n // 2), at(n), f"/{n}") for n in range(4)]
+    add_file(tmp_path, "log_deliveries", [*deliveries, delivery(9, 9, NOON, YESTERDAY, None)])
+    assert tuples(QUERIES["log_compaction_job"](spark, str(tmp_path), f"{tmp_path}/out")) == [
+        (YESTERDAY.date(), 1, 1, 0, YESTERDAY, YESTERDAY, 9, 1, 1),
+        (NOON.date(), 3, 1, 3, at(1), at(3), 3, 2, 1),
+    ]
+    expected = stated_by_sql("typed_logs", tmp_path)
+    stored = Table(spark, f"{tmp_path}/out/logs")
+    assert_same_rows(stored.read().select(expected.column_names), expected)
+    assert json.loads(run("compact", "--root", stored.root))["compacted_days"] == []
+
+
 def test_every_query_is_listed_with_its_purpose(run):
     lines = run("queries").splitlines()
     assert [line.split()[0] for line in lines] == list(QUERIES)

@@ -12,9 +12,11 @@ from datetime import datetime, timezone
 
 from wafsift.inputs import InputError, Inputs
 from wafsift.jobs import JobResult, autoencoder_training, backfill, detection, forest_training
-from wafsift.jobs.alerts import deliver_pending_alerts, send_traversal_alerts
+from wafsift.jobs.alerts import deliver_pending_alerts, queue_alerts, send_traversal_alerts
 from wafsift.jobs.forest_backtest import backtest_daily_training
-from wafsift.jobs.ingest import ingest_files
+from wafsift.jobs.ingest import compact_table, ingest_files, ingest_to_findings
+from wafsift.jobs.investigation import investigate
+from wafsift.jobs.series import score_series, train_series_model
 from wafsift.models.versions import ModelError
 from wafsift.plans.catalog import QUERIES
 from wafsift.session import build_session
@@ -22,19 +24,23 @@ from wafsift.sources.csv import write_csv
 from wafsift.sources.schemas import SCHEMAS
 from wafsift.sources.webhook import Webhook
 from wafsift.streaming import detection as live_detection
-from wafsift.streaming import ingest, refresh, windows
+from wafsift.streaming import ingest, refresh, series, windows
 
 WEBHOOK_SECRET_VARIABLE = "WAFSIFT_WEBHOOK_SECRET"
 
 JOBS: dict[str, Callable[..., JobResult]] = {
     "ingest": ingest_files,
+    "ingest-and-detect": ingest_to_findings,
+    "compact": compact_table,
     "detect": detection.run_detectors,
+    "investigate": investigate,
     "detect-traversal": detection.run_traversal_detection,
     "detect-recon": detection.run_recon_detection,
     "detect-vps": detection.run_vps_detection,
     "backfill-recon": backfill.backfill_recon,
     "backfill-vps": backfill.backfill_vps,
     "alert": send_traversal_alerts,
+    "queue-alerts": queue_alerts,
     "deliver": deliver_pending_alerts,
     "export-labels": forest_training.export_labelled_logs,
     "train-traversal": forest_training.train_traversal_classifier,
@@ -45,6 +51,8 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "tune-autoencoder": autoencoder_training.search_autoencoder_parameters,
     "train-baseline": autoencoder_training.train_normal_baseline,
     "warm-start": autoencoder_training.warm_start_autoencoder,
+    "train-series": train_series_model,
+    "score-series": score_series,
 }
 
 STREAMS = {
@@ -57,6 +65,7 @@ STREAMS = {
     "closed-windows": windows.start_closed_windows,
     "recon": windows.start_anomaly_scoring,
     "refreshing": refresh.start_refreshing_detection,
+    "series": series.start_series_detection,
 }
 
 
@@ -81,16 +90,26 @@ def _webhook(url: str) -> Webhook:
 
 # A job has the option for each of these parameters that its function takes.
 _JOB_OPTIONS = {
-    "source": {"required": True, "help": "folder of deliveries as JSON lines"},
-    "output": {"required": True, "help": "folder for everything that the job writes"},
+    "source": {"help": "folder of deliveries as JSON lines"},
+    "output": {"help": "folder for everything that the job writes"},
     "as_of": {"type": datetime.fromisoformat, "help": "time to run for, in UTC (default: now)"},
+    "start": {"type": datetime.fromisoformat, "help": "first time, in UTC"},
+    "end": {"type": datetime.fromisoformat, "help": "last time, in UTC"},
+    "cuts": {"type": datetime.fromisoformat, "nargs": "+", "help": "times at which batches end"},
+    "root": {"help": "folder of a stored table"},
+    "model": {"help": "folder that train-series wrote"},
+    "forest_threshold": {"type": float, "help": "probability above which a log is an attack"},
+    "percentile": {"type": float, "help": "flag scores above this percentile (default: 99)"},
+    "threshold": {"type": float, "help": "flag anomaly scores above this value"},
+    "bins": {"type": int, "help": "bins per feature of a forest, up to 256"},
+    "shard_rows": {"type": int, "help": "rows that one training task takes"},
+    "connections": {"type": int, "help": "number of tasks that post at once"},
     "days": {"nargs": "+", "metavar": "YYYY-MM-DD", "help": "days to process (default: all)"},
     "detectors": {"nargs": "+", "choices": list(detection.DETECTORS), "help": "default: all"},
     "trials": {"type": int, "help": "number of parameter sets to try"},
     "epochs": {"type": int, "help": "number of passes over the rows"},
     "webhook": {
         "type": _webhook,
-        "required": True,
         "metavar": "URL",
         "help": f"where to post; payloads are signed with ${WEBHOOK_SECRET_VARIABLE}",
     },
@@ -120,17 +139,25 @@ def _parser() -> argparse.ArgumentParser:
         parameters = inspect.signature(job).parameters
         options = command(name, _purpose(job), "inputs" in parameters)
         for parameter in filter(_JOB_OPTIONS.__contains__, parameters):
-            options.add_argument(f"--{parameter.replace('_', '-')}", **_JOB_OPTIONS[parameter])
+            is_needed = parameters[parameter].default is inspect.Parameter.empty
+            options.add_argument(
+                f"--{parameter.replace('_', '-')}",
+                required=is_needed and parameter != "as_of",
+                **_JOB_OPTIONS[parameter],
+            )
 
     stream = command("stream", "Follow the input as a stream.")
     stream.add_argument("name", choices=list(STREAMS))
-    stream.add_argument("--output", **_JOB_OPTIONS["output"])
+    stream.add_argument("--output", required=True, **_JOB_OPTIONS["output"])
+    stream.add_argument("--model", **_JOB_OPTIONS["model"])
+    stream.add_argument("--threshold", **_JOB_OPTIONS["threshold"])
     stream.add_argument("--interval", help='such as "1 minute" (default: stop once caught up)')
     stream.add_argument("--batch-bytes", type=int, help="input to take into one batch at most")
 
     query = command("query", "Show or write the result of a ready-made query.")
     query.add_argument("name", choices=list(QUERIES), metavar="NAME")
     query.add_argument("--output", help="new folder for the rows (default: show the first ones)")
+    query.add_argument("--as-of", type=datetime.fromisoformat, help="time to run a job's query for")
     query.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     commands.add_parser("queries", help="List the ready-made queries.")
     return parser
@@ -154,14 +181,30 @@ def _run_job(options: argparse.Namespace) -> None:
     print(json.dumps(result.summary, indent=2, default=str))
 
 
+def _own_options(function: Callable, options: argparse.Namespace, *names: str) -> dict:
+    """Those of the named options that were given. `function` must take them, and need no other."""
+    parameters = inspect.signature(function).parameters
+    given = {name: value for name in names if (value := getattr(options, name)) is not None}
+    for name in names:
+        flag = f"--{name.replace('_', '-')}"
+        if name not in parameters:
+            if name in given:
+                raise InputError(f"{options.name} takes no {flag}")
+        elif name not in given and parameters[name].default is inspect.Parameter.empty:
+            raise InputError(f"{options.name} needs {flag}")
+    return given
+
+
 def _run_stream(options: argparse.Namespace) -> None:
     limit = {"maxBytesPerTrigger": str(options.batch_bytes)} if options.batch_bytes else {}
-    STREAMS[options.name](_inputs(options, **limit), options.output, options.interval).wait()
+    start = STREAMS[options.name]
+    own = _own_options(start, options, "model", "threshold")
+    start(_inputs(options, **limit), options.output, options.interval, **own).wait()
 
 
 def _run_query(options: argparse.Namespace) -> None:
-    inputs = _inputs(options)
-    rows = QUERIES[options.name](inputs.spark, inputs)
+    inputs, query = _inputs(options), QUERIES[options.name]
+    rows = query(inputs.spark, inputs, **_own_options(query, options, "as_of"))
     if options.output is None:
         rows.show(truncate=60)
     elif options.format == "csv":

@@ -1,12 +1,19 @@
-"""Loading raw log documents into the typed log table."""
+"""Loading raw log documents into the typed log table, and keeping that table in shape."""
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+from datetime import datetime
+
 from pyspark.sql import SparkSession
 
+from wafsift.inputs import InputError, Inputs
 from wafsift.jobs import JobResult
+from wafsift.operators.time_ranges import arrival_batches
 from wafsift.sources.readers import read_table
 from wafsift.sources.schemas import SCHEMAS
+from wafsift.sources.tables import Table
+from wafsift.stores.findings import FindingStore
 from wafsift.stores.logs import LogStore
 
 
@@ -32,3 +39,34 @@ def ingest_files(
     )
     summary = {"accepted": accepted, "replaced": accepted - logs, "rejected": rejected}
     return JobResult(store.documents(), summary)
+
+
+def ingest_to_findings(inputs: Inputs, output: str, cuts: Sequence[datetime] = ()) -> JobResult:
+    """Carry raw documents through the log table to all detectors, revising corrected findings.
+
+    The table starts as `waf_logs`, and `log_deliveries` is merged in batches, cut by time of
+    receipt. Batches may come again or in any order. `output` is the root of a `FindingStore`.
+    """
+    store = FindingStore(inputs, output)
+    store.import_logs(inputs.logs())
+    for deliveries, _ in arrival_batches(inputs.table("log_deliveries"), "received_at", cuts):
+        store.ingest(deliveries)
+    return JobResult(store.read(), {"rejected": store.logs.quarantine.read().count()})
+
+
+def compact_table(spark: SparkSession, root: str, days: Collection[str] | None = None) -> JobResult:
+    """Combine a stored table's small files and drop its replaced rows, leaving compact days alone.
+
+    No other job may write to the table meanwhile. Nothing is deleted, since readers may still use
+    the old files; the summary lists the folders that can be cleared once they are done.
+    """
+    table = Table(spark, root)
+    if not table.exists():
+        raise InputError(f"no stored table at {root}")
+    summary = {
+        "files_before": table.file_counts(),
+        "compacted_days": table.compact(days),
+        "files_after": table.file_counts(),
+        "unused_folders": table.unused_folders(),
+    }
+    return JobResult(table.read(), summary)

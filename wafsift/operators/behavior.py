@@ -126,17 +126,3 @@ def metrics_from_totals(counted: str = "true") -> list[Column]:
         f"{total('n_logs')} AS total_requests",
     ]
     return [F.expr(metric) for metric in means + counts]
-
-
-def reading_windows(events: DataFrame, minutes: int = 60) -> DataFrame:
-    """Five metrics for each `event_type` and window of a series of sensor-like readings."""
-    usable = events.where(
-        "ts IS NOT NULL AND event_type IS NOT NULL AND abs(value) < double('inf')"
-    )
-    return usable.groupBy("event_type", floor_time(F.col("ts"), minutes).alias("window_start")).agg(
-        F.count("*").alias("n_readings"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.avg("value").alias("value_mean"),
-        F.min("value").alias("value_min"),
-        F.max("value").alias("value_max"),
-    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wafsift.operators.lookup import with_group_values
 from wafsift.operators.ordering import largest_group, with_running_total
 from wafsift.session import rows_per_task
-from wafsift.sources.workspace import materialize
+from wafsift.sources.workspace import materialize, materialize_measured
 
 # Scores above this percentile raise an alert.
 ALERT_PERCENTILE = 0.99
@@ -71,3 +71,20 @@ def flag_top_scores(
     thresholds = exact_percentile(scored, "anomaly_score", share, keys)
     flagged = F.col("anomaly_score") > F.col("threshold")
     return with_group_values(scored, thresholds, keys).withColumn("is_anomaly", flagged)
+
+
+def exact_percentiles(rows: DataFrame, value: str, percents: Sequence[int]) -> list[float | None]:
+    """Many whole-numbered percentiles at once, from one distributed sort; None without values."""
+    counts = rows.dropna(subset=value).groupBy(F.col(value).alias("_value")).count()
+    ranked = with_running_total(counts, [], ["_value"], F.col("count"), "_through")
+    ranked, found = materialize_measured(ranked, size=F.max("_through"))
+    if not found["size"]:
+        return [None] * len(percents)
+    places = [divmod((found["size"] - 1) * percent, 100) for percent in percents]
+    ranks = sorted({rank + step for rank, rest in places for step in (0, rest > 0)})
+    wanted = F.filter(
+        F.lit(ranks).cast("array<long>"),
+        lambda rank: rank.between(F.expr("_through - count"), F.expr("_through - 1")),
+    )
+    at = dict(ranked.select(F.explode(wanted), "_value").collect())
+    return [at[rank] + (at[rank + (rest > 0)] - at[rank]) * rest / 100 for rank, rest in places]

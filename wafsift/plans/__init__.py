@@ -19,3 +19,7 @@ DEFAULT_AS_OF = datetime(2025, 6, 12, 12)
 # Where the queries that replay a history batch by batch cut it, unless other times are given.
 DEFAULT_LOG_CUTS = (datetime(2025, 6, 3), datetime(2025, 6, 11, 0, 3))
 DEFAULT_DOWNLOAD_CUTS = (datetime(2025, 6, 7),)
+
+# The time range that is investigated, and where a time series' history ends, unless given.
+DEFAULT_RANGE = (datetime(2025, 6, 2, 9, 2, 30), datetime(2025, 6, 12, 11, 50))
+DEFAULT_SERIES_AS_OF = datetime(2024, 1, 21)

@@ -5,12 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wafsift.functions.time import time_literal
 from wafsift.inputs import Inputs
 from wafsift.jobs import autoencoder_training as jobs
-from wafsift.models.autoencoder_training import TrainingParameters
-from wafsift.operators.behavior import reading_windows
-from wafsift.plans import DEFAULT_AS_OF, Data
+from wafsift.jobs.series import SERIES_NETWORK, score_series, train_series_model
+from wafsift.operators.readings import READING_KEY, READING_METRICS, reading_windows
+from wafsift.plans import DEFAULT_AS_OF, DEFAULT_SERIES_AS_OF, Data
 from wafsift.sources.workspace import new_folder
 
 
@@ -51,5 +53,19 @@ def autoencoder_warm_start(spark: SparkSession, data: Data, output: str | None =
 def event_series_anomalies(spark: SparkSession, data: Data) -> DataFrame:
     """The same detector on another time series: unusual hours of each kind of event."""
     hours = reading_windows(Inputs.of(spark, data).table("events"))
-    keys = ["event_type", "window_start"]
-    return jobs.flag_unusual_rows(hours, keys, hours.drop(*keys).columns, TrainingParameters(ld=3))
+    return jobs.flag_unusual_rows(hours, READING_KEY, READING_METRICS, SERIES_NETWORK)
+
+
+def series_model_job(
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    as_of: datetime = DEFAULT_SERIES_AS_OF,
+) -> DataFrame:
+    """All hours of another time series, scored by a stored model of those before `as_of`."""
+    inputs, output = Inputs.of(spark, data), output or new_folder(spark, "series")
+    train_series_model(inputs, as_of, f"{output}/models")
+    scored = score_series(inputs, f"{output}/models", f"{output}/scores").rows
+    phase = F.when(F.col("window_start") < time_literal(as_of), "train").otherwise("new")
+    verdicts = scored.drop(*READING_KEY, *READING_METRICS).columns
+    return scored.select(*READING_KEY, phase.alias("phase"), *verdicts)

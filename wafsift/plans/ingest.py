@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wafsift.functions.predicates import known_client
 from wafsift.inputs import Inputs
+from wafsift.jobs.ingest import compact_table, ingest_to_findings
 from wafsift.operators.documents import holds_object, parse_deliveries
-from wafsift.plans import Data
+from wafsift.plans import DEFAULT_LOG_CUTS, Data
 from wafsift.sources.schemas import LOG_FIELDS, NUMERIC_LOG_FIELDS
-from wafsift.sources.workspace import new_folder
+from wafsift.sources.workspace import new_folder, small_frame
 from wafsift.stores.logs import LogStore, Quarantine
 
+_FILE_COUNTS = "log_date date, files_before bigint, files_after bigint"
+
 
 def normalize_log_documents(spark: SparkSession, data: Data) -> DataFrame:
     """The columns that the detectors read, from every delivery that holds a JSON object."""
@@ -37,6 +44,41 @@ def log_upsert(spark: SparkSession, data: Data, output: str | None = None) -> Da
     return store.with_actions().select(*columns)
 
 
+def ingest_to_findings_job(
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    cuts: Sequence[datetime] = DEFAULT_LOG_CUTS,
+) -> DataFrame:
+    """All detectors' findings per window, kept in step while new and corrected documents arrive."""
+    output = output or new_folder(spark, "findings")
+    return ingest_to_findings(Inputs.of(spark, data), output, cuts).rows
+
+
+def log_compaction_job(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Each day of a log table that was filled by daily merges and then compacted."""
+    deliveries = Inputs.of(spark, data).table("log_deliveries")
+    store, received = LogStore(spark, output or new_folder(spark, "logs")), "date(received_at)"
+    days = deliveries.selectExpr(f"sort_array(collect_set({received}))").first()[0]
+    for batch in [deliveries.where(f"{received} = '{day}'") for day in days] or [deliveries]:
+        store.ingest(batch)
+    logs, summary = compact_table(spark, store.table.root)
+    before, after = summary["files_before"], summary["files_after"]
+    counts = [(date.fromisoformat(day), before[day], after[day]) for day in after]
+    return (
+        logs.groupBy("log_date")
+        .agg(
+            F.count("*").alias("n_logs"),
+            F.count_distinct(known_client()).alias("n_clients"),
+            F.count_distinct("url_path").alias("n_paths"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.max("delivery_id").alias("last_delivery_id"),
+        )
+        .join(small_frame(spark, counts, _FILE_COUNTS), "log_date")
+    )
+
+
 def _is_empty(column: str) -> str:
     if column == "host_names":
         return "size(host_names) >= 0 AND coalesce(array_max(host_names), '') = ''"

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wafsift.concurrency import side_by_side
 from wafsift.detectors import with_traversal_verdicts
-from wafsift.functions.predicates import has_client, has_time, is_rule_hit
+from wafsift.functions.predicates import has_client, has_time, is_finding, is_rule_hit
 from wafsift.inputs import Inputs
-from wafsift.models.autoencoder import with_anomaly_flag
+from wafsift.jobs.alerts import queue_alerts
+from wafsift.models.autoencoder import with_anomaly_flag, with_anomaly_score
+from wafsift.models.forest_scoring import with_forest_scores
 from wafsift.operators.alerts import traversal_payloads
 from wafsift.operators.behavior import behavior_windows, per_host
-from wafsift.plans import Data
-from wafsift.sources.workspace import new_folder
+from wafsift.operators.evaluation import outcomes_by_threshold, with_precision_and_recall
+from wafsift.operators.percentiles import exact_percentiles
+from wafsift.operators.training_set import feature_counts, labelled_logs, with_url_features
+from wafsift.plans import DEFAULT_LOG_CUTS, Data
+from wafsift.sources.workspace import materialize, new_folder
 from wafsift.stores.outbox import Outbox
 
 
@@ -81,4 +89,50 @@ def alert_payloads(spark: SparkSession, data: Data, output: str | None = None) -
     """All traversal findings as JSON payloads of at most 1,000 records, stored in an outbox."""
     outbox = Outbox(spark, output or new_folder(spark, "outbox"))
     outbox.put(traversal_payloads(Inputs.of(spark, data).logs()))
-    return outbox.payloads().drop("payload_id", "log_date")
+    return outbox.payloads().drop("finding_ids", "payload_id", "log_date")
+
+
+def detector_alerts_job(
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    cuts: Sequence[datetime] = DEFAULT_LOG_CUTS,
+) -> DataFrame:
+    """Each finding of all three detectors, alerted once in the first batch that shows it."""
+    output = output or new_folder(spark, "alerts")
+    return queue_alerts(Inputs.of(spark, data), output, [*cuts, datetime.max]).rows.select(
+        "anomaly",
+        "log_id",
+        "client_ip",
+        "host_name",
+        "window_start",
+        "batch_no",
+        "url_path",
+        "anomaly_score",
+        "user_id",
+        "vps_provider",
+        "payload_id",
+    )
+
+
+def threshold_tradeoff(spark: SparkSession, data: Data) -> DataFrame:
+    """What each forest threshold and recon percentile would catch, miss and wrongly flag."""
+    inputs, settings = Inputs.of(spark, data), range(1, 100)
+
+    def by_forest() -> DataFrame:
+        counts = feature_counts(with_url_features(labelled_logs(inputs.logs())), "dir_trav")
+        scored = with_forest_scores(counts, inputs.forest())
+        items = scored.selectExpr("probability AS score", "dir_trav AS actual", "n_rows")
+        outcomes = outcomes_by_threshold(items, [setting / 100 for setting in settings])
+        return outcomes.selectExpr("'forest' AS detector", "*")
+
+    def by_recon() -> DataFrame:
+        actual = (F.count_if(is_finding()) > 0).cast("int").alias("actual")
+        windows = behavior_windows(inputs.logs(), inputs.sites(), also=[actual])
+        scored = with_anomaly_score(windows, inputs.autoencoder())
+        items = materialize(scored.selectExpr("anomaly_score AS score", "actual", "1 AS n_rows"))
+        outcomes = outcomes_by_threshold(items, exact_percentiles(items, "score", settings))
+        return outcomes.selectExpr("'recon' AS detector", "*")
+
+    forest, recon = side_by_side(spark, by_forest, by_recon)
+    return with_precision_and_recall(forest.union(recon))

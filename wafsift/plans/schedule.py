@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wafsift.inputs import Inputs
 from wafsift.jobs.detection import run_detectors
+from wafsift.jobs.investigation import investigate
 from wafsift.operators.runs import closed_window_traffic, count_logs_per_range, missed_by_polling
-from wafsift.plans import DEFAULT_AS_OF, Data
+from wafsift.plans import DEFAULT_AS_OF, DEFAULT_RANGE, Data
 from wafsift.sources.workspace import new_folder
 
 
@@ -22,6 +23,18 @@ def run_all_detectors(
     ).rows
 
 
+def ad_hoc_detection_job(
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    time_range: tuple[datetime, datetime] = DEFAULT_RANGE,
+) -> DataFrame:
+    """Every finding in a time range, with a stricter forest and the top five percent of windows."""
+    inputs, output = Inputs.of(spark, data), output or new_folder(spark, "investigation")
+    found = investigate(inputs, *time_range, output, forest_threshold=0.8, percentile=95)
+    return found.rows.drop("model_version", "settings")
+
+
 def run_time_ranges(spark: SparkSession, data: Data) -> DataFrame:
     """The time range that each run reads, and how many logs lie in it."""
     inputs = Inputs.of(spark, data)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wafsift.inputs import Inputs
-from wafsift.plans import Data
+from wafsift.jobs.series import train_series_model
+from wafsift.plans import DEFAULT_SERIES_AS_OF, Data
+from wafsift.sources.tables import Table
 from wafsift.sources.workspace import new_folder
-from wafsift.streaming import detection, ingest, refresh, windows
+from wafsift.streaming import detection, ingest, refresh, series, windows
 
 
 def _drain(start, spark: SparkSession, data: Data, output: str | None) -> DataFrame:
@@ -61,3 +65,17 @@ def stream_alerts(spark: SparkSession, data: Data, output: str | None = None) ->
 def stream_model_refresh(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Traversal and reconnaissance verdicts, each by the model that was newest for its batch."""
     return _drain(refresh.start_refreshing_detection, spark, data, output)
+
+
+def stream_series_detection(
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    as_of: datetime = DEFAULT_SERIES_AS_OF,
+) -> DataFrame:
+    """Each hour of a stream of readings, scored by a model of the history before `as_of`."""
+    inputs, output = Inputs.of(spark, data), output or new_folder(spark, "stream")
+    model = f"{output}/models"
+    if not Table(spark, model).exists():
+        train_series_model(inputs, as_of, model)
+    return series.start_series_detection(inputs, output, model=model).wait()
