@@ -195,4 +195,4 @@ def tune_forest(
         *(f"accuracy_{fold + 1} double" for fold in range(FOLDS)),
         "mean_accuracy double, is_best boolean",
     ]
-    return candidates[best], small_frame(examples.sparkSession, report, ", ".join(columns))
+    return candidates[best], small_frame(histogram.cells.sparkSession, report, ", ".join(columns))
