@@ -41,7 +41,7 @@ def prose(seed: int, n_words: int, syllables: str = "ba ke lo mi nu ra se to") -
 
 
 def documents(spark: SparkSession, rows, partitions: int = 3) -> DataFrame:
-    """(doc_id, text) or (doc_id, text, lang) as documents, with columns that might get in the way."""
+    """(doc_id, text) or (doc_id, text, lang) as documents, with clashing extra columns."""
     docs = frame(spark, rows, "doc_id bigint, text string, lang string")
     return docs.withColumns({name: F.lit("extra") for name in CLASHING}).repartition(partitions)
 

@@ -47,7 +47,7 @@ def by_brute_force(rows, width):
         shared = len(sets[a] & sets[b]) if labels[a] != labels[b] else 0
         if shared and 100 * shared >= 80 * (len(sets[a]) + len(sets[b]) - shared):
             labels = [labels[a] if label == labels[b] else label for label in labels]
-    first = {own: smallest(r[0] for r, label in zip(rows, labels) if label == own) for own in labels}
+    first = {c: smallest(r[0] for r, label in zip(rows, labels) if label == c) for c in labels}
     return [(i, len(s), first[c], i == first[c], c) for (i, _), s, c in zip(rows, sets, labels)]
 
 

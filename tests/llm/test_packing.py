@@ -33,7 +33,7 @@ def test_a_plan_places_every_piece_once(counts, n_groups):
         for nth in range(n_pieces):
             ranks.append((length, first_rank + nth))
             places.append((first_sequence + nth // each, offset + nth % each * length, length))
-    assert sorted(ranks) == [(size, rank) for size in sorted(counts) for rank in range(counts[size])]
+    assert sorted(ranks) == [(size, n) for size in sorted(counts) for n in range(counts[size])]
     assert count_gapless_sequences(places, 60) == plan.n_sequences
 
 

@@ -60,8 +60,9 @@ def test_perplexities_are_those_of_the_textbook_model(spark):
         cost = -sum(n * math.log(probability(gram)) for gram, n in counts.items())
         return math.exp(cost / counts.total())
 
-    expected = in_order((i, len((text or "").encode()), perplexity(grams(text))) for i, text in rows)
-    scored = perplexities(documents(spark, rows), KneserNey.train(documents(spark, trusted), 4), 900)
+    expected = in_order((i, len((t or "").encode()), perplexity(grams(t))) for i, t in rows)
+    model = KneserNey.train(documents(spark, trusted), 4)
+    scored = perplexities(documents(spark, rows), model, block_bytes=900)
     found = tuples(scored, "doc_id", "n_bytes", "perplexity")
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     assert [row[2] for row in found] == pytest.approx([row[2] for row in expected], rel=1e-5)
@@ -105,7 +106,8 @@ def statistics(text):
 def test_statistics_are_those_of_a_plain_count(spark):
     five = "v w x y z"
     texts = [f"{five} {' '.join(map(str, range(n)))} {five}" for n in (39, 40)]
-    texts += ["a\nb\na\n \n \na \na\r\n\n\nb", "#*$%&|<>@ " * 10, prose(1, 9), prose(1, 10), five, five]
+    texts += ["a\nb\na\n \n \na \na\r\n\n\nb", "#*$%&|<>@ " * 10]
+    texts += [prose(1, 9), prose(1, 10), five, five]
     rows = [*enumerate(texts), *ODD_ROWS]
     found = apply_quality_rules(documents(spark, rows, partitions=1), np.zeros(16))
     assert tuples(found) == in_order((i, *statistics(text or "")) for i, text in rows)

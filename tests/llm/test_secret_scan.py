@@ -50,7 +50,10 @@ def test_sure_findings_are_those_of_plain_patterns(spark, tmp_path):
         digest = hashlib.sha256(",".join(spans).encode()).hexdigest()
         expected.append((doc_id, *counts, digest, spans))
     sure = ("assign:", "access:", "hex:")
-    found = [(*r[:5], [s for s in r.spans.split(",") if s.startswith(sure)]) for r in report.collect()]
+    found = [
+        (*row[:5], [span for span in row.spans.split(",") if span.startswith(sure)])
+        for row in report.collect()
+    ]
     assert in_order(found) == in_order(expected)
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", plan)

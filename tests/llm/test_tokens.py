@@ -38,7 +38,8 @@ def test_a_huge_run_of_white_space_is_encoded(vocabulary, tokenizer, size):
 @pytest.mark.parametrize("block_bytes", [1, 1 << 24])
 def test_documents_are_encoded_and_come_back_unchanged(spark, vocabulary, by_ranks, block_bytes):
     encoded = bpe.encode(documents(spark, ROWS), vocabulary, block_bytes)
-    expected = [(i, by_ranks.encode_ordinary(text or ""), (text or "").encode()) for i, text in ROWS]
+    texts = [(doc_id, text or "") for doc_id, text in ROWS]
+    expected = [(doc_id, by_ranks.encode_ordinary(text), text.encode()) for doc_id, text in texts]
     assert tuples(bpe.decode(encoded, vocabulary)) == in_order(expected)
 
 
@@ -90,7 +91,8 @@ def test_a_crossing_token_goes_where_the_rule_says(spark, vocabulary, tokenizer,
 
 
 def test_fields_are_encoded_together(spark, vocabulary):
-    records = frame(spark, [(1, "inform", "ation"), (2, None, "x")], "doc_id long, a string, b string")
+    rows = [(1, "inform", "ation"), (2, None, "x")]
+    records = frame(spark, rows, "doc_id long, a string, b string")
     counts = count_field_tokens(records, ["a", "b"], vocabulary, separator="")
     assert tuples(counts, "doc_id", "name", "n_tokens", "n_crossing") == [
         (1, "a", 1, 1), (1, "b", 0, 0), (2, "a", 0, 0), (2, "b", 1, 0)

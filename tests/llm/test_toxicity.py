@@ -56,7 +56,8 @@ def test_texts_are_cut_into_sentences_of_plain_words():
 
 def test_disguised_insults_are_found_anywhere_in_a_text(spark):
     chance = random.Random(0)
-    rows = [(n, with_insults(n, *chance.choices(INSULTS, k=(1, 0, 2, 0)[n % 4]))) for n in range(300)]
+    insults = [chance.choices(INSULTS, k=count) for count in (1, 0, 2, 0) * 75]
+    rows = [(n, with_insults(n, *words)) for n, words in enumerate(insults)]
     known = [(n, 1 - n % 2) for n in range(300)] + [(None, 1), (9001, 1), (9002, None), (9007, 0)]
     model = train_toxicity(documents(spark, rows + ODD_ROWS), labels(spark, known * 2), 200)
 
