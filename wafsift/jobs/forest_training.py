@@ -19,7 +19,7 @@ from wafsift.models.binning import BINS
 from wafsift.models.forest import feature_importance, load_forest, save_forest
 from wafsift.models.forest_scoring import with_forest_scores, with_most_probable_class
 from wafsift.models.forest_training import TRIALS, Histogram, fit_forest, tune_forest
-from wafsift.models.shapley import EXPLANATION_COLUMNS, with_shapley_values
+from wafsift.models.shapley import EXPLANATION_COLUMNS, shapley_summary, with_shapley_values
 from wafsift.models.tree_growth import ForestParameters
 from wafsift.models.trees import Forest
 from wafsift.models.versions import ModelError
