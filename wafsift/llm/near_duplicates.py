@@ -2,7 +2,7 @@
 
 1. Documents with equal sets become one node, so a million copies cost as much as one.
 2. Nodes that agree in a band of their MinHash signatures share a bucket. Each is compared with the
-   bucket's smallest set only, which makes at most one candidate per node and band.
+   bucket's centre only, which makes at most one candidate per node and band.
 3. Such a star misses two members that resemble each other but not its centre. Wherever a bucket's
    members still lie in several components, they are settled exactly by their rarest shingles.
 
@@ -116,16 +116,27 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return rows.mapInArrow(sketch, f"{rows.drop('text').schema.toDDL()}, {added}")
 
 
-def _components(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """`node` and `root` of the sets that have a link. Smaller sets have smaller nodes."""
+def _rays(sets: DataFrame) -> DataFrame:
+    """`bucket`, its `centre`, and each other `node` in it.
+
+    The centre is the member whose buckets are fullest overall. Among edited copies that is the one
+    closest to their common source, which more of them resemble than any other.
+    """
     members = sets.where("n_shingles > 0").select("node", F.explode("buckets").alias("bucket"))
-    buckets = staged(
-        members.groupBy("bucket")
-        .agg(F.min("node").alias("centre"), F.count("*").alias("n_rows"))
-        .where("n_rows > 1")
-    )
-    rays = spread_join(members, buckets.drop("n_rows"), "bucket", "node", buckets)
-    rays = staged(rays.where("node != centre"))
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("n_rows"))
+    buckets = staged(buckets.where("n_rows > 1"))
+    company = F.sum(F.round(1000 * F.log("n_rows"))).over(Window.partitionBy("node"))
+    shared = spread_join(members, buckets, "bucket", "node", buckets)
+    shared = staged(shared.select("bucket", "node", company.alias("company")))
+    centre = F.max_by("node", F.struct("company", -F.col("node"))).alias("centre")
+    centres = shared.groupBy("bucket").agg(centre)
+    rays = spread_join(shared.drop("company"), centres, "bucket", "node", buckets)
+    return staged(rays.where("node != centre"))
+
+
+def _components(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """`node` and `root` of the sets that have a link."""
+    rays = _rays(sets)
     involved = rays.select(F.explode(F.array("node", "centre")).alias("node")).distinct()
     wanted = sets.join(involved, "node").select("row_key", "node")
     texts = docs.select(row_key(), whole_text()).dropDuplicates(["row_key"])
@@ -160,9 +171,8 @@ def _confirmed(candidates: DataFrame, texts: DataFrame, similarity: Similarity)
                 linked = [is_link(sets[one], sets[other]) for one, other in pairs]
                 yield rows.select(["centre", "node"]).filter(linked)
 
-    degrees = candidates.groupBy("centre").agg(F.count("*").alias("n_rows"))
     centres = texts.toDF("centre", "centre_text")
-    pairs = spread_join(candidates.join(texts, "node"), centres, "centre", "node", degrees)
+    pairs = spread_join(candidates.join(texts, "node"), centres, "centre", "node")
     return pairs.mapInArrow(confirm, "centre long, node long")
 
 
