@@ -26,6 +26,14 @@ from wafsift.llm.minhash import band_keys, probe_orders, shingle_sets, signature
 from wafsift.llm.texts import SLICE_BYTES, Texts, cuts, in_slices
 from wafsift.sources.workspace import staged
 
+_ENTRY = ["shingle", "node", "size", "largest_partner", "shared_part"]
+
+# The centres of the stars under a rare shingle. First comes the node with the least text of its
+# own, which draws most stragglers into one component. Then all nodes still outside the shingle's
+# main component follow, which leaves no possible link untested.
+_HUBS = "node = hub"
+_OUTSIDERS = "root != main_root"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -144,9 +152,15 @@ def _components(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
 
     stars = staged(rays.select("centre", "node").distinct())
     roots = connected_components(_confirmed(stars, texts, similarity))
-    unsettled = texts.join(_unsettled(rays, roots), "node")
-    missed = staged(_confirmed(_possible_links(unsettled, similarity), texts, similarity))
-    return roots if missed.isEmpty() else connected_components(roots.union(missed))
+    entries = staged(_prefixes(texts.join(_unsettled(rays, roots), "node"), similarity))
+    for centres in (_HUBS, _OUTSIDERS):
+        entries = _open_entries(_with_root(entries.select(_ENTRY), roots))
+        if entries.isEmpty():
+            break
+        missed = staged(_confirmed(_possible_links(entries, centres), texts, similarity))
+        if not missed.isEmpty():
+            roots = connected_components(roots.union(missed))
+    return roots
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -190,34 +204,38 @@ def _unsettled(rays: DataFrame, roots: DataFrame) -> DataFrame:
     return spread_join(members, mixed, "bucket", "node", mixed).select("node", "root").distinct()
 
 
-def _possible_links(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Candidates that include every link between two components of `nodes`.
+def _open_entries(prefixes: DataFrame) -> DataFrame:
+    """The prefix entries that may still link two components, with `hub` and `main_root`.
 
-    This is the prefix and position filter of Xiao et al. (2008). Under each shingle, every node
-    outside the component that is most common there becomes the centre of one more star. Documents
-    that merely share a passage drop out beforehand, as their rarest shingles are their own.
+    This is the prefix and position filter of Xiao et al. (2008). Documents that merely share a
+    passage drop out, as their rarest shingles are their own.
     """
-    prefixes = staged(_prefixes(nodes, similarity))
+    plainness = F.struct("shared_part", "node")
     shingles = staged(
         prefixes.groupBy("shingle", "root")
-        .agg(F.count("*").alias("n_rows"), F.min("size").alias("smallest"))
+        .agg(F.count("*").alias("n"), F.min("size").alias("size"), F.max(plainness).alias("best"))
         .groupBy("shingle")
         .agg(
-            F.max_by("root", "n_rows").alias("main_root"),
-            F.min("smallest").alias("smallest"),
-            F.sum("n_rows").alias("n_rows"),
+            F.max("best")["node"].alias("hub"),
+            F.max_by("root", "n").alias("main_root"),
+            F.min("size").alias("smallest"),
+            F.sum("n").alias("n_rows"),
             F.count("*").alias("n_roots"),
         )
         .where("n_roots > 1")
     )
     entries = spread_join(prefixes, shingles, "shingle", "node", shingles)
-    columns = ["shingle", "node", "root", "size", "largest_partner"]
-    entries = staged(entries.where("largest_partner >= smallest").select(*columns, "main_root"))
-    centres = entries.where("root != main_root").select(columns)
+    return staged(entries.where("largest_partner >= smallest"))
+
+
+def _possible_links(entries: DataFrame, is_centre: str) -> DataFrame:
+    """Each chosen `centre` with the nodes of other components that it could be linked to."""
+    centres = entries.where(is_centre).select("shingle", "node", "root", "size", "largest_partner")
     centres = centres.toDF("shingle", "centre", "centre_root", "centre_size", "centre_partner")
-    pairs = spread_join(entries, centres, "shingle", "node", shingles).where(
-        "root != centre_root AND (root = main_root OR centre < node)"
-        " AND size <= centre_partner AND centre_size <= largest_partner"
+    sizes = entries.select("shingle", "n_rows").distinct()
+    pairs = spread_join(entries, centres, "shingle", "node", sizes).where(
+        "root != centre_root AND size <= centre_partner AND centre_size <= largest_partner"
+        f" AND (centre < node OR NOT ({is_centre}))"
     )
     return staged(pairs.select("centre", "node").distinct())
 
@@ -226,7 +244,8 @@ def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles that could be the rarest one that a node shares with a linked node.
 
     The two then share at most the node's shingles from that one on, which limits the size of the
-    other node to `largest_partner`.
+    other node to `largest_partner`. `shared_part` is the share of the node's shingles that other
+    components have too.
     """
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,12 +259,14 @@ def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         "node", "root", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle"
     )
     shareable = _spanning(elements, "shingle")
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("n_rows"), "shingle")
+    of_node = Window.partitionBy("node")
+    commonest_first = of_node.orderBy(F.desc("n_rows"), "shingle")
     percent = similarity.percent
     return (
         spread_join(elements, shareable, "shingle", "node", shareable)
         .withColumn("overlap", F.row_number().over(commonest_first).cast("long"))
+        .withColumn("shared_part", F.count("*").over(of_node) / F.col("size"))
         .where(f"100 * overlap >= {percent} * size")
         .withColumn("largest_partner", F.expr(f"{100 + percent} * overlap DIV {percent} - size"))
-        .drop("n_rows", "overlap")
+        .select(_ENTRY)
     )
