@@ -121,17 +121,24 @@ def train_language_filters(
         .where(F.col("share") * max_odds >= F.col("top_share"))
     )
 
-    def fill(entries: pa.Table) -> pa.Table:
-        bits = np.zeros(1 << slot_bits, bool)
-        for slots in _slots(entries["gram"].to_numpy(), slot_bits):
-            bits[slots] = True
-        return pa.table({"number": entries["number"][:1], "bits": [np.packbits(bits).tobytes()]})
-
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for slots in _slots(batch["gram"].to_numpy(), slot_bits):
+                yield pa.record_batch({"number": batch["number"], "slot": slots})
+
+    filled = (
+        members.select("number", "gram")
+        .mapInArrow(locate, "number int, slot long")
+        .groupBy("number", F.expr("slot DIV 64"))
+        .agg(F.expr("bit_or(shiftleft(1L, slot % 64))"))
+    )
+    numbers, places, values = (column.to_numpy() for column in filled.toArrow().columns)
+    words = np.zeros((len(totals), (1 << slot_bits) // 64), "<i8")
+    words[numbers, places] = values
     masks = np.zeros((-(-len(totals) // 8), 1 << slot_bits), np.uint8)
     rates = np.zeros(len(totals))
-    by_language = members.select("number", "gram").groupBy("number")
-    for number, packed in by_language.applyInArrow(fill, "number int, bits binary").collect():
-        bits = np.unpackbits(np.frombuffer(packed, np.uint8))
+    for number, packed in enumerate(words):
+        bits = np.unpackbits(packed.view(np.uint8), bitorder="little")
         masks[number // 8] |= bits << number % 8
         rates[number] = (bits.sum() / (len(bits) + 1)) ** _PROBES
     return LanguageFilters(tuple(row.lang for row in totals), slot_bits, masks, rates)
