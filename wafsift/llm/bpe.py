@@ -30,13 +30,24 @@ from wafsift.llm.vocabulary import Vocabulary
 _TOKENS_AT_ONCE = 1 << 18
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 16 << 20) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 16 << 20, round_trip: bool = False
+) -> DataFrame:
     """`doc_id` and the token `ids` of every document, without special tokens.
 
     An empty text has no ids. There are two shards per shuffle partition, and a task holds the
     distinct words of one shard, or the ids of one block of about `block_bytes` of text.
+    `round_trip` also adds what `decode` would, without passing the ids to a second Python process.
     """
     n_shards, pattern = 2 * shuffle_width(docs), vocabulary.pattern
+    token_bytes = _token_table(vocabulary)
+
+    def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = _reassemble(block, answers)
+        if not round_trip:
+            return rows
+        decoded = [_join_bytes(ids, token_bytes) for ids in rows["ids"].chunks]
+        return rows.append_column("decoded", pa.chunked_array(decoded))
 
     def answer(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = cache(lambda word: array("i", vocabulary.encode_word(word)).tobytes())
@@ -53,9 +64,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 16 << 20)
     )
     requests = blocks.applyInArrow(_ask_shards, "block long, shard long, words binary")
     answers = requests.groupBy("shard").applyInArrow(answer, "block long, shard long, ids binary")
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        _reassemble, "doc_id long, ids array<int>"
-    )
+    schema = "doc_id long, ids array<int>" + (", decoded binary" if round_trip else "")
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
 
 
 def _split_into_words(rows: pa.Table, pattern: str, n_shards: int) -> list[pa.Table]:
@@ -118,19 +128,23 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     The ids are joined with the table of token bytes inside each task, so nothing is shuffled; the
     table has the fixed size of the vocabulary. A null list, or a null or unknown id, gives null.
     """
-    table = pa.array(vocabulary.token_bytes(), pa.binary())
-    shared = encoded.sparkSession.sparkContext.broadcast(table)
-
-    def join(lists: pa.Array) -> pa.Array:
-        ids, sizes = lists.flatten(), lists.value_lengths().fill_null(0)
-        is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(shared.value)))
-        tokens = shared.value.take(pc.if_else(is_known, ids, None))
-        joined = pc.binary_join(pa.ListArray.from_arrays(bounds_of(sizes), tokens), b"")
-        return pc.if_else(lists.is_valid(), joined, None)
+    shared = encoded.sparkSession.sparkContext.broadcast(_token_table(vocabulary))
 
     @F.arrow_udf("binary")
-    def token_bytes(lists: pa.Array) -> pa.Array:
+    def decoded(lists: pa.Array) -> pa.Array:
         parts = cuts(lists.value_lengths().fill_null(0).to_numpy(), _TOKENS_AT_ONCE)
-        return pa.concat_arrays([join(lists[rows]) for rows in parts])
+        return pa.concat_arrays([_join_bytes(lists[rows], shared.value) for rows in parts])
+
+    return encoded.withColumn("decoded", decoded("ids"))
+
+
+def _token_table(vocabulary: Vocabulary) -> pa.Array:
+    return pa.array(vocabulary.token_bytes(), pa.binary())
+
 
-    return encoded.withColumn("decoded", token_bytes("ids"))
+def _join_bytes(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
+    ids, sizes = lists.flatten(), lists.value_lengths().fill_null(0)
+    is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(token_bytes)))
+    tokens = token_bytes.take(pc.if_else(is_known, ids, None))
+    joined = pc.binary_join(pa.ListArray.from_arrays(bounds_of(sizes), tokens), b"")
+    return pc.if_else(lists.is_valid(), joined, None)
