@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wafsift.concurrency import side_by_side
 from wafsift.detectors import with_traversal_verdicts
-from wafsift.functions.predicates import has_client, has_time, is_finding, is_rule_hit
+from wafsift.functions.predicates import has_client, is_finding, is_rule_hit
 from wafsift.inputs import Inputs
 from wafsift.jobs.alerts import queue_alerts
 from wafsift.models.autoencoder import with_anomaly_flag, with_anomaly_score
@@ -56,18 +56,26 @@ def client_detection_summary(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def site_daily_report(spark: SparkSession, data: Data) -> DataFrame:
-    """Each active site's traffic and findings per day."""
+    """Each active site's traffic and findings per day, rolled up from its behaviour windows.
+
+    Logs without a client get windows too, which count as traffic but are never anomalous.
+    """
     inputs = Inputs.of(spark, data)
-    logs = inputs.logs().where(has_time())
+    logs = inputs.logs().withColumn("client", F.struct("client_ip"))
     sites, hosting, autoencoder = side_by_side(
         spark, inputs.sites, inputs.hosting, inputs.autoencoder
     )
+    hits = F.count_if(is_rule_hit()).alias("hits")
     per_client = (
-        sites.keep(per_host(logs))
-        .groupBy("host_name", "log_date", "client_ip")
-        .agg(F.count("*").alias("logs"), F.count_if(is_rule_hit()).alias("hits"))
+        with_anomaly_flag(behavior_windows(logs, sites, actor="client", also=[hits]), autoencoder)
+        .groupBy("host_name", F.expr("date(window_start) AS log_date"), "client.client_ip")
+        .agg(
+            F.sum("total_requests").alias("logs"),
+            F.sum("hits").alias("hits"),
+            F.count_if("is_anomaly").alias("anomalies"),
+        )
     )
-    traffic = (
+    return (
         hosting.attach(per_client)
         .groupBy("host_name", "log_date")
         .agg(
@@ -75,14 +83,9 @@ def site_daily_report(spark: SparkSession, data: Data) -> DataFrame:
             F.count_if(has_client()).alias("n_clients"),
             F.count_if("is_vps").alias("vps_clients"),
             F.sum("hits").alias("rule_hits"),
+            F.expr("sum(if(client_ip IS NULL, 0, anomalies)) AS anomalous_windows"),
         )
     )
-    anomalies = (
-        with_anomaly_flag(behavior_windows(logs, sites), autoencoder)
-        .groupBy("host_name", F.expr("date(window_start) AS log_date"))
-        .agg(F.count_if("is_anomaly").alias("anomalous_windows"))
-    )
-    return traffic.join(anomalies, ["host_name", "log_date"], "left").fillna(0, "anomalous_windows")
 
 
 def alert_payloads(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
