@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
-from wafsift.session import broadcast_limit, rows_per_task
+from wafsift.session import broadcast_limit, rows_per_task, stream_salts
 from wafsift.sources.workspace import materialize, materialize_measured
 
 _ROW_OVERHEAD_BYTES = 16
@@ -20,9 +20,6 @@ _ROW_OVERHEAD_BYTES = 16
 _MOST_SALTED_KEYS = 10_000
 _MOST_SALTS = 4096
 
-# The keys of a stream cannot be counted beforehand, so each of them gets this many salts.
-_STREAM_SALTS = 16
-
 
 def _bytes_of(name: str, data_type: DataType) -> str:
     """SQL for the room that a value takes in a row."""
@@ -64,7 +61,7 @@ class Lookup:
         if self.is_small:
             return _join(large, F.broadcast(self.rows), keys, how, condition)
         if large.isStreaming:
-            salted, copies = _salt(large, self.rows, F.lit(_STREAM_SALTS))
+            salted, copies = _salt(large, self.rows, F.lit(stream_salts(large.sparkSession)))
         else:
             salted, copies = _salt_busy_keys(large, self.rows, keys)
         return _join(salted, copies.hint("merge"), [*keys, "_salt"], how, condition).drop("_salt")

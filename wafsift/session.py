@@ -11,6 +11,7 @@ SEED = 42
 
 BROADCAST_BYTES = "spark.wafsift.broadcastBytes"
 ROWS_PER_TASK = "spark.wafsift.rowsPerTask"
+STREAM_SALTS = "spark.wafsift.streamSalts"
 
 # JSON allows an object to repeat a key, and Spark has no per-call switch for that.
 DUPLICATE_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
@@ -40,3 +41,11 @@ def broadcast_limit(spark: SparkSession) -> int:
 def rows_per_task(spark: SparkSession) -> int:
     """The number of rows above which one group is divided among several tasks."""
     return int(spark.conf.get(ROWS_PER_TASK, "250000"))
+
+
+def stream_salts(spark: SparkSession) -> int:
+    """The number of tasks that share each key of a stream, whose keys cannot be counted first."""
+    salts = int(spark.conf.get(STREAM_SALTS, "16"))
+    if salts < 1:
+        raise ValueError(f"{STREAM_SALTS} must be positive")
+    return salts
