@@ -9,11 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, frame, log, log_frame, tuples
+from wafsift.operators.anomalies import flagged_highest_scores
 from wafsift.operators.intervals import IntervalIndex, Timeline
 from wafsift.operators.lookup import Lookup
 from wafsift.operators.ordering import earliest_log, with_next, with_running_total
 from wafsift.operators.percentiles import exact_percentile, flag_top_scores
 from wafsift.operators.sampling import draw_sample, stratified_split
+from wafsift.session import STREAM_SALTS
+from wafsift.streaming.runner import append_to_files
 
 
 @pytest.fixture
@@ -91,6 +94,46 @@ def test_only_scores_strictly_above_the_percentile_are_flagged(spark, either_pla
     assert flag_top_scores(scores.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(
+    "scores",
+    [
+        [],
+        [3],
+        [1] * 30,
+        range(10),
+        range(101),
+        range(450),
+        range(3000),
+        [*range(1981), *[5000] * 20],
+        [*range(1980), *[5000] * 21],
+        [*range(300), *[500] * 40, 600, 600],
+    ],
+)
+def test_leaders_are_flagged_as_by_the_percentile_of_all_scores(spark, scores):
+    rows = [(f"{n:04}", "a.test", at(0), float(score)) for n, score in enumerate(scores)]
+    schema = "client_ip string, host_name string, window_start timestamp_ntz, anomaly_score double"
+    leaders = enumerate(sorted(rows, key=lambda row: -row[3])[:10], 1)
+    expected = [(*row, rank, row[3] > np.quantile(scores, 0.99)) for rank, row in leaders]
+    found = flagged_highest_scores(frame(spark, rows, schema).repartition(5))
+    assert tuples(found) == sorted(expected)
+
+
+def test_a_stream_joins_a_large_lookup_with_the_set_number_of_salts(
+    request, spark, skewed, as_if_large, tmp_path
+):
+    request.addfinalizer(lambda: spark.conf.unset(STREAM_SALTS))
+    skewed.write.parquet(f"{tmp_path}/source")
+    stream = spark.readStream.schema(skewed.schema).parquet(f"{tmp_path}/source")
+    names = spark.range(40).selectExpr("id AS key", "string(id) AS name")
+    lookup = Lookup(names)
+    spark.conf.set(STREAM_SALTS, "3")
+    joined = append_to_files(lookup.join(stream, ["key"], "left"), f"{tmp_path}/joined").wait()
+    assert tuples(joined, "id", "name") == tuples(skewed.join(names, "key", "left"), "id", "name")
+    spark.conf.set(STREAM_SALTS, "0")
+    with pytest.raises(ValueError, match="positive"):
+        lookup.join(stream, ["key"])
+
+
 def test_split_and_folds_have_exact_sizes_and_ignore_partitioning(spark, either_plan):
     sizes = {"common": 4003, "rare": 13, "three": 3, "two": 2}
     labels = [label for label, size in sizes.items() for _ in range(size)]

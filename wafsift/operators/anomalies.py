@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from wafsift.operators.behavior import WINDOW_KEY, WINDOW_MINUTES
+from wafsift.operators.percentiles import ALERT_PERCENTILE
+from wafsift.sources.workspace import small_frame
 
 REPORTED_WINDOWS = 10
 
@@ -30,6 +32,31 @@ def highest_scores(
     return ranked.selectExpr("col.window.*", "pos + 1 AS score_rank")
 
 
+def flagged_highest_scores(
+    scored: DataFrame, count: int = REPORTED_WINDOWS, share: float = ALERT_PERCENTILE
+) -> DataFrame:
+    """`highest_scores` with `is_anomaly`: is the score strictly above the percentile `share`?
+
+    That holds exactly if the lower scores reach the percentile's position. So the number of windows
+    is all it takes, and they are counted in the pass that finds the leaders. Only a tie that goes
+    on beyond the last leader needs a second pass.
+    """
+    seen = Observation()
+    counted = scored.observe(seen, F.count("anomaly_score").alias("n"))
+    leaders = counted.orderBy(F.desc("anomaly_score"), *WINDOW_KEY).take(count + 1)
+    n_windows = seen.get["n"] if leaders else 0
+    scores = [row.anomaly_score for row in leaders]
+    n_lower = {score: n_windows - place for place, score in enumerate(scores, 1)}
+    if len(scores) > count and scores[count] == scores[count - 1]:
+        n_lower[scores[count]] = scored.where(F.col("anomaly_score") < scores[count]).count()
+    ranked = [
+        (*row, rank, n_lower[row.anomaly_score] > share * (n_windows - 1))
+        for rank, row in enumerate(leaders[:count], 1)
+    ]
+    schema = f"{scored.schema.toDDL()}, score_rank int, is_anomaly boolean"
+    return small_frame(scored.sparkSession, ranked, schema)
+
+
 def describe_highest_scores(scored: DataFrame) -> list[dict]:
     """The ten most anomalous windows as records for a job's summary."""
     records = [row.asDict() for row in highest_scores(scored).collect()]

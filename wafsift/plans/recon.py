@@ -17,7 +17,7 @@ from wafsift.models.autoencoder import (
     scaling_drift,
     with_anomaly_flag,
 )
-from wafsift.operators.anomalies import episodes, highest_scores
+from wafsift.operators.anomalies import episodes, flagged_highest_scores, highest_scores
 from wafsift.operators.behavior import METRICS, WINDOW_KEY, behavior_windows
 from wafsift.operators.percentiles import (
     ALERT_PERCENTILE,
@@ -91,8 +91,8 @@ def anomaly_threshold_approx(spark: SparkSession, data: Data) -> DataFrame:
 def top_anomalies(spark: SparkSession, data: Data) -> DataFrame:
     """The ten most anomalous windows of the history, with their metrics."""
     columns = [*WINDOW_KEY, *METRICS, "anomaly_score"]
-    flagged = flag_top_scores(_scored(Inputs.of(spark, data)).select(*columns))
-    return highest_scores(flagged).select("score_rank", *columns, "is_anomaly")
+    scored = _scored(Inputs.of(spark, data)).select(*columns)
+    return flagged_highest_scores(scored).select("score_rank", *columns, "is_anomaly")
 
 
 def top_anomalies_per_site(spark: SparkSession, data: Data) -> DataFrame:
