@@ -80,6 +80,12 @@ def test_weak_candidates_need_a_complement_nearby_in_their_paragraph(spark):
     assert spelled == cases
 
 
+def test_a_scheme_is_no_host_and_a_very_long_value_does_not_stall_the_search(spark):
+    texts = ["pwd=x host=jdbc:db://db.invalid", f"host={'z' * 400_000}://x", "host:" * 100_000]
+    found = dict(find_secrets(documents(spark, enumerate(texts))).collect())
+    assert [[span.kind for span in found[n]] for n in range(3)] == [["key", "url"], [], []]
+
+
 def test_only_the_values_are_masked(spark):
     cases = {
         f'é token = "{"0f" * 20}" and {ACCESS}': 'é token = "[REDACTED]" and [REDACTED]',

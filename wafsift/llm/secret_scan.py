@@ -49,6 +49,10 @@ def _setting(names: str) -> str:
 _SIGNS = (":", "=")
 _BASE64 = "[A-Za-z0-9+/_-]"
 
+# The value is not the scheme of a URL. Schemes are short, and an open-ended look ahead would take
+# time in the square of a long value.
+_NO_SCHEME = r"(?![\w:]{0,64}//)"
+
 # What is looked for, in the order in which findings with the same start are listed.
 KINDS = (
     Kind("assign", "secret", _assignment("(?:password|passwd|secret|token|api_?key)"), _SIGNS, 6),
@@ -70,7 +74,7 @@ KINDS = (
     ),
     Kind("url_user", "identifier", r"://([\w.%+-]{1,128})(?=:[^\s/@]{1,256}@)", ("://",)),
     Kind("session_access", "identifier", "(ASIA[A-Z0-9]{16,})", ("ASIA",)),
-    Kind("host", "endpoint", _setting("host(?:name)?|server|endpoint") + r"(?![\w:]*//)", _SIGNS),
+    Kind("host", "endpoint", _setting("host(?:name)?|server|endpoint") + _NO_SCHEME, _SIGNS),
     Kind("url", "endpoint", r"://(?:[^\s/@]{1,400}@)?([\w.-]+(?::\d+)?)", ("://",)),
     Kind("address", "endpoint", r"(\d(?<![\w.]\d)\d{0,2}(?:\.\d{1,3}){3}(?::\d{1,5})?)(?!\.?\w)"),
 )
