@@ -63,7 +63,9 @@ def encode(
         block_bytes,
     )
     requests = blocks.applyInArrow(_ask_shards, "block long, shard long, words binary")
-    answers = requests.groupBy("shard").applyInArrow(answer, "block long, shard long, ids binary")
+    # Compressed words are small for the work they hold, so Spark must not merge tasks by size.
+    shards = requests.repartition(shuffle_width(docs), "shard").groupBy("shard")
+    answers = shards.applyInArrow(answer, "block long, shard long, ids binary")
     schema = "doc_id long, ids array<int>" + (", decoded binary" if round_trip else "")
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
 
