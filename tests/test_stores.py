@@ -14,7 +14,7 @@ from wafsift.sources.tables import Batch, Table
 from wafsift.stores.clients import ClientRegistry
 from wafsift.stores.logs import LogStore
 from wafsift.stores.sites import SiteRegistry, SiteSummaries
-from wafsift.stores.windows import WindowStore
+from wafsift.stores.windows import RevisedWindows, WindowStore
 
 
 def test_the_latest_delivery_of_a_log_wins_in_any_order(spark, tmp_path):
@@ -102,6 +102,29 @@ def test_windows_stay_exact_when_a_merge_stops_between_its_two_tables(
     assert_same_rows(store.read().drop("last_batch"), behavior_windows(logs))
 
 
+def test_no_task_summarizes_a_whole_batch_or_a_whole_busy_window(spark, tmp_path, as_if_large):
+    key, fullest = ["client", "window_start"], []
+
+    def summarize(tallies):
+        per_task = tallies.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        fullest.append(max(count for _, count in per_task.collect()))
+        return tallies.groupBy(*key).agg(
+            F.count_distinct("path").alias("paths"), F.count("*").alias("tallies")
+        )
+
+    windows = RevisedWindows(spark, str(tmp_path), key, summarize)
+    for number, size in enumerate([1000, 3000]):
+        tallies = spark.range(size, numPartitions=1).selectExpr(
+            "if(id % 2 = 0, 0, id) AS client",
+            "TIMESTAMP_NTZ '2025-06-12 12:00:00' AS window_start",
+            "id AS path",
+        )
+        windows.merge(tallies, Batch("test", number))
+    others = [(client, 1, 2 if client < 1000 else 1) for client in range(1, 3000, 2)]
+    assert tuples(windows.table.read(), "client", "paths", "tallies") == [(0, 1500, 2000), *others]
+    assert len(fullest) == 2 and max(fullest) <= 150
+
+
 def test_a_late_log_never_overwrites_a_newer_user(spark, tmp_path):
     hosting = HostingIndex(
         frame(spark, [("10.0.0.0/8", 1, "Racks Ltd")], "asn_networks"),

@@ -1,16 +1,21 @@
-"""Keeping the cluster busy when a job, or its input, is small."""
+"""Keeping the cluster busy when a job is small, and its tasks small when its input is large."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wafsift.session import rows_per_task
 
 _MOST_AT_ONCE = 8
 _MOST_TASKS_PER_SPLIT = 16
+_BUCKETS_PER_TASK = 16
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
@@ -32,3 +37,21 @@ def over_all_cores(scan: DataFrame) -> DataFrame:
     splits = scan.rdd.getNumPartitions()
     tasks = min(scan.sparkSession.sparkContext.defaultParallelism, _MOST_TASKS_PER_SPLIT * splits)
     return scan.repartition(tasks) if tasks > splits else scan
+
+
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal stored rows out to tasks of about `spark.wafsift.rowsPerTask` rows at most.
+
+    The rows of a key stay together, unless they would crowd their task: then they are dealt by
+    their content. Busy keys are found by hash bucket, which takes little memory for any number of
+    keys.
+    """
+    spark = rows.sparkSession
+    limit, n_rows = rows_per_task(spark), rows.count()
+    if n_rows <= limit:
+        return rows
+    tasks = max(math.ceil(n_rows / limit), spark.sparkContext.defaultParallelism)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
+    busy = rows.groupBy(bucket).count().where(F.col("count") > limit / 2).collect()
+    salt = F.when(bucket.isin([number for number, _ in busy]), F.xxhash64(*rows.columns))
+    return rows.repartition(tasks, *keys, salt)

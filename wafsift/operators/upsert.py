@@ -42,9 +42,13 @@ class ChangedKeys:
         tests = (f"({locator} >= {a}L AND {locator} <= {b}L)" for a, b in batched(ends, 2))
         return F.expr(" OR ".join([f"{locator} IS NULL", *tests]))
 
-    def near(self, table: Table) -> DataFrame:
-        """The stored rows that may have one of the keys, with their `FOLDER`."""
-        return table.read_folders(table.folders(self._days)).where(self._is_near)
+    def near(self, table: Table, within: Collection[str] | None = None) -> DataFrame:
+        """The stored rows that may have one of the keys, with their `FOLDER`.
+
+        If `within` names folders, no others are searched.
+        """
+        folders = [f for f in table.folders(self._days) if within is None or f in within]
+        return table.read_folders(folders).where(self._is_near)
 
     def among(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""

@@ -7,7 +7,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wafsift.concurrency import side_by_side
+from wafsift.concurrency import in_bounded_tasks, side_by_side
 from wafsift.functions.time import SLOT, time_slot
 from wafsift.operators.behavior import (
     DISTINCT_METRICS,
@@ -19,8 +19,8 @@ from wafsift.operators.behavior import (
     partial_totals,
 )
 from wafsift.operators.upsert import ChangedKeys, rewrite_keys
-from wafsift.sources.tables import Batch, Table
-from wafsift.sources.workspace import materialize_measured
+from wafsift.sources.tables import FOLDER, Batch, Table
+from wafsift.sources.workspace import materialize, materialize_measured
 
 
 def window_table(spark: SparkSession, root: str) -> Table:
@@ -66,15 +66,29 @@ class RevisedWindows:
             return
         if not self._tallies.exists():
             self._add_tallies(tallies, batch)
-            self.table.append(placed(self._summarize(self._tallies.read())), batch)
+            self.table.append(self._windows_of(self._tallies.read()), batch)
             return
-        touched, _ = side_by_side(
+        before = set(self._tallies.folders())
+        (touched, earlier), _ = side_by_side(
             tallies.sparkSession,
-            lambda: touched_windows(tallies, self._key),
+            lambda: self._touched_by(tallies, before),
             lambda: self._add_tallies(tallies, batch),
         )
-        revised = self._summarize(touched.among(touched.near(self._tallies)))
-        rewrite_keys(self.table, touched, placed(revised), batch=batch)
+        # After a stop midway nothing is added, and the batch's own tallies are among the earlier.
+        added = self._tallies.read_folders(set(self._tallies.folders()) - before)
+        revised = self._windows_of(added.unionByName(earlier).drop(FOLDER))
+        rewrite_keys(self.table, touched, revised, batch=batch)
+
+    def _touched_by(
+        self, tallies: DataFrame, folders: Collection[str]
+    ) -> tuple[ChangedKeys, DataFrame]:
+        """The windows of `tallies`, and the tallies that `folders` hold for them."""
+        touched = touched_windows(tallies, self._key)
+        return touched, materialize(touched.among(touched.near(self._tallies, folders)))
+
+    def _windows_of(self, tallies: DataFrame) -> DataFrame:
+        """One file split can hold millions of tallies, too many to count distinct values in."""
+        return placed(self._summarize(in_bounded_tasks(tallies, self._key)))
 
     def _add_tallies(self, tallies: DataFrame, batch: Batch) -> None:
         if not self._tallies.has_applied(batch):
