@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -20,6 +21,10 @@ _ROW_OVERHEAD_BYTES = 16
 _MOST_SALTED_KEYS = 10_000
 _MOST_SALTS = 4096
 
+# A key filter has eight bits for each key, until its rows of two longs reach 8 MB.
+_KEYS_PER_WORD = 8
+_MOST_WORDS = 2**19
+
 
 def _bytes_of(name: str, data_type: DataType) -> str:
     """SQL for the room that a value takes in a row."""
@@ -35,16 +40,16 @@ def _bytes_of(name: str, data_type: DataType) -> str:
 class Lookup:
     """The smaller side of one or more equi-joins, computed once and measured.
 
-    Within `spark.wafsift.broadcastBytes` it is broadcast and the large side is not shuffled.
-    Beyond that, both sides are shuffled and the large side's busy keys are salted. Any further
-    named aggregates are evaluated in the same pass and kept in `measures`.
+    Within `spark.wafsift.broadcastBytes` and `most_bytes` it is broadcast and the large side is not
+    shuffled. Beyond that, both sides are shuffled and the large side's busy keys are salted. Any
+    further named aggregates are evaluated in the same pass and kept in `measures`.
     """
 
-    def __init__(self, rows: DataFrame, **measures: Column):
+    def __init__(self, rows: DataFrame, most_bytes: float = math.inf, **measures: Column):
         widths = (_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
         size = F.expr(f"coalesce(sum({_ROW_OVERHEAD_BYTES}L + {' + '.join(widths)}), 0)")
         self.rows, self.measures = materialize_measured(rows, size=size, **measures)
-        self.is_small = self.measures["size"] <= broadcast_limit(rows.sparkSession)
+        self.is_small = self.measures["size"] <= min(most_bytes, broadcast_limit(rows.sparkSession))
 
     def join(
         self,
@@ -67,6 +72,27 @@ class Lookup:
         return _join(salted, copies.hint("merge"), [*keys, "_salt"], how, condition).drop("_salt")
 
 
+class KeyFilter:
+    """A Bloom filter of bounded size, which spares most rows the shuffle of a join with `keys`."""
+
+    def __init__(self, keys: DataFrame, n_keys: int):
+        # Equal numbers of different types hash differently.
+        digest = F.xxhash64(*(F.col(f"`{f.name}`").try_cast(f.dataType) for f in keys.schema))
+        bits = (
+            F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(digest, F.lit(number)))
+            for number in range(3)
+        )
+        word = F.pmod(digest, F.lit(min(n_keys // _KEYS_PER_WORD + 1, _MOST_WORDS)))
+        pattern = reduce(lambda left, right: left.bitwiseOR(right), bits)
+        words = keys.groupBy(word.alias("_word")).agg(F.bit_or(pattern).alias("_bits"))
+        self._words = materialize(words)
+        self._is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(pattern) == pattern)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """All rows that have one of the keys, and a few others."""
+        return rows.join(F.broadcast(self._words), self._is_set, "left_semi")
+
+
 def _join(
     large: DataFrame, side: DataFrame, keys: Sequence[str], how: str, condition: Column | None
 ) -> DataFrame:

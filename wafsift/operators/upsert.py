@@ -4,33 +4,42 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Callable, Collection, Sequence
+from functools import cached_property
 from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wafsift.operators.lookup import Lookup
+from wafsift.operators.lookup import KeyFilter, Lookup
 from wafsift.sources.tables import FOLDER, Batch, Mask, Table
 from wafsift.sources.workspace import materialize_measured
 
 _MOST_CELLS = 8192
 _MOST_RANGES = 32
 
+# Changed keys grow with their batch, and every join would gather and broadcast them anew.
+_MOST_BROADCAST_BYTES = 8 * 2**20
+
 
 class ChangedKeys:
     """Distinct keys, and what is known about where their rows can be.
 
     They lie on `days`, or on any day if that is None. `locator` names an integer column among the
     keys. A few ranges that cover its values are pushed into the scan, which then skips the files
-    and pages that lie outside them.
+    and pages that lie outside them. A few keys are broadcast; many are shuffled, together with the
+    rows that pass a `KeyFilter`.
     """
 
     def __init__(self, keys: DataFrame, days: Collection[str] | None, locator: str | None = None):
         extent = {"low": F.min(locator), "high": F.max(locator)} if locator else {}
-        self._keys, self._days = Lookup(keys, **extent), days
-        self.columns = keys.columns
+        self._keys = Lookup(keys, _MOST_BROADCAST_BYTES, n_keys=F.count("*"), **extent)
+        self._days, self.columns = days, keys.columns
         self._is_near = self._ranges(locator) if locator else F.lit(True)
 
+    @cached_property
+    def _filter(self) -> KeyFilter:
+        return KeyFilter(self._keys.rows, self._keys.measures["n_keys"])
+
     def _ranges(self, locator: str) -> Column:
         """Cover the values cell by cell, then close all gaps but the widest."""
         low, high = (self._keys.measures[end] or 0 for end in ("low", "high"))
@@ -50,9 +59,15 @@ class ChangedKeys:
         folders = [f for f in table.folders(self._days) if within is None or f in within]
         return table.read_folders(folders).where(self._is_near)
 
-    def among(self, rows: DataFrame) -> DataFrame:
-        """The rows that have one of the keys."""
-        return self._keys.join(rows, self.columns, "left_semi")
+    def among(self, rows: DataFrame, many_per_key: bool = False) -> DataFrame:
+        """The rows that have one of the keys. With `many_per_key`, busy keys are salted."""
+        if self._keys.is_small:
+            return self._keys.join(rows, self.columns, "left_semi")
+        likely = self._filter.keep(rows)
+        if many_per_key:
+            return self._keys.join(likely, self.columns, "left_semi")
+        found = likely.join(self._keys.rows.hint("merge"), self.columns, "left_semi")
+        return found.select(rows.columns)
 
 
 def upsert(

@@ -69,7 +69,9 @@ class Outbox:
             days = F.expr(f"collect_set(string(date({kind.time})))")
             findings, found = materialize_measured(findings, days=days)
             known = self._payloads.read(found["days"]).selectExpr("explode(finding_ids) AS _known")
-            findings = findings.join(known, kind.finding_id() == F.col("_known"), "left_anti")
+            is_known = kind.finding_id() == F.col("_known")
+            # Spark underrates exploded lists, and would broadcast every id alerted on these days.
+            findings = findings.join(known.hint("merge"), is_known, "left_anti")
         return pack_payloads(findings, kind)
 
     def payloads(self) -> DataFrame:

@@ -84,7 +84,8 @@ class RevisedWindows:
     ) -> tuple[ChangedKeys, DataFrame]:
         """The windows of `tallies`, and the tallies that `folders` hold for them."""
         touched = touched_windows(tallies, self._key)
-        return touched, materialize(touched.among(touched.near(self._tallies, folders)))
+        stored = touched.among(touched.near(self._tallies, folders), many_per_key=True)
+        return touched, materialize(stored)
 
     def _windows_of(self, tallies: DataFrame) -> DataFrame:
         """One file split can hold millions of tallies, too many to count distinct values in."""
