@@ -59,11 +59,17 @@ class ChangedKeys:
         folders = [f for f in table.folders(self._days) if within is None or f in within]
         return table.read_folders(folders).where(self._is_near)
 
+    def likely_among(self, rows: DataFrame) -> DataFrame:
+        """Without a shuffle: all rows of the keys, and perhaps all rows of some other keys."""
+        if self._keys.is_small:
+            return self._keys.join(rows, self.columns, "left_semi")
+        return self._filter.keep(rows)
+
     def among(self, rows: DataFrame, many_per_key: bool = False) -> DataFrame:
         """The rows that have one of the keys. With `many_per_key`, busy keys are salted."""
+        likely = self.likely_among(rows)
         if self._keys.is_small:
-            return self._keys.join(rows, self.columns, "left_semi")
-        likely = self._filter.keep(rows)
+            return likely
         if many_per_key:
             return self._keys.join(likely, self.columns, "left_semi")
         found = likely.join(self._keys.rows.hint("merge"), self.columns, "left_semi")
@@ -78,6 +84,7 @@ def upsert(
     batch: Batch | None = None,
     keys_change_day: bool = False,
     locator: str | None = None,
+    before_write: Callable[[DataFrame], None] | None = None,
 ) -> None:
     """Merge `changes`, which hold one row per key, into `table`.
 
@@ -85,15 +92,17 @@ def upsert(
     stored and the changed rows together and returns one row per key. No other row is rewritten.
     Stored rows are looked for on the days of the changes, or on all days if `keys_change_day`, and
     by `locator` as in `ChangedKeys`. A `batch` that was applied before is skipped.
+    `before_write` gets the changes and the stored rows of their keys while the table is unchanged.
     """
     if table.has_applied(batch):
         return
-    if not table.exists():
+    if not table.exists() and before_write is None:
         table.append(changes, batch)
         return
     changes, found = materialize_measured(changes, days=table.days_measure())
     days = None if keys_change_day else found["days"]
-    rewrite_keys(table, ChangedKeys(changes.select(*keys), days, locator), changes, combine, batch)
+    changed = ChangedKeys(changes.select(*keys), days, locator)
+    rewrite_keys(table, changed, changes, combine, batch, before_write)
 
 
 def rewrite_keys(
@@ -102,20 +111,23 @@ def rewrite_keys(
     changes: DataFrame,
     combine: Callable[[DataFrame], DataFrame] | None = None,
     batch: Batch | None = None,
+    before_write: Callable[[DataFrame], None] | None = None,
 ) -> None:
     """The core of `upsert`. A key without a row in `changes` is removed from the table."""
-    mask = None
+    mask, rivals = None, changes
     if table.exists():
         stored = keys.among(keys.near(table))
         stored, found = materialize_measured(
-            stored if combine else stored.select(*keys.columns, FOLDER),
+            stored if combine or before_write else stored.select(*keys.columns, FOLDER),
             folders=F.collect_set(FOLDER),
         )
         if found["folders"]:
             mask = Mask(stored.select(*keys.columns, FOLDER), found["folders"])
+            rivals = changes.unionByName(stored.drop(FOLDER), allowMissingColumns=True)
             if combine is not None:
-                rivals = changes.unionByName(stored.drop(FOLDER), allowMissingColumns=True)
                 changes = combine(rivals).select(changes.columns)
+    if before_write is not None:
+        before_write(rivals)
     table.append(changes, batch, mask)
 
 

@@ -10,10 +10,8 @@ from wafsift.detectors import with_traversal_verdicts
 from wafsift.inputs import Inputs
 from wafsift.models.autoencoder import with_anomaly_flag
 from wafsift.operators.behavior import WINDOW_KEY, behavior_windows, in_windows
-from wafsift.operators.documents import parse_deliveries
 from wafsift.operators.upsert import ChangedKeys, rewrite_keys
 from wafsift.sources.tables import Batch, Table
-from wafsift.sources.workspace import materialize
 from wafsift.stores.logs import LogStore
 from wafsift.stores.windows import placed, touched_windows, window_table
 
@@ -53,18 +51,23 @@ class FindingStore:
 
     def ingest(self, deliveries: DataFrame) -> None:
         """Merge deliveries into the logs, then revise or withdraw the findings that they touch."""
-        accepted = parse_deliveries(deliveries).where("reason IS NULL")
-        arriving = materialize(accepted.select("log_id", "ts", "client_ip", "host_names"))
-        ids = ChangedKeys(arriving.select("log_id").distinct(), None, "log_id")
-        stored = ids.among(ids.near(self.logs.table)).select(arriving.columns)
-        self._due.append(in_windows(arriving.union(stored)).select(*WINDOW_KEY).distinct())
-
-        self.logs.ingest(deliveries)
+        self.logs.ingest(deliveries, before_write=self._note_due)
         due = touched_windows(self._due.read(), WINDOW_KEY)
-        rewrite_keys(self._findings, due, due.among(self._detect(due.near(self.logs.table))))
+        rewrite_keys(self._findings, due, due.among(self._detect(self._logs_of(due))))
         self._due.replace(self._due.read().where(F.lit(False)))
         self._due.drop_own_unused()
 
+    def _note_due(self, logs: DataFrame) -> None:
+        self._due.append(in_windows(logs).select(*WINDOW_KEY).distinct())
+
+    def _logs_of(self, windows: ChangedKeys) -> DataFrame:
+        """The stored logs of `windows`, and perhaps those of some other whole windows.
+
+        A log comes once for each such window and names only that host, so it opens no other.
+        """
+        logs = windows.likely_among(in_windows(windows.near(self.logs.table)))
+        return logs.withColumn("host_names", F.array("host_name"))
+
     def _detect(self, logs: DataFrame) -> DataFrame:
         hits = [
             F.sum("dir_trav_prediction").alias("rule_hits"),

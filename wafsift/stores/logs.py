@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,9 +69,12 @@ class LogStore:
             logs.selectExpr(*_LOG_COLUMNS, "bigint(NULL) AS delivery_id", "true AS was_imported")
         )
 
-    def ingest(self, deliveries: DataFrame) -> DataFrame:
+    def ingest(
+        self, deliveries: DataFrame, before_write: Callable[[DataFrame], None] | None = None
+    ) -> DataFrame:
         """Quarantine the unusable deliveries and merge the others by `log_id`.
 
+        `before_write` gets the arriving logs and their stored versions before any log changes.
         Returns each delivery's ids and its `reason`, which is null if it was accepted.
         """
         rejected_body = F.expr("if(reason IS NULL, NULL, body)")
@@ -81,14 +86,24 @@ class LogStore:
         )
         latest = last_per_key(accepted, ["log_id"], ["ingested_at", "delivery_id"])
         side_by_side(
-            parsed.sparkSession, lambda: self.quarantine.add(parsed), lambda: self._merge(latest)
+            parsed.sparkSession,
+            lambda: self.quarantine.add(parsed),
+            lambda: self._merge(latest, before_write),
         )
         return parsed.select("delivery_id", "log_id", "reason")
 
-    def _merge(self, versions: DataFrame) -> None:
+    def _merge(
+        self, versions: DataFrame, before_write: Callable[[DataFrame], None] | None = None
+    ) -> None:
         rows = versions.withColumn(SLOT, time_slot(F.col("ts")))
         upsert(
-            self.table, rows, ["log_id"], _latest_version, keys_change_day=True, locator="log_id"
+            self.table,
+            rows,
+            ["log_id"],
+            _latest_version,
+            keys_change_day=True,
+            locator="log_id",
+            before_write=before_write,
         )
 
     def documents(self) -> DataFrame:
