@@ -11,8 +11,9 @@ from tests.comparing import assert_same_rows
 from wafsift.detectors import with_traversal_verdicts
 from wafsift.operators import lookup
 from wafsift.operators.behavior import WINDOW_KEY, behavior_windows
-from wafsift.sources.tables import Table
+from wafsift.sources.tables import Batch, Table
 from wafsift.stores import findings
+from wafsift.stores.windows import WindowStore
 
 
 def counted(rows):
@@ -92,3 +93,40 @@ def test_findings_follow_odd_logs_when_the_key_filter_passes_other_windows(
     assert tuples(found, "client_ip", "window_start", "total_requests") == [
         ("10.0.0.1", NOON, 5), ("10.0.0.1", at(5), 2), ("10.0.0.9", NOON, 1)
     ]
+
+
+def test_a_window_merge_reads_its_logs_and_earlier_tallies_once(
+    spark, tmp_path, monkeypatch, either_plan
+):
+    def logs(numbers):
+        return log_frame(spark, [log(n, url_path=f"/{n}") for n in numbers])
+
+    store, tally_reads, read_folders = WindowStore(spark, str(tmp_path)), [], Table.read_folders
+    store.merge(logs(range(70)), Batch("test", 1))
+
+    def count_tallies(table, folders):
+        rows = read_folders(table, folders)
+        if table.root.endswith("/tallies"):
+            rows, reads = counted(rows)
+            tally_reads.append(reads)
+        return rows
+
+    monkeypatch.setattr(Table, "read_folders", count_tallies)
+    late, log_reads = counted(logs(range(50, 200)))
+    store.merge(late, Batch("test", 2))
+    assert log_reads.value == 150
+    assert sorted(reads.value for reads in tally_reads) == [70, 2 * 150]
+    assert tuples(store.read(), "distinct_urls", "total_requests", "last_batch") == [(200, 220, 2)]
+
+
+def test_windows_stay_exact_through_empty_batches_and_odd_logs(spark, tmp_path, either_plan):
+    unusable = [log(1, None), log(2, client_ip=None), log(3, host_names=None)]
+    first = [log(4), log(4), log(5, client_ip=""), log(6, at(days=-1), url_path=None)]
+    late = [log(4), log(7, host_names=[None, "a.test", "a.test", "b.test"], request_bytes=3)]
+    batches = [[], unusable, first, [], late + unusable]
+    store = WindowStore(spark, str(tmp_path))
+    for number, batch in enumerate(batches):
+        store.merge(log_frame(spark, batch), Batch("test", number))
+    afresh = behavior_windows(log_frame(spark, first + late))
+    assert_same_rows(store.read().drop("last_batch"), afresh)
+    assert tuples(store.read(), "total_requests", "last_batch") == [(1, 2), (1, 2), (1, 4), (4, 4)]

@@ -39,19 +39,25 @@ def over_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(tasks) if tasks > splits else scan
 
 
-def in_bounded_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def in_bounded_tasks(
+    rows: DataFrame, keys: Sequence[str], n_rows: int | None = None, sizes: DataFrame | None = None
+) -> DataFrame:
     """Deal stored rows out to tasks of about `spark.wafsift.rowsPerTask` rows at most.
 
     The rows of a key stay together, unless they would crowd their task: then they are dealt by
     their content. Busy keys are found by hash bucket, which takes little memory for any number of
-    keys.
+    keys. A pass over the rows is spared by a known `n_rows`, and another by `sizes`: a smaller
+    table whose `count` adds up to the rows of each key.
     """
     spark = rows.sparkSession
-    limit, n_rows = rows_per_task(spark), rows.count()
+    limit, n_rows = rows_per_task(spark), rows.count() if n_rows is None else n_rows
     if n_rows <= limit:
         return rows
     tasks = max(math.ceil(n_rows / limit), spark.sparkContext.defaultParallelism)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
-    busy = rows.groupBy(bucket).count().where(F.col("count") > limit / 2).collect()
+    if sizes is None:
+        sizes = rows.select(*keys, F.lit(1).alias("count"))
+    buckets = sizes.groupBy(bucket).agg(F.sum("count").alias("count"))
+    busy = buckets.where(F.col("count") > limit / 2).collect()
     salt = F.when(bucket.isin([number for number, _ in busy]), F.xxhash64(*rows.columns))
     return rows.repartition(tasks, *keys, salt)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wafsift.operators.lookup import KeyFilter, Lookup
 from wafsift.sources.tables import FOLDER, Batch, Mask, Table
-from wafsift.sources.workspace import materialize_measured
+from wafsift.sources.workspace import materialize, materialize_measured
 
 _MOST_CELLS = 8192
 _MOST_RANGES = 32
@@ -71,7 +71,8 @@ class ChangedKeys:
         if self._keys.is_small:
             return likely
         if many_per_key:
-            return self._keys.join(likely, self.columns, "left_semi")
+            # Salting reads its rows twice: to find the busy keys, and to join.
+            return self._keys.join(materialize(likely), self.columns, "left_semi")
         found = likely.join(self._keys.rows.hint("merge"), self.columns, "left_semi")
         return found.select(rows.columns)
 

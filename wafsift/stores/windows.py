@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wafsift.concurrency import in_bounded_tasks, side_by_side
@@ -20,7 +20,7 @@ from wafsift.operators.behavior import (
 )
 from wafsift.operators.upsert import ChangedKeys, rewrite_keys
 from wafsift.sources.tables import FOLDER, Batch, Table
-from wafsift.sources.workspace import materialize, materialize_measured
+from wafsift.sources.workspace import materialize_measured
 
 
 def window_table(spark: SparkSession, root: str) -> Table:
@@ -34,11 +34,19 @@ def placed(windows: DataFrame) -> DataFrame:
     return windows.withColumns({"log_date": start.cast("date"), SLOT: time_slot(start)})
 
 
-def touched_windows(rows: DataFrame, key: Sequence[str]) -> ChangedKeys:
+class TouchedWindows(ChangedKeys):
+    """Keys of a `window_table`. `sizes` has each window with the `count` of its rows."""
+
+    def __init__(self, sizes: DataFrame, days: Collection[str]):
+        super().__init__(placed(sizes).drop("count", "log_date"), days, SLOT)
+        self.sizes = sizes
+
+
+def touched_windows(rows: DataFrame, key: Sequence[str]) -> TouchedWindows:
     """The windows of `rows`, to be found in a `window_table`."""
-    days = F.expr("collect_set(string(log_date))")
-    windows, found = materialize_measured(placed(rows.select(*key).distinct()), days=days)
-    return ChangedKeys(windows.select(*key, SLOT), found["days"], SLOT)
+    days = F.expr("collect_set(string(date(window_start)))")
+    sizes, found = materialize_measured(rows.groupBy(*key).count(), days=days)
+    return TouchedWindows(sizes, found["days"])
 
 
 class RevisedWindows:
@@ -64,36 +72,46 @@ class RevisedWindows:
         """Apply a batch's tallies. Applying it again, also after a stop midway, counts it once."""
         if self.table.has_applied(batch):
             return
-        if not self._tallies.exists():
-            self._add_tallies(tallies, batch)
-            self.table.append(self._windows_of(self._tallies.read()), batch)
+        before, is_resumed = set(self._tallies.folders()), self._tallies.has_applied(batch)
+        # After a stop midway nothing is added, and the batch's own tallies are among the earlier.
+        n_added = 0 if is_resumed else self._add_tallies(tallies, batch)
+        added = self._tallies.read_folders(set(self._tallies.folders()) - before).drop(FOLDER)
+        if not before:
+            self.table.append(self._windows_of(added, n_added), batch)
             return
-        before = set(self._tallies.folders())
-        (touched, earlier), _ = side_by_side(
+        touched, stored = self._touched_by(tallies if is_resumed else added, before)
+        earlier, found = materialize_measured(
+            stored, n_rows=F.count("*"), days=self._tallies.days_measure()
+        )
+        sizes = touched.sizes.unionByName(earlier.select(*self._key, F.lit(1).alias("count")))
+        # Only a window that has earlier tallies can have a stored row to replace.
+        revised, reopened = side_by_side(
             tallies.sparkSession,
-            lambda: self._touched_by(tallies, before),
-            lambda: self._add_tallies(tallies, batch),
+            lambda: self._windows_of(added.unionByName(earlier), n_added + found["n_rows"], sizes),
+            lambda: ChangedKeys(earlier.select(touched.columns).distinct(), found["days"], SLOT),
         )
-        # After a stop midway nothing is added, and the batch's own tallies are among the earlier.
-        added = self._tallies.read_folders(set(self._tallies.folders()) - before)
-        revised = self._windows_of(added.unionByName(earlier).drop(FOLDER))
-        rewrite_keys(self.table, touched, revised, batch=batch)
+        rewrite_keys(self.table, reopened, revised, batch=batch)
 
     def _touched_by(
         self, tallies: DataFrame, folders: Collection[str]
-    ) -> tuple[ChangedKeys, DataFrame]:
+    ) -> tuple[TouchedWindows, DataFrame]:
         """The windows of `tallies`, and the tallies that `folders` hold for them."""
         touched = touched_windows(tallies, self._key)
-        stored = touched.among(touched.near(self._tallies, folders), many_per_key=True)
-        return touched, materialize(stored)
+        near = touched.near(self._tallies, folders).drop(FOLDER)
+        return touched, touched.among(near, many_per_key=True)
 
-    def _windows_of(self, tallies: DataFrame) -> DataFrame:
+    def _windows_of(
+        self, tallies: DataFrame, n_rows: int, sizes: DataFrame | None = None
+    ) -> DataFrame:
         """One file split can hold millions of tallies, too many to count distinct values in."""
-        return placed(self._summarize(in_bounded_tasks(tallies, self._key)))
-
-    def _add_tallies(self, tallies: DataFrame, batch: Batch) -> None:
-        if not self._tallies.has_applied(batch):
-            self._tallies.commit(placed(tallies), [], [batch])
+        return placed(self._summarize(in_bounded_tasks(tallies, self._key, n_rows, sizes)))
+
+    def _add_tallies(self, tallies: DataFrame, batch: Batch) -> int:
+        """Store a batch's tallies, and count them on the way."""
+        written = Observation()
+        counted = placed(tallies).observe(written, F.count("*").alias("n_rows"))
+        self._tallies.commit(counted, [], [batch])
+        return written.get["n_rows"]
 
 
 def _windows_from(tallies: DataFrame) -> DataFrame:
