@@ -6,13 +6,17 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import NOON, at, delivery, frame, log, log_frame, tuples
+from tests.builders import NOON, add_file, at, delivery, frame, log, log_frame, page, tuples
 from tests.comparing import assert_same_rows
 from wafsift.detectors import with_traversal_verdicts
+from wafsift.inputs import Inputs
+from wafsift.jobs import alerts
+from wafsift.models.autoencoder import with_anomaly_flag
 from wafsift.operators import lookup
 from wafsift.operators.behavior import WINDOW_KEY, behavior_windows
 from wafsift.sources.tables import Batch, Table
 from wafsift.stores import findings
+from wafsift.stores.outbox import Outbox
 from wafsift.stores.windows import WindowStore
 
 
@@ -130,3 +134,50 @@ def test_windows_stay_exact_through_empty_batches_and_odd_logs(spark, tmp_path,
     afresh = behavior_windows(log_frame(spark, first + late))
     assert_same_rows(store.read().drop("last_batch"), afresh)
     assert tuples(store.read(), "total_requests", "last_batch") == [(1, 2), (1, 2), (1, 4), (4, 4)]
+
+
+def probes(first_id, arrival, host="a.test"):
+    """A scanner's requests, made up for the test."""
+    probe = {"client_ip": "10.0.0.2", "host_names": [host], "status_code": 404}
+    return [log(first_id + n, arrival, url_path=f"/{n}", **probe) for n in range(300)]
+
+
+def test_alerts_need_one_scan_per_detector_and_score_an_unchanged_window_once(
+    spark, world, tmp_path, monkeypatch
+):
+    logs, reads = counted(log_frame(spark, [log(1), log(2, at(5)), log(3, at(5), at(60))]))
+    scored = []
+
+    def flag(windows, model):
+        scored.append(tuples(windows, "window_start", "total_requests"))
+        return with_anomaly_flag(windows, model)
+
+    monkeypatch.setattr(Inputs, "logs", lambda _: logs)
+    monkeypatch.setattr(alerts, "with_anomaly_flag", flag)
+    cuts, detectors = [at(30), at(90)], ["traversal", "recon", "vps"]
+    alerts.queue_alerts(world, f"{tmp_path}/out", cuts, detectors)
+    assert reads.value == 3 * len(cuts) * len(detectors)
+    assert scored == [[(NOON, 1), (at(5), 1)], [(at(5), 2)]]
+
+
+def test_a_resumed_batch_alerts_its_findings_and_judges_its_days_by_the_new_sites(
+    world, tmp_path, monkeypatch
+):
+    def stop(*_):
+        raise InterruptedError
+
+    odd = [log(1, None), log(2, client_ip=None), *[log(3, host_names=None)] * 2]
+    add_file(tmp_path, "waf_logs", [*odd, *probes(1000, NOON, "b.test"), *probes(2000, at(60))])
+    output, detectors = f"{tmp_path}/out", ["recon", "vps"]
+    assert alerts.queue_alerts(world, output, [at(30)], detectors).rows.isEmpty()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Outbox, "add_findings", stop)
+        alerts.queue_alerts(world, output, [at(30), at(90)], detectors)
+
+    add_file(tmp_path, "admin_pages", [page(2, "b.test", url="p2")])
+    records, _ = alerts.queue_alerts(world, output, [at(30), at(90), at(120)], detectors)
+    assert tuples(records, "anomaly", "host_name", "window_start", "batch_no") == [
+        ("reconnaissance", "a.test", at(60), 2),
+        ("reconnaissance", "b.test", NOON, 2),
+        ("vps", "a.test", at(60), 2),
+    ]

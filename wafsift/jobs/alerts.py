@@ -24,27 +24,34 @@ from wafsift.operators.alerts import (
 )
 from wafsift.operators.behavior import WINDOW_KEY
 from wafsift.operators.time_ranges import arrival_batches, on_days
-from wafsift.sources.tables import Batch
+from wafsift.sources.tables import Batch, UnreadFolders
 from wafsift.sources.webhook import Webhook
 from wafsift.stores.clients import VisitStore
 from wafsift.stores.outbox import CONNECTIONS, Outbox
 from wafsift.stores.windows import WindowStore
 
-# Takes in a batch of logs, and returns the findings as they then stand on the batch's days.
-_Finder = Callable[[DataFrame, Batch, Collection[str]], tuple[AlertKind, DataFrame]]
+# Takes in a batch of logs, and returns the findings as they then stand on the days that it changed.
+# Stored rows that it has judged before are left out, as models and sites are fixed for a run.
+_Finder = Callable[[DataFrame, Batch], tuple[AlertKind, DataFrame]]
 
 
 def _traversal_finder(inputs: Inputs, output: str) -> _Finder:
-    return lambda logs, batch, days: (TRAVERSAL_ALERT, traversal_findings(logs))
+    return lambda logs, batch: (TRAVERSAL_ALERT, traversal_findings(logs))
 
 
 def _recon_finder(inputs: Inputs, output: str) -> _Finder:
     windows = WindowStore(inputs.spark, f"{output}/recon")
     sites, model = inputs.sites(), inputs.autoencoder()
+    unread = UnreadFolders(windows.table)
 
-    def find(logs: DataFrame, batch: Batch, days: Collection[str]) -> tuple[AlertKind, DataFrame]:
+    def find(logs: DataFrame, batch: Batch) -> tuple[AlertKind, DataFrame]:
+        days = []
+        if windows.table.has_applied(batch):
+            # The merge finished before a stop and writes nothing now that would show its days.
+            days = logs.select(F.expr("collect_set(string(log_date))")).first()[0]
         windows.merge(logs, batch)
-        flagged = with_anomaly_flag(sites.keep(windows.read(days)), model).where("is_anomaly")
+        unjudged = sites.keep(windows.read(folders=unread.take(days)))
+        flagged = with_anomaly_flag(unjudged, model).where("is_anomaly")
         return RECON_ALERT, flagged.select(*WINDOW_KEY, "anomaly_score")
 
     return find
@@ -53,10 +60,11 @@ def _recon_finder(inputs: Inputs, output: str) -> _Finder:
 def _vps_finder(inputs: Inputs, output: str) -> _Finder:
     visits = VisitStore(inputs.spark, f"{output}/visits")
     sites, hosting = inputs.sites_and_hosting()
+    unread = UnreadFolders(visits.table)
 
-    def find(logs: DataFrame, batch: Batch, days: Collection[str]) -> tuple[AlertKind, DataFrame]:
+    def find(logs: DataFrame, batch: Batch) -> tuple[AlertKind, DataFrame]:
         visits.merge(logs, sites, hosting)
-        return VPS_ALERT, visits.read(days).where("is_vps").drop("is_vps")
+        return VPS_ALERT, visits.read(folders=unread.take()).where("is_vps").drop("is_vps")
 
     return find
 
@@ -82,8 +90,7 @@ def queue_alerts(
     *batches, _ = arrival_batches(inputs.logs(), "ingested_at", cuts)
     for logs, batch in batches:
         if not outbox.has_applied(batch):
-            days = logs.select(F.expr("collect_set(string(log_date))")).first()[0]
-            steps = (partial(find, logs, batch, days) for find in finders)
+            steps = (partial(find, logs, batch) for find in finders)
             outbox.add_findings(side_by_side(spark, *steps), batch)
     records = alert_records(outbox.payloads(), "payload_id", "window_start", "batch_no")
     return JobResult(records, {"undelivered": outbox.pending().count()})

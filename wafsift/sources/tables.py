@@ -261,3 +261,18 @@ class Table:
         levels.append(f"{_WRITE}={write_id}")
         paths = files.glob(self.spark, "/".join([self.root, *levels]))
         return ["/".join(path.split("/")[-len(levels) :]) for path in paths]
+
+
+class UnreadFolders:
+    """Hands out each folder of a table once, as soon as something is written to its day."""
+
+    def __init__(self, table: Table):
+        self._table, self._at_start = table, set(table.folders())
+        self._taken: set[str] = set()
+
+    def take(self, other_days: Collection[str] = ()) -> set[str]:
+        """The unread folders of the days written to since the last call, and of `other_days`."""
+        written = set(self._table.folders()) - self._at_start - self._taken
+        folders = set(self._table.folders({*map(_day_of, written), *other_days})) - self._taken
+        self._taken |= folders
+        return folders

@@ -78,7 +78,7 @@ class VisitStore:
     _KEY = (SLOT, "window_start", "client_ip")
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = Table(spark, root, day_column="log_date", sort_column=SLOT)
+        self.table = Table(spark, root, day_column="log_date", sort_column=SLOT)
 
     def merge(self, logs: DataFrame, sites: ActiveSites, hosting: HostingIndex) -> None:
         """Apply a batch of logs. Order and repetition of batches do not matter."""
@@ -89,10 +89,14 @@ class VisitStore:
             "window_start", "log_id", *CLIENT_COLUMNS, "is_active", "date(ts) AS log_date"
         ).withColumn(SLOT, time_slot(F.col("window_start")))
         earliest = partial(earliest_log, keys=self._KEY)
-        upsert(self._table, changes, self._KEY, earliest, locator=SLOT)
+        upsert(self.table, changes, self._KEY, earliest, locator=SLOT)
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The first visits that were made to an active site, on some days or on all."""
-        return self._table.read(days).where("is_active").select(
-            "window_start", "log_id", *CLIENT_COLUMNS
-        )
+    def read(
+        self, days: Collection[str] | None = None, folders: Collection[str] | None = None
+    ) -> DataFrame:
+        """The first visits that were made to an active site, on some days or on all.
+
+        `folders` of the table may be named instead of days.
+        """
+        rows = self.table.read(days) if folders is None else self.table.read_folders(folders)
+        return rows.where("is_active").select("window_start", "log_id", *CLIENT_COLUMNS)

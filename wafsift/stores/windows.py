@@ -125,6 +125,7 @@ class WindowStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self._windows = RevisedWindows(spark, root, WINDOW_KEY, _windows_from)
+        self.table = self._windows.table
 
     def merge(self, logs: DataFrame, batch: Batch) -> None:
         """Apply a batch of logs once."""
@@ -132,6 +133,12 @@ class WindowStore:
         number = F.lit(batch.number).cast("int").alias("batch")
         self._windows.merge(groups.agg(*partial_totals(), number), batch)
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The windows of some or all days, with `last_batch`: the latest that held one's logs."""
-        return self._windows.table.read(days).select(*WINDOW_KEY, *METRICS, "last_batch")
+    def read(
+        self, days: Collection[str] | None = None, folders: Collection[str] | None = None
+    ) -> DataFrame:
+        """The windows of some or all days, with `last_batch`: the latest that held one's logs.
+
+        `folders` of the table may be named instead of days.
+        """
+        rows = self.table.read(days) if folders is None else self.table.read_folders(folders)
+        return rows.select(*WINDOW_KEY, *METRICS, "last_batch")
